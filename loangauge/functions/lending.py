@@ -31,7 +31,7 @@ SEASONAL_AMPLITUDE = 0.08
 
 def has_status(*statuses: str) -> Column:
     """Whether the status is one of these; null for a null status."""
-    return F.col("status").isin(*statuses)
+    return F.expr(f"status IN ({', '.join(map(repr, statuses))})")
 
 
 def is_live() -> Column:
@@ -51,7 +51,7 @@ def is_bad() -> Column:
 
 def is_overdue(days: int = 30) -> Column:
     """Loans at least that many days past due."""
-    return F.col("dpd_bucket") >= days
+    return F.expr(f"dpd_bucket >= {days:d}")
 
 
 def balance(where: Column | None = None) -> Column:

@@ -28,8 +28,7 @@ def exact(number: float | Decimal) -> Column:
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``, and 0 if there is nothing to add."""
-    counted = column(amount) if where is None else F.when(where, column(amount))
-    return F.coalesce(F.sum(counted), F.lit(0))
+    return F.zeroifnull(F.sum(amount if where is None else F.when(where, column(amount))))
 
 
 def quotient(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
@@ -41,14 +40,14 @@ def quotient(numerator: Column | str, denominator: Column | str, places: int = 2
     if not 0 <= places <= 5:
         raise ValueError(f"places must be from 0 to 5, not {places}")
     shift = Decimal(10) ** (places + 1)
-    scaled, divisor = column(numerator) * exact(shift), column(denominator)
-    whole = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return F.round(whole * exact(1 / shift), places)
+    scaled = F.try_multiply(numerator, exact(shift))
+    whole = F.try_divide(F.try_subtract(scaled, F.try_mod(scaled, denominator)), denominator)
+    return F.round(F.try_multiply(whole, exact(1 / shift)), places)
 
 
 def pct(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is zero or null."""
-    return quotient(column(part) * 100, whole, places)
+    return quotient(F.try_multiply(part, exact(100)), whole, places)
 
 
 def growth_pct(current: Column | str, previous: Column | str) -> Column:

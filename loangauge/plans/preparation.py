@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loangauge.jobs import prepare
 from loangauge.operators import derivations, planning
 from loangauge.session import new_folder
-from loangauge.sources.csv_tables import export_csv
+from loangauge.sources.csv_tables import export_csv, write_csv
 from loangauge.sources.parquet import read_input, read_inputs
 
 
@@ -17,9 +17,10 @@ def prepare_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_loan_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the tape's loans, with balances and instalments, as CSV."""
+    """Write the tape's loans, with balances and instalments, as CSV; the result keeps empty labels."""
     loans = derivations.build_loan_portfolio(read_input(spark, folder, "loan_tape"))
-    return export_csv(loans, new_folder(spark, "loan-portfolio"))
+    write_csv(loans, new_folder(spark, "loan-portfolio"))
+    return loans
 
 
 def build_collections(spark: SparkSession, folder: str) -> DataFrame:

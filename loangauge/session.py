@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -15,9 +15,20 @@ from pyspark.sql.types import ArrayType, StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_PARALLEL_ACTIONS = 16
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Result = TypeVar("Result")
 
 
+def start_session(name: str = "loangauge", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the library's own entry points. The master and all sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 

@@ -56,6 +56,11 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_input(spark, folder, name) for name in names]
 
 
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The files that arrive in the folder ``<folder>/<name>.parquet``, as a stream."""
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
 def read_reporting_tables(spark: SparkSession, folder: str) -> ReportingTables:
     """The four reporting tables of the input folder."""
     return ReportingTables(*(read_input(spark, folder, field.name) for field in fields(ReportingTables)))
