@@ -1,23 +1,27 @@
 """Loan-months that stand out from similar loans, for a person to look at before the figures are reported."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import CLOSED, WRITTEN_OFF, has_status, is_live
+from loangauge.functions.money import clamp
 from loangauge.functions.months import month_no
 from loangauge.operators.book import LOAN_MONTH, in_adjacent_month, loan_history, loan_months
-from loangauge.operators.joins import lookup
+from loangauge.operators.joins import left_join, lookup
 from loangauge.session import materialize
 
 # Each measure with its least spread, which keeps a tiny deviation among near-identical peers from scoring high.
 LEAST_SPREADS = {"balance": 0.05, "balance_change": 0.02, "interest_rate": 0.5, "instalment": 0.1, "receipts": 0.5}
 
+# Percentiles are read from histograms of bounded size, so the same rows always get the same scores.
+BINS_PER_LEAST_SPREAD = 10
+OUTERMOST_BIN = 10_000
+
 # A normal distribution has this many standard deviations between its 5th and 95th percentiles.
 DEVIATIONS_IN_90_PERCENT = 3.29
-QUANTILE_ACCURACY = 1_000
 
+STAGE_OF_LIFE = ["phase", "age_band"]
+PEERS = ["product_type", *STAGE_OF_LIFE]
 MIN_PEERS = 100
 AGE_BAND_MONTHS = 12
 
@@ -30,20 +34,16 @@ def loan_anomaly_scores(loans: DataFrame, collections: DataFrame, threshold: flo
     ``reason`` names the oddest measure, and is null if nothing could be measured.
     """
     measured = materialize(_measures(loans, collections))
-    for name, peers in (("product_norms", ["product_type", "phase", "age_band"]), ("book_norms", ["phase", "age_band"])):
-        measured = lookup(measured, _norms(measured, peers, name), peers)
-    enough_peers = F.col("product_norms.peers") >= MIN_PEERS
-    compared = measured.withColumn("norms", F.when(enough_peers, F.col("product_norms")).otherwise(F.col("book_norms")))
-
-    scores = {f"{name}_score": _deviation(name) for name in LEAST_SPREADS}
-    oddest = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in LEAST_SPREADS))
-    return compared.withColumns(scores).select(
-        *LOAN_MONTH,
-        "product_type",
-        *scores,
-        F.zeroifnull(oddest.score).alias("score"),
-        F.when(oddest.score.isNotNull(), oddest.reason).alias("reason"),
-        (F.zeroifnull(oddest.score) >= threshold).alias("flagged"),
+    histograms = materialize(_histograms(measured))
+    norms = left_join(_norms(histograms, PEERS, "own"), _norms(histograms, STAGE_OF_LIFE, "pooled"), STAGE_OF_LIFE)
+    scores = {f"{measure}_score": _deviation(measure) for measure in LEAST_SPREADS}
+    highest = F.greatest(*scores)
+    reason = F.coalesce(*(F.when(F.col(score) == highest, measure) for score, measure in zip(scores, LEAST_SPREADS)))
+    return (
+        lookup(measured, norms, PEERS)
+        .withColumns(scores)
+        .select(*LOAN_MONTH, "product_type", *scores, F.zeroifnull(highest).alias("score"), reason.alias("reason"))
+        .withColumn("flagged", F.col("score") >= threshold)
     )
 
 
@@ -73,12 +73,37 @@ def _measures(loans: DataFrame, collections: DataFrame) -> DataFrame:
     )
 
 
-def _norms(measured: DataFrame, peers: Sequence[str], name: str) -> DataFrame:
-    percentiles = (F.percentile_approx(one, [0.05, 0.5, 0.95], QUANTILE_ACCURACY).alias(one) for one in LEAST_SPREADS)
-    return measured.groupBy(*peers).agg(F.struct(F.count("*").alias("peers"), *percentiles).alias(name))
+def _histograms(measured: DataFrame) -> DataFrame:
+    """How many loan-months of each peer group have each rounded ``value`` of each ``measure``."""
+    widths = [spread / BINS_PER_LEAST_SPREAD for spread in LEAST_SPREADS.values()]
+    width = F.get(F.lit(widths), "measure")
+    binned = clamp(F.rint(F.col("value") / width), -OUTERMOST_BIN, OUTERMOST_BIN) * width
+    return (
+        measured.select(*PEERS, F.posexplode(F.array(*LEAST_SPREADS)).alias("measure", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*PEERS, "measure", binned.alias("value"))
+        .count()
+    )
+
+
+def _norms(histograms: DataFrame, peers: list[str], name: str) -> DataFrame:
+    """One row per peer group, whose column ``name`` maps each measure to its count, median and spread."""
+    histogram = Window.partitionBy(*peers, "measure")
+    reached = F.sum("count").over(histogram.orderBy("value")) / F.sum("count").over(histogram)
+    low, median, high = (F.min(F.when(F.col("reached") >= share, F.col("value"))) for share in (0.05, 0.5, 0.95))
+    spread = (high - low) / DEVIATIONS_IN_90_PERCENT
+    return (
+        histograms.groupBy(*peers, "measure", "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("reached", reached)
+        .groupBy(*peers, "measure")
+        .agg(F.struct(F.sum("count").alias("peers"), median.alias("median"), spread.alias("spread")).alias("norm"))
+        .groupBy(peers)
+        .agg(F.map_from_entries(F.collect_list(F.struct("measure", "norm"))).alias(name))
+    )
 
 
 def _deviation(measure: str) -> Column:
-    low, median, high = (F.get(f"norms.{measure}", place) for place in range(3))
-    spread = F.greatest((high - low) / DEVIATIONS_IN_90_PERCENT, F.lit(LEAST_SPREADS[measure]))
-    return F.abs(F.col(measure) - median) / spread
+    own, pooled = (F.try_element_at(norms, F.lit(list(LEAST_SPREADS).index(measure))) for norms in ("own", "pooled"))
+    norm = F.when(own.peers >= MIN_PEERS, own).otherwise(pooled)
+    return F.abs(F.col(measure) - norm.median) / F.greatest(norm.spread, F.lit(LEAST_SPREADS[measure]))

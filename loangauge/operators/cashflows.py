@@ -3,19 +3,19 @@
 Both calculations step through one loan's months, so they run inside its row, on the executors' JVM.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import ACTIVE, CLOSED, WRITTEN_OFF, has_status
-from loangauge.functions.money import as_doubles, exact
 from loangauge.functions.months import MONTH, month_no
 from loangauge.operators.book import live_book, monthly_postings
+from loangauge.operators.joins import narrow_to
 from loangauge.schemas import TOTAL
+from loangauge.session import materialize
 
-# Schedules count in whole hundredths of a lakh. The type leaves room for a balance that grows for years.
-HUNDREDTHS = "decimal(27,0)"
-
-# Hundredths times basis points a year, divided by this, are hundredths a month.
+# A balance times basis points a year, divided by this, is a month's interest.
 BPS_PER_MONTHLY_UNIT = 10_000 * 12
 
 MAX_NEWTON_STEPS = 100
@@ -25,30 +25,27 @@ NEWTON_TOLERANCE = 1e-13
 def cashflow_runoff(loans: DataFrame, months: int = 36) -> DataFrame:
     """Interest, principal and balance per product for ``months`` ahead, if the latest performing loans pay as agreed.
 
-    Interest is rounded every month, as on a statement. Where it exceeds the instalment, the balance grows.
+    Schedules count in whole hundredths of a lakh, so interest is rounded every month as on a statement.
+    Where it exceeds the instalment, the balance grows.
     """
     amount, instalment, rate = F.col("outstanding_amount"), F.col("emi_amount"), F.col("interest_rate")
     paying = live_book(loans).where(has_status(ACTIVE) & (amount > 0) & (instalment > 0) & rate.between(0, 100))
-    terms = paying.select(
-        "product_type",
-        (amount * 100).cast(HUNDREDTHS).alias("opening"),
-        (instalment * 100).cast(HUNDREDTHS).alias("instalment"),
-        (rate * 100).cast("decimal(5,0)").alias("rate_bps"),
-    )
-
-    def extend(so_far: Column, _: Column) -> Column:
-        left = F.element_at(so_far, -1).closing
-        return F.when(left > 0, F.array_append(so_far, _statement(left))).otherwise(so_far)
-
-    schedule = F.aggregate(F.array_repeat(F.lit(0), months - 1), F.array(_statement(F.col("opening"))), extend)
-    statements = terms.select("product_type", F.posexplode(schedule).alias("step", "statement"))
-    opening, interest, closing = (F.sum(f"statement.{line}") * exact(0.01) for line in ("opening", "interest", "closing"))
-    return as_doubles(
-        statements.groupBy("product_type", (F.col("step") + 1).alias("months_ahead")).agg(
+    hundredths = {"opening_1": amount, "instalment": instalment, "rate_bps": rate}
+    terms = paying.select("product_type", *((value * 100).cast("long").alias(name) for name, value in hundredths.items()))
+    # A column per month compiles to plain arithmetic, where a loop inside an array would be interpreted.
+    openings = [f"opening_{month}" for month in range(1, months + 1)]
+    for this_month, next_month in pairwise(openings):
+        terms = terms.select("*", _closing(F.col(this_month)).alias(next_month))
+
+    owed = F.col("owed")
+    lines = {"interest": _interest(owed), "principal": owed - _closing(owed), "closing_balance": _closing(owed)}
+    return (
+        terms.select("product_type", "instalment", "rate_bps", F.posexplode(F.array(openings)).alias("step", "owed"))
+        .where(owed > 0)
+        .groupBy("product_type", (F.col("step") + 1).alias("months_ahead"))
+        .agg(
             F.count("*").alias("loan_count"),
-            interest.alias("interest"),
-            (opening - closing).alias("principal"),
-            closing.alias("closing_balance"),
+            *((F.sum(line.cast("double")) / 100).alias(name) for name, line in lines.items()),
         )
     )
 
@@ -58,7 +55,7 @@ def realised_loan_yield(loans: DataFrame, collections: DataFrame) -> DataFrame:
 
     ``annual_factor`` is one plus the effective yearly yield, so it is below 1 for a loan that lost money.
     """
-    ended = (
+    ended = materialize(
         loans.groupBy("loan_id")
         .agg(
             F.max_by("status", F.struct(*MONTH, "loaded_at")).alias("final_status"),
@@ -70,7 +67,7 @@ def realised_loan_yield(loans: DataFrame, collections: DataFrame) -> DataFrame:
     received, delay = F.col("amount_collected"), month_no() - F.col("paid_out_in")
     inflow = F.struct(delay.alias("delay"), (received.cast("double") / F.col("payout").cast("double")).alias("size"))
     histories = (
-        ended.join(monthly_postings(collections), "loan_id")
+        ended.join(monthly_postings(narrow_to(collections, ended.select("loan_id"))), "loan_id")
         .where((received > 0) & (delay > 0))
         .groupBy("loan_id", "final_status", "payout")
         .agg(F.sum(received).cast(TOTAL).alias("total_inflow"), F.sort_array(F.collect_list(inflow)).alias("inflows"))
@@ -78,12 +75,15 @@ def realised_loan_yield(loans: DataFrame, collections: DataFrame) -> DataFrame:
     return histories.withColumn("annual_factor", F.exp(12 * _monthly_log_return(F.col("inflows")))).drop("inflows")
 
 
-def _statement(opening: Column) -> Column:
-    """One month of a loan with a positive ``opening`` balance, at its ``rate_bps`` and ``instalment``."""
-    half_up = opening * F.col("rate_bps") + BPS_PER_MONTHLY_UNIT // 2
-    interest = F.call_function("div", half_up, F.lit(BPS_PER_MONTHLY_UNIT))
-    closing = F.greatest(opening + interest - F.col("instalment"), F.lit(0)).cast(HUNDREDTHS)
-    return F.struct(opening.alias("opening"), interest.cast(HUNDREDTHS).alias("interest"), closing.alias("closing"))
+def _interest(opening: Column) -> Column:
+    """A month's interest at ``rate_bps``, halves up. The balance is split so that no product overflows."""
+    unit, rate = F.lit(BPS_PER_MONTHLY_UNIT), F.col("rate_bps")
+    whole_units, rest = F.call_function("div", opening, unit), opening % unit
+    return whole_units * rate + F.call_function("div", rest * rate + BPS_PER_MONTHLY_UNIT // 2, unit)
+
+
+def _closing(opening: Column) -> Column:
+    return F.greatest(opening + _interest(opening) - F.col("instalment"), F.lit(0))
 
 
 def _monthly_log_return(inflows: Column) -> Column:

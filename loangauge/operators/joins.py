@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loangauge.session import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SALTED_KEYS = 1_000
 SALT_BUCKETS = 1_024
 
@@ -34,12 +34,26 @@ def lookup(
     Otherwise both sides are shuffled, with the most frequent keys spread over many tasks.
     """
     table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_limit:
+    if _size_in_bytes(table) <= broadcast_limit:
         return left_join(rows, F.broadcast(table), on)
     return _salted_join(rows, table, on)
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Spare later shuffles the rows that match none of ``keys``, if those are few enough to broadcast.
+
+    Otherwise all rows stay, so the caller's result must not depend on it. ``keys`` is read twice.
+    """
+    if _size_in_bytes(keys) <= broadcast_limit:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The length of the table as JSON, in which the column names stand in for the overhead of each value."""
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Split the rows of the commonest keys into buckets that each get a copy of the key's entry."""
     commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(SALTED_KEYS)

@@ -16,10 +16,12 @@ from loangauge.operators.book import (
     monthly_postings,
     whole_loan,
 )
+from loangauge.operators.joins import narrow_to
 from loangauge.operators.kpis import efficiency_columns
 from loangauge.operators.ordering import top_rows
 from loangauge.operators.series import as_trend
 from loangauge.schemas import TOTAL
+from loangauge.session import materialize
 
 
 def collection_trend(collections: DataFrame) -> DataFrame:
@@ -83,8 +85,10 @@ def arrears_ageing(collections: DataFrame) -> DataFrame:
 def collections_worklist(loans: DataFrame, collections: DataFrame, n: int = 100) -> DataFrame:
     """For each geography, the ``n`` overdue loans of the latest month that owe the most, to be called first."""
     month = latest_month(loans)
+    shown = ["loan_id", "dpd_bucket", "outstanding_amount"]
+    overdue = materialize(live_book(loans, month).where(is_overdue()).select("geography", *shown))
     accounts = (
-        monthly_postings(collections.where(is_up_to(month)))
+        monthly_postings(narrow_to(collections.where(is_up_to(month)), overdue.select("loan_id")))
         .groupBy("loan_id")
         .agg(
             F.sum(F.col("amount_due") - F.col("amount_collected")).cast(TOTAL).alias("arrears"),
@@ -92,16 +96,9 @@ def collections_worklist(loans: DataFrame, collections: DataFrame, n: int = 100)
         )
         .where(F.col("arrears") > 0)
     )
-    candidates = live_book(loans, month).where(is_overdue()).join(accounts, "loan_id")
-    return top_rows(candidates, ["geography"], [F.desc("arrears"), "loan_id"], n).select(
-        "geography",
-        "position",
-        "loan_id",
-        "dpd_bucket",
-        "outstanding_amount",
-        "arrears",
-        period_of("last_paid").alias("last_paid_period"),
-    )
+    first_calls = top_rows(overdue.join(accounts, "loan_id"), ["geography"], [F.desc("arrears"), "loan_id"], n)
+    last_paid = period_of("last_paid").alias("last_paid_period")
+    return first_calls.select("geography", "position", *shown, "arrears", last_paid)
 
 
 def early_warning_loans(loans: DataFrame, collections: DataFrame, months: int = 3) -> DataFrame:
@@ -133,10 +130,11 @@ def writeoffs(loans: DataFrame, collections: DataFrame) -> DataFrame:
 
     A written-off row usually shows no balance, so the loss is the last balance known while it was live.
     """
+    ever_written_off = materialize(loans.where(has_status(WRITTEN_OFF)).select("loan_id").distinct())
     first_writeoff = F.min(F.when(has_status(WRITTEN_OFF), month_no())).over(whole_loan())
     last_known_live = is_live() & F.col("outstanding_amount").isNotNull()
     losses = (
-        current_book(loans)
+        current_book(narrow_to(loans, ever_written_off))
         .withColumn("written_off_in", first_writeoff)
         .where(month_no() <= F.col("written_off_in"))
         .groupBy("loan_id", "written_off_in")
@@ -145,7 +143,7 @@ def writeoffs(loans: DataFrame, collections: DataFrame) -> DataFrame:
             F.zeroifnull(F.max_by("outstanding_amount", F.when(last_known_live, month_no()))).alias("loss"),
         )
     )
-    receipts = monthly_postings(collections.where(F.col("amount_collected") != 0))
+    receipts = monthly_postings(narrow_to(collections, ever_written_off))
     return (
         losses.join(receipts, "loan_id", "left")
         .groupBy(*losses.columns)

@@ -10,8 +10,8 @@ from loangauge.functions.months import MONTH, Month, month_no, period_of, year_a
 
 
 def as_trend(rows: DataFrame) -> DataFrame:
-    """Hand out one row per calendar month in time order. One task sorts them, which saves a sampling pass."""
-    return as_doubles(rows).repartition(1).sortWithinPartitions(MONTH)
+    """Hand out a monthly result in time order."""
+    return as_doubles(rows).orderBy(*MONTH)
 
 
 def month_spine(rows: DataFrame, first: Month | Column, last: Month | Column) -> DataFrame:

@@ -44,6 +44,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
 
     Null and empty text both become an empty field. Everything else is written as it is.
     """
+    Location(rows.sparkSession, path).check_replaceable()
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite")
     writer.options(**DIALECT, timestampNTZFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(
@@ -70,7 +71,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
 
     Pass ``multiline=False`` when no field holds a line break, and Spark will split large files.
     """
-    reader = spark.read.schema(schema).options(**DIALECT)
+    reader = spark.read.schema(schema).options(**DIALECT, unescapedQuoteHandling="RAISE_ERROR")
     return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline)
 
 

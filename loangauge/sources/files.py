@@ -33,8 +33,12 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The paths inside this folder that match a glob pattern."""
-        matches = self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []
-        return [match.getPath().toString() for match in matches]
+        return [match.getPath().toString() for match in self._matches(pattern)]
+
+    def check_replaceable(self) -> None:
+        """Refuse a path that holds anything but an earlier table's part files, which overwriting would wipe out."""
+        if self._system.isFile(self._path) or len(self._matches("[!_.]*")) > len(self._matches("part-*")):
+            raise FileExistsError(f"{self._path.toString()} is not the output of an earlier run; choose another path")
 
     def partitions(self, columns: Sequence[str]) -> list[tuple[int, ...]]:
         """The values of integer partition columns, read from the folder names without a Spark job."""
@@ -49,6 +53,9 @@ class Location:
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(self._path, self._system.makeQualified(self._hadoop.Path(target)), options)
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []
+
 
 class Draft(Location):
     """A new hidden folder beside a file that is about to be published; it is removed when the block ends."""

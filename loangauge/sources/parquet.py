@@ -75,5 +75,6 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` in place of the previous table at ``path``, and return the stored table."""
+    Location(rows.sparkSession, path).check_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,10 +6,10 @@ from pyspark.sql.types import BooleanType
 
 from loangauge.functions.lending import STATUSES, has_status, is_npa
 from loangauge.functions.months import MICROS_PER_HOUR, MONTH, epoch_micros, month_no
-from loangauge.operators.joins import stack
+from loangauge.operators.joins import narrow_to, stack
 from loangauge.operators.ordering import fold_earlier_rows
 from loangauge.schemas import ID, INT, MOMENT, MONEY, TEXT, layout
-from loangauge.session import in_parallel
+from loangauge.session import in_parallel, materialize
 from loangauge.sources.stored import BatchLog
 from loangauge.streaming.running import CarriedState, RunningJob, Trigger, start
 
@@ -50,7 +50,8 @@ def raise_npa_alerts(loans: DataFrame, folder: str, trigger: Trigger = None) ->
 def _alerts(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that change their loan's standing. What was ``known`` has no ``loaded_at`` and so comes first."""
     hour = F.floor(epoch_micros("loaded_at") / MICROS_PER_HOUR)
-    events = stack([rows.distinct(), known])
+    at_stake = materialize(stack([rows, known]).where("standing.is_npa").select("loan_id").distinct())
+    events = narrow_to(stack([rows, known]), at_stake).distinct()
     seen = fold_earlier_rows(events, ["loan_id"], ["loaded_at", *MONTH], hour, F.max, {"before": "standing"})
     is_taken = F.col("before").isNull() | (month_no() >= F.col("before.month_no"))
     changes = seen.where(is_taken & (is_npa() != F.col("before.is_npa").eqNullSafe(True)))

@@ -1,13 +1,11 @@
 """Collection efficiency from two streams: postings matched with loan rows, whichever comes first.
 
-A stream-to-stream join would keep all postings of a suspense account in one task's state, drop rows behind
-its watermark and emit every pair. This job logs both streams instead and adds up the pairs without making
-them: a loan row's partners are the difference of two running totals of its postings.
+A stream-to-stream join would keep all postings of a suspense account in one task's state and drop rows
+that fall behind its watermark. This job logs both streams instead and matches each batch against the log.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
 
 from loangauge.functions.money import as_doubles, total
 from loangauge.functions.months import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
@@ -15,18 +13,20 @@ from loangauge.operators.book import LOAN_MONTH
 from loangauge.operators.joins import lookup, stack
 from loangauge.operators.kpis import efficiency_columns
 from loangauge.operators.ordering import fold_earlier_rows
-from loangauge.schemas import COUNT, ID, INT, TEXT, TOTAL, layout
-from loangauge.session import small_table
+from loangauge.schemas import COUNT, INT, TEXT, TOTAL, layout
+from loangauge.session import materialize, small_table
 from loangauge.sources.parquet import publish, read_stored
 from loangauge.sources.stored import BatchLog
 from loangauge.streaming.running import CarriedState, RunningJob, Trigger, start
 
-LABELS = ["product_type", "geography"]
+GROUP = ["year", "product_type", "geography"]
 
 # The counts of known amounts tell a sum of nulls from a sum of 0 after totals have been subtracted.
 MEASURES = layout(rows=COUNT, due=TOTAL, collected=TOTAL, known_dues=COUNT, known_receipts=COUNT)
 TOTALS = layout(*MEASURES, year=INT, product_type=TEXT, geography=TEXT)
-EVENTS = layout(*TOTALS, loan_id=ID, month=INT, at=LongType(), is_posting=BooleanType(), block=INT)
+
+# A loan-month with more events than this is added up from running totals instead of being joined.
+MOST_EVENTS_TO_JOIN = 200
 
 
 def track_collection_efficiency(
@@ -39,54 +39,64 @@ def track_collection_efficiency(
     into blocks of ``within_days``, which must therefore stay the same for the life of the folder.
     """
     reach, path = within_days * MICROS_PER_DAY, f"{folder}/published"
+    posted = postings.select(*LOAN_MONTH, epoch_micros("posted_at").alias("at"), "amount_due", "amount_collected")
+    loaded = loans.select(*LOAN_MONTH, epoch_micros("loaded_at").alias("at"), "product_type", "geography")
+    events = stack([posted.withColumn("is_posting", F.lit(True)), loaded.withColumn("is_posting", F.lit(False))])
+    in_blocks = events.withColumn("block", F.expr(f"(at - pmod(at, {reach})) div {reach}").cast("int"))
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
-        spark = arrived.sparkSession
-        log = BatchLog(spark, f"{folder}/events", EVENTS, ["block"])
-        log.write(batch, _merge_simultaneous(arrived, reach))
-        nearby = {block + step for (block,) in log.partitions(batch) for step in (-1, 0, 1)}
-        events, is_new = log.read().where(F.col("block").isin(sorted(nearby))), F.col("batch") == str(batch)
-        touched = events.where(is_new).select(*LOAN_MONTH, F.lit(True).alias("touched")).distinct()
-        earlier = lookup(events.where(~is_new), touched, LOAN_MONTH).where("touched")
-
-        totals = CarriedState(spark, f"{folder}/totals", TOTALS)
-        updated = _add_up(stack([totals.before(batch), _new_pairs(events.where(is_new), earlier, reach)]))
+        log = BatchLog(arrived.sparkSession, f"{folder}/events", arrived.schema, ["block"])
+        log.write(batch, arrived)
+        in_reach = sorted({block + step for (block,) in log.partitions(batch) for step in (-1, 0, 1)})
+        nearby = log.read().where(F.col("block").isin(in_reach)).withColumn("is_new", F.col("batch") == str(batch))
+
+        totals = CarriedState(arrived.sparkSession, f"{folder}/totals", TOTALS)
+        parts = stack([totals.before(batch), *_new_pairs(nearby, reach)])
+        updated = parts.groupBy(GROUP).agg(*(total(name).alias(name) for name in MEASURES.names))
         publish(_efficiency(totals.save_after(batch, updated)), path)
 
-    posted = postings.select(
-        *LOAN_MONTH, epoch_micros("posted_at").alias("at"), F.lit(True).alias("is_posting"), "amount_due", "amount_collected"
-    )
-    loaded = loans.select(*LOAN_MONTH, epoch_micros("loaded_at").alias("at"), F.lit(False).alias("is_posting"), *LABELS)
-    spark, query = loans.sparkSession, start(stack([posted, loaded]), folder, handle_batch, trigger)
+    spark, query = loans.sparkSession, start(in_blocks, folder, handle_batch, trigger)
     return RunningJob(query, lambda: read_stored(spark, path, _efficiency(small_table(spark, TOTALS)).schema))
 
 
-def _merge_simultaneous(arrived: DataFrame, reach: int) -> DataFrame:
-    """One event for all rows of a kind that share their loan, month, time and labels."""
-    events = arrived.groupBy(*LOAN_MONTH, "at", "is_posting", *LABELS).agg(
-        F.count("*").alias("rows"),
-        F.sum("amount_due").alias("due"),
-        F.sum("amount_collected").alias("collected"),
-        F.count("amount_due").alias("known_dues"),
-        F.count("amount_collected").alias("known_receipts"),
+def _new_pairs(events: DataFrame, reach: int) -> list[DataFrame]:
+    """Tables of ``MEASURES`` that add up to the pairs of which at least one side is new."""
+    can_pair = F.bool_or("is_new") & F.bool_or("is_posting") & ~F.bool_and("is_posting")
+    crowds = materialize(
+        events.groupBy(LOAN_MONTH)
+        .agg(F.count("*").alias("crowd"), can_pair.alias("can_pair"))
+        .where(F.col("crowd") > MOST_EVENTS_TO_JOIN)
     )
-    block = F.expr(f"(at - pmod(at, {reach})) div {reach}")
-    return events.withColumn("block", block.cast("int")).to(EVENTS)
+    marked = lookup(events, crowds, LOAN_MONTH)
+    parts = [_pairs_by_joining(marked.where(F.col("crowd").isNull()), reach)]
+    if not crowds.where("can_pair").isEmpty():
+        parts.append(_pairs_by_running_totals(marked.where("can_pair"), reach))
+    return parts
 
 
-def _new_pairs(new: DataFrame, earlier: DataFrame, reach: int) -> DataFrame:
-    """Signed rows that add up to the pairs among all events, less the pairs among the earlier ones alone."""
-    signed = stack([new.withColumn("sign", F.lit(1)), earlier.withColumn("sign", F.explode(F.lit([1, -1])))])
+def _pairs_by_joining(events: DataFrame, reach: int) -> DataFrame:
+    postings = events.where("is_posting").select(
+        *LOAN_MONTH, "amount_due", "amount_collected", F.col("at").alias("posted"), F.col("is_new").alias("just_posted")
+    )
+    pairs = events.where("NOT is_posting").drop("amount_due", "amount_collected").join(postings, LOAN_MONTH)
+    counts = (F.col("is_new") | F.col("just_posted")) & (F.abs(F.col("at") - F.col("posted")) <= reach)
+    return pairs.where(counts).groupBy(GROUP).agg(*_measures())
+
 
-    # A loan row reads the running totals just before its reach begins and just after it ends.
+def _pairs_by_running_totals(events: DataFrame, reach: int) -> DataFrame:
+    """The same sums in linear time: a loan row's partners are the difference of two running totals of postings.
+
+    The pairs among all events are counted with a ``sign`` of 1, and those among the earlier ones with -1.
+    """
     at, is_posting = F.col("at"), F.col("is_posting")
-    ends = F.when(is_posting, F.lit([0])).otherwise(F.lit([-1, 1]))
-    timeline = signed.withColumn("end", F.explode(ends)).withColumns(
-        {
-            "at": at + F.col("end") * reach,
-            "factor": F.col("sign") * F.col("end") * F.col("rows"),
-            **{f"own_{name}": F.when(is_posting, F.col(name)) for name in MEASURES.names},
-        }
+    timeline = (
+        events.withColumn("sign", F.explode(F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1]))))
+        .groupBy("loan_id", "month", *GROUP, "sign", "at", "is_posting")
+        .agg(*_measures())
+        # A loan row reads the totals just before its reach begins (-1) and just after it ends (1).
+        .withColumn("end", F.explode(F.when(is_posting, F.lit([0])).otherwise(F.lit([-1, 1]))))
+        .withColumns({"at": at + F.col("end") * reach, "factor": F.col("sign") * F.col("end") * F.col("rows")})
+        .withColumns({f"posted_{name}": F.when(is_posting, F.col(name)) for name in MEASURES.names})
     )
     running = fold_earlier_rows(
         timeline,
@@ -94,20 +104,19 @@ def _new_pairs(new: DataFrame, earlier: DataFrame, reach: int) -> DataFrame:
         order_by=["at", "end"],
         stretch=F.floor(at / MICROS_PER_HOUR),
         fold=F.sum,
-        outputs={name: f"own_{name}" for name in MEASURES.names},
+        outputs={name: f"posted_{name}" for name in MEASURES.names},
     )
     weighted = ((F.col(name) * F.col("factor")).alias(name) for name in MEASURES.names)
-    return running.where(~is_posting).select("year", *LABELS, *weighted)
+    return running.where(~is_posting).select(*GROUP, *weighted)
 
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    groups = parts.groupBy("year", *LABELS).agg(*(total(name).alias(name) for name in MEASURES.names))
-    return groups.where(F.col("rows") > 0)
+def _measures() -> list[Column]:
+    sums = F.count("*"), F.sum("amount_due"), F.sum("amount_collected"), F.count("amount_due"), F.count("amount_collected")
+    return [value.alias(name) for value, name in zip(sums, MEASURES.names)]
 
 
 def _efficiency(totals: DataFrame) -> DataFrame:
     due = F.when(F.col("known_dues") > 0, F.col("due"))
     collected = F.when(F.col("known_receipts") > 0, F.col("collected"))
-    return as_doubles(
-        totals.select("year", *LABELS, F.col("rows").alias("pair_count"), *efficiency_columns(due, collected))
-    )
+    paired = totals.where(F.col("rows") > 0)
+    return as_doubles(paired.select(*GROUP, F.col("rows").alias("pair_count"), *efficiency_columns(due, collected)))

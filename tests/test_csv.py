@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from loangauge.jobs.screening import screen_loans, screen_received_lines
 from loangauge.sources.csv_lines import HEADER, accepted_records, check_lines, read_lines
 from loangauge.sources.csv_tables import UnreadableTable, export_csv, load_tables, write_csv
-from loangauge.sources.parquet import read_input
+from loangauge.sources.parquet import publish, read_input
 from tests.support import loan, table, values
 
 TROUBLESOME_TEXT = st.text(st.sampled_from(list('a ,"\\\n\r\t#\0\ufeff\u2028\x85é😀')), max_size=6)
@@ -58,6 +58,15 @@ def test_an_export_replaces_the_earlier_one_and_keeps_microseconds(spark, tmp_pa
     assert values(export_csv(rows, str(tmp_path))) == values(rows)
 
 
+@pytest.mark.parametrize("write", [write_csv, publish])
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_a_path_that_holds_other_files_is_not_overwritten(spark, tmp_path, write, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_plain_files_load_under_their_names(spark, plain_folder):
     load_tables(spark, str(plain_folder))
     (plain_folder / "loan_portfolio.csv").write_text(f"{HEADER}\n{SOUND_LINE}\n{SOUND_LINE}\n")
@@ -80,8 +89,9 @@ def test_a_missing_table_is_named(spark, tmp_path):
         f"{HEADER}\n{SOUND_LINE},extra\n",
         f"{HEADER}\n7,1,2024\n",
         f"{HEADER}\n{SOUND_LINE.replace('0.31', 'pending')}\n",
+        HEADER + "\n" + SOUND_LINE.replace("Home", '"Ho"me"'),
     ],
-    ids=["no header", "swapped header", "long row", "short row", "bad number"],
+    ids=["no header", "swapped header", "long row", "short row", "bad number", "stray quote"],
 )
 def test_a_wrong_header_or_malformed_row_fails_the_load(spark, plain_folder, text):
     (plain_folder / "loan_portfolio.csv").write_text(text)
