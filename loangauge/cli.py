@@ -68,7 +68,8 @@ def _report(options: argparse.Namespace) -> int:
     """Publish the KPIs and summaries of four CSV tables as one JSON document."""
     meta = ReportMeta(company=options.company, data_range=options.data_range, currency=options.currency)
     registry, multiline = _registry(options), not options.single_line
-    return _exit_code(run_report(start_session(), options.input, options.output, meta, options.year, registry, multiline))
+    outcomes = run_report(start_session(), options.input, options.output, meta, options.year, registry, multiline)
+    return _exit_code(outcomes)
 
 
 def _batch(options: argparse.Namespace) -> int:
@@ -105,7 +106,8 @@ def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived since it last ran."""
     spark, (job, tables) = start_session(), STREAMS[options.job]
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job(*(stream_input(spark, options.input, name) for name in tables), options.output, trigger).query.awaitTermination()
+    streams = (stream_input(spark, options.input, name) for name in tables)
+    job(*streams, options.output, trigger).query.awaitTermination()
 
 
 def _registry(options: argparse.Namespace) -> dict[str, Kpi]:

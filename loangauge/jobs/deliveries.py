@@ -27,11 +27,11 @@ def quarterly_deliveries(loans: DataFrame) -> dict[str, DataFrame]:
     The rows are sorted into folders in one pass, so that a delivery reads only its own files.
     """
     spark, folder = loans.sparkSession, new_folder(loans.sparkSession, "deliveries")
-    quarter = {"loaded_year": F.year("loaded_at"), "loaded_quarter": F.quarter("loaded_at")}
-    loans.withColumns(quarter).write.partitionBy(*quarter).parquet(folder)
+    loaded = {"of_year": F.year("loaded_at"), "quarter": F.quarter("loaded_at")}
+    loans.withColumns(loaded).write.partitionBy(*loaded).parquet(folder)
     return {
-        f"{year:04d}-Q{number}": read_stored(spark, f"{folder}/loaded_year={year}/loaded_quarter={number}", loans.schema)
-        for year, number in sorted(Location(spark, folder).partitions(list(quarter)))
+        f"{year:04d}-Q{quarter}": read_stored(spark, f"{folder}/of_year={year}/quarter={quarter}", loans.schema)
+        for year, quarter in sorted(Location(spark, folder).partitions(list(loaded)))
     }
 
 

@@ -90,8 +90,8 @@ def track_record(through: int) -> dict[str, Column]:
 
 def _bill_features() -> dict[str, Column]:
     """A bill far above the last one is usually a settlement of the whole loan."""
-    due = F.col("amount_due")
-    last_due = F.last(F.when(due > 0, due), ignorenulls=True).over(_months().rangeBetween(Window.unboundedPreceding, -1))
+    due, earlier = F.col("amount_due"), _months().rangeBetween(Window.unboundedPreceding, -1)
+    last_due = F.last(F.when(due > 0, due), ignorenulls=True).over(earlier)
     return {"bill_has_doubled": (due > 2 * last_due).eqNullSafe(True).cast("int")}
 
 

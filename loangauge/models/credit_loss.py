@@ -40,15 +40,16 @@ def expected_credit_loss(loans: DataFrame, collections: DataFrame, profit_loss:
     losses = materialize(loan_losses(loans, collections, month))
     expected = losses.agg(total("expected_loss") / LAKHS_PER_CRORE).scalar()
     held = profit_loss.where(is_up_to(month)).agg(total("provisions").cast("double")).scalar()
-    compared = losses.withColumns({"book_expected_loss_crores": expected, "provisions_held_crores": held})
-    return compared.withColumn("coverage_pct", 100 * F.try_divide("provisions_held_crores", "book_expected_loss_crores"))
+    coverage = 100 * F.try_divide("provisions_held_crores", "book_expected_loss_crores")
+    totals = {"book_expected_loss_crores": expected, "provisions_held_crores": held}
+    return losses.withColumns(totals).withColumn("coverage_pct", coverage)
 
 
 def loan_losses(loans: DataFrame, collections: DataFrame, month: Month) -> DataFrame:
     """The stage, exposure, default probability, loss given default and expected loss of the loans live in ``month``.
 
     Only months up to ``month`` are used, so an earlier one gives estimates that can be checked against
-    what followed. A product without any resolved default behind it is assumed to lose everything.
+    what followed. Until the book has seen a default resolved, a default is assumed to lose everything.
     """
     loans, collections = loans.where(is_up_to(month)), collections.where(is_up_to(month))
     experience, recoveries = in_parallel(

@@ -35,9 +35,8 @@ def fit_scorecard(examples: DataFrame, features: Sequence[str], outcome: str) ->
     features the passes of the fit then cost about the same for any size of book. Where the outcome never
     varies there is nothing to learn, and the scorecard gives its smoothed mean.
     """
-    merged = materialize(
-        examples.groupBy(*features).agg(F.count("*").alias("weight"), F.avg(F.col(outcome).cast("double")).alias("label"))
-    )
+    label = F.avg(F.col(outcome).cast("double")).alias("label")
+    merged = materialize(examples.groupBy(*features).agg(F.count("*").alias("weight"), label))
     count, hits, varies = merged.agg(
         F.sum("weight"), F.sum(F.col("weight") * F.col("label")), F.min("label") < F.max("label")
     ).first()

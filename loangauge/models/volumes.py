@@ -37,8 +37,8 @@ def volume_model_fit(loans: DataFrame, min_months: int = 24) -> DataFrame:
         .where(F.col("month_count") >= min_months)
     )
     squared_error = _sum_over(F.col("points"), lambda point: F.pow(point.volume - _fitted(point), 2))
-    rmse = F.sqrt(squared_error / F.col("month_count"))
-    return _with_curve(products).select("product_type", "month_count", "base", "growth", "amplitude", rmse.alias("rmse"))
+    rmse = F.sqrt(squared_error / F.col("month_count")).alias("rmse")
+    return _with_curve(products).select("product_type", "month_count", "base", "growth", "amplitude", rmse)
 
 
 def disbursement_forecast(loans: DataFrame, months: int = 6, held_out: int = 6) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Cash flows of single loans: the schedule ahead and the return that was earned.
+"""Cash flows of single loans: the schedule ahead, payments ahead of it and the return that was earned.
 
-Both calculations step through one loan's months, so they run inside its row, on the executors' JVM.
+Whatever steps through one loan's months does so inside its row, on the executors' JVM.
 """
 
 from itertools import pairwise
@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import ACTIVE, CLOSED, WRITTEN_OFF, has_status
+from loangauge.functions.money import as_doubles, pct, total
 from loangauge.functions.months import MONTH, month_no
-from loangauge.operators.book import live_book, monthly_postings
+from loangauge.operators.book import current_book, in_adjacent_month, live_book, monthly_postings
 from loangauge.operators.joins import narrow_to
 from loangauge.schemas import TOTAL
 from loangauge.session import materialize
@@ -28,12 +29,10 @@ def cashflow_runoff(loans: DataFrame, months: int = 36) -> DataFrame:
     Schedules count in whole hundredths of a lakh, so interest is rounded every month as on a statement.
     Where it exceeds the instalment, the balance grows.
     """
-    amount, instalment, rate = F.col("outstanding_amount"), F.col("emi_amount"), F.col("interest_rate")
-    paying = live_book(loans).where(has_status(ACTIVE) & (amount > 0) & (instalment > 0) & rate.between(0, 100))
-    hundredths = {"opening_1": amount, "instalment": instalment, "rate_bps": rate}
-    terms = paying.select("product_type", *((value * 100).cast("long").alias(name) for name, value in hundredths.items()))
+    terms = live_book(loans).where(_has_schedule()).withColumns(_terms())
+
     # A column per month compiles to plain arithmetic, where a loop inside an array would be interpreted.
-    openings = [f"opening_{month}" for month in range(1, months + 1)]
+    openings = ["opening", *(f"opening_{month}" for month in range(2, months + 1))]
     for this_month, next_month in pairwise(openings):
         terms = terms.select("*", _closing(F.col(this_month)).alias(next_month))
 
@@ -50,6 +49,34 @@ def cashflow_runoff(loans: DataFrame, months: int = 36) -> DataFrame:
     )
 
 
+def prepayment_rates(loans: DataFrame) -> DataFrame:
+    """How much of the balance that was scheduled to remain was repaid early, by product and month, in lakhs.
+
+    It covers loans that were current a month before, on plausible terms, and are now performing or closed.
+    ``monthly_pct`` is the single monthly mortality, and ``annual_pct`` compounds it over a year.
+    """
+    amount = F.col("outstanding_amount")
+    on_schedule = _has_schedule() & (F.col("dpd_bucket") == 0) & (amount <= F.col("disbursed_amount"))
+    left = F.when(has_status(CLOSED), 0).when(has_status(ACTIVE) & (amount >= 0), F.col("opening"))
+    months = (
+        current_book(loans)
+        .withColumns(_terms())
+        .withColumn("planned", F.when(on_schedule, _closing(F.col("opening"))))
+        .withColumns({"scheduled": in_adjacent_month("planned", -1), "left": left})
+        .where((F.col("scheduled") > 0) & F.col("left").isNotNull())
+    )
+    early = F.greatest(F.col("scheduled") - F.col("left"), F.lit(0))
+    scheduled, prepaid = (total(hundredths.cast(TOTAL)) / 100 for hundredths in (F.col("scheduled"), early))
+    return as_doubles(
+        months.groupBy("product_type", *MONTH).agg(
+            F.count("*").alias("loan_count"),
+            scheduled.alias("scheduled"),
+            prepaid.alias("prepaid"),
+            pct(prepaid, scheduled, places=4).alias("monthly_pct"),
+        )
+    ).withColumn("annual_pct", 100 * (1 - (1 - F.col("prepaid") / F.col("scheduled")) ** 12))
+
+
 def realised_loan_yield(loans: DataFrame, collections: DataFrame) -> DataFrame:
     """The internal rate of return of each ended loan, from its payout and the receipts of later months.
 
@@ -75,6 +102,17 @@ def realised_loan_yield(loans: DataFrame, collections: DataFrame) -> DataFrame:
     return histories.withColumn("annual_factor", F.exp(12 * _monthly_log_return(F.col("inflows")))).drop("inflows")
 
 
+def _has_schedule() -> Column:
+    positive = (F.col("outstanding_amount") > 0) & (F.col("emi_amount") > 0)
+    return has_status(ACTIVE) & positive & F.col("interest_rate").between(0, 100)
+
+
+def _terms() -> dict[str, Column]:
+    """A loan's balance, instalment and rate in whole hundredths."""
+    sources = {"opening": "outstanding_amount", "instalment": "emi_amount", "rate_bps": "interest_rate"}
+    return {name: (F.col(source) * 100).cast("long") for name, source in sources.items()}
+
+
 def _interest(opening: Column) -> Column:
     """A month's interest at ``rate_bps``, halves up. The balance is split so that no product overflows."""
     unit, rate = F.lit(BPS_PER_MONTHLY_UNIT), F.col("rate_bps")

@@ -1,4 +1,4 @@
-"""New lending: what was planned and what was paid out."""
+"""The plans as a whole, and new lending against them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,9 +7,9 @@ from loangauge.functions.lending import BASE_YEAR, SEASONAL_AMPLITUDE, YEARLY_GR
 from loangauge.functions.money import as_doubles, crores, growth_pct, total, unrounded_crores
 from loangauge.functions.months import MONTH, Month
 from loangauge.operators.book import originations
-from loangauge.operators.derivations import PLAN_SPAN
+from loangauge.operators.derivations import PLAN_SPAN, company_profit_loss, company_risk_metrics
 from loangauge.operators.joins import stack
-from loangauge.operators.series import month_spine, months_later
+from loangauge.operators.series import as_trend, month_spine, months_later
 
 PRODUCT_MONTH = ["product_type", *MONTH]
 
@@ -61,3 +61,9 @@ def plan_vs_actual(volume_plans: DataFrame, loans: DataFrame, span: tuple[Month,
             "ytd_attainment_pct": F.try_divide(100 * F.sum(actual).over(so_far), F.sum(plan).over(so_far)),
         }
     )
+
+
+def consolidated_plan(unit_accounts: DataFrame, unit_paths: DataFrame) -> DataFrame:
+    """The company's plan by month: the units' accounts added up, beside the mean of their NPA paths."""
+    paths = company_risk_metrics(unit_paths).select(*MONTH, "gnpa_pct", "nnpa_pct")
+    return as_trend(company_profit_loss(unit_accounts).join(paths, MONTH, "full"))

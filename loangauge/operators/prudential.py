@@ -1,10 +1,15 @@
 """Prudential ratios: capital, provision coverage and net NPA against their limits."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.functions.money import LAKHS_PER_CRORE, crores, exact, pct
-from loangauge.functions.months import MONTH, period
+from loangauge.functions.lending import STATUSES, balance, has_status, is_live, is_npa
+from loangauge.functions.money import LAKHS_PER_CRORE, as_doubles, crores, exact, pct
+from loangauge.functions.months import MONTH, month_no, period
+from loangauge.operators.book import current_book, loan_history
 from loangauge.operators.kpis import cumulative_provisions, monthly_book
 from loangauge.operators.series import as_trend
 
@@ -14,6 +19,24 @@ GNPA_STRESS = 5
 PCR_BAND = (55, 70)
 
 
+class AssetClass(NamedTuple):
+    """Loans that are in at least their ``from_month``-th month as non-performing, and what they call for."""
+
+    name: str
+    from_month: int
+    provision_pct: float
+
+
+# A customary scale for secured loans of a non-bank lender; pass the one that applies to yours.
+ASSET_CLASSES = (
+    AssetClass("standard", 0, 0.4),
+    AssetClass("substandard", 1, 10),
+    AssetClass("doubtful_1", 13, 20),
+    AssetClass("doubtful_2", 25, 30),
+    AssetClass("doubtful_3", 49, 50),
+)
+
+
 def car_compliance(risk_metrics: DataFrame, minimum: float = MINIMUM_CAR) -> DataFrame:
     """Capital adequacy of each month and its headroom; exactly the minimum complies."""
     headroom = F.col("car_pct") - exact(minimum)
@@ -68,6 +91,28 @@ def pcr_derived(loans: DataFrame, profit_loss: DataFrame) -> DataFrame:
     )
 
 
+def asset_classification(loans: DataFrame, classes: Sequence[AssetClass] = ASSET_CLASSES) -> DataFrame:
+    """Each month's live book by how long its loans have been non-performing, and the provisions due, in lakhs.
+
+    The clock runs on through months that are missing or of unknown status, and starts again after an upgrade.
+    """
+    turned_npa = is_npa() & ~F.lag(is_npa(), default=False).over(loan_history())
+    npa_since = F.max(F.when(F.col("turned_npa"), month_no())).over(loan_history())
+    oldest_first = sorted(classes, key=lambda one: one.from_month, reverse=True)
+    name = F.coalesce(*(F.when(F.col("npa_months") >= one.from_month, one.name) for one in oldest_first))
+    rate = F.coalesce(*(F.when(F.col("asset_class") == one.name, exact(one.provision_pct)) for one in classes))
+    return as_doubles(
+        current_book(loans)
+        .where(has_status(*STATUSES))
+        .withColumn("turned_npa", turned_npa)
+        .withColumn("npa_months", F.when(is_npa(), month_no() - npa_since + 1).otherwise(0))
+        .where(is_live())
+        .groupBy(*MONTH, name.alias("asset_class"))
+        .agg(F.count("*").alias("loan_count"), balance().alias("outstanding"))
+        .withColumn("provision_due", F.round(F.col("outstanding") * rate * exact(0.01), 2))
+    )
+
+
 def _provisioned_book(loans: DataFrame, profit_loss: DataFrame) -> DataFrame:
     """Each month's ``book``, ``npa`` and what has been ``provided`` so far, all in lakhs and never null."""
     months = monthly_book(loans).join(cumulative_provisions(profit_loss), MONTH)

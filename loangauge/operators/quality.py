@@ -8,15 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField
 
-from loangauge.functions.lending import ACTIVE, CLOSED, DPD_BUCKETS, NPA, STATUSES, WRITTEN_OFF, has_status, is_live
+from loangauge.functions.lending import (
+    ACTIVE,
+    CLOSED,
+    DPD_BUCKETS,
+    NPA,
+    STATUSES,
+    WRITTEN_OFF,
+    balance,
+    has_status,
+    is_live,
+)
 from loangauge.functions.money import as_doubles, crores, pct, total
-from loangauge.functions.months import MONTH
-from loangauge.operators.book import LOAN_MONTH, live_book, loan_months, whole_loan
+from loangauge.functions.months import MONTH, is_up_to
+from loangauge.operators.book import LOAN_MONTH, latest_month, live_book, loan_months, whole_loan
 from loangauge.operators.joins import stack
 from loangauge.operators.ordering import number_rows
+from loangauge.operators.receivables import arrears_ageing
 from loangauge.operators.series import as_trend
 
 NPA_AFTER_DAYS = 90
+DAYS_PER_INSTALMENT = 30
 
 # An audit draws one loan in so many of each status.
 AUDIT_ONE_IN = {ACTIVE: 100, NPA: 10}
@@ -85,6 +97,44 @@ def collections_reconciliation(loans: DataFrame, collections: DataFrame) -> Data
     )
 
 
+def dpd_reconciliation(loans: DataFrame, collections: DataFrame) -> DataFrame:
+    """The latest live book by reported days past due and by the bucket that its oldest unpaid instalment implies.
+
+    An instalment of the latest month that is still open counts as 30 days. Loans whose postings put them
+    in a worse bucket than reported are ``understated``, and may be hiding from portfolio at risk.
+    """
+    month = latest_month(loans)
+    unpaid = arrears_ageing(collections.where(is_up_to(month)), month).groupBy("loan_id")
+    accounts = unpaid.agg(F.max("age_months").alias("oldest"), F.sum("unpaid_amount").alias("unpaid"))
+    days = (F.col("oldest") + 1) * DAYS_PER_INSTALMENT
+    implied = F.coalesce(*(F.when(days >= bucket, bucket) for bucket in reversed(DPD_BUCKETS)), F.lit(0))
+    return as_doubles(
+        live_book(loans, month)
+        .join(accounts, "loan_id", "left")
+        .groupBy(F.col("dpd_bucket").alias("reported_dpd"), implied.alias("implied_dpd"))
+        .agg(F.count("*").alias("loan_count"), balance().alias("outstanding"), total("unpaid").alias("unpaid"))
+        .withColumn("understated", F.col("implied_dpd") > F.col("reported_dpd"))
+    )
+
+
+def delivery_timeliness(loans: DataFrame, grace_days: int = 5) -> DataFrame:
+    """How many of each month's loans were first delivered within ``grace_days`` of its end, and how late the rest.
+
+    It tells how complete a report is when it is run on time, and how long its figures go on changing.
+    """
+    delay = F.datediff(F.col("loaded_at").cast("date"), F.last_day(F.make_date("year", "month", F.lit(1))))
+    delays = loans.groupBy(LOAN_MONTH).agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
+    return as_trend(
+        delays.groupBy(MONTH).agg(
+            F.count("*").alias("loan_count"),
+            F.count_if(F.col("first") > grace_days).alias("late_loans"),
+            pct(F.count_if(F.col("first") <= grace_days), F.count("*")).alias("on_time_pct"),
+            F.max("first").alias("days_until_complete"),
+            F.max("last").alias("days_until_final"),
+        )
+    )
+
+
 def restatement_impact(loans: DataFrame) -> DataFrame:
     """Each month's book and gross NPA as first delivered and as they stand after all restatements."""
     versions = {"first": F.min_by, "current": F.max_by}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loangauge.functions.lending import ACTIVE, WRITTEN_OFF, has_status, is_live, is_overdue
 from loangauge.functions.money import as_doubles, pct, total
-from loangauge.functions.months import MONTH, is_up_to, month_no, period, period_of, quarter_of
+from loangauge.functions.months import MONTH, Month, is_up_to, month_no, period, period_of, quarter_of
 from loangauge.operators.book import (
     LOAN_MONTH,
     current_book,
@@ -64,8 +64,11 @@ def arrears_ledger(collections: DataFrame) -> DataFrame:
     )
 
 
-def arrears_ageing(collections: DataFrame) -> DataFrame:
-    """The instalments left unpaid, with their age, once all of a loan's cash is applied to its oldest dues."""
+def arrears_ageing(collections: DataFrame, as_of: Month | None = None) -> DataFrame:
+    """The instalments left unpaid once all of a loan's cash is applied to its oldest dues.
+
+    Their age is counted up to the month ``as_of``, by default the table's latest.
+    """
     due = F.col("amount_due")
     cash = F.greatest(F.sum("amount_collected").over(whole_loan()), F.lit(0))
     billed_so_far = F.sum(F.when(due > 0, due)).over(loan_history())
@@ -77,7 +80,7 @@ def arrears_ageing(collections: DataFrame) -> DataFrame:
             *LOAN_MONTH,
             due.cast(TOTAL),
             F.least(due, "uncovered").cast(TOTAL).alias("unpaid_amount"),
-            (latest_month(collections).number - month_no()).alias("age_months"),
+            ((as_of or latest_month(collections)).number - month_no()).alias("age_months"),
         )
     )
 

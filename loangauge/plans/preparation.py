@@ -41,6 +41,13 @@ def build_risk_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return export_csv(paths, new_folder(spark, "risk-metrics"))
 
 
+def consolidated_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The units' planned accounts and NPA paths, consolidated into the company's."""
+    income, ratios, anchors = read_inputs(spark, folder, "income_plans", "plan_ratios", "gnpa_anchors")
+    accounts, paths = derivations.build_profit_loss(income, ratios), derivations.build_risk_metrics(anchors, ratios)
+    return planning.consolidated_plan(accounts, paths)
+
+
 def loan_emi(spark: SparkSession, folder: str) -> DataFrame:
     """Each latest live loan's 36-month instalment, at its own rate and two points higher."""
     return derivations.repriced_book(read_input(spark, folder, "loan_portfolio"))

@@ -32,6 +32,16 @@ def collections_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.collections_reconciliation(*read_inputs(spark, folder, "loan_portfolio", "collections"))
 
 
+def dpd_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported days past due against those that the unpaid instalments imply."""
+    return quality.dpd_reconciliation(*read_inputs(spark, folder, "loan_portfolio", "collections"))
+
+
+def delivery_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month was delivered on time, and how long it took to become final."""
+    return quality.delivery_timeliness(read_input(spark, folder, "loan_portfolio"))
+
+
 def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How far restatements moved each month's book and gross NPA ratio."""
     return quality.restatement_impact(read_input(spark, folder, "loan_portfolio"))

@@ -41,6 +41,11 @@ def writeoff_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return receivables.writeoff_recovery(*read_inputs(spark, folder, "loan_portfolio", "collections"))
 
 
+def prepayment_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each product's scheduled balance that was repaid early, monthly and annualised."""
+    return cashflows.prepayment_rates(read_input(spark, folder, "loan_portfolio"))
+
+
 def realised_loan_yield(spark: SparkSession, folder: str) -> DataFrame:
     """The internal rate of return of each ended loan."""
     return cashflows.realised_loan_yield(*read_inputs(spark, folder, "loan_portfolio", "collections"))

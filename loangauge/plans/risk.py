@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loangauge.operators import concentration, history, movement, sketches
+from loangauge.operators import concentration, history, movement, prudential, sketches
 from loangauge.sources.parquet import read_input
 
 
@@ -36,6 +36,11 @@ def delinquency_spells(spark: SparkSession, folder: str) -> DataFrame:
     return history.delinquency_spells(read_input(spark, folder, "loan_portfolio"))
 
 
+def asset_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's book as standard, substandard and doubtful assets, with the provisions due."""
+    return prudential.asset_classification(read_input(spark, folder, "loan_portfolio"))
+
+
 def geo_npa_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Each geography's share of non-performing balances against its share of the book."""
     return concentration.geo_npa_concentration(read_input(spark, folder, "loan_portfolio"))

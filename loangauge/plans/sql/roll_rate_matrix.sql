@@ -18,6 +18,7 @@ WITH book AS (
     GROUP BY ALL
 )
 SELECT *,
-       round((100 * loan_count / sum(loan_count) OVER (PARTITION BY year, month, from_state))::DECIMAL(38, 10), 2)::DOUBLE
+       round((100 * loan_count
+              / sum(loan_count) OVER (PARTITION BY year, month, from_state))::DECIMAL(38, 10), 2)::DOUBLE
            AS roll_pct
 FROM cells

@@ -46,8 +46,8 @@ def ingest_received_files(lines: DataFrame, folder: str, trigger: Trigger = None
         audited = table(spark, "audit").read().where(F.col("batch") != str(batch)).select("file_name", "batch")
         unseen = lookup(arrived, audited, ["file_name"]).where(F.col("batch").isNull())
         with cached(check_lines(unseen)) as checked:
-            writes = (partial(table(spark, name).write, batch, derive(checked)) for name, (_, derive) in OUTPUTS.items())
-            in_parallel(spark, *writes)
+            parts = {name: derive(checked) for name, (_, derive) in OUTPUTS.items()}
+            in_parallel(spark, *(partial(table(spark, name).write, batch, rows) for name, rows in parts.items()))
 
     query = start(lines, folder, handle_batch, trigger)
     return RunningJob(query, lambda: table(lines.sparkSession, "audit").read().drop("batch"))

@@ -34,8 +34,9 @@ def track_collection_windows(postings: DataFrame, folder: str, trigger: Trigger
 
     daily = (
         postings.dropDuplicates()
+        .withColumnsRenamed({"amount_due": "due", "amount_collected": "collected"})
         .groupBy(F.col("posted_at").cast("date").alias("day"))
-        .agg(F.count("*").alias("postings"), F.sum("amount_due").alias("due"), F.sum("amount_collected").alias("collected"))
+        .agg(F.count("*").alias("postings"), F.sum("due").alias("due"), F.sum("collected").alias("collected"))
     )
     with _state_on_disk(postings.sparkSession):
         return keep_published(daily, folder, windows, trigger)

@@ -16,6 +16,7 @@ DAYS = [0] * 6 + [30, 30, 45, 60, 90, 91, 180, 360, 400, -1, None]
 BALANCES = [100, 250.5, 500.5, 1000, 49.5, 0.18, 0.01, 0, -250.5, 98765.43, None]
 BILLS = [10, 10, 10, 2.5, 0.01, 0, -2.5, None]
 RATES = [12, 8.5, 19.99, 100, 100.01, 0, -2, -1200, None]
+NEAR_LIMITS = [5, 5.01, 14.99, 15, 55, 70, 71, None]
 RATIOS = [0.5, 0.125, 0.3333, 1, 1.2, 0.0001, 0, -0.05, None]
 
 # The first of these does not exist on New York's clocks, and the second exists twice.
@@ -37,9 +38,7 @@ def awkward_tables(seed=7):
         "loan_portfolio": _loans(draw),
         "collections": _postings(draw),
         "profit_loss": _monthly(draw, ("net_interest_income", "opex", "provisions", "pat", "net_margin"), BILLS),
-        "risk_metrics": _monthly(
-            draw, ("gnpa_pct", "nnpa_pct", "pcr_pct", "car_pct", "cost_of_funds"), [5, 5.01, 14.99, 15, 55, 70, 71, None]
-        ),
+        "risk_metrics": _monthly(draw, ("gnpa_pct", "nnpa_pct", "pcr_pct", "car_pct", "cost_of_funds"), NEAR_LIMITS),
         "loan_csv_lines": _lines(draw),
         "loan_tape": [
             _any_loan(draw, loan_id, draw.choice(MONTHS))
@@ -121,7 +120,9 @@ def _lines(draw):
         "null-header.csv": enumerate([None, *others], 1),
         "no-first-line.csv": enumerate([HEADER, *others], 2),
     }
-    lines = [{"file_name": name, "line_no": no, "raw_line": text} for name, texts in files.items() for no, text in texts]
+    lines = [
+        {"file_name": name, "line_no": no, "raw_line": text} for name, texts in files.items() for no, text in texts
+    ]
     draw.shuffle(lines)
     return [line | {"line_id": line_id} for line_id, line in enumerate(lines)]
 

@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from loangauge.sources.parquet import INPUT_SCHEMAS
 
+SOUND_LINE = "7,1,2024,Home,10.5,9.25,Active,Retail,Metro,12,0.31,0"
+
 
 def in_month(period, **columns):
     """A row of the month ``YYYY-MM``."""
@@ -31,7 +33,8 @@ def loan(loan_id, period, outstanding=100, status="Active", dpd=0, **other):
         "customer_id": loan_id,
         "loaded_at": datetime.fromisoformat(f"{period}-28"),
     }
-    return in_month(period, loan_id=loan_id, outstanding_amount=outstanding, status=status, dpd_bucket=dpd, **usual | other)
+    given = {"loan_id": loan_id, "outstanding_amount": outstanding, "status": status, "dpd_bucket": dpd}
+    return in_month(period, **usual | given | other)
 
 
 def posting(loan_id, period, due, collected, **other):
@@ -39,6 +42,13 @@ def posting(loan_id, period, due, collected, **other):
     return in_month(period, loan_id=loan_id, amount_due=due, amount_collected=collected, **usual | other)
 
 
+def file_lines(name, *texts, first_id=1):
+    """The lines of one received file."""
+    return [
+        {"line_id": first_id + n, "file_name": name, "line_no": n + 1, "raw_line": text} for n, text in enumerate(texts)
+    ]
+
+
 def periods(first, count):
     """``count`` consecutive months as ``YYYY-MM``."""
     year, month = map(int, first.split("-"))
@@ -47,7 +57,9 @@ def periods(first, count):
 
 def arrow_table(name, rows):
     """Rows given as dictionaries in the layout of an input table; columns left out are null."""
-    exact = [{key: Decimal(str(value)) if isinstance(value, float) else value for key, value in row.items()} for row in rows]
+    exact = [
+        {key: Decimal(str(value)) if isinstance(value, float) else value for key, value in row.items()} for row in rows
+    ]
     return pa.Table.from_pylist(exact, to_arrow_schema(INPUT_SCHEMAS[name]))
 
 
@@ -55,6 +67,10 @@ def table(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def loan_table(spark, rows):
+    return table(spark, "loan_portfolio", rows)
+
+
 def write_tables(folder, tables):
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), Path(folder) / f"{name}.parquet")

@@ -12,13 +12,12 @@ from loangauge.jobs.screening import screen_loans, screen_received_lines
 from loangauge.sources.csv_lines import HEADER, accepted_records, check_lines, read_lines
 from loangauge.sources.csv_tables import UnreadableTable, export_csv, load_tables, write_csv
 from loangauge.sources.parquet import publish, read_input
-from tests.support import loan, table, values
+from tests.support import SOUND_LINE, file_lines, loan, loan_table, table, values
 
 TROUBLESOME_TEXT = st.text(st.sampled_from(list('a ,"\\\n\r\t#\0\ufeff\u2028\x85é😀')), max_size=6)
-SOUND_LINE = "7,1,2024,Home,10.5,9.25,Active,Retail,Metro,12,0.31,0"
 PLAIN_FILES = {
     "loan_portfolio": f"{HEADER}\n{SOUND_LINE}\n",
-    "collections": "loan_id,month,year,amount_due,amount_collected,collection_efficiency\r\n7,1,2024,0.31,0.3,0.9677\r\n",
+    "collections": "loan_id,month,year,amount_due,amount_collected,collection_efficiency\r\n7,1,2024,2,1.5,0.75\r\n",
     "profit_loss": "\ufeffmonth,year,net_interest_income,opex,provisions,pat,net_margin\n1,2024,2.0,1.0,0.2,0.6,30.0\n",
     "risk_metrics": "month,year,gnpa_pct,nnpa_pct,pcr_pct,car_pct,cost_of_funds\n1,2024,4.0,,60.0,18.0,8.0",
 }
@@ -32,8 +31,7 @@ def plain_folder(tmp_path):
 
 
 def received(spark, *texts):
-    lines = [{"line_id": n, "file_name": "a", "line_no": n, "raw_line": text} for n, text in enumerate([HEADER, *texts], 1)]
-    return table(spark, "loan_csv_lines", lines)
+    return table(spark, "loan_csv_lines", file_lines("a.csv", HEADER, *texts))
 
 
 @settings(max_examples=6, deadline=None, database=None)
@@ -41,7 +39,7 @@ def received(spark, *texts):
 @example(texts=['\0"', '"\0', '\\"', "\r", "a\r\nb", '""', '",', " a ", "null", "x" * 100_000])
 def test_text_survives_for_spark_and_for_other_readers(spark, tmp_path_factory, texts):
     folder = tmp_path_factory.mktemp("export")
-    rows = table(spark, "loan_portfolio", [loan(n, "2024-01", geography=text, status=text) for n, text in enumerate(texts)])
+    rows = loan_table(spark, [loan(n, "2024-01", geography=text, status=text) for n, text in enumerate(texts)])
     back = export_csv(rows.select("geography", "loan_id", "status"), str(folder))
     assert Counter(values(back)) == Counter((text or None, n, text or None) for n, text in enumerate(texts))
 
@@ -54,7 +52,7 @@ def test_text_survives_for_spark_and_for_other_readers(spark, tmp_path_factory,
 
 def test_an_export_replaces_the_earlier_one_and_keeps_microseconds(spark, tmp_path):
     assert write_csv(spark.range(100).repartition(4), str(tmp_path)) == 100
-    rows = table(spark, "loan_portfolio", [loan(1, "2024-01", 10**16 - 1, loaded_at=datetime(2024, 3, 10, 2, 30, 0, 1))])
+    rows = loan_table(spark, [loan(1, "2024-01", 10**16 - 1, loaded_at=datetime(2024, 3, 10, 2, 30, 0, 1))])
     assert values(export_csv(rows, str(tmp_path))) == values(rows)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from loangauge.jobs import deliveries
 from loangauge.sources import stored
-from tests.support import loan, table, values
+from tests.support import loan, loan_table, values
 
 FIRST = [loan(1, "2024-01", 100), loan(2, "2024-01", 200), loan(1, "2024-02", 90)]
 SECOND = [
@@ -25,12 +25,12 @@ class Stopped(Exception):
 
 @pytest.fixture
 def first(spark):
-    return table(spark, "loan_portfolio", FIRST)
+    return loan_table(spark, FIRST)
 
 
 @pytest.fixture
 def second(spark):
-    return table(spark, "loan_portfolio", SECOND)
+    return loan_table(spark, SECOND)
 
 
 def balances(rows):

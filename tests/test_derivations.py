@@ -17,8 +17,9 @@ def decimals(*texts):
 
 def test_only_live_loans_keep_a_balance(spark):
     statuses = ["Active", "NPA", "Closed", "active", None]
-    tape = table(spark, "loan_tape", [{"status": s, "disbursed_amount": 10.01, "outstanding_factor": 0.5} for s in statuses])
-    assert values(derivations.outstanding_by_status(tape), "outstanding_amount") == decimals("5.01", "5.01", "0", "0", "0")
+    rows = [{"status": status, "disbursed_amount": 10.01, "outstanding_factor": 0.5} for status in statuses]
+    loans = derivations.outstanding_by_status(table(spark, "loan_tape", rows))
+    assert values(loans, "outstanding_amount") == decimals("5.01", "5.01", "0", "0", "0")
 
 
 def test_a_loan_without_instalment_is_billed_a_share_of_its_balance(spark):
@@ -52,7 +53,8 @@ def test_interpolation_is_straight_between_anchors_and_flat_outside(spark):
     rows = [in_month("2022-01", unit_id=1, gnpa_pct=3.2), in_month("2022-06", unit_id=1, gnpa_pct=3.8)]
     span = Month(2021, 12), Month(2022, 7)
     path = series.interpolate_monthly(table(spark, "gnpa_anchors", rows), "gnpa_pct", ["unit_id"], span)
-    assert values(path.orderBy("year", "month"), "gnpa_pct") == pytest.approx([3.2, 3.2, 3.32, 3.44, 3.56, 3.68, 3.8, 3.8])
+    expected = [3.2, 3.2, 3.32, 3.44, 3.56, 3.68, 3.8, 3.8]
+    assert values(path.orderBy("year", "month"), "gnpa_pct") == pytest.approx(expected)
 
 
 def test_an_empty_range_of_months_gives_no_row(spark):

@@ -5,7 +5,7 @@ import pytest
 from loangauge.jobs.kpi_batch import STANDARD_KPIS, KpiInputs
 from loangauge.operators import kpis, margins, prudential, receivables, summaries
 from tests.hand_worked import hand_worked_tables
-from tests.support import in_month, loan, periods, posting, table, values
+from tests.support import in_month, loan, loan_table, periods, table, values
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,8 @@ def test_nim_needs_both_accounts_and_a_book(tables):
 
 def test_nim_divides_by_the_unrounded_book(spark, tables):
     accounts = table(spark, "profit_loss", [in_month("2024-02", net_interest_income=0.2)])
-    assert values(kpis.nim(accounts, tables.loan_portfolio), "nim_monthly_pct", "nim_annualised_pct") == [(3.996, 47.95)]
+    margin = kpis.nim(accounts, tables.loan_portfolio)
+    assert values(margin, "nim_monthly_pct", "nim_annualised_pct") == [(3.996, 47.95)]
 
 
 def test_average_book_spans_this_and_the_previous_month(tables):
@@ -77,7 +78,7 @@ def test_growth_steps_over_a_missing_month_unless_told_to_follow_the_calendar(ta
 
 def test_yearly_growth_starts_in_the_thirteenth_month(spark):
     rows = [loan(n, period, disbursed_amount=800 + 100 * n) for n, period in enumerate(periods("2023-01", 13))]
-    assert values(kpis.disbursement_growth(table(spark, "loan_portfolio", rows)), "yoy_growth_pct") == [None] * 12 + [150]
+    assert values(kpis.disbursement_growth(loan_table(spark, rows)), "yoy_growth_pct") == [None] * 12 + [150]
 
 
 def test_provisions_accumulate(tables):
@@ -90,7 +91,7 @@ def test_tied_geographies_share_a_rank(tables):
 
 def test_a_negative_total_reverses_the_order_but_not_the_ranks(spark):
     balances = {"A": 100, "B": -100, "C": -200, "D": None}
-    loans = table(spark, "loan_portfolio", [loan(1, "2024-01", owed, "NPA", geography=at) for at, owed in balances.items()])
+    loans = loan_table(spark, [loan(1, "2024-01", owed, "NPA", geography=at) for at, owed in balances.items()])
     assert values(kpis.top_geo_npa(loans, n=2)) == [("C", -2, 1, 100, 3), ("B", -1, 1, 50, 2)]
 
 
@@ -102,7 +103,8 @@ def test_each_card_finds_its_own_latest_value(spark, tables):
 
 def test_mean_efficiency_is_unweighted(tables):
     groups = kpis.collection_efficiency(tables.collections, tables.loan_portfolio)
-    by_product, by_place = (dict(values(summaries.mean_efficiency_by(groups, by))) for by in ("product_type", "geography"))
+    by_product = dict(values(summaries.mean_efficiency_by(groups, "product_type")))
+    by_place = dict(values(summaries.mean_efficiency_by(groups, "geography")))
     assert by_product == {"Home": 75, "Vehicle": 90.18, "Personal": None}
     assert by_place == {"Metro": 95.09, "Rural": 50, "Tier1": None}
     assert values(summaries.mean_efficiency_by(groups, "geography", year=2023)) == []
@@ -125,5 +127,6 @@ def test_values_exactly_on_a_limit_pass(tables):
 
 def test_cube_counts_a_loan_that_moved_once_in_the_total(spark):
     rows = [loan(1, "2024-01"), loan(1, "2024-01", geography="Rural"), loan(2, "2024-01"), loan(2, "2024-01")]
-    cube = summaries.kpi_cube(table(spark, "loan_portfolio", rows)).where("grain IN ('---', '--G')")
-    assert set(values(cube, "geography", "loan_count", "aum_crores")) == {(None, 2, 4), ("Metro", 2, 3), ("Rural", 1, 1)}
+    cube = summaries.kpi_cube(loan_table(spark, rows)).where("grain IN ('---', '--G')")
+    cells = values(cube, "geography", "loan_count", "aum_crores")
+    assert set(cells) == {(None, 2, 4), ("Metro", 2, 3), ("Rural", 1, 1)}

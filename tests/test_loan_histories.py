@@ -5,9 +5,9 @@ from datetime import date, datetime
 
 import pytest
 
-from loangauge.operators import cashflows, concentration, history, movement, receivables
+from loangauge.operators import cashflows, concentration, history, movement, prudential, quality, receivables
 from loangauge.plans.receivables import realised_loan_yield
-from tests.support import assert_same_rows, loan, periods, posting, run_sql, table, tuples, values
+from tests.support import assert_same_rows, loan, loan_table, periods, posting, run_sql, table, tuples, values
 
 ENDED_LOANS = """
 WITH lives AS (
@@ -37,7 +37,7 @@ def troubled_loan(spark):
         loan(1, "2024-05", 60, "NPA", 90, loaded_at=datetime(2024, 8, 1)),
         loan(1, "2024-06", 0, "Written-off", 180),
     ]
-    return table(spark, "loan_portfolio", rows)
+    return loan_table(spark, rows)
 
 
 def test_a_reporting_gap_drops_out_of_the_bridge_and_returns(troubled_loan):
@@ -85,11 +85,11 @@ def test_credit_carries_forward_and_cash_pays_the_oldest_dues(spark):
 def test_npa_taints_its_borrower_but_not_other_loans_without_one(spark):
     cases = [("NPA", 7), ("Active", 7), ("NPA", None), ("Active", None), ("Active", 8)]
     rows = [loan(n, "2024-01", 100, status, customer_id=borrower) for n, (status, borrower) in enumerate(cases)]
-    assert values(concentration.borrower_level_npa(table(spark, "loan_portfolio", rows))) == [(2024, 1, 5, 2, 1, 40, 60)]
+    assert values(concentration.borrower_level_npa(loan_table(spark, rows))) == [(2024, 1, 5, 2, 1, 40, 60)]
 
 
 def test_a_schedule_ends_with_a_smaller_payment(spark):
-    runoff = cashflows.cashflow_runoff(table(spark, "loan_portfolio", [loan(1, "2024-01", 20.5)]))
+    runoff = cashflows.cashflow_runoff(loan_table(spark, [loan(1, "2024-01", 20.5)]))
     assert values(runoff.orderBy("months_ahead"), "interest", "principal", "closing_balance") == [
         (0.21, 9.79, 10.71),
         (0.11, 9.89, 0.82),
@@ -98,11 +98,40 @@ def test_a_schedule_ends_with_a_smaller_payment(spark):
 
 
 def test_a_schedule_takes_the_largest_storable_balance(spark):
-    loans = table(spark, "loan_portfolio", [loan(n, "2024-01", 10**16 - 1) for n in range(20)])
+    loans = loan_table(spark, [loan(n, "2024-01", 10**16 - 1) for n in range(20)])
     last = cashflows.cashflow_runoff(loans).where("months_ahead = 36").first()
     assert last.closing_balance == pytest.approx(20e16 * 1.01**36)
 
 
+def test_only_what_is_paid_beyond_the_schedule_is_prepaid(spark):
+    """Each loan was due to go from 100 to 91: one does, one falls behind, one pays 20 more and one closes."""
+    outcomes = [(91, "Active"), (100, "Active"), (71, "Active"), (0, "Closed")]
+    rows = [row for n, outcome in enumerate(outcomes) for row in (loan(n, "2024-01"), loan(n, "2024-02", *outcome))]
+    rates = cashflows.prepayment_rates(loan_table(spark, rows))
+    assert values(rates, "month", "scheduled", "prepaid", "monthly_pct") == [(2, 364, 111, 30.4945)]
+
+
+def test_the_npa_clock_runs_through_a_gap_and_restarts_after_an_upgrade(spark):
+    life = dict.fromkeys(["2023-01", "2023-12", "2024-01", "2024-03"], "NPA") | {"2023-06": None, "2024-02": "Active"}
+    loans = loan_table(spark, [loan(1, period, status=status) for period, status in life.items()])
+    classes = prudential.asset_classification(loans).orderBy("year", "month")
+    assert values(classes, "provision_due") == [10, 10, 20, 0.4, 10]
+
+
+def test_two_open_instalments_imply_sixty_days(spark):
+    loans = loan_table(spark, [loan(1, "2024-03", dpd=30), loan(2, "2024-03")])
+    paid = dict(zip(periods("2024-01", 4), [10, 0, 5, 99]))
+    postings = table(spark, "collections", [posting(1, period, 10, amount) for period, amount in paid.items()])
+    assert sorted(values(quality.dpd_reconciliation(loans, postings))) == [
+        (0, 0, 1, 100, 0, False),
+        (30, 60, 1, 100, 15, True),
+    ]
+
+
+def test_a_restatement_delays_the_final_figures_but_is_not_late(troubled_loan):
+    assert values(quality.delivery_timeliness(troubled_loan).where("month = 5")) == [(2024, 5, 1, 0, 100, -3, 62)]
+
+
 def annual_factor_by_bisection(payout, inflows, delays):
     low, high = -15.0, 15.0
     for _ in range(100):
@@ -124,7 +153,7 @@ def test_realised_yield_equals_bisection(spark, request, tables):
 
 
 def test_realised_yield_of_a_near_total_loss_over_many_years(spark):
-    loans = table(spark, "loan_portfolio", [loan(1, "2000-01", disbursed_amount=10**9), loan(1, "2024-01", 0, "Closed")])
+    loans = loan_table(spark, [loan(1, "2000-01", disbursed_amount=10**9), loan(1, "2024-01", 0, "Closed")])
     postings = table(spark, "collections", [posting(1, "2000-02", 0, 1000), posting(1, "2024-01", 0, 0.01)])
     (factor,) = values(cashflows.realised_loan_yield(loans, postings), "annual_factor")
     assert 1000 / factor ** (1 / 12) + 0.01 / factor**24 == pytest.approx(10**9, rel=1e-10)

@@ -19,7 +19,7 @@ from loangauge.operators.book import current_book, latest_month
 from loangauge.operators.movement import state_moves
 from loangauge.operators.planning import new_lending
 from loangauge.sources.parquet import read_input, read_inputs
-from tests.support import assert_same_rows, in_month, loan, periods, posting, table, values
+from tests.support import assert_same_rows, in_month, loan, loan_table, periods, posting, table, values
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +37,9 @@ def curve(base, growth, amplitude, period):
     return base * (1 + growth * (year - 2022)) * (1 + amplitude * math.sin(2 * math.pi * month / 12))
 
 
-def lending(spark, crores_by_month):
-    rows = [loan(n, period, disbursed_amount=round(100.0 * lent, 2)) for n, (period, lent) in enumerate(crores_by_month)]
-    return table(spark, "loan_portfolio", rows)
+def lending(spark, crores):
+    rows = [loan(n, period, disbursed_amount=round(100.0 * lent, 2)) for n, (period, lent) in enumerate(crores)]
+    return loan_table(spark, rows)
 
 
 def spread(points, labels):
@@ -47,10 +47,12 @@ def spread(points, labels):
 
 
 def test_a_scorecard_recovers_planted_rates_and_survives_a_constant_outcome(spark):
-    examples = spark.range(100_000).selectExpr("int(id % 2) AS odd", "0 AS flat", "id % 20 IN (0, 1, 3, 5, 7, 9) AS hit")
+    columns = "int(id % 2) AS odd", "0 AS flat", "id % 20 IN (0, 1, 3, 5, 7, 9) AS hit"
+    examples = spark.range(100_000).selectExpr(*columns)
     scorecard = fit_scorecard(examples, ["odd", "flat"], "hit")
     assert values(examples.limit(2), scorecard.estimate()) == pytest.approx([0.1, 0.5], abs=0.005)
-    assert values(examples.limit(1), fit_scorecard(examples, ["odd"], "flat").estimate()) == pytest.approx([0], abs=1e-4)
+    constant = fit_scorecard(examples, ["odd"], "flat")
+    assert values(examples.limit(1), constant.estimate()) == pytest.approx([0], abs=1e-4)
 
 
 def test_the_risk_model_is_calibrated_and_beats_days_past_due(large):
@@ -169,27 +171,26 @@ def test_lifetime_risk_equals_a_very_long_run_of_the_chain(spark, request, table
     for name, counts in moves.items():
         out = counts.sum(axis=1, keepdims=True)
         lost = np.linalg.matrix_power(np.where(out > 0, counts / np.maximum(out, 1), np.eye(8)), 2**20)[:, -1]
-        expected += [
-            (name, STATES[state], int(out[state, 0]), float(lost[state]), owed[name, state], owed[name, state] * lost[state])
-            for state in np.flatnonzero(out)
-        ]
+        for state in np.flatnonzero(out):
+            chance, held = float(lost[state]), owed[name, state]
+            expected.append((name, STATES[state], int(out[state, 0]), chance, held, held * chance))
     assert_same_rows(values(migration.lifetime_writeoff_risk(loans)), expected)
 
 
 def test_loans_that_circle_for_ever_are_never_written_off(spark):
     circling = [loan(1, period, dpd=days) for period, days in zip(periods("2024-01", 4), [90, 0, 30, 0])]
-    loans = table(spark, "loan_portfolio", [*circling, loan(2, "2024-01", dpd=90), loan(2, "2024-02", 0, "Written-off")])
+    loans = loan_table(spark, [*circling, loan(2, "2024-01", dpd=90), loan(2, "2024-02", 0, "Written-off")])
     risks = values(migration.lifetime_writeoff_risk(loans), "state", "writeoff_probability")
     assert dict(risks) == {"0": 0, "30": 0, "90": 0.5}
 
 
 def test_expected_loss_of_a_hand_worked_history(spark):
     """Of two defaults one is cured and one written off, of which a quarter is recovered: the loss is 3/8."""
-    histories = {1: ["Active", "NPA", "Written-off"], 2: ["NPA", "Closed"], 3: ["NPA"] * 4, 4: ["Active"] * 4}
-    rows = [loan(n, at, 100, status) for n, life in histories.items() for at, status in zip(periods("2024-01", 4), life)]
-    accounts = [in_month("2024-01", provisions=0.1), in_month("2024-04", provisions=0.2), in_month("2024-05", provisions=9)]
+    lives = {1: ["Active", "NPA", "Written-off"], 2: ["NPA", "Closed"], 3: ["NPA"] * 4, 4: ["Active"] * 4}
+    rows = [loan(n, at, 100, status) for n, life in lives.items() for at, status in zip(periods("2024-01", 4), life)]
+    accounts = [in_month(at, provisions=made) for at, made in (("2024-01", 0.1), ("2024-04", 0.2), ("2024-05", 9))]
     losses = credit_loss.expected_credit_loss(
-        table(spark, "loan_portfolio", rows),
+        loan_table(spark, rows),
         table(spark, "collections", [posting(1, "2024-04", 0, 25)]),
         table(spark, "profit_loss", accounts),
     )
@@ -222,7 +223,7 @@ def test_planted_errors_are_flagged_for_the_right_reason(spark, medium_folder):
     }
     planted = [loan(-n, "2024-06", **usual | error) for n, error in enumerate(errors.values())]
     scores = anomalies.loan_anomaly_scores(
-        loans.union(table(spark, "loan_portfolio", planted)),
+        loans.union(loan_table(spark, planted)),
         collections.union(table(spark, "collections", [posting(-4, "2024-06", 1.5, 150)])),
     ).toPandas()
     found = scores[scores.loan_id <= 0].sort_values("loan_id", ascending=False)

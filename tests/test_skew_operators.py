@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loangauge.operators.joins import lookup
+from loangauge.operators.joins import lookup, narrow_to
 from loangauge.operators.ordering import fold_earlier_rows, number_rows, rank_with_totals
 from tests.support import assert_same_rows, values
 
@@ -62,3 +62,8 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, lopsided):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_narrowing_is_given_up_when_the_keys_are_too_many_to_broadcast(spark, lopsided):
+    assert narrow_to(lopsided, spark.range(10)).count() == 10
+    assert narrow_to(lopsided, spark.range(10), broadcast_limit=20).count() == lopsided.count()

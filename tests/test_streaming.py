@@ -13,11 +13,10 @@ from loangauge.streaming.book import track_loan_state, track_par, track_restated
 from loangauge.streaming.ingest import ingest_received_files
 from loangauge.streaming.matching import track_collection_efficiency
 from loangauge.streaming.windows import track_collection_windows
-from tests.support import deliver, loan, posting, values
+from tests.support import SOUND_LINE, deliver, file_lines, loan, posting, values
 
 NOON = datetime(2024, 3, 1, 12)
 TICK = timedelta(microseconds=1)
-SOUND_LINE = "7,1,2024,Home,10.5,9.25,Active,Retail,Metro,12,0.31,0"
 
 
 @pytest.fixture
@@ -119,11 +118,9 @@ def test_a_loan_month_crowded_on_both_sides_counts_every_pair(feed):
 
 
 def test_each_file_is_ingested_once(spark, feed, tmp_path):
-    def file(name, first_id, *texts):
-        return [{"line_id": first_id + n, "file_name": name, "line_no": n, "raw_line": t} for n, t in enumerate(texts, 1)]
-
     # The junk line and the wrong header are made up for the test.
-    sound, headless = file("a.csv", 0, HEADER, SOUND_LINE, "junk", ""), file("b.csv", 10, "id;month", SOUND_LINE)
+    sound = file_lines("a.csv", HEADER, SOUND_LINE, "junk", "")
+    headless = file_lines("b.csv", "id;month", SOUND_LINE, first_id=11)
     feed(ingest_received_files, loan_csv_lines=sound)
     audit = feed(ingest_received_files, loan_csv_lines=sound + headless)
     assert sorted(values(audit)) == [("a.csv", True, 4, 1, 1, 2, 9.25), ("b.csv", False, 2, 0, 2, 0, 0)]
