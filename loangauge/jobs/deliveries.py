@@ -1,7 +1,8 @@
 """Stored tables that follow deliveries of new, late and restated loan rows, touching only the months concerned."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,26 +14,28 @@ from loangauge.functions.money import as_doubles, crores, pct
 from loangauge.functions.months import MONTH
 from loangauge.operators.book import LOAN_MONTH, current_book
 from loangauge.schemas import LOAN_PORTFOLIO, layout
-from loangauge.session import new_folder, small_table
-from loangauge.sources.files import Location
+from loangauge.session import shared_folder, small_table
+from loangauge.sources.files import Location, Scratch
 from loangauge.sources.parquet import read_stored
 from loangauge.sources.stored import BatchLog, MergedTable, checked_name, in_partitions, replace_partitions
 
 log = logging.getLogger(__name__)
 
 
-def quarterly_deliveries(loans: DataFrame) -> dict[str, DataFrame]:
+@contextmanager
+def quarterly_deliveries(loans: DataFrame) -> Iterator[dict[str, DataFrame]]:
     """Cut a backlog of loan rows into one delivery per calendar quarter of ``loaded_at``, oldest first.
 
-    The rows are sorted into folders in one pass, so that a delivery reads only its own files.
+    The rows are sorted into folders in one pass, so that a delivery reads only its own files. That copy
+    lasts as long as the ``with`` block.
     """
-    spark, folder = loans.sparkSession, new_folder(loans.sparkSession, "deliveries")
-    loaded = {"of_year": F.year("loaded_at"), "quarter": F.quarter("loaded_at")}
-    loans.withColumns(loaded).write.partitionBy(*loaded).parquet(folder)
-    return {
-        f"{year:04d}-Q{quarter}": read_stored(spark, f"{folder}/of_year={year}/quarter={quarter}", loans.schema)
-        for year, quarter in sorted(Location(spark, folder).partitions(list(loaded)))
-    }
+    spark, loaded = loans.sparkSession, {"of_year": F.year("loaded_at"), "quarter": F.quarter("loaded_at")}
+    with Scratch(spark, shared_folder(spark)) as copy:
+        loans.withColumns(loaded).write.partitionBy(*loaded).parquet(copy.path)
+        yield {
+            f"{year:04d}-Q{quarter}": read_stored(spark, f"{copy.path}/of_year={year}/quarter={quarter}", loans.schema)
+            for year, quarter in sorted(copy.partitions(list(loaded)))
+        }
 
 
 def stored_book(spark: SparkSession, folder: str) -> MergedTable:

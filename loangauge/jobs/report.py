@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loangauge.jobs.kpi_batch import STANDARD_KPIS, Kpi, Outcome, compute_kpis
 from loangauge.operators.derivations import company_profit_loss, company_risk_metrics
 from loangauge.operators.summaries import EFFICIENCY, REPORTING_YEAR, kpi_cards, mean_efficiency_by, par_buckets_latest
-from loangauge.session import materialize
+from loangauge.session import shared_folder
 from loangauge.sources.csv_tables import load_tables
-from loangauge.sources.json_document import mapping, record, records, write_document
+from loangauge.sources.files import Scratch
+from loangauge.sources.json_document import Members, mapping, record, records, write_document
 from loangauge.sources.parquet import ReportingTables
 
 
@@ -39,12 +40,12 @@ def run_report(
     Accounts and risk paths that come per planning unit, as the preparation run writes them, are first
     consolidated into the company's.
     """
-    tables = load_tables(spark, csv_folder, multiline)
-    if "unit_id" in tables.profit_loss.columns:
-        tables = replace(tables, profit_loss=company_profit_loss(tables.profit_loss))
-    if "unit_id" in tables.risk_metrics.columns:
-        tables = replace(tables, risk_metrics=company_risk_metrics(tables.risk_metrics))
-    return write_report(tables, path, meta, year, registry)
+    with Scratch(spark, shared_folder(spark)) as staging:
+        tables = load_tables(spark, csv_folder, multiline, staging.path)
+        try:
+            return write_report(_consolidated(tables), path, meta, year, registry)
+        finally:
+            tables.drop_views()
 
 
 def write_report(
@@ -58,7 +59,7 @@ def write_report(
 
     A KPI that fails is logged and left empty, as are the summaries made from it; its outcome says why.
     """
-    outcomes = compute_kpis(tables, registry, lambda _, rows: materialize(rows))
+    outcomes = compute_kpis(tables, registry)
     results = {outcome.kpi: outcome.result for outcome in outcomes if outcome.result is not None}
     series = {name: records(results[name]) if name in results else [] for name in registry}
     efficiency = results.get("collection_efficiency")
@@ -73,7 +74,15 @@ def write_report(
     return outcomes
 
 
-def _means_by(efficiency: DataFrame | None, dimension: str, year: int) -> object:
+def _consolidated(tables: ReportingTables) -> ReportingTables:
+    if "unit_id" in tables.profit_loss.columns:
+        tables = replace(tables, profit_loss=company_profit_loss(tables.profit_loss))
+    if "unit_id" in tables.risk_metrics.columns:
+        tables = replace(tables, risk_metrics=company_risk_metrics(tables.risk_metrics))
+    return tables
+
+
+def _means_by(efficiency: DataFrame | None, dimension: str, year: int) -> Members | dict:
     """Mean efficiency by name. JSON has no null key, so the unnamed group takes the empty one."""
     if efficiency is None:
         return {}

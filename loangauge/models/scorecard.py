@@ -29,14 +29,15 @@ class Scorecard:
 
 
 def fit_scorecard(examples: DataFrame, features: Sequence[str], outcome: str) -> Scorecard:
-    """Fit an outcome that is a flag or a share from 0 to 1 to numeric features without nulls.
+    """Fit an outcome that is a flag or a share from 0 to 1 to numeric features without nulls, where it is known.
 
     Examples with equal features are merged into one weighted example, which loses nothing. With coarse
     features the passes of the fit then cost about the same for any size of book. Where the outcome never
     varies there is nothing to learn, and the scorecard gives its smoothed mean.
     """
     label = F.avg(F.col(outcome).cast("double")).alias("label")
-    merged = materialize(examples.groupBy(*features).agg(F.count("*").alias("weight"), label))
+    known = examples.where(F.col(outcome).isNotNull())
+    merged = materialize(known.groupBy(*features).agg(F.count("*").alias("weight"), label))
     count, hits, varies = merged.agg(
         F.sum("weight"), F.sum(F.col("weight") * F.col("label")), F.min("label") < F.max("label")
     ).first()

@@ -20,7 +20,11 @@ def geo_npa_concentration(loans: DataFrame) -> DataFrame:
         .groupBy(*MONTH, "geography")
         .agg(balance().alias("book"), balance(is_npa()).alias("npa"))
     )
-    ratio_of_shares = quotient(F.col("npa") * F.col("total_book"), F.col("total_npa") * F.col("book"))
+    # Products of two sums can outgrow the widest decimal; doubles take over only then.
+    ratio_of_shares = F.coalesce(
+        quotient(F.try_multiply("npa", "total_book"), F.try_multiply("total_npa", "book")),
+        F.expr("round(try_divide(double(npa) * total_book, double(total_npa) * book), 2)"),
+    )
     return as_doubles(
         rank_with_totals(geographies, by="npa", totals=["book", "npa"], within=MONTH).select(
             *MONTH,

@@ -83,6 +83,7 @@ def collection_efficiency(
 
     A posting counts once for every loan row of its loan and month. Both sides are summed before they
     meet and the postings are multiplied by the number of rows, so the pairs themselves are never made.
+    Both sides grow with the book, so they are merged rather than one being broadcast on a low estimate.
     """
     postings = collections.groupBy(LOAN_MONTH).agg(
         F.sum("amount_due").alias("due"), F.sum("amount_collected").alias("collected")
@@ -90,7 +91,7 @@ def collection_efficiency(
     loan_rows = loans.groupBy(*LOAN_MONTH, *by).agg(F.count("*").alias("copies"))
     due, collected = (F.sum(F.col(name) * F.col("copies")) for name in ("due", "collected"))
     groups = (
-        postings.join(loan_rows, LOAN_MONTH)
+        postings.join(loan_rows.hint("merge"), LOAN_MONTH)
         .groupBy("year", *by)
         .agg(F.count_distinct("loan_id").alias("loan_count"), *efficiency_columns(due, collected))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loangauge.functions.lending import is_live
 from loangauge.jobs.dashboard import publish_dashboard_feed
-from loangauge.jobs.kpi_batch import STANDARD_KPIS, KpiInputs, run_kpi_batch, sql_kpi
+from loangauge.jobs.kpi_batch import STANDARD_KPIS, compute_kpis, run_kpi_batch, sql_kpi
 from loangauge.operators import kpis, margins, prudential, series, summaries
 from loangauge.session import new_folder
 from loangauge.sources.parquet import read_input, read_inputs, read_reporting_tables
@@ -80,9 +80,9 @@ def top_geo_npa(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """One row of eleven headline figures."""
-    given = KpiInputs(read_reporting_tables(spark, folder))
-    shown = dict.fromkeys(kpi for kpi, _ in summaries.CARDS.values())
-    return summaries.kpi_cards(spark, {name: STANDARD_KPIS[name](given) for name in shown})
+    shown = {kpi: STANDARD_KPIS[kpi] for kpi, _ in summaries.CARDS.values()}
+    outcomes = compute_kpis(read_reporting_tables(spark, folder), shown)
+    return summaries.kpi_cards(spark, {outcome.kpi: outcome.required() for outcome in outcomes})
 
 
 def collection_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,6 +172,4 @@ def efficiency_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     name = "efficiency_by_segment"
     registry = {**STANDARD_KPIS, name: sql_kpi(EFFICIENCY_BY_SEGMENT_SQL)}
     (outcome,) = run_kpi_batch(read_reporting_tables(spark, folder), new_folder(spark, "kpis"), registry, [name])
-    if outcome.result is None:
-        raise RuntimeError(outcome.error)
-    return outcome.result
+    return outcome.required()

@@ -11,8 +11,9 @@ from loangauge.sources.parquet import publish, read_input
 def loan_book_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the quarterly deliveries, one by one, into a stored book of one row per loan and month."""
     book = stored_book(spark, new_folder(spark, "book"))
-    for delivery in quarterly_deliveries(read_input(spark, folder, "loan_portfolio")).values():
-        book.merge(delivery)
+    with quarterly_deliveries(read_input(spark, folder, "loan_portfolio")) as deliveries:
+        for delivery in deliveries.values():
+            book.merge(delivery)
     return book.read()
 
 
@@ -20,8 +21,9 @@ def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a stored table of monthly KPIs after each quarterly delivery."""
     figures = stored_kpis(spark, new_folder(spark, "monthly-kpis"))
     loans = read_input(spark, folder, "loan_portfolio").select(*figures.deliveries.schema.names)
-    for quarter, delivery in quarterly_deliveries(loans).items():
-        figures.refresh(quarter, delivery)
+    with quarterly_deliveries(loans) as deliveries:
+        for quarter, delivery in deliveries.items():
+            figures.refresh(quarter, delivery)
     return figures.read()
 
 

@@ -81,17 +81,19 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def load_tables(spark: SparkSession, folder: str, multiline: bool = True) -> ReportingTables:
+def load_tables(
+    spark: SparkSession, folder: str, multiline: bool = True, staging: str | None = None
+) -> ReportingTables:
     """Load the four ``<name>.csv`` tables of a folder and make them queryable by name.
 
-    Each table is parsed once, in full, into Parquet in the shared folder. A malformed value therefore
-    fails the load even if no query reads its column, and later queries scan columns instead of text.
+    Each table is parsed once, in full, into Parquet at ``staging``, by default a new shared folder. A
+    malformed value thus fails the load even if no query reads it, and queries scan columns instead of text.
     """
     paths = {name: f"{folder}/{name}.csv" for name in LAYOUTS}
     missing = [path for path in paths.values() if not Location(spark, path).exists()]
     if missing:
         raise FileNotFoundError(f"Missing table: {', '.join(missing)}")
-    staging = new_folder(spark, "loaded")
+    staging = staging or new_folder(spark, "loaded")
 
     def load(name: str) -> DataFrame:
         try:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -57,15 +58,14 @@ class Location:
         return self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []
 
 
-class Draft(Location):
-    """A new hidden folder beside a file that is about to be published; it is removed when the block ends."""
+class Scratch(Location):
+    """A new folder of its own inside ``parent``, which is removed when its ``with`` block ends."""
 
-    def __init__(self, spark: SparkSession, target: str):
-        folder, slash, name = target.rpartition("/")
-        self.path = f"{folder}{slash}.{name}.draft-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
         super().__init__(spark, self.path)
 
-    def __enter__(self) -> "Draft":
+    def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:

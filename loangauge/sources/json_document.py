@@ -6,6 +6,7 @@ memory. A single file has a single writer: put summaries in it, not loan rows.
 
 import json
 import math
+import posixpath
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from loangauge.sources.files import Draft, Location
+from loangauge.sources.files import Location, Scratch
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def write_document(spark: SparkSession, document: Mapping[str, object], path: st
         .withColumn("text", F.concat("text", F.when(follower.isNull(), "").otherwise(",")))
         .sortWithinPartitions("part", "serial")
     )
-    with Draft(spark, path) as draft:
+    with Scratch(spark, posixpath.dirname(path)) as draft:
         lines.select("text").write.option("maxRecordsPerFile", 0).text(draft.path, compression="none")
         (finished,) = draft.find("part-*")
         Location(spark, finished).publish_as(path)

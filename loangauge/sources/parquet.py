@@ -44,6 +44,10 @@ class ReportingTables:
         for name, rows in self.by_name().items():
             rows.createOrReplaceTempView(name)
 
+    def drop_views(self) -> None:
+        for name in self.by_name():
+            self.spark.catalog.dropTempView(name)
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``: one file, or a folder that may be partitioned by year and month."""

@@ -44,8 +44,8 @@ def february_files(path):
 
 
 def test_a_backlog_is_cut_by_the_quarter_of_loading(first, second):
-    cut = deliveries.quarterly_deliveries(second.union(first))
-    assert [(name, rows.count()) for name, rows in cut.items()] == [("2024-Q1", 3), ("2024-Q2", 3)]
+    with deliveries.quarterly_deliveries(second.union(first)) as cut:
+        assert [(name, rows.count()) for name, rows in cut.items()] == [("2024-Q1", 3), ("2024-Q2", 3)]
 
 
 def test_a_merge_leaves_other_months_alone(spark, tmp_path, first, second):

@@ -55,6 +55,11 @@ def test_a_scorecard_recovers_planted_rates_and_survives_a_constant_outcome(spar
     assert values(examples.limit(1), constant.estimate()) == pytest.approx([0], abs=1e-4)
 
 
+def test_a_scorecard_ignores_examples_whose_outcome_is_unknown(spark):
+    examples = spark.range(3000).selectExpr("int(id % 3) AS kind", "nullif(id % 3, 2) AS hit")
+    assert fit_scorecard(examples, ["kind"], "hit").weights["kind"] > 3
+
+
 def test_the_risk_model_is_calibrated_and_beats_days_past_due(large):
     loans, collections = large
     at_cut_off = current_book(loans).where("year = 2024 AND month = 6 AND status = 'Active'")
