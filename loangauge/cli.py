@@ -6,11 +6,15 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from loangauge.jobs.deliveries import stored_book, stored_kpis
+from pyspark.sql import DataFrame
+
+from loangauge.jobs.deliveries import StoredKpis, stored_book
 from loangauge.jobs.kpi_batch import STANDARD_KPIS, Kpi, Outcome, run_kpi_batch, sql_kpi
+from loangauge.jobs.load import load_tables
 from loangauge.jobs.prepare import prepare_source_tables
 from loangauge.jobs.report import ReportMeta, run_report
 from loangauge.jobs.screening import screen_loans, screen_received_lines
+from loangauge.operators.quality import control_totals
 from loangauge.operators.summaries import REPORTING_YEAR
 from loangauge.plans import named_plans
 from loangauge.schemas import LOAN_PORTFOLIO
@@ -31,6 +35,7 @@ STREAMS = {
     "csv-ingest": (ingest.ingest_received_files, ["loan_csv_lines"]),
 }
 
+CSV_FOLDER = "folder of <table>.csv tables"
 PARQUET_FOLDER = "folder of <table>.parquet tables"
 
 
@@ -64,6 +69,12 @@ def _prepare(options: argparse.Namespace) -> None:
     prepare_source_tables(start_session(), options.input, options.output)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Turn four CSV tables into an input folder for the other commands, and show their control totals."""
+    tables = load_tables(start_session(), options.input, options.output, not options.single_line).by_name()
+    control_totals(tables).show(sum(len(rows.columns) for rows in tables.values()), truncate=False)
+
+
 def _report(options: argparse.Namespace) -> int:
     """Publish the KPIs and summaries of four CSV tables as one JSON document."""
     meta = ReportMeta(company=options.company, data_range=options.data_range, currency=options.currency)
@@ -92,14 +103,12 @@ def _validate(options: argparse.Namespace) -> None:
 
 def _merge(options: argparse.Namespace) -> None:
     """Merge one delivery of loan rows into the stored book."""
-    spark = start_session()
-    stored_book(spark, options.output).merge(spark.read.schema(LOAN_PORTFOLIO).parquet(options.input))
+    stored_book(start_session(), options.output).merge(_delivery(options))
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Bring the stored monthly KPIs up to date with one delivery of loan rows."""
-    spark = start_session()
-    stored_kpis(spark, options.output).refresh(options.name, spark.read.schema(LOAN_PORTFOLIO).parquet(options.input))
+    StoredKpis(start_session(), options.output).refresh(options.name, _delivery(options))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -110,6 +119,11 @@ def _stream(options: argparse.Namespace) -> None:
     job(*streams, options.output, trigger).query.awaitTermination()
 
 
+def _delivery(options: argparse.Namespace) -> DataFrame:
+    """A delivery of loan rows, which is refused if it lacks a column rather than merged in as nulls."""
+    return start_session().read.parquet(options.input).select(*LOAN_PORTFOLIO.names).to(LOAN_PORTFOLIO)
+
+
 def _registry(options: argparse.Namespace) -> dict[str, Kpi]:
     return {**STANDARD_KPIS, **{file.stem: sql_kpi(file.read_text(encoding="utf-8")) for file in options.sql}}
 
@@ -138,14 +152,17 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     query.add_argument("--rows", type=int, default=40, help="rows to show when there is no --output")
 
-    command("prepare", _prepare, PARQUET_FOLDER, "folder for the <table>.csv tables")
+    command("prepare", _prepare, PARQUET_FOLDER, CSV_FOLDER)
 
-    report = command("report", _report, "folder of <table>.csv tables", "JSON file")
+    report = command("report", _report, CSV_FOLDER, "JSON file")
     report.add_argument("--company", required=True)
     report.add_argument("--data-range", required=True, help="the months covered, in words")
     report.add_argument("--currency", default=ReportMeta.currency)
     report.add_argument("--year", type=int, default=REPORTING_YEAR, help="year of the collection summaries")
-    report.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
+
+    load = command("load", _load, CSV_FOLDER, PARQUET_FOLDER)
+    for reader in (report, load):
+        reader.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
 
     batch = command("batch", _batch, PARQUET_FOLDER, "folder for one table per KPI")
     batch.add_argument("--only", nargs="+", metavar="KPI")

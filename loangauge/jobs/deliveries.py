@@ -1,10 +1,9 @@
 """Stored tables that follow deliveries of new, late and restated loan rows, touching only the months concerned."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,11 @@ from loangauge.sources.stored import BatchLog, MergedTable, checked_name, in_par
 
 log = logging.getLogger(__name__)
 
+# All that the stored KPIs need of a loan row.
+KPI_COLUMNS = layout(
+    *(LOAN_PORTFOLIO[name] for name in (*LOAN_MONTH, "loaded_at", "status", "outstanding_amount", "dpd_bucket"))
+)
+
 
 @contextmanager
 def quarterly_deliveries(loans: DataFrame) -> Iterator[dict[str, DataFrame]]:
@@ -47,23 +51,15 @@ def stored_book(spark: SparkSession, folder: str) -> MergedTable:
 
 
 @dataclass(frozen=True)
-class MonthlyFigures:
-    """Figures at ``<folder>/figures`` that are kept equal to ``summarise`` of the whole current book.
+class StoredKpis:
+    """Size, gross NPA and portfolio at risk of each month's current book, kept at ``<folder>/figures``.
 
-    Each delivery's ``columns`` are logged by month, and the months that it touches are summarised anew
-    from the log. Nothing is added or subtracted in place, so a step that was cut short can simply be
-    repeated. ``summarise`` must return at least one row for each month that it is given.
+    Each delivery is logged by month, and the months that it touches are summarised anew from the log.
+    Nothing is added or subtracted in place, so a step that was cut short can simply be repeated.
     """
 
     spark: SparkSession
     folder: str
-    columns: Sequence[str]
-    summarise: Callable[[DataFrame], DataFrame]
-
-    @cached_property
-    def deliveries(self) -> BatchLog:
-        schema = layout(*(LOAN_PORTFOLIO[name] for name in (*LOAN_MONTH, "loaded_at", *self.columns)))
-        return BatchLog(self.spark, f"{self.folder}/deliveries", schema, MONTH)
 
     def refresh(self, delivery: str | int, rows: DataFrame) -> bool:
         """Take in a delivery, unless one of that name is done already; tell whether it was taken."""
@@ -71,24 +67,20 @@ class MonthlyFigures:
         if done.exists():
             log.info("Delivery %s is done already", delivery)
             return False
-        self.deliveries.write(delivery, rows)
-        months = self.deliveries.partitions(delivery)
-        touched = self.deliveries.read().where(in_partitions(MONTH, months))
-        replace_partitions(self.summarise(current_book(touched)), f"{self.folder}/figures", MONTH)
+        deliveries = BatchLog(self.spark, f"{self.folder}/deliveries", KPI_COLUMNS, MONTH)
+        deliveries.write(delivery, rows)
+        months = deliveries.partitions(delivery)
+        touched = deliveries.read().where(in_partitions(MONTH, months))
+        replace_partitions(_monthly_kpis(current_book(touched)), f"{self.folder}/figures", MONTH)
         done.write_text(f"{len(months)} months refreshed\n")
         log.info("Delivery %s refreshed %d months", delivery, len(months))
         return True
 
     def read(self) -> DataFrame:
-        schema = self.summarise(small_table(self.spark, self.deliveries.schema)).schema
+        schema = _monthly_kpis(small_table(self.spark, KPI_COLUMNS)).schema
         return read_stored(self.spark, f"{self.folder}/figures", schema)
 
 
-def stored_kpis(spark: SparkSession, folder: str) -> MonthlyFigures:
-    """Size, gross NPA and portfolio at risk of each month's current book, and when it last changed."""
-    return MonthlyFigures(spark, folder, ("status", "outstanding_amount", "dpd_bucket"), _monthly_kpis)
-
-
 def _monthly_kpis(book: DataFrame) -> DataFrame:
     live = balance(is_live())
     return as_doubles(

@@ -1,16 +1,15 @@
 """The reporting run: from a folder of CSV tables to the JSON document that the dashboard reads."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loangauge.jobs.kpi_batch import STANDARD_KPIS, Kpi, Outcome, compute_kpis
-from loangauge.operators.derivations import company_profit_loss, company_risk_metrics
+from loangauge.jobs.load import load_tables
 from loangauge.operators.summaries import EFFICIENCY, REPORTING_YEAR, kpi_cards, mean_efficiency_by, par_buckets_latest
 from loangauge.session import shared_folder
-from loangauge.sources.csv_tables import load_tables
 from loangauge.sources.files import Scratch
 from loangauge.sources.json_document import Members, mapping, record, records, write_document
 from loangauge.sources.parquet import ReportingTables
@@ -35,15 +34,11 @@ def run_report(
     registry: Mapping[str, Kpi] = STANDARD_KPIS,
     multiline: bool = True,
 ) -> list[Outcome]:
-    """Load the four CSV tables of a folder and publish their report at ``path``.
-
-    Accounts and risk paths that come per planning unit, as the preparation run writes them, are first
-    consolidated into the company's.
-    """
+    """Load the four CSV tables of a folder and publish their report at ``path``; no copy of them is left behind."""
     with Scratch(spark, shared_folder(spark)) as staging:
-        tables = load_tables(spark, csv_folder, multiline, staging.path)
+        tables = load_tables(spark, csv_folder, staging.path, multiline)
         try:
-            return write_report(_consolidated(tables), path, meta, year, registry)
+            return write_report(tables, path, meta, year, registry)
         finally:
             tables.drop_views()
 
@@ -74,14 +69,6 @@ def write_report(
     return outcomes
 
 
-def _consolidated(tables: ReportingTables) -> ReportingTables:
-    if "unit_id" in tables.profit_loss.columns:
-        tables = replace(tables, profit_loss=company_profit_loss(tables.profit_loss))
-    if "unit_id" in tables.risk_metrics.columns:
-        tables = replace(tables, risk_metrics=company_risk_metrics(tables.risk_metrics))
-    return tables
-
-
 def _means_by(efficiency: DataFrame | None, dimension: str, year: int) -> Members | dict:
     """Mean efficiency by name. JSON has no null key, so the unnamed group takes the empty one."""
     if efficiency is None:

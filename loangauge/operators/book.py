@@ -54,8 +54,8 @@ def loan_months(loans: DataFrame, collections: DataFrame) -> DataFrame:
 
     ``reported`` tells whether there is a loan row; without postings, ``posting_count`` is null.
     """
-    joined = current_book(loans).join(monthly_postings(collections), LOAN_MONTH, "full")
-    return joined.withColumn("reported", F.col("loaded_at").isNotNull())
+    book = current_book(loans).withColumn("reported", F.lit(True))
+    return book.join(monthly_postings(collections), LOAN_MONTH, "full").fillna({"reported": False})
 
 
 def whole_loan() -> WindowSpec:

@@ -5,10 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from loangauge.functions.money import total
 from loangauge.session import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BYTES_PER_SLOT = 16
 SALTED_KEYS = 1_000
 SALT_BUCKETS = 1_024
 
@@ -50,8 +53,14 @@ def narrow_to(rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The length of the table as JSON, in which the column names stand in for the overhead of each value."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """About what the table takes up as a hash table: a slot per value, plus the length of text and nested values."""
+    texts = [
+        F.col(field.name) if isinstance(field.dataType, StringType | BinaryType) else F.to_json(field.name)
+        for field in table.schema
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
+    ]
+    slots = F.lit(BYTES_PER_SLOT * (len(table.columns) + 1))
+    return table.agg(total(sum((F.zeroifnull(F.octet_length(text)) for text in texts), slots))).first()[0]
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

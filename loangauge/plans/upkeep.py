@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loangauge.jobs.deliveries import quarterly_deliveries, stored_book, stored_kpis
+from loangauge.jobs.deliveries import KPI_COLUMNS, StoredKpis, quarterly_deliveries, stored_book
 from loangauge.operators import history
 from loangauge.session import new_folder
 from loangauge.sources.parquet import publish, read_input
@@ -19,8 +19,8 @@ def loan_book_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh a stored table of monthly KPIs after each quarterly delivery."""
-    figures = stored_kpis(spark, new_folder(spark, "monthly-kpis"))
-    loans = read_input(spark, folder, "loan_portfolio").select(*figures.deliveries.schema.names)
+    figures = StoredKpis(spark, new_folder(spark, "monthly-kpis"))
+    loans = read_input(spark, folder, "loan_portfolio").select(*KPI_COLUMNS.names)
     with quarterly_deliveries(loans) as deliveries:
         for quarter, delivery in deliveries.items():
             figures.refresh(quarter, delivery)

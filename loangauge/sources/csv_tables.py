@@ -1,20 +1,16 @@
-"""CSV tables that can be read back without loss, and strict loading of a folder of them."""
+"""CSV tables that Spark and other tools can read back without loss."""
 
 import csv
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loangauge import schemas
-from loangauge.session import in_parallel, new_folder
+from loangauge.session import in_parallel
 from loangauge.sources.files import Location
-from loangauge.sources.parquet import ReportingTables, publish
 
 log = logging.getLogger(__name__)
 
@@ -26,18 +22,6 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A file whose fields may hold line breaks cannot be split, so its length bounds the work of one task.
 ROWS_PER_FILE = 1_000_000
 
-# The headers that each table may have: with delivery details, without them, or one row per planning unit.
-LAYOUTS = {
-    "loan_portfolio": (schemas.LOAN_PORTFOLIO, schemas.LOAN_RECORDS),
-    "collections": (schemas.COLLECTIONS, schemas.COLLECTION_RECORDS),
-    "profit_loss": (schemas.PROFIT_LOSS, schemas.UNIT_PROFIT_LOSS),
-    "risk_metrics": (schemas.RISK_METRICS, schemas.UNIT_RISK_METRICS),
-}
-
-
-class UnreadableTable(ValueError):
-    """A CSV table has an unknown header or a row that does not fit it."""
-
 
 def write_csv(rows: DataFrame, path: str) -> int:
     """Replace the folder ``path`` with CSV files that each have a header, and report the row count.
@@ -81,39 +65,7 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def load_tables(
-    spark: SparkSession, folder: str, multiline: bool = True, staging: str | None = None
-) -> ReportingTables:
-    """Load the four ``<name>.csv`` tables of a folder and make them queryable by name.
-
-    Each table is parsed once, in full, into Parquet at ``staging``, by default a new shared folder. A
-    malformed value thus fails the load even if no query reads it, and queries scan columns instead of text.
-    """
-    paths = {name: f"{folder}/{name}.csv" for name in LAYOUTS}
-    missing = [path for path in paths.values() if not Location(spark, path).exists()]
-    if missing:
-        raise FileNotFoundError(f"Missing table: {', '.join(missing)}")
-    staging = staging or new_folder(spark, "loaded")
-
-    def load(name: str) -> DataFrame:
-        try:
-            schema = _layout_of(spark, paths[name], LAYOUTS[name])
-            loaded = publish(read_csv(spark, paths[name], schema, multiline), f"{staging}/{name}")
-        except (Py4JJavaError, PySparkException) as error:
-            raise UnreadableTable(f"Could not load {paths[name]}") from error
-        log.info("Loaded %s: %d rows", name, loaded.count())
-        return loaded
-
-    tables = ReportingTables(**dict(zip(paths, in_parallel(spark, *(partial(load, name) for name in paths)))))
-    tables.create_views()
-    return tables
-
-
-def _layout_of(spark: SparkSession, path: str, layouts: Sequence[StructType]) -> StructType:
-    """The layout that one of the table's files names in its header; the other files are checked when read."""
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in one of a table's files; ``read_csv`` checks those of the others."""
     first = spark.read.text(path).first()
-    header = next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)])) if first else []
-    for schema in layouts:
-        if schema.names == header:
-            return schema
-    raise UnreadableTable(f"{path} has the header {header}, where {layouts[0].names} is expected")
+    return next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)])) if first else []

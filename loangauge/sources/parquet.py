@@ -50,7 +50,10 @@ class ReportingTables:
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``: one file, or a folder that may be partitioned by year and month."""
+    """The table ``<folder>/<name>.parquet``: one file, or a folder that may be partitioned by year and month.
+
+    A column that the files lack, such as ``loaded_at`` in a table without restatements, reads as null.
+    """
     schema = INPUT_SCHEMAS[name]
     return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").selectExpr(*schema.names)
 

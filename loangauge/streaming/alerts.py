@@ -22,8 +22,8 @@ STANDINGS = layout(loan_id=ID, standing=layout(month_no=INT, loaded_at=MOMENT, i
 def raise_npa_alerts(loans: DataFrame, folder: str, trigger: Trigger = None) -> RunningJob:
     """Append to ``<folder>/alerts`` whenever a loan has ``entered`` or ``left`` non-performing status.
 
-    Batches must come in ``loaded_at`` order. Rows of unknown status are ignored, and so is a late row for
-    a month older than the loan's newest; a restatement of the newest month counts.
+    A batch's rows are taken in ``loaded_at`` order. Rows of unknown status are ignored, and so is a row
+    that a newer month or a later version has already overtaken; a restatement of the newest month counts.
     """
 
     def log(spark: SparkSession) -> BatchLog:
@@ -53,6 +53,6 @@ def _alerts(rows: DataFrame, known: DataFrame) -> DataFrame:
     at_stake = materialize(stack([rows, known]).where("standing.is_npa").select("loan_id").distinct())
     events = narrow_to(stack([rows, known]), at_stake).distinct()
     seen = fold_earlier_rows(events, ["loan_id"], ["loaded_at", *MONTH], hour, F.max, {"before": "standing"})
-    is_taken = F.col("before").isNull() | (month_no() >= F.col("before.month_no"))
+    is_taken = F.col("before").isNull() | (F.col("standing") > F.col("before"))
     changes = seen.where(is_taken & (is_npa() != F.col("before.is_npa").eqNullSafe(True)))
     return changes.withColumn("alert", F.when(is_npa(), "entered").otherwise("left"))

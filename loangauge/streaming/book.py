@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loangauge.functions.lending import balance, balance_pct, is_live, is_npa
+from loangauge.functions.lending import balance_pct, is_live, is_npa
 from loangauge.functions.money import as_doubles, crores
 from loangauge.functions.months import MONTH
-from loangauge.jobs.deliveries import MonthlyFigures
+from loangauge.operators.book import LOAN_MONTH
 from loangauge.operators.kpis import par_columns
 from loangauge.operators.series import as_trend
-from loangauge.schemas import INT, LOAN_PORTFOLIO, layout
+from loangauge.schemas import COUNT, INT, LOAN_PORTFOLIO, TEXT, TOTAL, layout
+from loangauge.session import small_table
 from loangauge.sources.parquet import publish, read_stored
-from loangauge.sources.stored import MergedTable
-from loangauge.streaming.running import RunningJob, Trigger, keep_published, start
+from loangauge.sources.stored import BatchLog, MergedTable
+from loangauge.streaming.running import CarriedState, RunningJob, Trigger, keep_published, start, with_earlier_rows
 
+# The greatest of these tuples is the version of a loan's month that counts.
+VERSION = ("loaded_at", "product_type", "status", "outstanding_amount")
+BOOK_BY_PRODUCT = layout(
+    year=INT, month=INT, product_type=TEXT, live_loans=COUNT, npa_loans=COUNT, outstanding=TOTAL, npa_outstanding=TOTAL
+)
+
+# The greatest of these is the loan's newest row.
 LATEST_FIELDS = ("year", "month", "loaded_at", "status", "outstanding_amount", "dpd_bucket")
 LOAN_STATE = layout(*(LOAN_PORTFOLIO[name] for name in ("loan_id", *LATEST_FIELDS)), worst_dpd=INT, bucket=INT)
 
@@ -32,20 +40,22 @@ def track_par(loans: DataFrame, folder: str, trigger: Trigger = None) -> Running
 
 
 def track_restated_aum(loans: DataFrame, folder: str, trigger: Trigger = None) -> RunningJob:
-    """Keep the live book by month and product published, counting only the latest version of each loan's month."""
-    path = f"{folder}/published"
+    """Keep the live book by month and product published, counting only the latest version of each loan's month.
 
-    def figures(spark: SparkSession) -> MonthlyFigures:
-        return MonthlyFigures(spark, folder, ("product_type", "status", "outstanding_amount"), _book_by_product)
+    Versions are logged by month. Where a batch brings a later one, it is added to the totals and the one
+    that it replaces is taken out.
+    """
+    path = f"{folder}/published"
 
     def handle_batch(rows: DataFrame, batch: int) -> None:
-        stored = figures(rows.sparkSession)
-        stored.refresh(batch, rows)
-        publish(stored.read().where(F.col("live_loans") > 0), path)
+        log = BatchLog(rows.sparkSession, f"{folder}/versions", rows.schema, MONTH)
+        log.write(batch, rows)
+        changes = _corrections(with_earlier_rows(log, batch, log.partitions(batch), LOAN_MONTH))
+        totals = CarriedState(rows.sparkSession, f"{folder}/totals", BOOK_BY_PRODUCT)
+        publish(as_doubles(totals.add(batch, [changes], by=[*MONTH, "product_type"]).where("live_loans > 0")), path)
 
-    spark = loans.sparkSession
-    query = start(loans.select(*figures(spark).deliveries.schema.names), folder, handle_batch, trigger)
-    return RunningJob(query, lambda: read_stored(spark, path, figures(spark).read().schema))
+    spark, query = loans.sparkSession, start(loans.select(*LOAN_MONTH, *VERSION), folder, handle_batch, trigger)
+    return RunningJob(query, lambda: read_stored(spark, path, as_doubles(small_table(spark, BOOK_BY_PRODUCT)).schema))
 
 
 def track_loan_state(loans: DataFrame, folder: str, trigger: Trigger = None, buckets: int = 8) -> RunningJob:
@@ -77,14 +87,24 @@ def _monthly_risk(totals: DataFrame) -> DataFrame:
     )
 
 
-def _book_by_product(book: DataFrame) -> DataFrame:
-    return as_doubles(
-        book.groupBy(*MONTH, "product_type").agg(
-            F.count_if(is_live()).alias("live_loans"),
-            F.count_if(is_npa()).alias("npa_loans"),
-            balance(is_live()).alias("outstanding"),
-            balance(is_npa()).alias("npa_outstanding"),
-        )
+def _corrections(versions: DataFrame) -> DataFrame:
+    """Signed rows that replace what counted for a loan's month before the batch with what counts now."""
+    version, sign = F.struct(*VERSION), F.col("sign")
+    replaced = (
+        versions.groupBy(LOAN_MONTH)
+        .agg(F.max(version).alias("now"), F.max(F.when(~F.col("is_new"), version)).alias("before"))
+        .where(~F.col("now").eqNullSafe(F.col("before")))
+        .select(*MONTH, F.explode(F.create_map(F.lit(1), "now", F.lit(-1), "before")).alias("sign", "version"))
+        .select(*MONTH, sign, "version.*")
+    )
+    amount = sign * F.col("outstanding_amount")
+    return replaced.where(is_live()).select(
+        *MONTH,
+        "product_type",
+        sign.alias("live_loans"),
+        F.when(is_npa(), sign).alias("npa_loans"),
+        amount.alias("outstanding"),
+        F.when(is_npa(), amount).alias("npa_outstanding"),
     )
 
 

@@ -7,7 +7,7 @@ that fall behind its watermark. This job logs both streams instead and matches e
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.functions.money import as_doubles, total
+from loangauge.functions.money import as_doubles
 from loangauge.functions.months import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from loangauge.operators.book import LOAN_MONTH
 from loangauge.operators.joins import lookup, stack
@@ -17,7 +17,7 @@ from loangauge.schemas import COUNT, INT, TEXT, TOTAL, layout
 from loangauge.session import materialize, small_table
 from loangauge.sources.parquet import publish, read_stored
 from loangauge.sources.stored import BatchLog
-from loangauge.streaming.running import CarriedState, RunningJob, Trigger, start
+from loangauge.streaming.running import CarriedState, RunningJob, Trigger, start, with_earlier_rows
 
 GROUP = ["year", "product_type", "geography"]
 
@@ -47,13 +47,10 @@ def track_collection_efficiency(
     def handle_batch(arrived: DataFrame, batch: int) -> None:
         log = BatchLog(arrived.sparkSession, f"{folder}/events", arrived.schema, ["block"])
         log.write(batch, arrived)
-        in_reach = sorted({block + step for (block,) in log.partitions(batch) for step in (-1, 0, 1)})
-        nearby = log.read().where(F.col("block").isin(in_reach)).withColumn("is_new", F.col("batch") == str(batch))
-
+        in_reach = {(block + step,) for (block,) in log.partitions(batch) for step in (-1, 0, 1)}
+        pairs = _new_pairs(with_earlier_rows(log, batch, in_reach, LOAN_MONTH), reach)
         totals = CarriedState(arrived.sparkSession, f"{folder}/totals", TOTALS)
-        parts = stack([totals.before(batch), *_new_pairs(nearby, reach)])
-        updated = parts.groupBy(GROUP).agg(*(total(name).alias(name) for name in MEASURES.names))
-        publish(_efficiency(totals.save_after(batch, updated)), path)
+        publish(_efficiency(totals.add(batch, pairs, by=GROUP)), path)
 
     spark, query = loans.sparkSession, start(in_blocks, folder, handle_batch, trigger)
     return RunningJob(query, lambda: read_stored(spark, path, _efficiency(small_table(spark, TOTALS)).schema))

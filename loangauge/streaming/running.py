@@ -1,14 +1,18 @@
 """Starting a streaming job, and carrying state from one of its batches to the next."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loangauge.functions.money import total
+from loangauge.operators.joins import narrow_to, stack
 from loangauge.session import small_table
 from loangauge.sources.parquet import publish, read_stored
+from loangauge.sources.stored import BatchLog, in_partitions
 
 # Keyword arguments of ``DataStreamWriter.trigger``, such as {"availableNow": True}.
 Trigger = Mapping[str, object] | None
@@ -39,16 +43,27 @@ def start(
 def keep_published(
     totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame], trigger: Trigger = None
 ) -> RunningJob:
-    """After each batch, replace ``<folder>/published`` with ``finish`` of a streaming aggregate's full state."""
+    """After each batch, replace ``<folder>/published`` with ``finish`` of a streaming aggregate's full state.
+
+    This suits results of one row per day or month, which are written as a single file.
+    """
     spark, path = totals.sparkSession, f"{folder}/published"
 
     def handle_batch(so_far: DataFrame, _: int) -> None:
-        publish(finish(so_far), path)
+        publish(finish(so_far).coalesce(1), path)
 
     query = start(totals, folder, handle_batch, trigger, output_mode="complete")
     return RunningJob(query, lambda: read_stored(spark, path, finish(small_table(spark, totals.schema)).schema))
 
 
+def with_earlier_rows(log: BatchLog, batch: int, partitions: Iterable[Sequence[int]], key: Sequence[str]) -> DataFrame:
+    """A logged batch, marked ``is_new``, and at least those earlier rows of ``partitions`` that share its keys."""
+    rows = log.read().where(in_partitions(log.partition_by, partitions))
+    marked = rows.withColumn("is_new", F.col("batch") == str(batch))
+    new = marked.where("is_new")
+    return stack([new, narrow_to(marked.where("NOT is_new"), new.select(*key))]) if batch else new
+
+
 @dataclass(frozen=True)
 class CarriedState:
     """A table that each batch derives from the previous batch's.
@@ -68,5 +83,10 @@ class CarriedState:
     def save_after(self, batch: int, rows: DataFrame) -> DataFrame:
         return publish(rows.to(self.schema), self._folder(batch))
 
+    def add(self, batch: int, changes: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
+        """Treat the columns other than ``by`` as running totals, and save them with a batch's changes added."""
+        sums = (total(name).alias(name) for name in self.schema.names if name not in by)
+        return self.save_after(batch, stack([self.before(batch), *changes]).groupBy(*by).agg(*sums))
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/after-{'odd' if batch % 2 else 'even'}-batch"

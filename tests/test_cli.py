@@ -17,7 +17,7 @@ def run(*arguments):
     return main([str(argument) for argument in arguments])
 
 
-def test_prepared_tables_feed_the_report(small_folder, tmp_path, caplog):
+def test_prepared_tables_feed_the_report_and_the_queries(small_folder, tmp_path, caplog, capsys):
     folder, report, extra = tmp_path / "new" / "csv", tmp_path / "kpis.json", tmp_path / "loan_count.sql"
     for _ in range(2):
         assert run("prepare", "--input", small_folder, "--output", folder) == 0
@@ -32,6 +32,11 @@ def test_prepared_tables_feed_the_report(small_folder, tmp_path, caplog):
     assert len(document["timeseries"]["cost_to_income"]) == len(document["timeseries"]["pcr"]) == 36
     assert document["summaries"]["col_by_product_2023"]
 
+    run("load", "--input", folder, "--output", tmp_path / "loaded")
+    assert "cost_of_funds" in capsys.readouterr().out
+    run("query", "nim", "--input", tmp_path / "loaded")
+    assert capsys.readouterr().out.count("2024-12") == 1
+
 
 def test_a_failed_kpi_shows_in_the_exit_code(spark, small_folder, tmp_path):
     (tmp_path / "typo.sql").write_text("SELECT loan_idd FROM loan_portfolio")

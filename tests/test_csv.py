@@ -8,9 +8,11 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from loangauge.jobs.load import UnreadableTable, load_tables
 from loangauge.jobs.screening import screen_loans, screen_received_lines
+from loangauge.plans.quality import collections_reconciliation, loan_anomaly_scores
 from loangauge.sources.csv_lines import HEADER, accepted_records, check_lines, read_lines
-from loangauge.sources.csv_tables import UnreadableTable, export_csv, load_tables, write_csv
+from loangauge.sources.csv_tables import export_csv, write_csv
 from loangauge.sources.parquet import publish, read_input
 from tests.support import SOUND_LINE, file_lines, loan, loan_table, table, values
 
@@ -66,17 +68,24 @@ def test_a_path_that_holds_other_files_is_not_overwritten(spark, tmp_path, write
 
 
 def test_plain_files_load_under_their_names(spark, plain_folder):
-    load_tables(spark, str(plain_folder))
+    load_tables(spark, str(plain_folder), str(plain_folder / "loaded"))
     (plain_folder / "loan_portfolio.csv").write_text(f"{HEADER}\n{SOUND_LINE}\n{SOUND_LINE}\n")
-    load_tables(spark, str(plain_folder), multiline=False)
+    load_tables(spark, str(plain_folder), str(plain_folder / "loaded"), multiline=False)
     assert [spark.table(name).count() for name in PLAIN_FILES] == [2, 1, 1, 1]
     assert values(spark.table("risk_metrics"), "gnpa_pct", "nnpa_pct") == [(4, None)]
 
 
+def test_loaded_tables_without_delivery_details_feed_the_named_queries(spark, plain_folder):
+    load_tables(spark, str(plain_folder), str(plain_folder / "loaded"))
+    outcomes = collections_reconciliation(spark, str(plain_folder / "loaded"))
+    assert values(outcomes) == [(2024, 1, "matched", 1, 1, 2, 1.5)]
+    assert loan_anomaly_scores(spark, str(plain_folder / "loaded")).count() == 1
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     (tmp_path / "loan_portfolio.csv").write_text(PLAIN_FILES["loan_portfolio"])
     with pytest.raises(FileNotFoundError, match="collections.csv"):
-        load_tables(spark, str(tmp_path))
+        load_tables(spark, str(tmp_path), str(tmp_path / "loaded"))
 
 
 @pytest.mark.parametrize(
@@ -94,7 +103,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 def test_a_wrong_header_or_malformed_row_fails_the_load(spark, plain_folder, text):
     (plain_folder / "loan_portfolio.csv").write_text(text)
     with pytest.raises(UnreadableTable, match="loan_portfolio.csv"):
-        load_tables(spark, str(plain_folder))
+        load_tables(spark, str(plain_folder), str(plain_folder / "loaded"))
 
 
 def test_each_line_gets_the_first_verdict_that_applies(spark):

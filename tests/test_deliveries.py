@@ -84,7 +84,7 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, tmp_path, monkeyp
 
 
 def test_a_refresh_skips_what_is_done_and_resumes_what_is_not(spark, tmp_path, monkeypatch, first, second):
-    kpis = deliveries.stored_kpis(spark, str(tmp_path))
+    kpis = deliveries.StoredKpis(spark, str(tmp_path))
     assert kpis.refresh("first", first)
     untouched = february_files(tmp_path / "figures")
 
@@ -95,7 +95,7 @@ def test_a_refresh_skips_what_is_done_and_resumes_what_is_not(spark, tmp_path, m
         patched.setattr(deliveries, "replace_partitions", stop)
         kpis.refresh("second", second)
 
-    resumed = deliveries.stored_kpis(spark, str(tmp_path))
+    resumed = deliveries.StoredKpis(spark, str(tmp_path))
     assert [resumed.refresh("first", first), resumed.refresh("second", second)] == [False, True]
     assert sorted(values(resumed.read(), "month", "live_loans", "aum_crores")) == sorted(KPIS)
     assert february_files(tmp_path / "figures") == untouched
