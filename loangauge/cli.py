@@ -19,10 +19,11 @@ from loangauge.operators.summaries import REPORTING_YEAR
 from loangauge.plans import named_plans
 from loangauge.schemas import LOAN_PORTFOLIO
 from loangauge.session import start_session
-from loangauge.sources.csv_lines import read_lines
+from loangauge.sources.csv_lines import read_lines, with_origin
 from loangauge.sources.csv_tables import write_csv
 from loangauge.sources.parquet import publish, read_input, read_reporting_tables, stream_input
 from loangauge.streaming import alerts, book, ingest, matching, windows
+from loangauge.streaming.running import Trigger
 
 # Each streaming job with the tables that it follows.
 STREAMS = {
@@ -32,7 +33,6 @@ STREAMS = {
     "npa-alerts": (alerts.raise_npa_alerts, ["loan_portfolio"]),
     "collection-windows": (windows.track_collection_windows, ["collections"]),
     "collection-efficiency": (matching.track_collection_efficiency, ["collections", "loan_portfolio"]),
-    "csv-ingest": (ingest.ingest_received_files, ["loan_csv_lines"]),
 }
 
 CSV_FOLDER = "folder of <table>.csv tables"
@@ -114,9 +114,18 @@ def _refresh(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived since it last ran."""
     spark, (job, tables) = start_session(), STREAMS[options.job]
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     streams = (stream_input(spark, options.input, name) for name in tables)
-    job(*streams, options.output, trigger).query.awaitTermination()
+    job(*streams, options.output, _trigger(options)).query.awaitTermination()
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    """Screen and audit the loan files that have been received since the last run."""
+    lines = with_origin(start_session().readStream.text(options.input))
+    ingest.ingest_received_files(lines, options.output, _trigger(options)).query.awaitTermination()
+
+
+def _trigger(options: argparse.Namespace) -> Trigger:
+    return {"processingTime": options.every} if options.every else {"availableNow": True}
 
 
 def _delivery(options: argparse.Namespace) -> DataFrame:
@@ -180,5 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "folder of <table>.parquet folders", "folder for checkpoint, state and results")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every so often: '5 minutes'")
+    receive = command("ingest", _ingest, "folder in which CSV files arrive", "folder for checkpoint and results")
+    for follower in (stream, receive):
+        follower.add_argument("--every", metavar="INTERVAL", help="keep running, a batch every so often: '5 minutes'")
     return parser

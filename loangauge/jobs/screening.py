@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from loangauge.operators.quality import loan_rules, split_by_rules
-from loangauge.session import cached, in_parallel
+from loangauge.session import in_parallel
 from loangauge.sources.csv_lines import accepted_records, check_lines, rejected_lines
 from loangauge.sources.parquet import publish
 
@@ -25,8 +25,8 @@ def screen_loans(loans: DataFrame, folder: str) -> Screened:
 
 def screen_received_lines(lines: DataFrame, folder: str) -> Screened:
     """Store the well-formed records of received loan files, and quarantine each bad line with its reason."""
-    with cached(check_lines(lines)) as checked:
-        return _store(Screened(accepted_records(checked), rejected_lines(checked)), folder)
+    checked = check_lines(lines)
+    return _store(Screened(accepted_records(checked), rejected_lines(checked)), folder)
 
 
 def _store(tables: Screened, folder: str) -> Screened:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from loangauge.functions.lending import ACTIVE, NPA, has_status, is_bad, is_overdue, paid_ratio
 from loangauge.functions.months import is_in, is_up_to, month_no
-from loangauge.models.scorecard import fit_scorecard
-from loangauge.operators.book import LOAN_MONTH, current_book, latest_month, loan_months, whole_loan
+from loangauge.models.scorecard import learn_and_score
+from loangauge.operators.book import current_book, latest_month, loan_months, whole_loan
 from loangauge.schemas import TOTAL
-from loangauge.session import materialize
 
 
 def npa_risk_model(loans: DataFrame, collections: DataFrame, horizon: int = 6, held_out: int = 6) -> DataFrame:
@@ -22,17 +21,17 @@ def npa_risk_model(loans: DataFrame, collections: DataFrame, horizon: int = 6, h
     known = is_up_to(cut_off)
     features = track_record(through=0)
     goes_bad = F.max(is_bad().eqNullSafe(True)).over(_months().rangeBetween(1, horizon))
-    performing = materialize(
-        _panel(loans.where(known), collections.where(known))
-        .withColumns(features | {"goes_bad": goes_bad})
-        .where(has_status(ACTIVE))
-        .select(*LOAN_MONTH, *features, "goes_bad")
+    panel = _panel(loans.where(known), collections.where(known)).withColumns(features | {"goes_bad": goes_bad})
+    scored = learn_and_score(
+        panel.where(has_status(ACTIVE)),
+        list(features),
+        outcome=F.when(is_up_to(cut_off.plus(-horizon)), F.col("goes_bad")),
+        to_score=is_in(cut_off),
+        keep=["loan_id"],
     )
-    scorecard = fit_scorecard(performing.where(is_up_to(cut_off.plus(-horizon))), list(features), "goes_bad")
-    scored = performing.where(is_in(cut_off)).select("loan_id", scorecard.estimate().alias("probability"))
     since = current_book(loans.where(~known)).groupBy("loan_id").agg(F.bool_or(is_bad()).alias("went_bad"))
     return scored.join(since, "loan_id", "left").select(
-        "loan_id", F.col("went_bad").eqNullSafe(True).alias("went_bad"), "probability"
+        "loan_id", F.col("went_bad").eqNullSafe(True).alias("went_bad"), F.col("estimate").alias("probability")
     )
 
 
@@ -43,19 +42,15 @@ def collection_ratio_model(collections: DataFrame, loans: DataFrame) -> DataFram
     """
     is_latest = is_in(latest_month(collections))
     features = track_record(through=-1) | _bill_features()
-    billed = materialize(
-        _panel(loans, collections)
-        .withColumns(features)
-        .where(F.col("paid").isNotNull())
-        .select(*LOAN_MONTH, "amount_due", "paid", *features)
-    )
-    scorecard = fit_scorecard(billed.where(~is_latest), list(features), "paid")
-    return billed.where(is_latest).select(
-        "loan_id",
-        F.col("amount_due").cast(TOTAL),
-        F.col("paid").alias("actual_ratio"),
-        scorecard.estimate().alias("predicted_ratio"),
+    scored = learn_and_score(
+        _panel(loans, collections).withColumns(features).where(F.col("paid").isNotNull()),
+        list(features),
+        outcome=F.when(~is_latest, F.col("paid")),
+        to_score=is_latest,
+        keep=["loan_id", "amount_due", "paid"],
     )
+    named = scored.withColumnsRenamed({"paid": "actual_ratio", "estimate": "predicted_ratio"})
+    return named.withColumn("amount_due", F.col("amount_due").cast(TOTAL))
 
 
 def track_record(through: int) -> dict[str, Column]:

@@ -1,5 +1,6 @@
 """A logistic scorecard: fitted by Spark ML, applied as a plain column expression."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,7 +10,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.session import materialize
+from loangauge.session import cached, materialize
+
+log = logging.getLogger(__name__)
 
 # The pull of each weight towards 0, worth this much evidence; it fades as the examples grow.
 PRIOR_STRENGTH = 10.0
@@ -28,17 +31,30 @@ class Scorecard:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_scorecard(examples: DataFrame, features: Sequence[str], outcome: str) -> Scorecard:
-    """Fit an outcome that is a flag or a share from 0 to 1 to numeric features without nulls, where it is known.
+def learn_and_score(
+    rows: DataFrame, features: Sequence[str], outcome: Column, to_score: Column, keep: Sequence[str]
+) -> DataFrame:
+    """Learn ``outcome`` from the rows where it is not null; give the rows ``to_score`` with their ``estimate``.
 
-    Examples with equal features are merged into one weighted example, which loses nothing. With coarse
-    features the passes of the fit then cost about the same for any size of book. Where the outcome never
-    varies there is nothing to learn, and the scorecard gives its smoothed mean.
+    The outcome is a flag or a share from 0 to 1, and the features are numbers without nulls. In one pass,
+    examples with equal features are merged into a weighted one, which loses nothing, while the rows to
+    score keep their ``keep`` columns. With coarse features the fit then costs the same for any book.
     """
-    label = F.avg(F.col(outcome).cast("double")).alias("label")
-    known = examples.where(F.col(outcome).isNotNull())
-    merged = materialize(known.groupBy(*features).agg(F.count("*").alias("weight"), label))
-    count, hits, varies = merged.agg(
+    labelled = rows.withColumns({"label": outcome.cast("double"), "to_score": to_score})
+    merged = materialize(
+        labelled.where("to_score OR label IS NOT NULL")
+        .groupBy(*features, "to_score", *(F.when(F.col("to_score"), F.col(name)).alias(name) for name in keep))
+        .agg(F.count("label").alias("weight"), F.avg("label").alias("label"))
+    )
+    with cached(merged.where(F.col("weight") > 0)) as examples:
+        scorecard = fit_scorecard(examples, features)
+    log.info("Learned %s", scorecard)
+    return merged.where("to_score").select(*keep, scorecard.estimate().alias("estimate"))
+
+
+def fit_scorecard(examples: DataFrame, features: Sequence[str]) -> Scorecard:
+    """Fit examples that have a ``label`` and a ``weight``. A label that never varies gives its smoothed mean."""
+    count, hits, varies = examples.agg(
         F.sum("weight"), F.sum(F.col("weight") * F.col("label")), F.min("label") < F.max("label")
     ).first()
     if not varies:
@@ -48,5 +64,5 @@ def fit_scorecard(examples: DataFrame, features: Sequence[str], outcome: str) ->
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=PRIOR_STRENGTH / count, tol=1e-4
     )
-    model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(merged))
+    model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
     return Scorecard(model.intercept, dict(zip(features, map(float, model.coefficients))))

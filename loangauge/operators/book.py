@@ -37,7 +37,12 @@ def originations(loans: DataFrame) -> DataFrame:
 
 
 def monthly_postings(collections: DataFrame) -> DataFrame:
-    """What fell due and was collected per loan and month. Redelivered postings count once, nulls as 0."""
+    """What fell due and was collected per loan and month. Redelivered postings count once, nulls as 0.
+
+    Postings that have been summed before are returned as they are.
+    """
+    if "posting_count" in collections.columns:
+        return collections
     return (
         collections.distinct()
         .groupBy(LOAN_MONTH)

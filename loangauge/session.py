@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoints are intermediates of one run, so Spark may remove each once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tables bucketed by loan can then be joined on loan and month where they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Noting the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

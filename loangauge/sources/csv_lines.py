@@ -30,19 +30,26 @@ AMOUNT = r"\A-?[0-9]++(?:\.[0-9]{1,2})?\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at ``path``, numbered from 1 within each file.
+    """The lines of the files at ``path``, numbered from 1 within each file."""
+    return number_lines(with_origin(spark.read.text(path)))
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text source, each with its file and the block of it that it is in."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("raw_line"),
+    )
+
+
+def number_lines(unshuffled: DataFrame) -> DataFrame:
+    """Number lines that come ``with_origin`` and are still in the order in which they were read.
 
     A large file is read in blocks by many tasks. Only the line count of each block is put in order.
     """
     block = ["file_name", "block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("raw_line"),
-        )
-    )
+    lines = materialize(unshuffled.withColumn("line_id", F.monotonically_increasing_id()))
     blocks = lines.groupBy(block).agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))
     offsets = blocks.select(*block, (last_line_no - F.col("last_id")).alias("offset"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType
 from loangauge.operators.joins import lookup
 from loangauge.schemas import COUNT, ID, LOAN_CSV_LINES, LOAN_RECORDS, TEXT, TOTAL, layout
 from loangauge.session import cached, in_parallel
-from loangauge.sources.csv_lines import accepted_records, check_lines, file_audit, rejected_lines
+from loangauge.sources.csv_lines import accepted_records, check_lines, file_audit, number_lines, rejected_lines
 from loangauge.sources.stored import BatchLog
 from loangauge.streaming.running import RunningJob, Trigger, start
 
@@ -34,8 +34,8 @@ OUTPUTS = {
 def ingest_received_files(lines: DataFrame, folder: str, trigger: Trigger = None) -> RunningJob:
     """Append each file's records to ``accepted``, its bad lines to ``quarantine`` and one row to ``audit``.
 
-    A file must arrive whole within one batch. One that an earlier batch has audited is not taken again.
-    The job's result is the audit table.
+    ``lines`` are numbered already, or come ``with_origin`` from a text source. A file must arrive whole
+    within one batch, and is not taken again once audited. The job's result is the audit table.
     """
 
     def table(spark: SparkSession, name: str) -> BatchLog:
@@ -44,7 +44,8 @@ def ingest_received_files(lines: DataFrame, folder: str, trigger: Trigger = None
     def handle_batch(arrived: DataFrame, batch: int) -> None:
         spark = arrived.sparkSession
         audited = table(spark, "audit").read().where(F.col("batch") != str(batch)).select("file_name", "batch")
-        unseen = lookup(arrived, audited, ["file_name"]).where(F.col("batch").isNull())
+        numbered = arrived if "line_no" in arrived.columns else number_lines(arrived)
+        unseen = lookup(numbered, audited, ["file_name"]).where(F.col("batch").isNull())
         with cached(check_lines(unseen)) as checked:
             parts = {name: derive(checked) for name, (_, derive) in OUTPUTS.items()}
             in_parallel(spark, *(partial(table(spark, name).write, batch, rows) for name, rows in parts.items()))

@@ -8,7 +8,7 @@ import pytest
 from loangauge.cli import main
 from loangauge.plans import named_plans
 from loangauge.sources.csv_lines import HEADER
-from tests.support import deliver, loan, run_sql, tuples, values
+from tests.support import SOUND_LINE, deliver, loan, run_sql, tuples, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -61,6 +61,16 @@ def test_received_files_are_screened(tmp_path, capsys):
     assert "1 records accepted, 1 lines quarantined" in capsys.readouterr().out
 
 
+def test_arriving_files_are_ingested_once_each(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for count in (1, 2):
+        (inbox / f"{count}.csv").write_text("\n".join([HEADER, *[SOUND_LINE] * count]))
+        run("ingest", "--input", inbox, "--output", tmp_path / "out")
+    assert sorted(values(spark.read.parquet(str(tmp_path / "out" / "audit")), "accepted")) == [1, 2]
+    assert spark.read.parquet(str(tmp_path / "out" / "accepted")).count() == 3
+
+
 def test_a_delivery_is_validated_merged_summarised_and_streamed(spark, tmp_path, capsys):
     versions = [loan(1, "2024-01", -5), loan(1, "2024-01", 300, loaded_at=datetime(2024, 5, 1))]
     deliver(tmp_path, "loan_portfolio", versions)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loangauge.functions.lending import STATES
 from loangauge.functions.months import Month, is_up_to
 from loangauge.models import anomalies, behaviour, clusters, credit_loss, migration, volumes
-from loangauge.models.scorecard import fit_scorecard
+from loangauge.models.scorecard import learn_and_score
 from loangauge.operators.book import current_book, latest_month
 from loangauge.operators.movement import state_moves
 from loangauge.operators.planning import new_lending
@@ -46,18 +46,21 @@ def spread(points, labels):
     return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
 
 
-def test_a_scorecard_recovers_planted_rates_and_survives_a_constant_outcome(spark):
-    columns = "int(id % 2) AS odd", "0 AS flat", "id % 20 IN (0, 1, 3, 5, 7, 9) AS hit"
-    examples = spark.range(100_000).selectExpr(*columns)
-    scorecard = fit_scorecard(examples, ["odd", "flat"], "hit")
-    assert values(examples.limit(2), scorecard.estimate()) == pytest.approx([0.1, 0.5], abs=0.005)
-    constant = fit_scorecard(examples, ["odd"], "flat")
-    assert values(examples.limit(1), constant.estimate()) == pytest.approx([0], abs=1e-4)
-
-
-def test_a_scorecard_ignores_examples_whose_outcome_is_unknown(spark):
-    examples = spark.range(3000).selectExpr("int(id % 3) AS kind", "nullif(id % 3, 2) AS hit")
-    assert fit_scorecard(examples, ["kind"], "hit").weights["kind"] > 3
+@pytest.mark.parametrize(
+    ("outcome", "expected"),
+    [
+        ("id % 20 IN (0, 1, 3, 5, 7, 9)", [0.1, 0.5]),
+        ("if(odd = 1, 0.9, 0.3)", [0.3, 0.9]),
+        ("if(odd = 1, 0.9, NULL)", [0.9, 0.9]),
+        ("false", [0, 0]),
+        ("NULL", [0.5, 0.5]),
+    ],
+    ids=["flags", "shares", "partly unknown", "constant", "unknown"],
+)
+def test_a_scorecard_recovers_planted_rates(spark, outcome, expected):
+    rows = spark.range(100_000).selectExpr("id", "int(id % 2) AS odd", "0 AS flat")
+    scored = learn_and_score(rows, ["odd", "flat"], F.expr(outcome), to_score=F.col("id") < 4, keep=["id"])
+    assert values(scored.orderBy("id"), "estimate") == pytest.approx(expected * 2, abs=0.005)
 
 
 def test_the_risk_model_is_calibrated_and_beats_days_past_due(large):

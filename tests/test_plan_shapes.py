@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from loangauge.operators import kpis
+from loangauge.jobs.colocate import colocate
+from loangauge.operators import kpis, movement, quality, receivables
 from loangauge.operators.book import current_book, live_book
-from loangauge.plans import named_plans
-from loangauge.sources.parquet import read_input
+from loangauge.plans import named_plans, sql_statement
+from loangauge.sources.parquet import read_input, read_inputs
+from tests.support import assert_matches_sql
 
 
 def physical_plan(rows):
@@ -69,3 +71,17 @@ def test_the_loans_are_scanned_once_and_never_joined(spark, small_folder, name):
 
 def test_a_received_line_is_split_once(spark, small_folder):
     assert physical_plan(named_plans()["csv_scan"](spark, small_folder)).count("split(") == 1
+
+
+def test_colocated_tables_give_the_same_results_with_hardly_a_shuffle_of_loans(spark, awkward_folder, tmp_path):
+    delivered = read_inputs(spark, awkward_folder, "loan_portfolio", "collections")
+    book, postings = colocate(*delivered, name="awkward", folder=str(tmp_path), buckets=8)
+    results = {
+        "roll_rate_matrix": movement.roll_rate_matrix(book),
+        "arrears_ledger": receivables.arrears_ledger(postings),
+        "early_warning_loans": receivables.early_warning_loans(book, postings),
+        "collections_reconciliation": quality.collections_reconciliation(book, postings),
+    }
+    assert [physical_plan(rows).count("hashpartitioning(loan_id") for rows in results.values()] == [0, 0, 0, 1]
+    for name, rows in results.items():
+        assert_matches_sql(rows, awkward_folder, sql_statement(name))
