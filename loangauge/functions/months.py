@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from loangauge.functions.money import column
 
 MONTH = ["year", "month"]
-MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
 class Month(NamedTuple):

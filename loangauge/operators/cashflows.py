@@ -3,8 +3,6 @@
 Whatever steps through one loan's months does so inside its row, on the executors' JVM.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,9 @@ from loangauge.session import materialize
 # A balance times basis points a year, divided by this, is a month's interest.
 BPS_PER_MONTHLY_UNIT = 10_000 * 12
 
+# Passing rows through a generator starts a new generated method; the JVM does not compile one that is too long.
+MONTHS_PER_METHOD = 9
+
 MAX_NEWTON_STEPS = 100
 NEWTON_TOLERANCE = 1e-13
 
@@ -26,15 +27,18 @@ NEWTON_TOLERANCE = 1e-13
 def cashflow_runoff(loans: DataFrame, months: int = 36) -> DataFrame:
     """Interest, principal and balance per product for ``months`` ahead, if the latest performing loans pay as agreed.
 
-    Schedules count in whole hundredths of a lakh, so interest is rounded every month as on a statement.
-    Where it exceeds the instalment, the balance grows.
+    Schedules count in whole hundredths of a lakh, which even doubles add up exactly. Interest is rounded
+    every month, as on a statement; where it exceeds the instalment, the balance grows.
     """
-    terms = live_book(loans).where(_has_schedule()).withColumns(_terms())
+    terms = live_book(loans).where(_has_schedule()).withColumns(_terms()).select("product_type", *_terms())
 
     # A column per month compiles to plain arithmetic, where a loop inside an array would be interpreted.
-    openings = ["opening", *(f"opening_{month}" for month in range(2, months + 1))]
-    for this_month, next_month in pairwise(openings):
-        terms = terms.select("*", _closing(F.col(this_month)).alias(next_month))
+    openings = [f"opening_{month}" for month in range(1, months + 1)]
+    closing = _closing(F.col("opening"))
+    for month, name in enumerate(openings, start=1):
+        terms = terms.withColumns({name: F.col("opening"), "opening": closing})
+        if month % MONTHS_PER_METHOD == 0:
+            terms = terms.select(F.inline(F.array(F.struct("*"))))
 
     owed = F.col("owed")
     lines = {"interest": _interest(owed), "principal": owed - _closing(owed), "closing_balance": _closing(owed)}
@@ -67,14 +71,13 @@ def prepayment_rates(loans: DataFrame) -> DataFrame:
     )
     early = F.greatest(F.col("scheduled") - F.col("left"), F.lit(0))
     scheduled, prepaid = (total(hundredths.cast(TOTAL)) / 100 for hundredths in (F.col("scheduled"), early))
-    return as_doubles(
-        months.groupBy("product_type", *MONTH).agg(
-            F.count("*").alias("loan_count"),
-            scheduled.alias("scheduled"),
-            prepaid.alias("prepaid"),
-            pct(prepaid, scheduled, places=4).alias("monthly_pct"),
-        )
-    ).withColumn("annual_pct", 100 * (1 - (1 - F.col("prepaid") / F.col("scheduled")) ** 12))
+    rates = months.groupBy("product_type", *MONTH).agg(
+        F.count("*").alias("loan_count"),
+        scheduled.alias("scheduled"),
+        prepaid.alias("prepaid"),
+        pct(prepaid, scheduled, places=4).alias("monthly_pct"),
+    )
+    return as_doubles(rates).withColumn("annual_pct", 100 * (1 - (1 - F.col("prepaid") / F.col("scheduled")) ** 12))
 
 
 def realised_loan_yield(loans: DataFrame, collections: DataFrame) -> DataFrame:

@@ -68,6 +68,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
     commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
     spreads = F.broadcast(materialize(commonest.select(*on, F.lit(SALT_BUCKETS).alias("_spread"))))
     spread = F.coalesce("_spread", F.lit(1))
-    salted = left_join(rows, spreads, on).withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
+    # The task's number spreads even identical rows and, unlike a random salt, is the same on a retry.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), spread)
+    salted = left_join(rows, spreads, on).withColumn("_salt", salt)
     copies = left_join(table, spreads, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return left_join(salted.drop("_spread"), copies.drop("_spread"), [*on, "_salt"]).drop("_salt")

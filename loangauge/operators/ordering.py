@@ -75,7 +75,7 @@ def fold_earlier_rows(
 ) -> DataFrame:
     """Add ``fold`` (a sum, maximum or minimum) over the earlier rows of each group; null for the first row.
 
-    ``outputs`` maps each new column to the column that it folds. ``stretch``, such as the hour of an
+    ``outputs`` maps each new column to the column that it folds. ``stretch``, such as the minute of an
     event, must never decrease along ``order_by``. Each stretch of a group is worked on separately,
     starting from one row that sums up the stretches before it.
     """

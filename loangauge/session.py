@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tables bucketed by loan can then be joined on loan and month where they lie.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # One report or stream batch generates more classes than the 100 that Spark keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

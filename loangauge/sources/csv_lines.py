@@ -5,6 +5,7 @@ at stray quotes. A received file must not be repaired silently, so every line ge
 """
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,9 +25,8 @@ REJECTIONS = ("header", "shape", "type", "key")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-RECORD = rf"\A{FIELD}(?:,{FIELD}){{{len(LOAN_RECORDS) - 1}}}\z"
-WHOLE_NUMBER = r"\A-?[0-9]++\z"
-AMOUNT = r"\A-?[0-9]++(?:\.[0-9]{1,2})?\z"
+WHOLE_NUMBER = r"-?[0-9]++"
+AMOUNT = r"-?[0-9]++(?:\.[0-9]{1,2})?"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,18 +67,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     sound_files = lines.where((F.col("line_no") == 1) & (line == HEADER)).select("file_name").distinct()
     headed = lookup(lines, sound_files.withColumn("header_ok", F.lit(True)), ["file_name"])
-    split = headed.withColumn("fields", _fields(line))
+    split = headed.withColumn("fields", F.when(line.rlike(_record(map(_pattern, LOAN_RECORDS))), _fields(line)))
 
-    text = {field.name: F.nullif(F.get("fields", place), F.lit("")) for place, field in enumerate(LOAN_RECORDS)}
-    typed = split.withColumns({field.name: _typed(text[field.name], field) for field in LOAN_RECORDS})
+    text = {field.name: F.get("fields", place) for place, field in enumerate(LOAN_RECORDS)}
+    typed = split.withColumns({field.name: _value(text[field.name], field) for field in LOAN_RECORDS})
     numbers = [field.name for field in LOAN_RECORDS if isinstance(field.dataType, NumericType)]
-    mistyped = reduce(operator.or_, (text[name].isNotNull() & F.col(name).isNull() for name in numbers))
+    too_large = reduce(operator.or_, (F.col(name).isNull() & ~text[name].isin("", '""') for name in numbers))
+    well_shaped = line.rlike(_record(FIELD for _ in LOAN_RECORDS))
     keyed = F.col("loan_id").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12)
     verdict = (
         F.when(F.col("header_ok").isNull(), "header")
         .when(line.isNull() | line.isin("", HEADER), SKIPPED)
-        .when(~F.array_size("fields").eqNullSafe(len(LOAN_RECORDS)), "shape")
-        .when(mistyped, "type")
+        .when(F.col("fields").isNull(), F.when(well_shaped, "type").otherwise("shape"))
+        .when(too_large, "type")
         .when(keyed, ACCEPTED)
         .otherwise("key")
     )
@@ -111,20 +112,26 @@ def file_audit(checked: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if its quotes are broken. Most lines need only a split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(RECORD), F.transform(quoted, _unquote))
+def _record(field_patterns: Iterable[str]) -> str:
+    return rf"\A{','.join(field_patterns)}\z"
 
 
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _pattern(field: StructField) -> str:
+    """What a field of that column may look like; a number may be quoted or left out."""
+    if not isinstance(field.dataType, NumericType):
+        return FIELD
+    number = AMOUNT if isinstance(field.dataType, DecimalType) else WHOLE_NUMBER
+    return f'(?:{number}|"{number}"|""|)'
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """The value of a field; null if it is a malformed or oversized number."""
-    if not isinstance(field.dataType, NumericType):
-        return text
-    pattern = AMOUNT if isinstance(field.dataType, DecimalType) else WHOLE_NUMBER
-    return F.when(text.rlike(pattern), text.try_cast(field.dataType))
+def _fields(line: Column) -> Column:
+    """The fields of a well-shaped line, still in their quotes. Most lines need only a split."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def _value(text: Column, field: StructField) -> Column:
+    """The value of a well-formed field; null if it is empty or too large for its type."""
+    inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+    unquoted = F.when(text.isin("", '""'), None).when(text.startswith('"'), inside).otherwise(text)
+    return unquoted.try_cast(field.dataType)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from loangauge.functions.lending import STATUSES, has_status, is_npa
-from loangauge.functions.months import MICROS_PER_HOUR, MONTH, epoch_micros, month_no
+from loangauge.functions.months import MICROS_PER_MINUTE, MONTH, epoch_micros, month_no
 from loangauge.operators.joins import narrow_to, stack
 from loangauge.operators.ordering import fold_earlier_rows
 from loangauge.schemas import ID, INT, MOMENT, MONEY, TEXT, layout
@@ -49,10 +49,10 @@ def raise_npa_alerts(loans: DataFrame, folder: str, trigger: Trigger = None) ->
 
 def _alerts(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that change their loan's standing. What was ``known`` has no ``loaded_at`` and so comes first."""
-    hour = F.floor(epoch_micros("loaded_at") / MICROS_PER_HOUR)
+    minute = F.floor(epoch_micros("loaded_at") / MICROS_PER_MINUTE)
     at_stake = materialize(stack([rows, known]).where("standing.is_npa").select("loan_id").distinct())
     events = narrow_to(stack([rows, known]), at_stake).distinct()
-    seen = fold_earlier_rows(events, ["loan_id"], ["loaded_at", *MONTH], hour, F.max, {"before": "standing"})
+    seen = fold_earlier_rows(events, ["loan_id"], ["loaded_at", *MONTH], minute, F.max, {"before": "standing"})
     is_taken = F.col("before").isNull() | (F.col("standing") > F.col("before"))
     changes = seen.where(is_taken & (is_npa() != F.col("before.is_npa").eqNullSafe(True)))
     return changes.withColumn("alert", F.when(is_npa(), "entered").otherwise("left"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.money import as_doubles
-from loangauge.functions.months import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
+from loangauge.functions.months import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
 from loangauge.operators.book import LOAN_MONTH
 from loangauge.operators.joins import lookup, stack
 from loangauge.operators.kpis import efficiency_columns
@@ -99,7 +99,7 @@ def _pairs_by_running_totals(events: DataFrame, reach: int) -> DataFrame:
         timeline,
         within=[*LOAN_MONTH, "sign"],
         order_by=["at", "end"],
-        stretch=F.floor(at / MICROS_PER_HOUR),
+        stretch=F.floor(at / MICROS_PER_MINUTE),
         fold=F.sum,
         outputs={name: f"posted_{name}" for name in MEASURES.names},
     )

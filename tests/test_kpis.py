@@ -4,6 +4,7 @@ import pytest
 
 from loangauge.jobs.kpi_batch import STANDARD_KPIS, KpiInputs
 from loangauge.operators import kpis, margins, prudential, receivables, summaries
+from loangauge.sources.parquet import read_inputs
 from tests.hand_worked import hand_worked_tables
 from tests.support import in_month, loan, loan_table, periods, table, values
 
@@ -130,3 +131,13 @@ def test_cube_counts_a_loan_that_moved_once_in_the_total(spark):
     cube = summaries.kpi_cube(loan_table(spark, rows)).where("grain IN ('---', '--G')")
     cells = values(cube, "geography", "loan_count", "aum_crores")
     assert set(cells) == {(None, 2, 4), ("Metro", 2, 3), ("Rural", 1, 1)}
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_book_is_the_same_in_every_kpi_and_under_any_partitioning(spark, medium_folder):
+    loans, accounts = read_inputs(spark, medium_folder, "loan_portfolio", "profit_loss")
+    book, par = values(kpis.aum_trend(loans), "period", "aum_crores"), kpis.par(loans)
+    assert values(par, "period", "total_aum_crores") == book
+    assert set(values(kpis.nim(accounts, loans), "period", "aum_crores")) <= set(book)
+    assert values(kpis.par(loans.repartition(13, "geography"))) == values(par)
+    assert par.where("par_30_pct < par_60_pct OR par_60_pct < par_90_pct").isEmpty()
