@@ -46,7 +46,7 @@ def disbursement_forecast(loans: DataFrame, months: int = 6, held_out: int = 6)
 
     The cut-off lies ``held_out`` months before the latest; pass 0 to look into the future, for which the
     actuals are null. The fitted curve gives the shape and the last months give the level. Growth and
-    season cannot be told apart within a year, so a product that young is forecast flat.
+    season cannot be told apart in twelve months of lending, so a product with no more is forecast flat.
     """
     latest = latest_month(loans)
     cut_off = latest.plus(-held_out)
@@ -60,12 +60,16 @@ def disbursement_forecast(loans: DataFrame, months: int = 6, held_out: int = 6)
         month_spine(lent, F.col("since"), cut_off)
         .withColumn("volume", volume)
         .groupBy("product_type")
-        .agg(F.first("lent").alias("lent"), _points().alias("points"))
+        .agg(
+            F.first("lent").alias("lent"),
+            F.slice(F.reverse(_points()), 1, LEVEL_MONTHS).alias("recent"),
+            F.when(F.count_if(F.col("volume") > 0) > 12, _points()).alias("points"),
+        )
     )
-    recent = F.slice(F.reverse("points"), 1, LEVEL_MONTHS)
+    recent = F.col("recent")
     recent_volume, recent_fit = _sum_over(recent, lambda point: point.volume), _sum_over(recent, _fitted)
     shaped = volume_curve(F.col("base"), F.col("growth"), F.col("amplitude")) * recent_volume / recent_fit
-    forecast = F.when((F.size("points") > 12) & (recent_fit > 0), shaped).otherwise(recent_volume / F.size(recent))
+    forecast = F.when(recent_fit > 0, shaped).otherwise(recent_volume / F.size(recent))
     return month_spine(_with_curve(histories), cut_off.plus(1), cut_off.plus(months)).select(
         *PRODUCT_MONTH,
         F.when(is_up_to(latest), volume).alias("actual_crores"),
@@ -115,6 +119,7 @@ def _with_curve(products: DataFrame) -> DataFrame:
 
 def _fit_at(angle: Column) -> Column:
     """The best ``level`` and yearly ``slope`` under the seasonal wave of that angle, led by the squared ``error``."""
+    # The sums of the normal equations, in the wave w, the years x and the volume y.
     names = ("ww", "wwx", "wwxx", "wy", "wxy")
 
     def wave(point: Column) -> Column:

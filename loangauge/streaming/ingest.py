@@ -34,8 +34,9 @@ OUTPUTS = {
 def ingest_received_files(lines: DataFrame, folder: str, trigger: Trigger = None) -> RunningJob:
     """Append each file's records to ``accepted``, its bad lines to ``quarantine`` and one row to ``audit``.
 
-    ``lines`` are numbered already, or come ``with_origin`` from a text source. A file must arrive whole
-    within one batch, and is not taken again once audited. The job's result is the audit table.
+    ``lines`` are numbered already, or come ``with_origin`` from a text source and get ids that are unique
+    within their ``batch``. A file must arrive whole within one batch, and is not taken again once audited.
+    The job's result is the audit table.
     """
 
     def table(spark: SparkSession, name: str) -> BatchLog:

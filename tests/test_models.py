@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
@@ -113,14 +113,27 @@ def test_the_volume_fit_stays_finite_for_a_line_through_zero(spark):
     assert fitted[0] < 1e-6 and all(map(math.isfinite, fitted))
 
 
-def test_no_amplitude_on_a_fine_grid_fits_better(spark, medium_folder):
-    loans = read_input(spark, medium_folder, "loan_portfolio")
+def erratic_lending(spark):
+    """Twenty products whose volumes jump by orders of magnitude and follow no curve."""
+    draw = np.random.default_rng(3)
+    months = product(range(20), periods("2021-06", 26))
+    amounts = (round(float(draw.lognormal(5, 2.5)), 2) for _ in count())
+    return loan_table(
+        spark,
+        [loan(n, at, product_type=f"P{kind}", disbursed_amount=next(amounts)) for n, (kind, at) in enumerate(months)],
+    )
+
+
+@pytest.mark.parametrize("erratic", [False, True])
+def test_no_amplitude_on_a_fine_grid_fits_better(spark, medium_folder, erratic):
+    loans = erratic_lending(spark) if erratic else read_input(spark, medium_folder, "loan_portfolio")
     months, fits = new_lending(loans).where("disbursed > 0").toPandas(), volumes.volume_model_fit(loans).collect()
     assert len(fits) == (months.groupby("product_type", dropna=False).size() >= 24).sum() > 0
     for fit in fits:
         own = months[months.product_type == fit.product_type]
-        lent, years, season = own.disbursed.astype(float) / 100, own.year - 2022, np.sin(2 * np.pi * own.month / 12)
-        waves = (1 + amplitude * season for amplitude in np.linspace(-1, 1, 401))
+        lent, years = own.disbursed.to_numpy(float) / 100, own.year.to_numpy() - 2022
+        season = np.sin(2 * np.pi * own.month.to_numpy() / 12)
+        waves = (1 + amplitude * season for amplitude in np.tan(np.linspace(-1.57, 1.57, 1001)))
         least = min(np.linalg.lstsq(np.column_stack([wave, wave * years]), lent)[1][0] for wave in waves)
         errors = lent - fit.base * (1 + fit.growth * years) * (1 + fit.amplitude * season)
         assert fit.rmse == pytest.approx(math.sqrt((errors**2).mean()))
