@@ -63,7 +63,7 @@ def _grid_cells(profiles: DataFrame) -> np.ndarray:
     """The mean features and the loan count of each occupied cell, on the finest grid that stays small."""
 
     def cell(resolution: int) -> list[Column]:
-        return [F.floor(F.col(name) * resolution) for name in FEATURES]
+        return [F.rint(F.col(name) * resolution) for name in FEATURES]
 
     occupied = profiles.agg(*(F.approx_count_distinct(F.xxhash64(*cell(size)), 0.1) for size in RESOLUTIONS)).first()
     resolution = next((size for size, count in zip(RESOLUTIONS, occupied) if count <= MAX_CELLS), RESOLUTIONS[-1])

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 # The pull of each weight towards 0, worth this much evidence; it fades as the examples grow.
 PRIOR_STRENGTH = 10.0
 
+# Later decimals depend on the order in which tasks finished; without them a rerun gives the same scores.
+WEIGHT_DECIMALS = 6
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -65,4 +68,5 @@ def fit_scorecard(examples: DataFrame, features: Sequence[str]) -> Scorecard:
         family="binomial", weightCol="weight", regParam=PRIOR_STRENGTH / count, tol=1e-4
     )
     model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(examples))
-    return Scorecard(model.intercept, dict(zip(features, map(float, model.coefficients))))
+    intercept, *weights = (round(float(value), WEIGHT_DECIMALS) for value in (model.intercept, *model.coefficients))
+    return Scorecard(intercept, dict(zip(features, weights)))

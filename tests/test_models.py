@@ -78,7 +78,7 @@ def test_the_risk_model_cannot_see_past_the_cut_off(spark, awkward_folder):
     all_bad = loans.withColumn("status", F.when(known, F.col("status")).otherwise("NPA"))
     before = behaviour.npa_risk_model(loans, collections)
     after = behaviour.npa_risk_model(all_bad, collections.where(known))
-    assert_same_rows(values(after, "loan_id", "probability"), values(before, "loan_id", "probability"))
+    assert dict(values(after, "loan_id", "probability")) == dict(values(before, "loan_id", "probability"))
 
 
 def test_the_collection_model_beats_the_historical_mean(large):
@@ -96,7 +96,7 @@ def test_the_collection_model_cannot_see_the_month_it_predicts(spark, small_fold
     unpaid = collections.withColumn("amount_collected", F.when(earlier, F.col("amount_collected")))
     before = values(behaviour.collection_ratio_model(collections, loans), "loan_id", "predicted_ratio")
     after = values(behaviour.collection_ratio_model(unpaid, loans.where(earlier)), "loan_id", "predicted_ratio")
-    assert_same_rows(after, before)
+    assert dict(after) == dict(before)
     assert 0 <= dict(before)[-1] <= 1
 
 
