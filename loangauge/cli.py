@@ -16,7 +16,7 @@ from loangauge.jobs.report import ReportMeta, run_report
 from loangauge.jobs.screening import screen_loans, screen_received_lines
 from loangauge.operators.quality import control_totals
 from loangauge.operators.summaries import REPORTING_YEAR
-from loangauge.plans import named_plans
+from loangauge.plans import named_plans, sql_statement
 from loangauge.schemas import LOAN_PORTFOLIO
 from loangauge.session import start_session
 from loangauge.sources.csv_lines import read_lines, with_origin
@@ -53,6 +53,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:<30}{inspect.getdoc(plan)}")
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Print the SQL, in DuckDB's dialect, that defines a named query's result."""
+    print(sql_statement(options.name) or f"-- {options.name} is estimated or solved numerically and has no SQL.")
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a named query, and store its result or show the first rows."""
     rows = named_plans()[options.name](start_session(), options.input)
@@ -156,7 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
 
     query = command("query", _query, PARQUET_FOLDER)
-    query.add_argument("name", choices=named_plans(), metavar="name", help="see the list command")
+    for named in (query, command("sql", _sql)):
+        named.add_argument("name", choices=named_plans(), metavar="name", help="see the list command")
     query.add_argument("--output", help="folder to replace with the whole result")
     query.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     query.add_argument("--rows", type=int, default=40, help="rows to show when there is no --output")

@@ -7,6 +7,7 @@ from loangauge.functions.lending import ACTIVE, NPA, has_status, is_bad, is_over
 from loangauge.functions.months import is_in, is_up_to, month_no
 from loangauge.models.scorecard import learn_and_score
 from loangauge.operators.book import current_book, latest_month, loan_months, whole_loan
+from loangauge.operators.ordering import number_rows
 from loangauge.schemas import TOTAL
 
 
@@ -35,6 +36,23 @@ def npa_risk_model(loans: DataFrame, collections: DataFrame, horizon: int = 6, h
     )
 
 
+def risk_gains(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """How the scores of ``npa_risk_model`` held up, in equal bands from the riskiest loans to the safest.
+
+    A calibrated model has ``predicted_pct`` near ``actual_pct``. ``captured_pct`` is the share of all bad
+    loans that a team would have reached by working through this band and those before it.
+    """
+    ranked = number_rows(scored.withColumn("safety", -F.col("probability")), order_by=["safety", "loan_id"])
+    table = ranked.groupBy(F.expr(f"int({bands:d} * position div group_size + 1)").alias("band")).agg(
+        F.count("*").alias("loan_count"),
+        F.count_if("went_bad").alias("bad_loans"),
+        (100 * F.avg("probability")).alias("predicted_pct"),
+        (100 * F.count_if("went_bad") / F.count("*")).alias("actual_pct"),
+    )
+    so_far, in_all = (F.sum("bad_loans").over(span) for span in (Window.orderBy("band"), Window.partitionBy()))
+    return table.withColumn("captured_pct", F.try_divide(100 * so_far, in_all)).orderBy("band")
+
+
 def collection_ratio_model(collections: DataFrame, loans: DataFrame) -> DataFrame:
     """The share of its due that each loan was expected to pay in the latest month, beside what it paid.
 

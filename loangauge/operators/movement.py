@@ -23,7 +23,7 @@ from loangauge.functions.lending import (
 )
 from loangauge.functions.money import as_doubles, pct, total
 from loangauge.functions.months import MONTH, month_no, quarter_of
-from loangauge.operators.book import current_book, in_adjacent_month, loan_history
+from loangauge.operators.book import current_book, in_adjacent_month, latest_month, loan_history
 from loangauge.operators.series import as_trend, month_spine, months_later
 
 
@@ -123,6 +123,37 @@ def vintage_npa_curves(loans: DataFrame) -> DataFrame:
     )
 
 
+def npa_resolution_curves(loans: DataFrame) -> DataFrame:
+    """What had become of each product's non-performing loans so many months after they turned.
+
+    Every turn starts an episode, which the next row of another known status ends. An episode counts at
+    each age that it could have reached by the latest month, so recent ones do not pass for unresolved.
+    """
+    known = current_book(loans).where(has_status(*STATUSES))
+    earlier_rows = loan_history().rowsBetween(Window.unboundedPreceding, -1)
+    cohorts = (
+        known.withColumn("episode", F.count_if(~is_npa()).over(earlier_rows))
+        .groupBy("loan_id", "episode")
+        .agg(
+            F.min_by("product_type", month_no()).alias("product_type"),
+            F.min(F.when(is_npa(), month_no())).alias("turned"),
+            F.max(month_no()).alias("last_seen"),
+            F.max_by("status", month_no()).alias("status"),
+        )
+        .withColumn("age_reached", latest_month(loans).number - F.col("turned"))
+        .where(F.col("age_reached") > 0)
+        .groupBy("product_type", "age_reached", "status", (F.col("last_seen") - F.col("turned")).alias("lasted"))
+        .count()
+    )
+    has_ended = F.col("lasted") <= F.col("months_since_npa")
+    shares = (
+        pct(total("count", has_ended & has_status(status)), total("count")).alias(f"{outcome}_pct")
+        for outcome, status in (("upgraded", ACTIVE), ("closed", CLOSED), ("written_off", WRITTEN_OFF))
+    )
+    ages = cohorts.withColumn("months_since_npa", F.explode(F.sequence(F.lit(1), "age_reached")))
+    return as_doubles(ages.groupBy("product_type", "months_since_npa").agg(total("count").alias("episodes"), *shares))
+
+
 def par90_npa_lead(loans: DataFrame, lags: Sequence[int] = (1, 2, 3, 4, 5, 6), min_pairs: int = 3) -> DataFrame:
     """How closely each product's share past 90 days is followed by its gross NPA ratio some months later.
 

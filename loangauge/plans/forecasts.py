@@ -32,6 +32,11 @@ def npa_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.npa_risk_model(*read_inputs(spark, folder, "loan_portfolio", "collections"))
 
 
+def npa_risk_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against actual bad rates in each tenth of the risk scores, and the bad loans captured."""
+    return behaviour.risk_gains(npa_risk_model(spark, folder))
+
+
 def collection_ratio_model(spark: SparkSession, folder: str) -> DataFrame:
     """The share of its due that each loan is expected to pay, tested on the latest month."""
     return behaviour.collection_ratio_model(*read_inputs(spark, folder, "collections", "loan_portfolio"))

@@ -26,6 +26,11 @@ def vintage_npa_curves(spark: SparkSession, folder: str) -> DataFrame:
     return movement.vintage_npa_curves(read_input(spark, folder, "loan_portfolio"))
 
 
+def npa_resolution_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of non-performing loans upgraded, closed and written off, by months since they turned."""
+    return movement.npa_resolution_curves(read_input(spark, folder, "loan_portfolio"))
+
+
 def par90_npa_lead(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the share past 90 days leads the gross NPA ratio, by product and lag."""
     return movement.par90_npa_lead(read_input(spark, folder, "loan_portfolio"))

@@ -26,7 +26,7 @@ MEASURES = layout(rows=COUNT, due=TOTAL, collected=TOTAL, known_dues=COUNT, know
 TOTALS = layout(*MEASURES, year=INT, product_type=TEXT, geography=TEXT)
 
 # A loan-month with more events than this is added up from running totals instead of being joined.
-MOST_EVENTS_TO_JOIN = 200
+MOST_EVENTS_TO_JOIN = 32
 
 
 def track_collection_efficiency(

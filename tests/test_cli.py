@@ -48,6 +48,8 @@ def test_a_failed_kpi_shows_in_the_exit_code(spark, small_folder, tmp_path):
 def test_queries_are_listed_shown_and_stored(spark, small_folder, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_plans())
+    run("sql", "aum_trend")
+    assert "FROM loan_portfolio" in capsys.readouterr().out
     run("query", "aum_trend", "--input", small_folder)
     assert "2024-12" in capsys.readouterr().out
     run("query", "aum_trend", "--input", small_folder, "--output", tmp_path, "--format", "csv")

@@ -118,6 +118,17 @@ def test_the_npa_clock_runs_through_a_gap_and_restarts_after_an_upgrade(spark):
     assert values(classes, "provision_due") == [10, 10, 20, 0.4, 10]
 
 
+def test_a_relapse_is_a_second_episode_that_counts_only_while_it_could_be_watched(spark):
+    life = zip(periods("2024-01", 5), ["NPA", "Active", "NPA", "NPA", "Written-off"])
+    curves = movement.npa_resolution_curves(loan_table(spark, [loan(1, at, status=status) for at, status in life]))
+    assert sorted(values(curves, "months_since_npa", "episodes", "upgraded_pct", "written_off_pct")) == [
+        (1, 2, 50, 0),
+        (2, 2, 50, 50),
+        (3, 1, 100, 0),
+        (4, 1, 100, 0),
+    ]
+
+
 def test_two_open_instalments_imply_sixty_days(spark):
     loans = loan_table(spark, [loan(1, "2024-03", dpd=30), loan(2, "2024-03")])
     paid = dict(zip(periods("2024-01", 4), [10, 0, 5, 99]))

@@ -81,6 +81,12 @@ def test_the_risk_model_cannot_see_past_the_cut_off(spark, awkward_folder):
     assert dict(values(after, "loan_id", "probability")) == dict(values(before, "loan_id", "probability"))
 
 
+def test_gains_run_from_the_riskiest_band(spark):
+    scores = [(1, False, 0.1), (2, True, 0.9), (3, True, 0.5), (4, False, 0.5), (5, True, 0.0), (6, False, 0.7)]
+    gains = behaviour.risk_gains(spark.createDataFrame(scores, ["loan_id", "went_bad", "probability"]), bands=2)
+    assert_same_rows(values(gains), [(1, 3, 2, 70.0, 200 / 3, 200 / 3), (2, 3, 1, 20.0, 100 / 3, 100.0)], ordered=True)
+
+
 def test_the_collection_model_beats_the_historical_mean(large):
     loans, collections = large
     predicted = behaviour.collection_ratio_model(collections, loans).toPandas()
