@@ -1,11 +1,13 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and that they outlive the executors."""
 
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 
+from loangauge.plans import named_plans
 from loangauge.session import CHECKPOINT_SETTING, new_folder, shared_folder
+from tests.support import assert_same_rows
 
 
 def session_on(master, **settings):
@@ -27,3 +29,15 @@ def test_a_local_session_without_the_setting_gets_one():
     spark = session_on("local[2]")
     folder = shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+@pytest.mark.parametrize("name", ["audit_sample", "npa_by_size_decile", "collections_worklist"])
+def test_a_result_survives_the_loss_of_all_shuffled_and_cached_data(spark, small_folder, name):
+    rows = named_plans()[name](spark, small_folder)
+    before = rows.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert before
+    assert_same_rows(rows.collect(), before)
