@@ -29,8 +29,7 @@ def prepare_source_tables(spark: SparkSession, input_folder: str, output_folder:
         spark, input_folder, "loan_tape", "income_plans", "plan_ratios", "gnpa_anchors"
     )
     tables = {
-        "loan_portfolio": derivations.build_loan_portfolio(tape),
-        "collections": derivations.build_collections(tape),
+        **derivations.build_tape_tables(tape),
         "profit_loss": derivations.build_profit_loss(income, ratios),
         "risk_metrics": derivations.build_risk_metrics(anchors, ratios),
     }

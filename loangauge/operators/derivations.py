@@ -83,15 +83,13 @@ def pnl_waterfall(accounts: DataFrame, tax_rate: float = TAX_RATE) -> DataFrame:
     )
 
 
-def build_loan_portfolio(tape: DataFrame) -> DataFrame:
-    """The loan table of a raw tape: balances by status, then instalments."""
-    return loan_emi(outstanding_by_status(tape)).select(*schemas.LOAN_RECORDS.names)
-
-
-def build_collections(tape: DataFrame) -> DataFrame:
-    """The collections table of a raw tape, billed on the balances and instalments of its loan table."""
-    dues = collection_dues(loan_emi(outstanding_by_status(tape)))
-    return collection_receipts(dues).select(*schemas.COLLECTION_RECORDS.names)
+def build_tape_tables(tape: DataFrame) -> dict[str, DataFrame]:
+    """The ``loan_portfolio`` of a raw tape, and the ``collections`` billed on those balances and instalments."""
+    loans = loan_emi(outstanding_by_status(tape))
+    return {
+        "loan_portfolio": loans.select(*schemas.LOAN_RECORDS.names),
+        "collections": collection_receipts(collection_dues(loans)).select(*schemas.COLLECTION_RECORDS.names),
+    }
 
 
 def build_profit_loss(income_plans: DataFrame, plan_ratios: DataFrame) -> DataFrame:

@@ -18,14 +18,14 @@ def prepare_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_loan_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tape's loans, with balances and instalments, as CSV; the result keeps empty labels."""
-    loans = derivations.build_loan_portfolio(read_input(spark, folder, "loan_tape"))
+    loans = derivations.build_tape_tables(read_input(spark, folder, "loan_tape"))["loan_portfolio"]
     write_csv(loans, new_folder(spark, "loan-portfolio"))
     return loans
 
 
 def build_collections(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dues and receipts of the tape's live loans as CSV."""
-    collections = derivations.build_collections(read_input(spark, folder, "loan_tape"))
+    collections = derivations.build_tape_tables(read_input(spark, folder, "loan_tape"))["collections"]
     return export_csv(collections, new_folder(spark, "collections"))
 
 

@@ -81,6 +81,9 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Res
 
 
 def small_table(spark: SparkSession, schema: StructType, rows: Sequence[tuple] = ()) -> DataFrame:
-    """A table of a few literal rows, or of none. Unlike ``createDataFrame`` it starts no Python workers."""
+    """A table of a few literal rows, or of none. Unlike ``createDataFrame`` it starts no Python workers.
+
+    The limit cuts nothing; it tells the optimizer the size, so that an empty table drops out of a plan.
+    """
     literals = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(ArrayType(schema))
     return spark.range(0, 1, numPartitions=1).select(F.inline(literals)).limit(len(rows))
