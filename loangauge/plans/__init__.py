@@ -2,7 +2,8 @@
 
 They call the operators, models and jobs with the standard settings. Those that store something write to a
 new folder inside ``spark.checkpoint.dir``. Most have a plain statement of their result in ``sql/``, in
-DuckDB's dialect, which shares no code with them and which the tests compare them with.
+DuckDB's dialect, which shares no code with them and which the tests compare them with. For an estimate,
+``sql/`` states the facts that it is checked against.
 """
 
 import inspect
@@ -27,6 +28,6 @@ def named_plans() -> dict[str, Plan]:
 
 
 def sql_statement(name: str) -> str | None:
-    """The SQL that states the result of a named query, if SQL can."""
+    """The text of ``sql/<name>.sql``, if there is such a statement."""
     file = resources.files(__name__) / "sql" / f"{name}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -11,7 +11,7 @@ class Location:
     """A file or folder, local or remote."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
         self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop.Path(path)

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from loangauge.operators import sketches
 from loangauge.operators.book import live_book
 from loangauge.operators.quality import audit_sample
+from loangauge.plans import sql_statement
 from loangauge.sources.parquet import read_input
 from tests.support import run_sql, tuples, values
 
-LIVE_ROWS = "(SELECT *, year * 12 + month AS t FROM loan_portfolio WHERE status IN ('Active', 'NPA'))"
-
 
 @pytest.fixture(params=["large_folder", "awkward_folder"])
 def folder(request):
@@ -26,13 +25,7 @@ def loans(spark, folder):
 
 
 def test_distinct_borrowers_are_within_five_percent(loans, folder):
-    exact = f"""
-        SELECT m.year, m.month, m.geography, count(DISTINCT customer_id),
-               count(DISTINCT customer_id) FILTER (dpd_bucket >= 30)
-        FROM (SELECT DISTINCT year, month, t, geography FROM {LIVE_ROWS} WHERE customer_id IS NOT NULL) m
-        JOIN {LIVE_ROWS} r ON r.geography IS NOT DISTINCT FROM m.geography AND r.t BETWEEN m.t - 11 AND m.t
-        GROUP BY ALL
-    """
+    exact = sql_statement("exact_distinct_borrowers")
     counts = {row[:3]: row[3:] for row in tuples(run_sql(folder, exact))}
     estimates = values(sketches.approx_distinct_borrowers(loans))
     assert len(estimates) == len(counts)
@@ -42,10 +35,7 @@ def test_distinct_borrowers_are_within_five_percent(loans, folder):
 
 
 def test_quantiles_are_balances_at_nearly_the_right_rank(loans, folder):
-    exact = f"""
-        SELECT year, month, product_type, list(outstanding_amount::DOUBLE ORDER BY outstanding_amount)
-        FROM {LIVE_ROWS} WHERE outstanding_amount IS NOT NULL GROUP BY ALL
-    """
+    exact = sql_statement("sorted_live_balances")
     groups = {row[:3]: row[3] for row in tuples(run_sql(folder, exact))}
     estimates = values(sketches.approx_balance_quantiles(loans.repartition(16)))
     assert len(estimates) == len(groups)

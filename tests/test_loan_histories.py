@@ -6,25 +6,10 @@ from datetime import date, datetime
 import pytest
 
 from loangauge.operators import cashflows, concentration, history, movement, prudential, quality, receivables
+from loangauge.plans import sql_statement
 from loangauge.plans.receivables import realised_loan_yield
 from tests.support import assert_same_rows, loan, loan_table, periods, posting, run_sql, table, tuples, values
 
-ENDED_LOANS = """
-WITH lives AS (
-    SELECT loan_id, min(year * 12 + month) AS start,
-           first(disbursed_amount ORDER BY year, month, loaded_at DESC) AS payout,
-           last(status ORDER BY year, month, loaded_at) AS final_status
-    FROM loan_portfolio GROUP BY ALL
-), receipts AS (
-    SELECT loan_id, year * 12 + month AS t, sum(amount_collected) AS inflow
-    FROM (SELECT DISTINCT * FROM collections) GROUP BY ALL
-)
-SELECT loan_id, final_status, payout, list(inflow ORDER BY t), list(t - start ORDER BY t)
-FROM lives JOIN receipts USING (loan_id)
-WHERE final_status IN ('Closed', 'Written-off') AND payout > 0 AND inflow > 0 AND t > start
-GROUP BY ALL
-"""
-
 
 @pytest.fixture(scope="module")
 def troubled_loan(spark):
@@ -157,7 +142,7 @@ def test_realised_yield_equals_bisection(spark, request, tables):
     folder = request.getfixturevalue(tables)
     expected = [
         (loan_id, status, payout, sum(inflows), math.log(annual_factor_by_bisection(float(payout), inflows, delays)))
-        for loan_id, status, payout, inflows, delays in tuples(run_sql(folder, ENDED_LOANS))
+        for loan_id, status, payout, inflows, delays in tuples(run_sql(folder, sql_statement("ended_loan_cashflows")))
     ]
     assert expected
     assert_same_rows([(*row[:-1], math.log(row[-1])) for row in values(realised_loan_yield(spark, folder))], expected)

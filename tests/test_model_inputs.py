@@ -2,60 +2,15 @@
 
 import pytest
 
-from loangauge.plans import named_plans
+from loangauge.plans import named_plans, sql_statement
 from tests.support import assert_matches_sql
 
-RATIOS = """
-WITH bills AS (
-    SELECT loan_id, year * 12 + month AS t, sum(amount_due) AS due, coalesce(sum(amount_collected), 0) AS collected
-    FROM (SELECT DISTINCT * FROM collections) GROUP BY ALL
-), ratios AS (
-    SELECT *, least(greatest(collected / due, 0), 1) AS ratio FROM bills WHERE due > 0
-)
-"""
-
-# Each model with its estimated column and the SQL for the others.
+# Each model with its estimated column and the SQL statement of the others.
 FACTS = {
-    "npa_risk_model": (
-        "probability",
-        """
-        WITH book AS (
-            SELECT *, year * 12 + month - max(year * 12 + month) OVER () + 6 AS since_cut_off FROM loan_portfolio
-            QUALIFY row_number() OVER (PARTITION BY loan_id, year, month ORDER BY loaded_at DESC) = 1
-        )
-        SELECT loan_id, count(*) FILTER (since_cut_off > 0 AND status IN ('NPA', 'Written-off')) > 0 AS went_bad
-        FROM book GROUP BY loan_id HAVING bool_or(since_cut_off = 0 AND status = 'Active')
-        """,
-    ),
-    "collection_ratio_model": (
-        "predicted_ratio",
-        f"""{RATIOS}
-        SELECT loan_id, due AS amount_due, ratio AS actual_ratio FROM ratios WHERE t = (SELECT max(t) FROM bills)
-        """,
-    ),
-    "repayment_clusters": (
-        "cluster",
-        f"""{RATIOS}
-        SELECT loan_id, avg(ratio) AS mean_ratio, avg((ratio < 1)::INT) AS short_share,
-               avg((ratio = 0)::INT) AS missed_share
-        FROM ratios GROUP BY loan_id HAVING count(*) >= 6
-        """,
-    ),
-    "disbursement_forecast": (
-        "forecast_crores",
-        """
-        WITH payouts AS (
-            SELECT *, year * 12 + month - 1 AS t, max(year * 12 + month - 1) OVER () - 6 AS cut_off FROM loan_portfolio
-            QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY year, month, loaded_at DESC) = 1
-        ), ahead AS (
-            SELECT DISTINCT product_type, cut_off + unnest([1, 2, 3, 4, 5, 6]) AS t FROM payouts WHERE t <= cut_off
-        )
-        SELECT a.product_type, a.t // 12 AS year, a.t % 12 + 1 AS month,
-               coalesce(sum(disbursed_amount), 0) / 100 AS actual_crores
-        FROM ahead a LEFT JOIN payouts p ON p.t = a.t AND p.product_type IS NOT DISTINCT FROM a.product_type
-        GROUP BY a.product_type, a.t
-        """,
-    ),
+    "npa_risk_model": ("probability", "held_out_defaults"),
+    "collection_ratio_model": ("predicted_ratio", "held_out_paid_ratios"),
+    "repayment_clusters": ("cluster", "repayment_profiles"),
+    "disbursement_forecast": ("forecast_crores", "held_out_lending"),
 }
 
 
@@ -64,5 +19,5 @@ FACTS = {
 def test_every_row_is_right_and_has_an_estimate(spark, request, tables, name):
     folder, (estimate, facts) = request.getfixturevalue(tables), FACTS[name]
     rows = named_plans()[name](spark, folder)
-    assert_matches_sql(rows.drop(estimate), folder, facts)
+    assert_matches_sql(rows.drop(estimate), folder, sql_statement(facts))
     assert rows.where(f"{estimate} >= 0 AND NOT isnan({estimate})").count() == rows.count() > 0
