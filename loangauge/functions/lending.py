@@ -1,6 +1,7 @@
 """Lending terms as column expressions: loan statuses, arrears buckets, instalments and the volume curve."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def is_overdue(days: int = 30) -> Column:
     return F.expr(f"dpd_bucket >= {days:d}")
 
 
+def bucket_of(days: Column, buckets: Sequence[int] = DPD_BUCKETS) -> Column:
+    """The highest of the ascending ``buckets`` that ``days`` reaches; 0 if it reaches none or is unknown."""
+    return F.coalesce(*(F.when(days >= bucket, bucket) for bucket in reversed(buckets)), F.lit(0))
+
+
 def balance(where: Column | None = None) -> Column:
     """Aggregate: the outstanding lakhs of the rows that meet ``where``, 0 if there are none."""
     return total("outstanding_amount", where)

@@ -4,7 +4,6 @@ Amounts stay decimals until a result is handed out, and halves are rounded away
 therefore never depends on the order in which partitions were added up.
 """
 
-from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -80,12 +79,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def as_doubles(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
-    """Hand out finished decimal figures as doubles, which charts and JSON expect, but for ``keep``."""
-    return rows.withColumns(
-        {
-            field.name: F.col(field.name).cast("double")
-            for field in rows.schema
-            if isinstance(field.dataType, DecimalType) and field.name not in keep
-        }
-    )
+def as_doubles(rows: DataFrame) -> DataFrame:
+    """Hand out finished decimal figures as doubles, which charts and JSON expect."""
+    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})

@@ -27,7 +27,7 @@ CONSOLIDATIONS = {"profit_loss": company_profit_loss, "risk_metrics": company_ri
 
 
 class UnreadableTable(ValueError):
-    """A CSV table has an unknown header or a row that does not fit it."""
+    """A CSV table is unfinished, or has an unknown header or a row that does not fit it."""
 
 
 def load_tables(spark: SparkSession, csv_folder: str, folder: str, multiline: bool = True) -> ReportingTables:
@@ -56,6 +56,8 @@ def load_tables(spark: SparkSession, csv_folder: str, folder: str, multiline: bo
 
 
 def _read(spark: SparkSession, name: str, path: str, multiline: bool) -> DataFrame:
+    if Location(spark, f"{path}/_temporary").exists():
+        raise UnreadableTable(f"{path} is still being written, or its writer was stopped")
     header = read_header(spark, path)
     schema = next((schema for schema in LAYOUTS[name] if schema.names == header), None)
     if schema is None:

@@ -7,7 +7,7 @@ from loangauge.functions.lending import ACTIVE, NPA, has_status, is_bad, is_over
 from loangauge.functions.months import is_in, is_up_to, month_no
 from loangauge.models.scorecard import learn_and_score
 from loangauge.operators.book import current_book, latest_month, loan_months, whole_loan
-from loangauge.operators.ordering import number_rows
+from loangauge.operators.ordering import with_bands
 from loangauge.schemas import TOTAL
 
 
@@ -42,8 +42,8 @@ def risk_gains(scored: DataFrame, bands: int = 10) -> DataFrame:
     A calibrated model has ``predicted_pct`` near ``actual_pct``. ``captured_pct`` is the share of all bad
     loans that a team would have reached by working through this band and those before it.
     """
-    ranked = number_rows(scored.withColumn("safety", -F.col("probability")), order_by=["safety", "loan_id"])
-    table = ranked.groupBy(F.expr(f"int({bands:d} * position div group_size + 1)").alias("band")).agg(
+    ranked = with_bands(scored.withColumn("safety", -F.col("probability")), ["safety", "loan_id"], bands, "band")
+    table = ranked.groupBy("band").agg(
         F.count("*").alias("loan_count"),
         F.count_if("went_bad").alias("bad_loans"),
         (100 * F.avg("probability")).alias("predicted_pct"),

@@ -15,6 +15,7 @@ from loangauge.functions.lending import (
     STANDARD_TENURE_MONTHS,
     STATUSES,
     WRITTEN_OFF,
+    bucket_of,
     has_status,
     is_bad,
     is_npa,
@@ -78,7 +79,7 @@ def loan_losses(loans: DataFrame, collections: DataFrame, month: Month) -> DataF
 
 
 def _bucket() -> Column:
-    return F.coalesce(*(F.when(is_overdue(days), days) for days in reversed(PAR_THRESHOLDS)), F.lit(0))
+    return bucket_of(F.col("dpd_bucket"), PAR_THRESHOLDS)
 
 
 def _experience(loans: DataFrame, month: Month) -> DataFrame:
@@ -122,6 +123,7 @@ def _outcomes_by_month_ahead(experience: DataFrame) -> DataFrame:
 
 
 def _default_rates(outcomes: DataFrame) -> DataFrame:
+    """Each bucket's chance of default within its horizon: the sum of its chances in each month ahead."""
     months = outcomes.select("bucket", "ahead", "pooled_rate").distinct()
     return months.groupBy("bucket").agg(clamp(F.sum("pooled_rate"), 0, 1).alias("default_rate"))
 
@@ -134,6 +136,7 @@ def _relative_risk(outcomes: DataFrame) -> DataFrame:
 
 
 def _recoveries(loans: DataFrame, collections: DataFrame) -> DataFrame:
+    """Each product's write-offs, with the lakhs lost and the lakhs recovered since."""
     lost = writeoffs(loans, collections).where(F.col("loss") > 0)
     sums = (F.sum(name).cast("double").alias(name) for name in ("loss", "recovery"))
     return lost.groupBy("product_type").agg(F.count("*").alias("writeoffs"), *sums)

@@ -8,7 +8,7 @@ from loangauge.functions.money import as_doubles, pct, quotient, total
 from loangauge.functions.months import MONTH
 from loangauge.operators.book import current_book, live_book
 from loangauge.operators.kpis import par_columns
-from loangauge.operators.ordering import number_rows, rank_with_totals, top_rows
+from loangauge.operators.ordering import rank_with_totals, top_rows, with_bands
 from loangauge.operators.series import as_trend
 
 
@@ -106,8 +106,8 @@ def npa_by_size_decile(loans: DataFrame) -> DataFrame:
     sized = live_book(loans).where(F.col("disbursed_amount").isNotNull())
     needed = sized.select("loan_id", "disbursed_amount", "outstanding_amount", "status", "dpd_bucket")
     return as_doubles(
-        number_rows(needed, order_by=["disbursed_amount", "loan_id"])
-        .groupBy(F.expr("10 * position div group_size + 1").cast("int").alias("decile"))
+        with_bands(needed, order_by=["disbursed_amount", "loan_id"], bands=10, name="decile")
+        .groupBy("decile")
         .agg(
             F.count("*").alias("loan_count"),
             F.min("disbursed_amount").alias("min_disbursed"),

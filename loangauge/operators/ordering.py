@@ -45,6 +45,12 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], within: Sequence[str]
     return numbered.drop("_range", "_serial", "_offset")
 
 
+def with_bands(rows: DataFrame, order_by: Sequence[str], bands: int, name: str) -> DataFrame:
+    """Add the column ``name``: which of so many equally large bands, counted from 1, each row falls in."""
+    band = F.expr(f"int({bands:d} * position div group_size + 1)")
+    return number_rows(rows, order_by).withColumn(name, band).drop("position", "group_size")
+
+
 def rank_with_totals(rows: DataFrame, by: str, totals: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add a ``rank`` by descending amount, shared on ties and nulls last, and ``total_<column>`` of the group.
 

@@ -16,6 +16,7 @@ from loangauge.functions.lending import (
     STATUSES,
     WRITTEN_OFF,
     balance,
+    bucket_of,
     has_status,
     is_live,
 )
@@ -106,8 +107,7 @@ def dpd_reconciliation(loans: DataFrame, collections: DataFrame) -> DataFrame:
     month = latest_month(loans)
     unpaid = arrears_ageing(collections.where(is_up_to(month)), month).groupBy("loan_id")
     accounts = unpaid.agg(F.max("age_months").alias("oldest"), F.sum("unpaid_amount").alias("unpaid"))
-    days = (F.col("oldest") + 1) * DAYS_PER_INSTALMENT
-    implied = F.coalesce(*(F.when(days >= bucket, bucket) for bucket in reversed(DPD_BUCKETS)), F.lit(0))
+    implied = bucket_of((F.col("oldest") + 1) * DAYS_PER_INSTALMENT)
     return as_doubles(
         live_book(loans, month)
         .join(accounts, "loan_id", "left")

@@ -19,7 +19,7 @@ from loangauge.operators.book import (
 from loangauge.operators.joins import narrow_to
 from loangauge.operators.kpis import efficiency_columns
 from loangauge.operators.ordering import top_rows
-from loangauge.operators.series import as_trend
+from loangauge.operators.series import as_trend, last_known
 from loangauge.schemas import TOTAL
 from loangauge.session import materialize
 
@@ -135,7 +135,6 @@ def writeoffs(loans: DataFrame, collections: DataFrame) -> DataFrame:
     """
     ever_written_off = materialize(loans.where(has_status(WRITTEN_OFF)).select("loan_id").distinct())
     first_writeoff = F.min(F.when(has_status(WRITTEN_OFF), month_no())).over(whole_loan())
-    last_known_live = is_live() & F.col("outstanding_amount").isNotNull()
     losses = (
         current_book(narrow_to(loans, ever_written_off))
         .withColumn("written_off_in", first_writeoff)
@@ -143,7 +142,7 @@ def writeoffs(loans: DataFrame, collections: DataFrame) -> DataFrame:
         .groupBy("loan_id", "written_off_in")
         .agg(
             F.max_by("product_type", month_no()).alias("product_type"),
-            F.zeroifnull(F.max_by("outstanding_amount", F.when(last_known_live, month_no()))).alias("loss"),
+            F.zeroifnull(last_known("outstanding_amount", F.when(is_live(), month_no()))).alias("loss"),
         )
     )
     receipts = monthly_postings(narrow_to(collections, ever_written_off))

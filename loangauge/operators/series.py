@@ -29,6 +29,11 @@ def months_later(value: str, months: int, by: Sequence[str] = ()) -> Column:
     return F.max(value).over(Window.partitionBy(*by).orderBy(month_no()).rangeBetween(months, months))
 
 
+def last_known(value: str, order: Column) -> Column:
+    """Aggregate: the last non-null ``value`` along ``order``. Plain ``max_by`` would return a newer null."""
+    return F.max_by(value, F.when(F.col(value).isNotNull(), order))
+
+
 def interpolate_monthly(
     points: DataFrame,
     value: str,
@@ -78,7 +83,7 @@ def latest_non_null(
     """Each group's ``last_period`` and the last known value of each column, looking past newer nulls."""
     return rows.groupBy(*by).agg(
         period_of(F.max(month_no())).alias("last_period"),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order_by))).alias(name) for name in columns),
+        *(last_known(name, F.struct(*order_by)).alias(name) for name in columns),
     )
 
 

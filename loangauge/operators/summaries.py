@@ -13,7 +13,7 @@ from loangauge.functions.months import MONTH, Month, is_in, month_no
 from loangauge.operators.book import LOAN_MONTH
 from loangauge.operators.joins import stack
 from loangauge.operators.kpis import monthly_book, par_columns
-from loangauge.operators.series import as_trend
+from loangauge.operators.series import as_trend, last_known
 from loangauge.schemas import INT, TOTAL, layout
 from loangauge.session import small_table
 
@@ -51,7 +51,7 @@ def kpi_cards(spark: SparkSession, results: Mapping[str, DataFrame]) -> DataFram
         if shown:
             when = [] if MEAN_CARD in shown else [month_no().alias("month_no")]
             parts.append(rows.select(*when, *(F.col(column).alias(card) for card, column in shown.items())))
-    values = {card: F.max_by(card, F.when(F.col(card).isNotNull(), F.col("month_no"))) for card in CARDS}
+    values = {card: last_known(card, F.col("month_no")) for card in CARDS}
     values[MEAN_CARD] = mean(F.col(MEAN_CARD).cast(TOTAL))
     return as_doubles(stack(parts).agg(*(value.alias(card) for card, value in values.items())))
 

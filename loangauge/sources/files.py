@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# All that a finished or interrupted Spark write leaves in the folder of an unpartitioned table.
+WRITTEN_BY_SPARK = "{part-*,.*.crc,_SUCCESS,_temporary,.spark-staging-*,__magic*}"
+
 
 class Location:
     """A file or folder, local or remote."""
@@ -38,7 +41,7 @@ class Location:
 
     def check_replaceable(self) -> None:
         """Refuse a path that holds anything but an earlier table's part files, which overwriting would wipe out."""
-        if self._system.isFile(self._path) or len(self._matches("[!_.]*")) > len(self._matches("part-*")):
+        if self._system.isFile(self._path) or len(self._matches("*")) > len(self._matches(WRITTEN_BY_SPARK)):
             raise FileExistsError(f"{self._path.toString()} is not the output of an earlier run; choose another path")
 
     def partitions(self, columns: Sequence[str]) -> list[tuple[int, ...]]:

@@ -12,8 +12,9 @@ from loangauge.jobs.load import UnreadableTable, load_tables
 from loangauge.jobs.screening import screen_loans, screen_received_lines
 from loangauge.plans.quality import collections_reconciliation, loan_anomaly_scores
 from loangauge.sources.csv_lines import HEADER, accepted_records, check_lines, read_lines
-from loangauge.sources.csv_tables import export_csv, write_csv
+from loangauge.sources.csv_tables import export_csv, write_csv, write_csv_tables
 from loangauge.sources.parquet import publish, read_input
+from tests.hand_worked import hand_worked_tables
 from tests.support import SOUND_LINE, file_lines, loan, loan_table, table, values
 
 TROUBLESOME_TEXT = st.text(st.sampled_from(list('a ,"\\\n\r\t#\0\ufeff\u2028\x85é😀')), max_size=6)
@@ -59,12 +60,12 @@ def test_an_export_replaces_the_earlier_one_and_keeps_microseconds(spark, tmp_pa
 
 
 @pytest.mark.parametrize("write", [write_csv, publish])
-@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
-def test_a_path_that_holds_other_files_is_not_overwritten(spark, tmp_path, write, target):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize(("name", "target"), [("notes.txt", ""), (".notes", ""), ("notes.txt", "notes.txt")])
+def test_a_path_that_holds_other_files_is_not_overwritten(spark, tmp_path, write, name, target):
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(FileExistsError):
         write(spark.range(1), str(tmp_path / target))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_plain_files_load_under_their_names(spark, plain_folder):
@@ -82,6 +83,16 @@ def test_loaded_tables_without_delivery_details_feed_the_named_queries(spark, pl
     assert loan_anomaly_scores(spark, str(plain_folder / "loaded")).count() == 1
 
 
+def test_a_half_written_table_is_refused_until_it_is_written_again(spark, tmp_path):
+    tables = hand_worked_tables(spark).by_name()
+    write_csv_tables(spark, tables, str(tmp_path))
+    (tmp_path / "collections.csv" / "_temporary").mkdir()
+    with pytest.raises(UnreadableTable, match="collections.csv"):
+        load_tables(spark, str(tmp_path), str(tmp_path / "loaded"))
+    write_csv_tables(spark, tables, str(tmp_path))
+    assert load_tables(spark, str(tmp_path), str(tmp_path / "loaded")).collections.count() == 5
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     (tmp_path / "loan_portfolio.csv").write_text(PLAIN_FILES["loan_portfolio"])
     with pytest.raises(FileNotFoundError, match="collections.csv"):
