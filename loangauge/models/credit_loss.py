@@ -5,7 +5,7 @@ Expected loss is exposure times the probability of default times the loss given
 non-performing one (stage 3) has defaulted already. Losses are not discounted and carry no economic outlook.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import (
@@ -109,7 +109,6 @@ def _outcomes_by_month_ahead(experience: DataFrame) -> DataFrame:
     Recent loans count for the months in which they could be watched, instead of passing for survivors.
     """
     horizon = F.least("months_watched", F.when(F.col("bucket") == 0, 12).otherwise(STANDARD_TENURE_MONTHS))
-    all_products = Window.partitionBy("bucket", "ahead")
     return (
         experience.where(has_status(ACTIVE) & (F.col("months_watched") > 0))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), horizon)))
@@ -118,21 +117,25 @@ def _outcomes_by_month_ahead(experience: DataFrame) -> DataFrame:
             total("rows").alias("watched"),
             total("rows", F.col("months_to_default") == F.col("ahead")).alias("defaults"),
         )
-        .withColumn("pooled_rate", F.sum("defaults").over(all_products) / F.sum("watched").over(all_products))
     )
 
 
+def _pooled_rates(outcomes: DataFrame) -> DataFrame:
+    """The chance of default in each month ahead from each bucket, over all products."""
+    return outcomes.groupBy("bucket", "ahead").agg((F.sum("defaults") / F.sum("watched")).alias("pooled_rate"))
+
+
 def _default_rates(outcomes: DataFrame) -> DataFrame:
     """Each bucket's chance of default within its horizon: the sum of its chances in each month ahead."""
-    months = outcomes.select("bucket", "ahead", "pooled_rate").distinct()
-    return months.groupBy("bucket").agg(clamp(F.sum("pooled_rate"), 0, 1).alias("default_rate"))
+    return _pooled_rates(outcomes).groupBy("bucket").agg(clamp(F.sum("pooled_rate"), 0, 1).alias("default_rate"))
 
 
 def _relative_risk(outcomes: DataFrame) -> DataFrame:
     """Each product's defaults over those expected at the pooled rates, drawn towards 1 while they are few."""
     expected = F.sum(F.col("watched") * F.col("pooled_rate"))
     ratio = (F.sum("defaults") + CREDIBILITY_EVENTS) / (expected + CREDIBILITY_EVENTS)
-    return outcomes.groupBy("product_type").agg(ratio.alias("relative_risk"))
+    compared = outcomes.join(_pooled_rates(outcomes), ["bucket", "ahead"])
+    return compared.groupBy("product_type").agg(ratio.alias("relative_risk"))
 
 
 def _recoveries(loans: DataFrame, collections: DataFrame) -> DataFrame:
