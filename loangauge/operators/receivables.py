@@ -108,7 +108,7 @@ def early_warning_loans(loans: DataFrame, collections: DataFrame, months: int =
     """Loans still reported as current that have paid less than their due in ``months`` months running."""
     due, collected = F.col("amount_due"), F.col("amount_collected")
     run = loan_history().rowsBetween(1 - months, 0)
-    underpaid = (
+    underpaid = materialize(
         monthly_postings(collections)
         .where((due > 0) & (collected < due))
         .select(
@@ -119,7 +119,8 @@ def early_warning_loans(loans: DataFrame, collections: DataFrame, months: int =
         )
         .where("unbroken")
     )
-    current = current_book(loans).where(has_status(ACTIVE) & (F.col("dpd_bucket") == 0))
+    book = current_book(narrow_to(loans, underpaid.select(LOAN_MONTH)))
+    current = book.where(has_status(ACTIVE) & (F.col("dpd_bucket") == 0))
     return current.join(underpaid, LOAN_MONTH).select(
         *LOAN_MONTH,
         "outstanding_amount",
