@@ -56,6 +56,17 @@ def test_average_book_spans_this_and_the_previous_month(tables):
     assert values(margins.nim_average_aum(tables.profit_loss, tables.loan_portfolio), "average_aum_crores") == [10, 7.5]
 
 
+def test_average_book_falls_back_on_the_opening_one_when_no_balance_is_known(spark, tables):
+    loans = loan_table(spark, [loan(1, "2023-12", 400), loan(1, "2024-01", None), loan(1, "2024-02", None)])
+    assert values(margins.nim_average_aum(tables.profit_loss, loans), "average_aum_crores") == [4, None]
+
+
+def test_the_mix_is_that_of_the_last_month_with_a_live_loan(spark):
+    rows = [loan(1, "2024-01", 300), loan(2, "2024-01", geography=None), loan(1, "2024-02", 0, "Closed")]
+    mix = summaries.portfolio_mix(loan_table(spark, rows), dimensions=["geography"])
+    assert set(values(mix, "member", "aum_crores", "share_pct")) == {("Metro", 3, 75), (None, 1, 25)}
+
+
 def test_cost_to_income_is_null_without_income(tables):
     assert values(kpis.cost_to_income(tables.profit_loss), "cost_to_income_pct") == [40, None, 25]
 
@@ -90,6 +101,11 @@ def test_tied_geographies_share_a_rank(tables):
     assert values(kpis.top_geo_npa(tables.loan_portfolio)) == [("Rural", 2, 1, 50, 1), ("Tier1", 2, 1, 50, 1)]
 
 
+def test_ties_are_cut_by_code_point_with_the_unnamed_geography_last(spark):
+    loans = loan_table(spark, [loan(1, "2024-01", 100, "NPA", geography=name) for name in (None, "é", "a", "Z")])
+    assert values(kpis.top_geo_npa(loans, n=3), "geography") == ["Z", "a", "é"]
+
+
 def test_a_negative_total_reverses_the_order_but_not_the_ranks(spark):
     balances = {"A": 100, "B": -100, "C": -200, "D": None}
     loans = loan_table(spark, [loan(1, "2024-01", owed, "NPA", geography=at) for at, owed in balances.items()])

@@ -81,6 +81,14 @@ def test_the_risk_model_cannot_see_past_the_cut_off(spark, awkward_folder):
     assert dict(values(after, "loan_id", "probability")) == dict(values(before, "loan_id", "probability"))
 
 
+def test_the_risk_model_learns_only_from_months_whose_horizon_has_passed(spark):
+    """Half of the loans go bad in month 7. By the cut-off in month 13 that is 6 bad examples for every 7 good."""
+    months = list(enumerate(periods("2023-01", 13), start=1))
+    rows = [loan(n, at, status="NPA" if n % 2 and age >= 7 else "Active") for n in range(100) for age, at in months]
+    scored = behaviour.npa_risk_model(loan_table(spark, rows), table(spark, "collections", []), held_out=0)
+    assert values(scored, "probability") == pytest.approx([6 / 13] * 50, abs=0.001)
+
+
 def test_gains_run_from_the_riskiest_band(spark):
     scores = [(1, False, 0.1), (2, True, 0.9), (3, True, 0.5), (4, False, 0.5), (5, True, 0.0), (6, False, 0.7)]
     gains = behaviour.risk_gains(spark.createDataFrame(scores, ["loan_id", "went_bad", "probability"]), bands=2)
@@ -204,6 +212,14 @@ def test_lifetime_risk_equals_a_very_long_run_of_the_chain(spark, request, table
     assert_same_rows(values(migration.lifetime_writeoff_risk(loans)), expected)
 
 
+def test_only_products_with_a_balance_today_are_rolled_forward(spark):
+    """Half of the current loans closed last month, so the one that is left halves every month."""
+    home = [loan(1, "2024-01"), loan(1, "2024-02", 80), loan(2, "2024-01"), loan(2, "2024-02", 0, "Closed")]
+    others = [loan(3, "2024-01", product_type="Gold"), loan(4, "2024-02", 0, product_type="Vehicle")]
+    forecast = migration.dpd_migration_forecast(loan_table(spark, home + others), months=2).where("state = '0'")
+    assert sorted(values(forecast)) == [("Home", 1, "0", 0.5, 40), ("Home", 2, "0", 0.25, 20)]
+
+
 def test_loans_that_circle_for_ever_are_never_written_off(spark):
     circling = [loan(1, period, dpd=days) for period, days in zip(periods("2024-01", 4), [90, 0, 30, 0])]
     loans = loan_table(spark, [*circling, loan(2, "2024-01", dpd=90), loan(2, "2024-02", 0, "Written-off")])

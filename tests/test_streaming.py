@@ -83,8 +83,9 @@ def test_alerts_alternate_across_restarts(feed):
     ignored = [row("2024-01", "Active", 1), row("2024-02", "Active", -1), row("2024-03", "active", 2)]
     feed(raise_npa_alerts, loan_portfolio=ignored)
     last = [row("2024-02", "NPA", 3), row("2024-02", "Active", 4), row("2024-03", "NPA", 4)]
-    alerts = feed(raise_npa_alerts, loan_portfolio=last).orderBy("loaded_at", "month")
-    assert values(alerts, "month", "alert") == [(2, "entered"), (2, "left"), (3, "entered")]
+    feed(raise_npa_alerts, loan_portfolio=last)
+    alerts = feed(raise_npa_alerts, loan_portfolio=[row("2024-04", "Closed", 5)]).orderBy("loaded_at", "month")
+    assert values(alerts, "month", "alert") == [(2, "entered"), (2, "left"), (3, "entered"), (4, "left")]
 
 
 def test_a_redelivered_posting_counts_once_in_each_of_seven_windows(spark, feed):
