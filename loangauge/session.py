@@ -1,11 +1,12 @@
 """What the library needs from a Spark session: shared storage, durable intermediates and parallel actions."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FALLBACK_VARIABLE = "LOANGAUGE_CHECKPOINT_DIR"
 MAX_PARALLEL_ACTIONS = 16
 
 SESSION_SETTINGS = {
@@ -38,15 +40,16 @@ def start_session(name: str = "loangauge", settings: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the session names it.
 
-    Only a local session without one gets a temporary folder. On a cluster such a folder would differ
-    from machine to machine and vanish with its executor, so a missing setting is an error there.
+    If it names none, ``LOANGAUGE_CHECKPOINT_DIR`` or else a folder in Spark's warehouse stands in. A cluster
+    refuses a stand-in on the local file system, which would differ from machine to machine.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = os.environ.get(FALLBACK_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        is_single_machine = context.master.partition("[")[0] == "local"
+        if urlparse(folder).scheme in ("", "file") and not is_single_machine:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="loangauge-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

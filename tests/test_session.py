@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from loangauge.plans import named_plans
-from loangauge.session import CHECKPOINT_SETTING, new_folder, shared_folder
+from loangauge.session import CHECKPOINT_SETTING, FALLBACK_VARIABLE, new_folder, shared_folder
 from tests.support import assert_same_rows
 
 
@@ -20,15 +20,25 @@ def test_the_folder_that_the_cluster_names_is_used():
     assert new_folder(spark, "book") != new_folder(spark, "book")
 
 
-def test_a_cluster_never_gets_a_temporary_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_local_folder(monkeypatch, master):
+    monkeypatch.delenv(FALLBACK_VARIABLE, raising=False)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(session_on("yarn"))
+        shared_folder(session_on(master, **{"spark.sql.warehouse.dir": "file:/warehouse"}))
 
 
-def test_a_local_session_without_the_setting_gets_one():
-    spark = session_on("local[2]")
-    folder = shared_folder(spark)
-    spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+@pytest.mark.parametrize("master, warehouse", [("local[2]", "file:/warehouse"), ("yarn", "hdfs:///warehouse")])
+def test_a_session_without_the_setting_uses_its_warehouse(monkeypatch, master, warehouse):
+    monkeypatch.delenv(FALLBACK_VARIABLE, raising=False)
+    spark = session_on(master, **{"spark.sql.warehouse.dir": warehouse})
+    assert shared_folder(spark) == f"{warehouse}/checkpoints"
+    spark.sparkContext.setCheckpointDir.assert_called_once_with(f"{warehouse}/checkpoints")
+
+
+def test_the_environment_only_stands_in_for_the_setting(monkeypatch):
+    monkeypatch.setenv(FALLBACK_VARIABLE, "/fast-disk")
+    assert shared_folder(session_on("local[2]")) == "/fast-disk"
+    assert shared_folder(session_on("local[2]", **{CHECKPOINT_SETTING: "/named"})) == "/named"
 
 
 @pytest.mark.parametrize("name", ["audit_sample", "npa_by_size_decile", "collections_worklist"])
