@@ -3,9 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
 
 from loangauge.functions.money import total
 from loangauge.session import materialize
@@ -13,7 +13,7 @@ from loangauge.session import materialize
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 BYTES_PER_SLOT = 16
 SALTED_KEYS = 1_000
-SALT_BUCKETS = 1_024
+SALT_BUCKETS = 4_096
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -64,12 +64,14 @@ def _size_in_bytes(table: DataFrame) -> int:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Split the rows of the commonest keys into buckets that each get a copy of the key's entry."""
+    """Split the rows of the commonest keys into buckets, by their share, that each get a copy of the key's entry."""
     commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
-    spreads = F.broadcast(materialize(commonest.select(*on, F.lit(SALT_BUCKETS).alias("_spread"))))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    spreads = F.broadcast(materialize(commonest.select(*on, F.ceil(share * SALT_BUCKETS).alias("_spread"))))
     spread = F.coalesce("_spread", F.lit(1))
     # The task's number spreads even identical rows and, unlike a random salt, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), spread)
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *plain), spread)
     salted = left_join(rows, spreads, on).withColumn("_salt", salt)
     copies = left_join(table, spreads, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return left_join(salted.drop("_spread"), copies.drop("_spread"), [*on, "_salt"]).drop("_salt")

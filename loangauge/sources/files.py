@@ -23,6 +23,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, with its scheme, by which other machines and libraries find this location."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def has_content(self) -> bool:
         """Whether this is a file of at least one byte."""
         return self.exists() and self._system.getFileStatus(self._path).getLen() > 0
