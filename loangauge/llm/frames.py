@@ -25,9 +25,8 @@ def pack(rows: DataFrame, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The caller's columns again, followed by the ``added`` ones, which replace any of the same name."""
     kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in kept), *(column.alias(name) for name, column in added.items())
-    )
+    both = packed.select("row", *(column.alias(name) for name, column in added.items()))
+    return both.select(*(both["row"][name].alias(name) for name in kept), *added)
 
 
 def with_group_values(
