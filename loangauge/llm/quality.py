@@ -17,7 +17,7 @@ from loangauge.llm.batches import map_texts
 from loangauge.llm.frames import labelled_sample, text_of
 
 BLOCK_BYTES = 512
-DICTIONARY_BYTES = 64 * 1024
+DICTIONARY_BYTES = 256 * 1024
 LEVEL = 3
 EXCERPT_CHARACTERS = 4096
 FOLDS = 5
@@ -35,24 +35,27 @@ class Dictionaries:
 
     @classmethod
     def build(cls, texts: Sequence[str], labels: Sequence[int]) -> "Dictionaries":
-        by_label = ([text for text, label in zip(texts, labels) if label == wanted] for wanted in (0, 1))
-        return cls(*map(_dictionary, by_label))
-
-    def evidence(self, texts: Sequence[str]) -> np.ndarray:
-        """Per text: the bytes that the good dictionary saves over the bad, per byte, and the weight of the prior."""
+        """Both get the size that the rarer label can fill, so that neither wins by being larger."""
+        by_label = (dict.fromkeys(text for text, label in zip(texts, labels) if label == own) for own in (0, 1))
+        blocks = [[block for text in own for block in _blocks(text.encode())] for own in by_label]
+        size = min(DICTIONARY_BYTES, *(sum(map(len, own)) for own in blocks))
+        return cls(*(_dictionary(own, size) for own in blocks))
+
+    def savings(self, texts: Sequence[str]) -> np.ndarray:
+        """Two rows: the bytes that the good dictionary saves over the bad on each text, and the bytes of each."""
         bad, good = _compressor(self.bad).compress, _compressor(self.good).compress
         encoded = [text.encode() for text in texts]
         saved = [sum(len(bad(block)) - len(good(block)) for block in _blocks(content)) for content in encoded]
-        sizes = np.array([len(content) + PRIOR_BYTES for content in encoded])
-        return np.column_stack([saved / sizes, PRIOR_BYTES / sizes])
+        return np.array([saved, list(map(len, encoded))])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the logistic curve from their evidence to the probability of good quality."""
+    """Two dictionaries, and the logistic curve from the saving per byte to the probability of good quality."""
 
     dictionaries: Dictionaries
-    slopes: np.ndarray
+    typical_saving: float
+    slope: float
     intercept: float
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -67,7 +70,8 @@ class QualityModel:
         return docs.where(map_texts(text_of(text), self._scores, "double") >= threshold)
 
     def _scores(self, texts: list[str]) -> pa.Array:
-        return pa.array(_logistic(self.dictionaries.evidence(texts) @ self.slopes + self.intercept))
+        saving = _per_byte(*self.dictionaries.savings(texts), self.typical_saving)
+        return pa.array(_logistic(self.slope * saving + self.intercept))
 
 
 def train_quality_model(
@@ -95,13 +99,18 @@ def train_quality_model(
     is_good, folds = (np.array([example[name] for example in examples], int) for name in ("label", "fold"))
     if len(set(is_good)) < 2:
         log_odds = np.log((is_good.sum() + 1) / (len(is_good) - is_good.sum() + 1))
-        return QualityModel(Dictionaries(b"", b""), np.zeros(2), log_odds)
+        return QualityModel(Dictionaries(b"", b""), 0.0, 0.0, log_odds)
 
-    evidence = np.zeros((len(texts), 2))
+    savings = np.zeros((2, len(texts)))
     for fold in set(folds):
         unseen = folds == fold
-        evidence[unseen] = Dictionaries.build(texts[~unseen], is_good[~unseen]).evidence(texts[unseen])
-    return QualityModel(Dictionaries.build(texts, is_good), *_calibrate(evidence, is_good))
+        savings[:, unseen] = Dictionaries.build(texts[~unseen], is_good[~unseen]).savings(texts[unseen])
+    typical = np.median(savings[0] / np.maximum(savings[1], 1))
+    return QualityModel(Dictionaries.build(texts, is_good), typical, *_calibrate(_per_byte(*savings, typical), is_good))
+
+
+def _per_byte(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
+    return (saved + typical * PRIOR_BYTES) / (sizes + PRIOR_BYTES)
 
 
 def _blocks(content: bytes) -> Iterator[bytes]:
@@ -110,13 +119,12 @@ def _blocks(content: bytes) -> Iterator[bytes]:
     return (content[len(content) * block // count : len(content) * (block + 1) // count] for block in range(count))
 
 
-def _dictionary(texts: Sequence[str]) -> bytes:
-    blocks = [block for text in dict.fromkeys(texts) for block in _blocks(text.encode())]
+def _dictionary(blocks: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=LEVEL, k=200, d=8).as_bytes()
+        return zstandard.train_dictionary(size, blocks, level=LEVEL, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
-        # There is too little text to choose from, so all of it is the dictionary.
-        return b"".join(blocks)[:DICTIONARY_BYTES]
+        # There is too little text to choose from, so the text itself is the dictionary.
+        return b"".join(blocks)[:size]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -128,18 +136,17 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _calibrate(evidence: np.ndarray, is_good: np.ndarray) -> tuple[np.ndarray, float]:
-    """Platt's logistic fit by Newton's method; its softened targets keep separable examples from giving certainty."""
+def _calibrate(savings: np.ndarray, is_good: np.ndarray) -> np.ndarray:
+    """Platt's slope and intercept, by Newton's method. Softened targets keep separable examples from certainty."""
     good, bad = is_good.sum(), len(is_good) - is_good.sum()
     targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    design = np.column_stack([evidence, np.ones(len(evidence))])
-    ridge = np.diag([*(0.1 * evidence.var(axis=0) + 1e-6), 1e-6])
-    curve = np.zeros(design.shape[1])
+    design = np.column_stack([savings, np.ones(len(savings))])
+    curve, ridge = np.zeros(2), 1e-6 * np.eye(2)
     for _ in range(50):
         fitted = _logistic(design @ curve)
         curvature = (design.T * fitted * (1 - fitted)) @ design + ridge
         curve -= np.linalg.solve(curvature, design.T @ (fitted - targets) + ridge @ curve)
-    return curve[:-1], curve[-1]
+    return curve
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
