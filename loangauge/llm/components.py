@@ -14,7 +14,7 @@ from loangauge.sources.files import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``node`` and ``other``: the ``root``, or least node, of the component of each other ``node``."""
+    """For edges between ``node`` and ``other``: each component's least node as the ``root`` of its other nodes."""
     spark = edges.sparkSession
     edges = edges.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
     # Steps are stored as Parquet, because a checkpoint would pass on size estimates that square at every join.

@@ -27,7 +27,7 @@ def sha1_base32(content: bytes) -> str:
 
 
 def format_record(page: dict, original: dict | None, captured_at: str) -> bytes:
-    """The record of a page with ``record_id``, ``page_id``, ``url`` and ``payload``; a revisit if there is an ``original``."""
+    """The record of a page's ``record_id``, ``page_id``, ``url`` and ``payload``, which may revisit an original."""
     payload = page["payload"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
     block = http.encode() + BLANK_LINE + (b"" if original else payload)
