@@ -4,33 +4,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import CLOSED, WRITTEN_OFF, has_status, is_live
-from loangauge.functions.money import clamp
 from loangauge.functions.months import month_no
-from loangauge.operators.book import LOAN_MONTH, in_adjacent_month, loan_history, loan_months
+from loangauge.operators.book import LOAN_MONTH, loan_history, loan_months
 from loangauge.operators.joins import left_join, lookup
 from loangauge.session import materialize
 
 # Each measure with its least spread, which keeps a tiny deviation among near-identical peers from scoring high.
 LEAST_SPREADS = {"balance": 0.05, "balance_change": 0.02, "interest_rate": 0.5, "instalment": 0.1, "receipts": 0.5}
 
-# Percentiles are read from histograms of bounded size, so the same rows always get the same scores.
+# Percentiles are read from histograms, so the same rows always get the same scores. Beyond the even bins
+# around zero, bins widen with the value, so their number grows only with the logarithm of the largest.
 BINS_PER_LEAST_SPREAD = 10
-OUTERMOST_BIN = 10_000
+EVEN_BINS = 1_000
 
 # A normal distribution has this many standard deviations between its 5th and 95th percentiles.
 DEVIATIONS_IN_90_PERCENT = 3.29
 
 STAGE_OF_LIFE = ["phase", "age_band"]
 PEERS = ["product_type", *STAGE_OF_LIFE]
-MIN_PEERS = 100
 AGE_BAND_MONTHS = 12
 
+# A product's own norm counts as much as that of all products once it rests on this many loan-months.
+CREDIBILITY_PEERS = 30
+RECENT_BALANCES = 3
+
 
 def loan_anomaly_scores(loans: DataFrame, collections: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Score every loan-month by how many spreads its oddest measure lies from the median of its peers.
 
-    Peers share the product, the year of the loan's life and whether it is live or ended; a rare product
-    is compared with all products. Percentiles set the norm, so the outliers themselves cannot hide in it.
+    Peers share the product, the year of the loan's life and whether it is live or ended; the rarer a product,
+    the more its norm leans on all products. Percentiles set the norm, so outliers cannot hide in it.
     ``reason`` names the oddest measure, and is null if nothing could be measured.
     """
     measured = materialize(_measures(loans, collections))
@@ -64,7 +67,7 @@ def _measures(loans: DataFrame, collections: DataFrame) -> DataFrame:
             F.when(is_live(), "live").when(has_status(CLOSED, WRITTEN_OFF), "ended").alias("phase"),
             F.floor(age / AGE_BAND_MONTHS).alias("age_band"),
             F.try_divide(owed, size).alias("balance"),
-            F.try_divide(owed - in_adjacent_month(owed, -1), size).alias("balance_change"),
+            F.try_divide(_monthly_change(owed), size).alias("balance_change"),
             F.col("interest_rate").cast("double"),
             # Instalments differ by factors between tenures; on a log scale one near zero stands out too.
             F.when(instalment_share.isNotNull(), F.log(F.greatest(instalment_share, F.lit(1e-4)))).alias("instalment"),
@@ -73,11 +76,23 @@ def _measures(loans: DataFrame, collections: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_change(owed: Column) -> Column:
+    """The change per month since the nearest of the recent balances, so that undoing a wrong one is no jump."""
+
+    def since(rows_back: int) -> Column:
+        change = owed - F.lag(owed, rows_back).over(loan_history())
+        months = month_no() - F.lag(month_no(), rows_back).over(loan_history())
+        return F.when(change.isNotNull(), F.struct(F.abs(change).alias("size"), (change / months).alias("monthly")))
+
+    return F.least(*map(since, range(1, RECENT_BALANCES + 1))).monthly
+
+
 def _histograms(measured: DataFrame) -> DataFrame:
     """How many loan-months of each peer group have each rounded ``value`` of each ``measure``."""
     widths = [spread / BINS_PER_LEAST_SPREAD for spread in LEAST_SPREADS.values()]
     width = F.get(F.lit(widths), "measure")
-    binned = clamp(F.rint(F.col("value") / width), -OUTERMOST_BIN, OUTERMOST_BIN) * width
+    from_zero = F.rint(F.asinh(F.abs("value") / width / EVEN_BINS) * EVEN_BINS)
+    binned = F.signum("value") * F.sinh(from_zero / EVEN_BINS) * EVEN_BINS * width
     return (
         measured.select(*PEERS, F.posexplode(F.array(*LEAST_SPREADS)).alias("measure", "value"))
         .where(F.col("value").isNotNull())
@@ -105,5 +120,6 @@ def _norms(histograms: DataFrame, peers: list[str], name: str) -> DataFrame:
 
 def _deviation(measure: str) -> Column:
     own, pooled = (F.try_element_at(norms, F.lit(list(LEAST_SPREADS).index(measure))) for norms in ("own", "pooled"))
-    norm = F.when(own.peers >= MIN_PEERS, own).otherwise(pooled)
-    return F.abs(F.col(measure) - norm.median) / F.greatest(norm.spread, F.lit(LEAST_SPREADS[measure]))
+    trust = own.peers / (own.peers + CREDIBILITY_PEERS)
+    median, spread = (trust * own[name] + (1 - trust) * pooled[name] for name in ("median", "spread"))
+    return F.abs(F.col(measure) - median) / F.greatest(spread, F.lit(LEAST_SPREADS[measure]))

@@ -1,27 +1,18 @@
-"""Loans grouped by how they repay, for choosing collection strategies.
+"""Loans grouped by how they repay, for choosing collection strategies."""
 
-Spark profiles the loans, condenses them to a grid of bounded size and assigns them to clusters. Only the
-search for centres runs locally, on that grid, where it can afford the many starts that k-means needs to
-avoid a poor local optimum.
-"""
+from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import paid_ratio
 from loangauge.operators.book import monthly_postings
-from loangauge.session import materialize
+from loangauge.session import in_parallel, materialize
 
 FEATURES = ["mean_ratio", "short_share", "missed_share"]
 
-# Cells per feature, from fine to coarse. Features lie from 0 to 1, so the last grid has at most 17**3 cells.
-RESOLUTIONS = (2**40, 2**24, 2**16, 2**12, 2**10, 2**8, 2**7, 2**6, 2**5, 2**4)
-MAX_CELLS = 5_000
-
-STARTS = 20
-MAX_STEPS = 100
-
 
 def repayment_profiles(collections: DataFrame, min_bills: int = 6) -> DataFrame:
     """Per loan with enough bills: the mean share paid, and the shares of bills paid short and missed."""
@@ -41,54 +32,27 @@ def repayment_profiles(collections: DataFrame, min_bills: int = 6) -> DataFrame:
     )
 
 
-def repayment_clusters(collections: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
-    """The repayment profiles with their ``cluster``, numbered from 0 for the best payers to the worst."""
+def repayment_clusters(collections: DataFrame, k: int = 4, starts: int = 8, seed: int = 0) -> DataFrame:
+    """The repayment profiles with their ``cluster``, numbered from 0 for the best payers to the worst.
+
+    k-means is fitted to all profiles, equal ones as one weighted point. It can stop in a poor local
+    optimum, so the best of several ``starts`` is kept.
+    """
     profiles = materialize(repayment_profiles(collections))
-    cells = _grid_cells(profiles)
-    if not len(cells):
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    points = materialize(profiles.groupBy(FEATURES).count().sortWithinPartitions(FEATURES).select(features, "count"))
+    k = min(k, points.count())
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
-    centres = _best_centres(cells[:, :-1], cells[:, -1], min(k, len(cells)), np.random.default_rng(seed))
-    distances = F.array(
-        *(sum((F.col(name) - float(at)) ** 2 for name, at in zip(FEATURES, centre)) for centre in centres)
-    )
-    assigned = profiles.withColumn("nearest", F.array_position(distances, F.array_min(distances)))
+    def fit(start: int) -> KMeansModel:
+        search = KMeans(k=k, weightCol="count", predictionCol="nearest", initSteps=k, seed=seed + start)
+        return search.fit(points)
+
+    fitted = in_parallel(profiles.sparkSession, *(partial(fit, start) for start in range(starts)))
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(profiles.select("*", features))
     means = assigned.groupBy("nearest").agg(F.avg("mean_ratio").alias("paid")).collect()
     best_first = [row.nearest for row in sorted(means, key=lambda row: (-row.paid, row.nearest))]
     cluster = F.array_position(F.lit(best_first).cast("array<long>"), F.col("nearest")) - 1
     return assigned.select(*profiles.columns, cluster.cast("int").alias("cluster"))
-
-
-def _grid_cells(profiles: DataFrame) -> np.ndarray:
-    """The mean features and the loan count of each occupied cell, on the finest grid that stays small."""
-
-    def cell(resolution: int) -> list[Column]:
-        return [F.rint(F.col(name) * resolution) for name in FEATURES]
-
-    occupied = profiles.agg(*(F.approx_count_distinct(F.xxhash64(*cell(size)), 0.1) for size in RESOLUTIONS)).first()
-    resolution = next((size for size, count in zip(RESOLUTIONS, occupied) if count <= MAX_CELLS), RESOLUTIONS[-1])
-    cells = profiles.groupBy(cell(resolution)).agg(F.array(*map(F.avg, FEATURES), F.count("*")).alias("summary"))
-    return np.array(sorted(row.summary for row in cells.select("summary").collect()))
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Weighted k-means: the best result of several k-means++ starts."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = random.choice(points, 1, p=weights / weights.sum())
-        while len(centres) < k:
-            pull = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-        for _ in range(MAX_STEPS):
-            members = (distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * weights
-            mass = members.sum(axis=1, keepdims=True)
-            moved = np.where(mass > 0, members @ points / np.maximum(mass, 1), centres)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    return min((run() for _ in range(STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))

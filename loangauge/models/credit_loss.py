@@ -18,14 +18,16 @@ from loangauge.functions.lending import (
     bucket_of,
     has_status,
     is_bad,
+    is_live,
     is_npa,
     is_overdue,
 )
 from loangauge.functions.money import LAKHS_PER_CRORE, clamp, total
 from loangauge.functions.months import Month, is_up_to, month_no
 from loangauge.operators.book import current_book, latest_month, live_book, whole_loan
-from loangauge.operators.joins import lookup, stack
+from loangauge.operators.joins import lookup, narrow_to, stack
 from loangauge.operators.receivables import writeoffs
+from loangauge.operators.series import last_known
 from loangauge.session import in_parallel, materialize
 
 # A product's own experience counts as much as the whole book's once it has seen this many events.
@@ -51,6 +53,7 @@ def loan_losses(loans: DataFrame, collections: DataFrame, month: Month) -> DataF
 
     Only months up to ``month`` are used, so an earlier one gives estimates that can be checked against
     what followed. Until the book has seen a default resolved, a default is assumed to lose everything.
+    A loan whose balance is unknown is marked, and counts with its last known balance or else its payout.
     """
     loans, collections = loans.where(is_up_to(month)), collections.where(is_up_to(month))
     experience, recoveries = in_parallel(
@@ -64,7 +67,7 @@ def loan_losses(loans: DataFrame, collections: DataFrame, month: Month) -> DataF
         .groupBy("product_type")
         .agg(F.max("relative_risk").alias("relative_risk"), F.max("loss_given_default").alias("loss_given_default"))
     )
-    book = live_book(loans, month).withColumn("bucket", _bucket())
+    book = _exposed_book(loans, month).withColumn("bucket", _bucket())
     rated = lookup(lookup(book, _default_rates(outcomes), ["bucket"]), products, ["product_type"])
 
     survival = F.pow(1 - F.zeroifnull("default_rate"), F.coalesce("relative_risk", F.lit(1.0)))
@@ -72,12 +75,22 @@ def loan_losses(loans: DataFrame, collections: DataFrame, month: Month) -> DataF
         "loan_id",
         "product_type",
         F.when(is_npa(), 3).when(is_overdue(), 2).otherwise(1).alias("stage"),
-        F.greatest("outstanding_amount", F.lit(0)).cast("double").alias("exposure"),
+        "exposure",
+        F.col("outstanding_amount").isNull().alias("exposure_is_estimated"),
         F.when(is_npa(), 1.0).otherwise(1 - survival).alias("default_probability"),
         F.coalesce("loss_given_default", F.lit(1.0)).alias("loss_given_default"),
     ).withColumn("expected_loss", F.col("exposure") * F.col("default_probability") * F.col("loss_given_default"))
 
 
+def _exposed_book(loans: DataFrame, month: Month) -> DataFrame:
+    book = materialize(live_book(loans, month))
+    unknown = book.where(F.col("outstanding_amount").isNull()).select("loan_id")
+    earlier = current_book(narrow_to(loans, unknown)).where(is_live()).groupBy("loan_id")
+    carried = book.join(earlier.agg(last_known("outstanding_amount", month_no()).alias("carried")), "loan_id", "left")
+    owed = F.coalesce("outstanding_amount", "carried", "disbursed_amount")
+    return carried.withColumn("exposure", F.greatest(owed, F.lit(0)).cast("double"))
+
+
 def _bucket() -> Column:
     return bucket_of(F.col("dpd_bucket"), PAR_THRESHOLDS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import BASE_YEAR, season, volume_curve
-from loangauge.functions.money import unrounded_crores
+from loangauge.functions.money import clamp, unrounded_crores
 from loangauge.functions.months import is_up_to, month_no
 from loangauge.operators.book import latest_month
 from loangauge.operators.planning import PRODUCT_MONTH, new_lending
@@ -23,6 +23,9 @@ SEARCH_DEPTH = 8
 # A forecast takes its level from this many recent months.
 LEVEL_MONTHS = 6
 
+# With this many more months of lending, it goes over from that flat level to the fitted curve.
+BLENDING_MONTHS = 12
+
 
 def volume_model_fit(loans: DataFrame, min_months: int = 24) -> DataFrame:
     """The least-squares ``base`` (crores), ``growth`` and ``amplitude`` of each product's new lending.
@@ -46,7 +49,7 @@ def disbursement_forecast(loans: DataFrame, months: int = 6, held_out: int = 6)
 
     The cut-off lies ``held_out`` months before the latest; pass 0 to look into the future, for which the
     actuals are null. The fitted curve gives the shape and the last months give the level. Growth and
-    season cannot be told apart in twelve months of lending, so a product with no more is forecast flat.
+    season are hard to tell apart in a short history, so the shape gains weight with each month of lending.
     """
     latest = latest_month(loans)
     cut_off = latest.plus(-held_out)
@@ -63,13 +66,15 @@ def disbursement_forecast(loans: DataFrame, months: int = 6, held_out: int = 6)
         .agg(
             F.first("lent").alias("lent"),
             F.slice(F.reverse(_points()), 1, LEVEL_MONTHS).alias("recent"),
-            F.when(F.count_if(F.col("volume") > 0) > 12, _points()).alias("points"),
+            _points().alias("points"),
+            clamp((F.count_if(F.col("volume") > 0) - LEVEL_MONTHS) / BLENDING_MONTHS, 0, 1).alias("trust"),
         )
     )
     recent = F.col("recent")
     recent_volume, recent_fit = _sum_over(recent, lambda point: point.volume), _sum_over(recent, _fitted)
     shaped = volume_curve(F.col("base"), F.col("growth"), F.col("amplitude")) * recent_volume / recent_fit
-    forecast = F.when(recent_fit > 0, shaped).otherwise(recent_volume / F.size(recent))
+    flat = recent_volume / F.size(recent)
+    forecast = flat + F.when(recent_fit > 0, F.col("trust") * (shaped - flat)).otherwise(0)
     return month_spine(_with_curve(histories), cut_off.plus(1), cut_off.plus(months)).select(
         *PRODUCT_MONTH,
         F.when(is_up_to(latest), volume).alias("actual_crores"),

@@ -173,6 +173,29 @@ def test_a_young_product_is_forecast_flat_from_before_the_cut_off(spark):
     assert sorted(values(forecast, "actual_crores", "forecast_crores")) == [(0, 3)] * 5 + [(500, 3)]
 
 
+def test_one_more_month_of_history_moves_the_forecast_only_a_little(spark):
+    rows = [
+        loan(100 * age + n, at, product_type=f"{age:02d}", disbursed_amount=round(100.0 * curve(50, 0, 0.5, at), 2))
+        for age in range(6, 20)
+        for n, at in enumerate(periods("2022-07", 24)[-age:])
+    ]
+    september = volumes.disbursement_forecast(loan_table(spark, rows), held_out=0).where("month = 9")
+    by_age = values(september.orderBy("product_type"), "forecast_crores")
+    assert by_age[-1] == pytest.approx(25, rel=1e-3) and np.abs(np.diff(by_age)).max() < 0.1 * np.ptp(by_age)
+
+
+def test_clusters_are_fitted_to_every_profile_however_many_and_close(spark):
+    """Of 9,000 different profiles, three groups lie a ten-thousandth apart and each spreads far less."""
+    postings = spark.range(6 * 9000).selectExpr(
+        "id div 6 AS loan_id",
+        "2024 AS year",
+        "int(id % 6 + 1) AS month",
+        "1000000000 AS amount_due",
+        "array(500300000, 500200000, 500100000, 499000000)[int(id div 6 % 4)] + id div 6 AS amount_collected",
+    )
+    assert clusters.repayment_clusters(postings).where("cluster = loan_id % 4").count() == 9000
+
+
 def test_clusters_are_ordered_and_as_tight_as_those_of_spark_ml(large):
     grouped = clusters.repayment_clusters(large[1])
     loans = grouped.toPandas()
@@ -239,8 +262,14 @@ def test_expected_loss_of_a_hand_worked_history(spark):
     )
     # One of the four performing loan-months that could be watched for a month went bad, and none later.
     book = (0.46875, 0.3, 64.0)
-    expected = [(3, "Home", 3, 100.0, 1.0, 0.375, 37.5, *book), (4, "Home", 1, 100.0, 0.25, 0.375, 9.375, *book)]
-    assert_same_rows(values(losses), expected)
+    expected = [(3, "Home", 3, 100.0, False, 1.0, 0.375, 37.5), (4, "Home", 1, 100.0, False, 0.25, 0.375, 9.375)]
+    assert_same_rows(values(losses), [(*row, *book) for row in expected])
+
+
+def test_a_loan_of_unknown_balance_still_has_an_expected_loss(spark):
+    rows = [loan(1, "2024-01", 90), loan(1, "2024-02", 80), *(loan(n, "2024-03", None, "NPA") for n in (1, 2))]
+    losses = credit_loss.loan_losses(loan_table(spark, rows), table(spark, "collections", []), Month(2024, 3))
+    assert sorted(values(losses, "expected_loss", "exposure_is_estimated")) == [(80, True), (1000, True)]
 
 
 def test_default_probabilities_hold_up_over_the_following_year(large):
@@ -273,3 +302,22 @@ def test_planted_errors_are_flagged_for_the_right_reason(spark, medium_folder):
     assert list(found.reason.where(found.flagged, None)) == list(errors)
     assert len(scores) == current_book(loans).count() + len(planted)
     assert pd.notna(scores.score).all() and scores.flagged.mean() < 0.03
+
+
+def test_the_sound_month_after_a_wrong_balance_is_not_flagged(spark):
+    rows = [
+        loan(n, period, (1000 - 20 * age) * (10 if (n, age) == (0, 3) else 1))
+        for n in range(40)
+        for age, period in enumerate(periods("2024-01", 6))
+    ]
+    scores = anomalies.loan_anomaly_scores(loan_table(spark, rows), table(spark, "collections", []))
+    assert values(scores.where("flagged"), "loan_id", "month") == [(0, 4)]
+
+
+def test_a_products_own_norm_gains_weight_gradually(spark):
+    sizes = [98, 99, 100, 101]
+    terms = [("Home", 12)] * 9000 + [(f"P{size:03d}", 20) for size in sizes for _ in range(size)]
+    rows = [loan(n, "2024-01", product_type=name, interest_rate=rate) for n, (name, rate) in enumerate(terms)]
+    scores = anomalies.loan_anomaly_scores(loan_table(spark, rows), table(spark, "collections", []))
+    by_size = [score for _, score in sorted(set(values(scores, "product_type", "score")))[1:]]
+    assert len(by_size) == len(sizes) and all(-0.1 < step < 0 for step in np.diff(by_size))
