@@ -70,8 +70,9 @@ def crores(lakhs: Column | str) -> Column:
 
 
 def money(amount: Column) -> Column:
-    """The amount in the stored money type. One beyond its sixteen whole digits becomes null."""
-    return amount.try_cast(MONEY)
+    """The amount in the stored money type. One beyond its sixteen whole digits fails the query."""
+    overflow = F.raise_error(F.concat(F.lit("Too large to store as money: "), amount.cast("string")))
+    return F.coalesce(amount.try_cast(MONEY), F.when(amount.isNotNull(), overflow))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -15,6 +15,9 @@ from loangauge.operators.ordering import top_rows
 
 LOAN_MONTH = ["loan_id", *MONTH]
 
+# The column metadata by which ``monthly_postings`` knows its own result, also after it was stored.
+SUMMED = "loangauge.monthly_postings"
+
 
 def latest_month(rows: DataFrame) -> Month:
     """The last month that has a row. An empty table gives the start of the calendar, which selects nothing."""
@@ -39,15 +42,15 @@ def originations(loans: DataFrame) -> DataFrame:
 def monthly_postings(collections: DataFrame) -> DataFrame:
     """What fell due and was collected per loan and month. Redelivered postings count once, nulls as 0.
 
-    Postings that have been summed before are returned as they are.
+    A result of this function is returned as it is; no other table is, whatever its columns are called.
     """
-    if "posting_count" in collections.columns:
+    if any(SUMMED in field.metadata for field in collections.schema):
         return collections
     return (
         collections.distinct()
         .groupBy(LOAN_MONTH)
         .agg(
-            F.count("*").alias("posting_count"),
+            F.count("*").alias("posting_count", metadata={SUMMED: True}),
             total("amount_due").alias("amount_due"),
             total("amount_collected").alias("amount_collected"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import ACTIVE, CLOSED, WRITTEN_OFF, has_status
-from loangauge.functions.money import as_doubles, pct, total
+from loangauge.functions.money import as_doubles, exact, pct, total
 from loangauge.functions.months import MONTH, month_no
 from loangauge.operators.book import current_book, in_adjacent_month, live_book, monthly_postings
 from loangauge.operators.joins import narrow_to
@@ -17,8 +17,8 @@ from loangauge.session import materialize
 # A balance times basis points a year, divided by this, is a month's interest.
 BPS_PER_MONTHLY_UNIT = 10_000 * 12
 
-# Passing rows through a generator starts a new generated method; the JVM does not compile one that is too long.
-MONTHS_PER_METHOD = 9
+# Room for the largest balance to grow at the highest rate for over twenty-five years.
+SCHEDULE = "array<struct<interest: decimal(30, 2), principal: decimal(30, 2), closing_balance: decimal(30, 2)>>"
 
 MAX_NEWTON_STEPS = 100
 NEWTON_TOLERANCE = 1e-13
@@ -27,29 +27,28 @@ NEWTON_TOLERANCE = 1e-13
 def cashflow_runoff(loans: DataFrame, months: int = 36) -> DataFrame:
     """Interest, principal and balance per product for ``months`` ahead, if the latest performing loans pay as agreed.
 
-    Schedules count in whole hundredths of a lakh, which even doubles add up exactly. Interest is rounded
-    every month, as on a statement; where it exceeds the instalment, the balance grows.
+    Interest is rounded every month, as on a statement; where it exceeds the instalment, the balance grows.
+    Schedules and their sums are exact decimals.
     """
-    terms = live_book(loans).where(_has_schedule()).withColumns(_terms()).select("product_type", *_terms())
-
-    # A column per month compiles to plain arithmetic, where a loop inside an array would be interpreted.
-    openings = [f"opening_{month}" for month in range(1, months + 1)]
-    closing = _closing(F.col("opening"))
-    for month, name in enumerate(openings, start=1):
-        terms = terms.withColumns({name: F.col("opening"), "opening": closing})
-        if month % MONTHS_PER_METHOD == 0:
-            terms = terms.select(F.inline(F.array(F.struct("*"))))
-
-    owed = F.col("owed")
-    lines = {"interest": _interest(owed), "principal": owed - _closing(owed), "closing_balance": _closing(owed)}
-    return (
-        terms.select("product_type", "instalment", "rate_bps", F.posexplode(F.array(openings)).alias("step", "owed"))
-        .where(owed > 0)
-        .groupBy("product_type", (F.col("step") + 1).alias("months_ahead"))
-        .agg(
-            F.count("*").alias("loan_count"),
-            *((F.sum(line.cast("double")) / 100).alias(name) for name, line in lines.items()),
-        )
+
+    def with_next_month(lines: Column, _: Column) -> Column:
+        opening = F.element_at(lines, -1).closing_balance
+        # In hundredths a month's interest is a twelfth of balance times rate, and adding six rounds halves up.
+        interest = F.floor((opening * F.col("interest_rate").cast("decimal(5, 2)") + 6) / 12) * exact(0.01)
+        principal = F.least(F.col("emi_amount") - interest, opening)
+        line = F.array(F.struct(interest, principal, opening - principal)).cast(SCHEDULE)
+        return F.when(opening > 0, F.concat(lines, line)).otherwise(lines)
+
+    today = F.array(F.struct(F.lit(0), F.lit(0), "outstanding_amount")).cast(SCHEDULE)
+    schedule = F.aggregate(F.array_repeat(F.lit(0), months), today, with_next_month)
+    sums = (F.sum(F.col("line")[name]).alias(name) for name in ("interest", "principal", "closing_balance"))
+    return as_doubles(
+        live_book(loans)
+        .where(_has_schedule())
+        .select("product_type", F.posexplode_outer(schedule).alias("months_ahead", "line"))
+        .where("months_ahead > 0")
+        .groupBy("product_type", "months_ahead")
+        .agg(F.count("*").alias("loan_count"), *sums)
     )
 
 

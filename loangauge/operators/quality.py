@@ -20,7 +20,7 @@ from loangauge.functions.lending import (
     has_status,
     is_live,
 )
-from loangauge.functions.money import as_doubles, crores, pct, total
+from loangauge.functions.money import as_doubles, exact, crores, pct, total
 from loangauge.functions.months import MONTH, is_up_to
 from loangauge.operators.book import LOAN_MONTH, latest_month, live_book, loan_months, whole_loan
 from loangauge.operators.joins import stack
@@ -98,22 +98,25 @@ def collections_reconciliation(loans: DataFrame, collections: DataFrame) -> Data
     )
 
 
-def dpd_reconciliation(loans: DataFrame, collections: DataFrame) -> DataFrame:
-    """The latest live book by reported days past due and by the bucket that its oldest unpaid instalment implies.
+def dpd_reconciliation(loans: DataFrame, collections: DataFrame, materiality: float = 0.1) -> DataFrame:
+    """The latest live book by reported days past due and by the bucket that its oldest open instalment implies.
 
-    An instalment of the latest month that is still open counts as 30 days. Loans whose postings put them
-    in a worse bucket than reported are ``understated``, and may be hiding from portfolio at risk.
+    An instalment is open if more than the share ``materiality`` of it is unpaid. If only the latest month's is,
+    that implies 30 days but may be a payment on its way, and is shown as ``latest_bill_open``. Loans with older
+    ones, in a worse bucket than reported, are ``understated`` and may be hiding from portfolio at risk.
     """
     month = latest_month(loans)
     unpaid = arrears_ageing(collections.where(is_up_to(month)), month).groupBy("loan_id")
-    accounts = unpaid.agg(F.max("age_months").alias("oldest"), F.sum("unpaid_amount").alias("unpaid"))
+    open_for = F.when(F.try_divide("unpaid_amount", "amount_due") > exact(materiality), F.col("age_months"))
+    accounts = unpaid.agg(F.max(open_for).alias("oldest"), F.sum("unpaid_amount").alias("unpaid"))
     implied = bucket_of((F.col("oldest") + 1) * DAYS_PER_INSTALMENT)
     return as_doubles(
         live_book(loans, month)
         .join(accounts, "loan_id", "left")
         .groupBy(F.col("dpd_bucket").alias("reported_dpd"), implied.alias("implied_dpd"))
         .agg(F.count("*").alias("loan_count"), balance().alias("outstanding"), total("unpaid").alias("unpaid"))
-        .withColumn("understated", F.col("implied_dpd") > F.col("reported_dpd"))
+        .withColumn("latest_bill_open", F.col("implied_dpd") == DAYS_PER_INSTALMENT)
+        .withColumn("understated", F.expr(f"implied_dpd > reported_dpd AND implied_dpd > {DAYS_PER_INSTALMENT}"))
     )
 
 

@@ -12,7 +12,10 @@ WITH book AS (
     FROM postings
     WHERE t <= (SELECT max(t) FROM book)
 ), accounts AS (
-    SELECT loan_id, min(t) AS open_since, max(uncovered) AS owed FROM ledger WHERE uncovered > 0 GROUP BY ALL
+    SELECT loan_id, min(t) FILTER (due > 0 AND uncovered > 0.1 * due) AS open_since, max(uncovered) AS owed
+    FROM ledger
+    WHERE uncovered > 0
+    GROUP BY ALL
 ), loans AS (
     SELECT *, coalesce(list_max([b FOR b IN [30, 60, 90, 180, 360] IF b <= 30 * (t - open_since + 1)]), 0) AS implied
     FROM book LEFT JOIN accounts USING (loan_id)
@@ -20,6 +23,6 @@ WITH book AS (
 )
 SELECT dpd_bucket AS reported_dpd, implied AS implied_dpd, count(*) AS loan_count,
        coalesce(sum(outstanding_amount), 0)::DOUBLE AS outstanding, coalesce(sum(owed), 0)::DOUBLE AS unpaid,
-       implied > dpd_bucket AS understated
+       implied = 30 AS latest_bill_open, implied > dpd_bucket AND implied > 30 AS understated
 FROM loans
 GROUP BY dpd_bucket, implied

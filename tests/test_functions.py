@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import annuity
@@ -50,8 +51,11 @@ def test_too_many_places_are_refused(spark):
         quotient("n", "d", places=6)
 
 
-def test_unknown_and_oversized_amounts_are_null(spark):
-    assert evaluate(spark, clamp(F.lit(None).cast(MONEY), 0, 1), money(exact(10**16))) == (None, None)
+def test_an_unknown_amount_stays_null_and_an_oversized_one_fails(spark):
+    unknown = F.lit(None).cast(MONEY)
+    assert evaluate(spark, clamp(unknown, 0, 1), money(unknown)) == (None, None)
+    with pytest.raises(PySparkException, match="Too large to store as money: 10000000000000000"):
+        evaluate(spark, money(exact(10**16)))
 
 
 @pytest.mark.parametrize(

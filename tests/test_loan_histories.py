@@ -2,10 +2,12 @@
 
 import math
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from loangauge.operators import cashflows, concentration, history, movement, prudential, quality, receivables
+from loangauge.operators.book import monthly_postings
 from loangauge.plans import sql_statement
 from loangauge.plans.receivables import realised_loan_yield
 from tests.support import assert_same_rows, loan, loan_table, periods, posting, run_sql, table, tuples, values
@@ -82,10 +84,16 @@ def test_a_schedule_ends_with_a_smaller_payment(spark):
     ]
 
 
-def test_a_schedule_takes_the_largest_storable_balance(spark):
-    loans = loan_table(spark, [loan(n, "2024-01", 10**16 - 1) for n in range(20)])
-    last = cashflows.cashflow_runoff(loans).where("months_ahead = 36").first()
-    assert last.closing_balance == pytest.approx(20e16 * 1.01**36)
+@pytest.mark.parametrize("rate", [100, Decimal("12.07")])
+def test_the_schedule_of_the_largest_storable_balance_is_exact(spark, rate):
+    owed, expected = Decimal("9999999999999999.99"), []
+    loans = loan_table(spark, [loan(n, "2024-01", owed, interest_rate=rate) for n in range(20)])
+    for _ in range(36):
+        interest = (owed * rate / 1200).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        owed += interest - 10
+        expected.append(tuple(float(20 * amount) for amount in (interest, 10 - interest, owed)))
+    runoff = cashflows.cashflow_runoff(loans).orderBy("months_ahead")
+    assert values(runoff, "interest", "principal", "closing_balance") == expected
 
 
 def test_only_what_is_paid_beyond_the_schedule_is_prepaid(spark):
@@ -119,11 +127,23 @@ def test_two_open_instalments_imply_sixty_days(spark):
     paid = dict(zip(periods("2024-01", 4), [10, 0, 5, 99]))
     postings = table(spark, "collections", [posting(1, period, 10, amount) for period, amount in paid.items()])
     assert sorted(values(quality.dpd_reconciliation(loans, postings))) == [
-        (0, 0, 1, 100, 0, False),
-        (30, 60, 1, 100, 15, True),
+        (0, 0, 1, 100, 0, False, False),
+        (30, 60, 1, 100, 15, False, True),
     ]
 
 
+def test_a_shortfall_on_the_latest_bill_alone_is_not_understated(spark):
+    loans = loan_table(spark, [loan(1, "2024-03"), loan(2, "2024-03")])
+    postings = table(spark, "collections", [posting(1, "2024-03", 10, 9.5), posting(2, "2024-03", 10, 4)])
+    found = values(quality.dpd_reconciliation(loans, postings), "implied_dpd", "latest_bill_open", "understated")
+    assert sorted(found) == [(0, False, False), (30, True, False)]
+
+
+def test_redelivered_postings_count_once_whatever_their_columns_are_called(spark):
+    postings = table(spark, "collections", [posting(1, "2024-03", 10, 4)] * 2).selectExpr("*", "7 AS posting_count")
+    assert values(monthly_postings(postings), "posting_count", "amount_due") == [(1, 10)]
+
+
 def test_a_restatement_delays_the_final_figures_but_is_not_late(troubled_loan):
     assert values(quality.delivery_timeliness(troubled_loan).where("month = 5")) == [(2024, 5, 1, 0, 100, -3, 62)]
 
