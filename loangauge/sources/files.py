@@ -39,6 +39,33 @@ class Location:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def parquet_columns(self) -> list[str] | None:
+        """The columns in one file of this table, with its partition columns; None if it has no file.
+
+        Letting Spark infer the schema tells the same, but takes a job.
+        """
+        parquet, pending = self._gateway.jvm.org.apache.parquet.hadoop, [(self._path, [])] * self.exists()
+        while pending:
+            folder, partitions = pending.pop()
+            for entry in self._system.listStatus(folder):
+                name, is_partition, _ = entry.getPath().getName().partition("=")
+                if name.startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    pending.append((entry.getPath(), [*partitions, name] if is_partition else partitions))
+                    continue
+                schema = parquet.ParquetFileReader.readFooter(self._settings, entry).getFileMetaData().getSchema()
+                return [*partitions, *map(schema.getFieldName, range(schema.getFieldCount()))]
+        return None
+
     def find(self, pattern: str) -> list[str]:
         """The paths inside this folder that match a glob pattern."""
         return [match.getPath().toString() for match in self._matches(pattern)]

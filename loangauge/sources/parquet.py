@@ -22,6 +22,13 @@ INPUT_SCHEMAS = {
     "volume_plans": schemas.VOLUME_PLANS,
 }
 
+# Delivery details, which a table without borrowers or restatements does not have.
+OPTIONAL_COLUMNS = ("customer_id", "loaded_at", "posted_at")
+
+
+class MissingColumn(ValueError):
+    """An input table lacks a column, which would otherwise read as null and give wrong figures."""
+
 
 @dataclass(frozen=True)
 class ReportingTables:
@@ -52,10 +59,10 @@ class ReportingTables:
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``: one file, or a folder that may be partitioned by year and month.
 
-    A column that the files lack, such as ``loaded_at`` in a table without restatements, reads as null.
+    Those of ``OPTIONAL_COLUMNS`` that it lacks read as null, and the lack of any other is an error.
     """
-    schema = INPUT_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").selectExpr(*schema.names)
+    path, schema = _checked_path(spark, folder, name), INPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -65,7 +72,7 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The files that arrive in the folder ``<folder>/<name>.parquet``, as a stream."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(_checked_path(spark, folder, name))
 
 
 def read_reporting_tables(spark: SparkSession, folder: str) -> ReportingTables:
@@ -80,8 +87,48 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` in place of the previous table at ``path``, and return the stored table."""
+def overwrite(rows: DataFrame, path: str) -> DataFrame:
+    """Clear the earlier table at ``path``, store ``rows`` there and return the stored table."""
     Location(rows.sparkSession, path).check_replaceable()
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` in place of the previous table at ``path``, which stays if they fail; return the stored table.
+
+    A replacement is first completed at ``<path>.standby`` and then copied. That copy is kept: it stands in
+    for ``read_published`` while the table is being replaced, and restores one whose replacement was stopped.
+    """
+    spark, standby = rows.sparkSession, _standby(path)
+    Location(spark, path).check_replaceable()
+    if not _is_complete(spark, path):
+        if not _is_complete(spark, standby):
+            return overwrite(rows, path)
+        overwrite(spark.read.parquet(standby), path)
+    return overwrite(overwrite(rows, standby), path)
+
+
+def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest complete table that was published at ``path``; empty only if there has never been one."""
+    for copy in (path, _standby(path)):
+        if _is_complete(spark, copy):
+            return spark.read.schema(schema).parquet(copy)
+    return small_table(spark, schema)
+
+
+def _standby(path: str) -> str:
+    return f"{path.rstrip('/')}.standby"
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    return Location(spark, f"{path}/_SUCCESS").exists()
+
+
+def _checked_path(spark: SparkSession, folder: str, name: str) -> str:
+    path = f"{folder}/{name}.parquet"
+    if stored := Location(spark, path).parquet_columns():
+        present = {*map(str.lower, stored), *OPTIONAL_COLUMNS}
+        if missing := [column for column in INPUT_SCHEMAS[name].names if column not in present]:
+            raise MissingColumn(f"{path} lacks the column {', '.join(missing)}")
+    return path
