@@ -31,9 +31,20 @@ def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence[int]]) -
     return reduce(operator.or_, choices, F.lit(False))
 
 
+def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather the rows of each partition, as far as its size allows, so that not every task writes a file for it."""
+    return rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions in which ``rows`` fall and leave the files of all others alone."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    writer = clustered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace a folder of a log with ``rows``, all its partitions included."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 
 def checked_name(name: str | int) -> str:
@@ -53,8 +64,8 @@ class BatchLog:
     partition_by: Sequence[str] = ()
 
     def write(self, batch: str | int, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(self._folder(batch))
+        rows = clustered(rows.select(*self.schema.names), self.partition_by)
+        replace_folder(rows, self._folder(batch), self.partition_by)
 
     def read(self) -> DataFrame:
         """All rows written so far, each with the name of its ``batch``."""

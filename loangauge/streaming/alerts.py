@@ -9,9 +9,10 @@ from loangauge.functions.months import MICROS_PER_MINUTE, MONTH, epoch_micros, m
 from loangauge.operators.joins import narrow_to, stack
 from loangauge.operators.ordering import fold_earlier_rows
 from loangauge.schemas import ID, INT, MOMENT, MONEY, TEXT, layout
-from loangauge.session import in_parallel, materialize
+from loangauge.session import materialize
 from loangauge.sources.stored import BatchLog
-from loangauge.streaming.running import CarriedState, RunningJob, Trigger, start
+from loangauge.streaming.log import CompactedLog
+from loangauge.streaming.running import RunningJob, Trigger, start
 
 ALERTS = layout(loan_id=ID, year=INT, month=INT, loaded_at=MOMENT, alert=TEXT, status=TEXT, outstanding_amount=MONEY)
 
@@ -31,14 +32,10 @@ def raise_npa_alerts(loans: DataFrame, folder: str, trigger: Trigger = None) ->
 
     def handle_batch(rows: DataFrame, batch: int) -> None:
         spark = rows.sparkSession
-        standings = CarriedState(spark, f"{folder}/standings", STANDINGS)
-        known = standings.before(batch)
-        updated = stack([rows, known]).groupBy("loan_id").agg(F.max("standing").alias("standing"))
-        in_parallel(
-            spark,
-            lambda: log(spark).write(batch, _alerts(rows, known)),
-            lambda: standings.save_after(batch, updated),
-        )
+        standings = CompactedLog(spark, f"{folder}/standings", STANDINGS, combine=_latest_standings)
+        standings.write(batch, rows)
+        known = narrow_to(standings.before(batch), standings.rows_of(batch).select("loan_id"))
+        log(spark).write(batch, _alerts(rows, materialize(_latest_standings(known))))
 
     standing = F.struct(month_no().alias("month_no"), "loaded_at", is_npa().alias("is_npa"))
     rows = loans.where(has_status(*STATUSES)).select(
@@ -47,6 +44,10 @@ def raise_npa_alerts(loans: DataFrame, folder: str, trigger: Trigger = None) ->
     return RunningJob(start(rows, folder, handle_batch, trigger), lambda: log(loans.sparkSession).read().drop("batch"))
 
 
+def _latest_standings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("loan_id").agg(F.max("standing").alias("standing"))
+
+
 def _alerts(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows that change their loan's standing. What was ``known`` has no ``loaded_at`` and so comes first."""
     minute = F.floor(epoch_micros("loaded_at") / MICROS_PER_MINUTE)

@@ -11,8 +11,8 @@ from loangauge.operators.kpis import par_columns
 from loangauge.operators.series import as_trend
 from loangauge.schemas import COUNT, INT, LOAN_PORTFOLIO, TEXT, TOTAL, layout
 from loangauge.session import small_table
-from loangauge.sources.parquet import publish, read_stored
-from loangauge.sources.stored import BatchLog, MergedTable
+from loangauge.sources.parquet import publish, read_published
+from loangauge.streaming.log import CompactedLog
 from loangauge.streaming.running import CarriedState, RunningJob, Trigger, keep_published, start, with_earlier_rows
 
 # The greatest of these tuples is the version of a loan's month that counts.
@@ -23,7 +23,7 @@ BOOK_BY_PRODUCT = layout(
 
 # The greatest of these is the loan's newest row.
 LATEST_FIELDS = ("year", "month", "loaded_at", "status", "outstanding_amount", "dpd_bucket")
-LOAN_STATE = layout(*(LOAN_PORTFOLIO[name] for name in ("loan_id", *LATEST_FIELDS)), worst_dpd=INT, bucket=INT)
+LOAN_STATE = layout(*(LOAN_PORTFOLIO[name] for name in ("loan_id", *LATEST_FIELDS)), worst_dpd=INT)
 
 
 def track_par(loans: DataFrame, folder: str, trigger: Trigger = None) -> RunningJob:
@@ -48,32 +48,37 @@ def track_restated_aum(loans: DataFrame, folder: str, trigger: Trigger = None) -
     path = f"{folder}/published"
 
     def handle_batch(rows: DataFrame, batch: int) -> None:
-        log = BatchLog(rows.sparkSession, f"{folder}/versions", rows.schema, MONTH)
+        log = CompactedLog(rows.sparkSession, f"{folder}/versions", rows.schema, MONTH)
         log.write(batch, rows)
         changes = _corrections(with_earlier_rows(log, batch, log.partitions(batch), LOAN_MONTH))
         totals = CarriedState(rows.sparkSession, f"{folder}/totals", BOOK_BY_PRODUCT)
         publish(as_doubles(totals.add(batch, [changes], by=[*MONTH, "product_type"]).where("live_loans > 0")), path)
 
     spark, query = loans.sparkSession, start(loans.select(*LOAN_MONTH, *VERSION), folder, handle_batch, trigger)
-    return RunningJob(query, lambda: read_stored(spark, path, as_doubles(small_table(spark, BOOK_BY_PRODUCT)).schema))
+    published = as_doubles(small_table(spark, BOOK_BY_PRODUCT)).schema
+    return RunningJob(query, lambda: read_published(spark, path, published))
 
 
-def track_loan_state(loans: DataFrame, folder: str, trigger: Trigger = None, buckets: int = 8) -> RunningJob:
-    """Keep one row per loan at ``<folder>/table``: its newest row and the worst arrears ever delivered for it.
+def track_loan_state(loans: DataFrame, folder: str, trigger: Trigger = None) -> RunningJob:
+    """Keep each loan's newest row, and the worst arrears ever delivered for it, for ``read_loan_state``.
 
-    Loans are spread over ``buckets`` partitions, of which a batch rewrites those that it touches. The
-    number must stay the same for the life of the folder.
+    A batch stores one row for each loan that it changes, whatever the size of the book.
     """
 
-    def table(spark: SparkSession) -> MergedTable:
-        return MergedTable(spark, folder, LOAN_STATE, ["bucket"], combine=_newest_per_loan)
+    def handle_batch(rows: DataFrame, batch: int) -> None:
+        _loan_states(rows.sparkSession, folder).write(batch, rows)
+
+    rows = loans.withColumn("worst_dpd", F.col("dpd_bucket")).select(*LOAN_STATE.names)
+    return RunningJob(start(rows, folder, handle_batch, trigger), lambda: read_loan_state(loans.sparkSession, folder))
+
 
-    def handle_batch(rows: DataFrame, _: int) -> None:
-        table(rows.sparkSession).merge(rows)
+def read_loan_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per loan, as of the last batch that ``track_loan_state`` has stored in ``folder``."""
+    return _loan_states(spark, folder).read().drop("loaded_at")
 
-    extra = {"worst_dpd": F.col("dpd_bucket"), "bucket": F.pmod(F.hash("loan_id"), F.lit(buckets))}
-    query = start(loans.withColumns(extra).select(*LOAN_STATE.names), folder, handle_batch, trigger)
-    return RunningJob(query, lambda: table(loans.sparkSession).read().drop("loaded_at", "bucket"))
+
+def _loan_states(spark: SparkSession, folder: str) -> CompactedLog:
+    return CompactedLog(spark, f"{folder}/states", LOAN_STATE, combine=_newest_per_loan)
 
 
 def _monthly_risk(totals: DataFrame) -> DataFrame:
@@ -111,10 +116,6 @@ def _corrections(versions: DataFrame) -> DataFrame:
 def _newest_per_loan(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("loan_id")
-        .agg(
-            F.max(F.struct(*LATEST_FIELDS)).alias("newest"),
-            F.max("worst_dpd").alias("worst_dpd"),
-            F.max("bucket").alias("bucket"),
-        )
-        .select("loan_id", "newest.*", "worst_dpd", "bucket")
+        .agg(F.max(F.struct(*LATEST_FIELDS)).alias("newest"), F.max("worst_dpd").alias("worst_dpd"))
+        .select("loan_id", "newest.*", "worst_dpd")
     )

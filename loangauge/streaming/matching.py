@@ -15,8 +15,8 @@ from loangauge.operators.kpis import efficiency_columns
 from loangauge.operators.ordering import fold_earlier_rows
 from loangauge.schemas import COUNT, INT, TEXT, TOTAL, layout
 from loangauge.session import materialize, small_table
-from loangauge.sources.parquet import publish, read_stored
-from loangauge.sources.stored import BatchLog
+from loangauge.sources.parquet import publish, read_published
+from loangauge.streaming.log import CompactedLog
 from loangauge.streaming.running import CarriedState, RunningJob, Trigger, start, with_earlier_rows
 
 GROUP = ["year", "product_type", "geography"]
@@ -45,15 +45,15 @@ def track_collection_efficiency(
     in_blocks = events.withColumn("block", F.expr(f"(at - pmod(at, {reach})) div {reach}").cast("int"))
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
-        log = BatchLog(arrived.sparkSession, f"{folder}/events", arrived.schema, ["block"])
+        log = CompactedLog(arrived.sparkSession, f"{folder}/events", arrived.schema, ["block"])
         log.write(batch, arrived)
         in_reach = {(block + step,) for (block,) in log.partitions(batch) for step in (-1, 0, 1)}
-        pairs = _new_pairs(with_earlier_rows(log, batch, in_reach, LOAN_MONTH), reach)
+        pairs = _new_pairs(materialize(with_earlier_rows(log, batch, in_reach, LOAN_MONTH)), reach)
         totals = CarriedState(arrived.sparkSession, f"{folder}/totals", TOTALS)
         publish(_efficiency(totals.add(batch, pairs, by=GROUP)), path)
 
     spark, query = loans.sparkSession, start(in_blocks, folder, handle_batch, trigger)
-    return RunningJob(query, lambda: read_stored(spark, path, _efficiency(small_table(spark, TOTALS)).schema))
+    return RunningJob(query, lambda: read_published(spark, path, _efficiency(small_table(spark, TOTALS)).schema))
 
 
 def _new_pairs(events: DataFrame, reach: int) -> list[DataFrame]:

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from loangauge.functions.money import total
 from loangauge.operators.joins import narrow_to, stack
 from loangauge.session import small_table
-from loangauge.sources.parquet import publish, read_stored
-from loangauge.sources.stored import BatchLog, in_partitions
+from loangauge.sources.parquet import overwrite, publish, read_published
+from loangauge.sources.stored import in_partitions
+from loangauge.streaming.log import CompactedLog
 
 # Keyword arguments of ``DataStreamWriter.trigger``, such as {"availableNow": True}.
 Trigger = Mapping[str, object] | None
@@ -53,15 +54,16 @@ def keep_published(
         publish(finish(so_far).coalesce(1), path)
 
     query = start(totals, folder, handle_batch, trigger, output_mode="complete")
-    return RunningJob(query, lambda: read_stored(spark, path, finish(small_table(spark, totals.schema)).schema))
+    return RunningJob(query, lambda: read_published(spark, path, finish(small_table(spark, totals.schema)).schema))
 
 
-def with_earlier_rows(log: BatchLog, batch: int, partitions: Iterable[Sequence[int]], key: Sequence[str]) -> DataFrame:
+def with_earlier_rows(
+    log: CompactedLog, batch: int, partitions: Iterable[Sequence[int]], key: Sequence[str]
+) -> DataFrame:
     """A logged batch, marked ``is_new``, and at least those earlier rows of ``partitions`` that share its keys."""
-    rows = log.read().where(in_partitions(log.partition_by, partitions))
-    marked = rows.withColumn("is_new", F.col("batch") == str(batch))
-    new = marked.where("is_new")
-    return stack([new, narrow_to(marked.where("NOT is_new"), new.select(*key))]) if batch else new
+    new = log.rows_of(batch).withColumn("is_new", F.lit(True))
+    earlier = log.before(batch).where(in_partitions(log.partition_by, partitions)).withColumn("is_new", F.lit(False))
+    return stack([new, narrow_to(earlier, new.select(*key))]) if batch else new
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ class CarriedState:
         return self.spark.read.schema(self.schema).parquet(self._folder(batch - 1))
 
     def save_after(self, batch: int, rows: DataFrame) -> DataFrame:
-        return publish(rows.to(self.schema), self._folder(batch))
+        return overwrite(rows.to(self.schema), self._folder(batch))
 
     def add(self, batch: int, changes: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
         """Treat the columns other than ``by`` as running totals, and save them with a batch's changes added."""

@@ -3,11 +3,12 @@
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from loangauge.sources.csv_lines import HEADER
 from loangauge.sources.parquet import stream_input
+from loangauge.streaming import log
 from loangauge.streaming.alerts import raise_npa_alerts
 from loangauge.streaming.book import track_loan_state, track_par, track_restated_aum
 from loangauge.streaming.ingest import ingest_received_files
@@ -48,6 +49,12 @@ def feed(spark, tmp_path, monkeypatch):
     return feed_job
 
 
+@pytest.fixture
+def early_merges(monkeypatch):
+    """Let logs merge their folders within the few batches of a test."""
+    monkeypatch.setattr(log, "FAN_IN", 2)
+
+
 def on_day(day):
     return {"loaded_at": NOON + timedelta(days=day)}
 
@@ -75,6 +82,37 @@ def test_a_late_row_changes_only_the_worst_arrears_of_a_loan(feed):
     assert sorted(values(state)) == [(1, 2024, 2, "Active", None, 30, 90), (2, 2024, 2, "Closed", 0, None, None)]
 
 
+@pytest.mark.parametrize("job", [track_loan_state, raise_npa_alerts])
+def test_a_small_batch_on_a_large_state_writes_only_its_own_loans(spark, feed, tmp_path, job):
+    feed(job, loan_portfolio=[loan(n, "2024-01") for n in range(5000)])
+    earlier = set((tmp_path / "job").rglob("*.parquet"))
+    feed(job, loan_portfolio=[loan(n, "2024-02") for n in range(50)] * 2)
+    assert spark.read.parquet(*map(str, set((tmp_path / "job").rglob("*.parquet")) - earlier)).count() == 50
+
+
+@pytest.mark.usefixtures("early_merges")
+def test_a_log_stays_in_few_files_and_a_stop_within_a_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    def batch_of(number):
+        return spark.range(number, number + 1).selectExpr("id AS loan_id", "1 AS part")
+
+    def stop_within_merges(rows):
+        return rows if rows.count() == 1 else rows.where("raise_error('stopped') IS NULL")
+
+    place = spark, str(tmp_path), batch_of(0).schema, ["part"]
+    logged, files = log.CompactedLog(*place), []
+    for batch in range(8):
+        if batch % 2:
+            with pytest.raises(PySparkException, match="stopped"):
+                log.CompactedLog(*place, stop_within_merges).write(batch, batch_of(batch))
+        assert sorted(values(logged.read(), "loan_id")) == list(range(batch))
+        for _ in range(2):
+            logged.write(batch, batch_of(batch))
+        assert sorted(values(logged.before(batch).union(logged.rows_of(batch)), "loan_id")) == list(range(batch + 1))
+        files.append(len(logged.read().inputFiles()))
+    assert files == [1, 1, 2, 1, 2, 2, 3, 1]
+
+
+@pytest.mark.usefixtures("early_merges")
 def test_alerts_alternate_across_restarts(feed):
     def row(period, status, day):
         return loan(1, period, status=status, **on_day(day))
@@ -96,6 +134,7 @@ def test_a_redelivered_posting_counts_once_in_each_of_seven_windows(spark, feed)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+@pytest.mark.usefixtures("early_merges")
 def test_pairs_form_whichever_side_comes_first_and_reach_exactly_sixty_days(feed):
     def posted(offset, due):
         return posting(1, "2024-02", due, None, posted_at=NOON + offset)
