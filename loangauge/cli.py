@@ -76,15 +76,14 @@ def _prepare(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Turn four CSV tables into an input folder for the other commands, and show their control totals."""
-    tables = load_tables(start_session(), options.input, options.output, not options.single_line).by_name()
+    tables = load_tables(start_session(), options.input, options.output).by_name()
     control_totals(tables).show(sum(len(rows.columns) for rows in tables.values()), truncate=False)
 
 
 def _report(options: argparse.Namespace) -> int:
     """Publish the KPIs and summaries of four CSV tables as one JSON document."""
     meta = ReportMeta(company=options.company, data_range=options.data_range, currency=options.currency)
-    registry, multiline = _registry(options), not options.single_line
-    outcomes = run_report(start_session(), options.input, options.output, meta, options.year, registry, multiline)
+    outcomes = run_report(start_session(), options.input, options.output, meta, options.year, _registry(options))
     return _exit_code(outcomes)
 
 
@@ -175,9 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--currency", default=ReportMeta.currency)
     report.add_argument("--year", type=int, default=REPORTING_YEAR, help="year of the collection summaries")
 
-    load = command("load", _load, CSV_FOLDER, PARQUET_FOLDER)
-    for reader in (report, load):
-        reader.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
+    command("load", _load, CSV_FOLDER, PARQUET_FOLDER)
 
     batch = command("batch", _batch, PARQUET_FOLDER, "folder for one table per KPI")
     batch.add_argument("--only", nargs="+", metavar="KPI")

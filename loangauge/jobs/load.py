@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loangauge import schemas
 from loangauge.operators.derivations import company_profit_loss, company_risk_metrics
-from loangauge.session import in_parallel, materialize
-from loangauge.sources.csv_tables import read_csv, read_header
+from loangauge.session import counted, in_brief, in_parallel, materialize
+from loangauge.sources.csv_records import UnreadableTable, read_strictly
+from loangauge.sources.csv_tables import read_header
 from loangauge.sources.files import Location
 from loangauge.sources.parquet import ReportingTables, publish
 
@@ -26,11 +27,7 @@ LAYOUTS = {
 CONSOLIDATIONS = {"profit_loss": company_profit_loss, "risk_metrics": company_risk_metrics}
 
 
-class UnreadableTable(ValueError):
-    """A CSV table is unfinished, or has an unknown header or a row that does not fit it."""
-
-
-def load_tables(spark: SparkSession, csv_folder: str, folder: str, multiline: bool = True) -> ReportingTables:
+def load_tables(spark: SparkSession, csv_folder: str, folder: str) -> ReportingTables:
     """Turn the four ``<name>.csv`` tables into an input ``folder`` of Parquet tables, and make them queryable by name.
 
     Each table is parsed once and in full, so a malformed value fails the load even if no query reads it,
@@ -44,10 +41,10 @@ def load_tables(spark: SparkSession, csv_folder: str, folder: str, multiline: bo
 
     def load(name: str) -> DataFrame:
         try:
-            loaded = publish(_read(spark, name, paths[name], multiline), f"{folder}/{name}.parquet")
+            loaded, count = counted(_read(spark, name, paths[name]), partial(publish, path=f"{folder}/{name}.parquet"))
         except (Py4JJavaError, PySparkException) as error:
-            raise UnreadableTable(f"Could not load {paths[name]}") from error
-        log.info("Loaded %s: %d rows", name, loaded.count())
+            raise UnreadableTable(f"Could not load {paths[name]}: {in_brief(error)}") from error
+        log.info("Loaded %s: %d rows", name, count)
         return loaded
 
     tables = ReportingTables(**dict(zip(paths, in_parallel(spark, *(partial(load, name) for name in paths)))))
@@ -55,12 +52,12 @@ def load_tables(spark: SparkSession, csv_folder: str, folder: str, multiline: bo
     return tables
 
 
-def _read(spark: SparkSession, name: str, path: str, multiline: bool) -> DataFrame:
+def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
     if Location(spark, f"{path}/_temporary").exists():
         raise UnreadableTable(f"{path} is still being written, or its writer was stopped")
     header = read_header(spark, path)
     schema = next((schema for schema in LAYOUTS[name] if schema.names == header), None)
     if schema is None:
         raise UnreadableTable(f"{path} has the header {header}, where {LAYOUTS[name][0].names} is expected")
-    rows = read_csv(spark, path, schema, multiline)
+    rows = read_strictly(spark, path, schema)
     return CONSOLIDATIONS[name](materialize(rows)) if "unit_id" in header else rows

@@ -32,11 +32,10 @@ def run_report(
     meta: ReportMeta,
     year: int = REPORTING_YEAR,
     registry: Mapping[str, Kpi] = STANDARD_KPIS,
-    multiline: bool = True,
 ) -> list[Outcome]:
     """Load the four CSV tables of a folder and publish their report at ``path``; no copy of them is left behind."""
     with Scratch(spark, shared_folder(spark)) as staging:
-        tables = load_tables(spark, csv_folder, staging.path, multiline)
+        tables = load_tables(spark, csv_folder, staging.path)
         try:
             return write_report(tables, path, meta, year, registry)
         finally:

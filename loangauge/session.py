@@ -1,6 +1,7 @@
 """What the library needs from a Spark session: shared storage, durable intermediates and parallel actions."""
 
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,7 @@ from typing import TypeVar
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -66,6 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted(rows: DataFrame, store: Callable[[DataFrame], Result]) -> tuple[Result, int]:
+    """Store ``rows``, and count them on the way instead of in another job."""
+    seen = Observation()
+    stored = store(rows.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
+def in_brief(error: Exception) -> str:
+    """The error without the query plan or JVM stack trace that Spark appends to it."""
+    message, *_ = re.split(r";\n|\n\tat ", str(error), maxsplit=1)
+    return f"{type(error).__name__}: {message}"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the several actions of one block; lost parts are recomputed."""

@@ -4,13 +4,11 @@ Spark's CSV reader repairs what it can: it cuts surplus decimals, drops thousand
 at stray quotes. A received file must not be repaired silently, so every line gets a verdict here instead.
 """
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType, StructField
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
 from loangauge.functions.lending import balance
 from loangauge.operators.joins import lookup
@@ -26,7 +24,10 @@ REJECTIONS = ("header", "shape", "type", "key")
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 WHOLE_NUMBER = r"-?[0-9]++"
-AMOUNT = r"-?[0-9]++(?:\.[0-9]{1,2})?"
+MOMENT = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?"
+
+# A record must have those of these columns that its table has.
+KEY_COLUMNS = ("loan_id", "unit_id", "year", "month")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,27 +68,36 @@ def check_lines(lines: DataFrame) -> DataFrame:
     line = F.col("raw_line")
     sound_files = lines.where((F.col("line_no") == 1) & (line == HEADER)).select("file_name").distinct()
     headed = lookup(lines, sound_files.withColumn("header_ok", F.lit(True)), ["file_name"])
-    split = headed.withColumn("fields", F.when(line.rlike(_record(map(_pattern, LOAN_RECORDS))), _fields(line)))
-
-    text = {field.name: F.get("fields", place) for place, field in enumerate(LOAN_RECORDS)}
-    typed = split.withColumns({field.name: _value(text[field.name], field) for field in LOAN_RECORDS})
-    numbers = [field.name for field in LOAN_RECORDS if isinstance(field.dataType, NumericType)]
-    too_large = reduce(operator.or_, (F.col(name).isNull() & ~text[name].isin("", '""') for name in numbers))
-    well_shaped = line.rlike(_record(FIELD for _ in LOAN_RECORDS))
-    keyed = F.col("loan_id").isNotNull() & F.col("year").isNotNull() & F.col("month").between(1, 12)
+    typed = parse_records(headed, LOAN_RECORDS)
     verdict = (
         F.when(F.col("header_ok").isNull(), "header")
         .when(line.isNull() | line.isin("", HEADER), SKIPPED)
-        .when(F.col("fields").isNull(), F.when(well_shaped, "type").otherwise("shape"))
-        .when(too_large, "type")
-        .when(keyed, ACCEPTED)
-        .otherwise("key")
+        .otherwise(F.coalesce("fault", F.lit(ACCEPTED)))
     )
     # A filter on a plain column would be pushed down, and would split the line again for every field.
     once = F.explode(F.array(verdict))
     return typed.select(*LOAN_CSV_LINES.names, once.alias("verdict"), *LOAN_RECORDS.names)
 
 
+def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed columns of each ``raw_line`` and its ``fault``: ``shape``, ``type``, ``key`` or null."""
+    line = F.col("raw_line")
+    split = lines.withColumn("fields", F.when(line.rlike(_record(map(_pattern, schema))), _fields(line)))
+    typed = split.selectExpr("*", *(_value(place, field) for place, field in enumerate(schema)))
+    too_large = " OR ".join(
+        f"""({field.name} IS NULL AND fields[{place}] NOT IN ('', '""'))"""
+        for place, field in enumerate(schema)
+        if not isinstance(field.dataType, StringType)
+    )
+    keyless = " OR ".join(f"{name} IS NULL" for name in KEY_COLUMNS if name in schema.names)
+    fault = (
+        F.when(F.col("fields").isNull(), F.when(line.rlike(_record(FIELD for _ in schema)), "type").otherwise("shape"))
+        .when(F.expr(too_large), "type")
+        .when(F.expr(keyless) | ~F.col("month").between(1, 12), "key")
+    )
+    return typed.withColumn("fault", fault)
+
+
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The well-formed records, typed, each with the id of its line."""
     return checked.where(F.col("verdict") == ACCEPTED).select("line_id", *LOAN_RECORDS.names)
@@ -117,11 +127,13 @@ def _record(field_patterns: Iterable[str]) -> str:
 
 
 def _pattern(field: StructField) -> str:
-    """What a field of that column may look like; a number may be quoted or left out."""
-    if not isinstance(field.dataType, NumericType):
+    """What a field of that column may look like; a number or a time may be quoted or left out."""
+    if isinstance(field.dataType, StringType):
         return FIELD
-    number = AMOUNT if isinstance(field.dataType, DecimalType) else WHOLE_NUMBER
-    return f'(?:{number}|"{number}"|""|)'
+    value = MOMENT if isinstance(field.dataType, TimestampNTZType) else WHOLE_NUMBER
+    if isinstance(field.dataType, DecimalType):
+        value += rf"(?:\.[0-9]{{1,{field.dataType.scale}}})?"
+    return f'(?:{value}|"{value}"|""|)'
 
 
 def _fields(line: Column) -> Column:
@@ -130,8 +142,9 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _value(text: Column, field: StructField) -> Column:
-    """The value of a well-formed field; null if it is empty or too large for its type."""
-    inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    unquoted = F.when(text.isin("", '""'), None).when(text.startswith('"'), inside).otherwise(text)
-    return unquoted.try_cast(field.dataType)
+def _value(place: int, field: StructField) -> str:
+    """SQL for the value of a well-formed field; null if it is empty or too large for its type."""
+    text = f"fields[{place}]"
+    inside = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
+    unquoted = f"""CASE WHEN {text} IN ('', '""') THEN NULL WHEN {text} LIKE '"%' THEN {inside} ELSE {text} END"""
+    return f"try_cast({unquoted} AS {field.dataType.simpleString()}) AS {field.name}"

@@ -19,7 +19,7 @@ DIALECT = {"encoding": "UTF-8", "quote": '"', "escape": '"', "charToEscapeQuoteE
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A file whose fields may hold line breaks cannot be split, so its length bounds the work of one task.
+# Most readers cannot split a file whose fields may hold line breaks, so its length bounds the work of one task.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -50,13 +50,10 @@ def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folde
     return dict(zip(tables, in_parallel(spark, *writes)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """A CSV file or folder with a header; reading fails on a wrong header or a malformed row.
-
-    Pass ``multiline=False`` when no field holds a line break, and Spark will split large files.
-    """
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A folder that ``write_csv`` wrote. Files from elsewhere are read by ``csv_records.read_strictly``."""
     reader = spark.read.schema(schema).options(**DIALECT, unescapedQuoteHandling="RAISE_ERROR")
-    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline)
+    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=True)
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -66,6 +63,6 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in one of a table's files; ``read_csv`` checks those of the others."""
+    """The column names in one of a table's files."""
     first = spark.read.text(path).first()
     return next(csv.reader([first.value.removeprefix(BYTE_ORDER_MARK)])) if first else []

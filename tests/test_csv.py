@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from loangauge.jobs.load import UnreadableTable, load_tables
 from loangauge.jobs.screening import screen_loans, screen_received_lines
 from loangauge.plans.quality import collections_reconciliation, loan_anomaly_scores
+from loangauge.schemas import LOAN_RECORDS
 from loangauge.sources.csv_lines import HEADER, accepted_records, check_lines, read_lines
+from loangauge.sources.csv_records import read_strictly
 from loangauge.sources.csv_tables import export_csv, write_csv, write_csv_tables
 from loangauge.sources.parquet import publish, read_input
 from tests.hand_worked import hand_worked_tables
@@ -71,7 +73,7 @@ def test_a_path_that_holds_other_files_is_not_overwritten(spark, tmp_path, write
 def test_plain_files_load_under_their_names(spark, plain_folder):
     load_tables(spark, str(plain_folder), str(plain_folder / "loaded"))
     (plain_folder / "loan_portfolio.csv").write_text(f"{HEADER}\n{SOUND_LINE}\n{SOUND_LINE}\n")
-    load_tables(spark, str(plain_folder), str(plain_folder / "loaded"), multiline=False)
+    load_tables(spark, str(plain_folder), str(plain_folder / "loaded"))
     assert [spark.table(name).count() for name in PLAIN_FILES] == [2, 1, 1, 1]
     assert values(spark.table("risk_metrics"), "gnpa_pct", "nnpa_pct") == [(4, None)]
 
@@ -108,8 +110,15 @@ def test_a_missing_table_is_named(spark, tmp_path):
         f"{HEADER}\n7,1,2024\n",
         f"{HEADER}\n{SOUND_LINE.replace('0.31', 'pending')}\n",
         HEADER + "\n" + SOUND_LINE.replace("Home", '"Ho"me"'),
+        HEADER + "\n" + SOUND_LINE.replace("10.5", '"1,5"'),
+        f"{HEADER}\n{SOUND_LINE.replace('9.25', '9.259')}\n",
+        f"{HEADER}\n{SOUND_LINE.replace('7,1,', ',1,')}\n",
+        f"{HEADER}\n{SOUND_LINE.replace('7,1,', '7,13,')}\n",
+    ],
+    ids=[
+        *("no header", "swapped header", "long row", "short row", "bad number", "stray quote"),
+        *("decimal comma", "surplus decimal", "no loan id", "month 13"),
     ],
-    ids=["no header", "swapped header", "long row", "short row", "bad number", "stray quote"],
 )
 def test_a_wrong_header_or_malformed_row_fails_the_load(spark, plain_folder, text):
     (plain_folder / "loan_portfolio.csv").write_text(text)
@@ -117,6 +126,30 @@ def test_a_wrong_header_or_malformed_row_fails_the_load(spark, plain_folder, tex
         load_tables(spark, str(plain_folder), str(plain_folder / "loaded"))
 
 
+def test_one_file_with_a_wrong_header_is_named_among_sound_ones(spark, tmp_path):
+    (tmp_path / "sound.csv").write_text(PLAIN_FILES["loan_portfolio"])
+    (tmp_path / "headless.csv").write_text(f"{SOUND_LINE}\n{HEADER}\n")
+    with pytest.raises(UnreadableTable, match="headless.csv"):
+        read_strictly(spark, str(tmp_path), LOAN_RECORDS)
+
+
+@settings(max_examples=3, deadline=None, database=None)
+@given(texts=st.lists(TROUBLESOME_TEXT, min_size=50, max_size=100), ending=st.sampled_from(["\n", "\r\n"]))
+def test_one_file_with_quoted_line_breaks_is_read_in_many_tasks(spark, tmp_path_factory, texts, ending):
+    texts = [*texts, f"a\n{SOUND_LINE}\n\n{HEADER}\r\nb", 'longer than a "block"\n' * 100, '"\n"']
+    before, after = SOUND_LINE.removeprefix("7").split("Metro")
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    file = tmp_path_factory.mktemp("large") / "loans.csv"
+    file.write_bytes(ending.join([HEADER, *(f"{n}{before}{text}{after}" for n, text in enumerate(quoted))]).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = read_strictly(spark, str(file), LOAN_RECORDS).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((row.loan_id, row.geography or "") for row in rows) == list(enumerate(texts))
+    assert len({row.task for row in rows}) > 5
+
+
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     cases = {
         SOUND_LINE: "accepted",
