@@ -1,12 +1,14 @@
 """The KPIs, summaries and ratios of the monthly report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loangauge.functions.lending import is_live
 from loangauge.jobs.dashboard import publish_dashboard_feed
-from loangauge.jobs.kpi_batch import STANDARD_KPIS, compute_kpis, run_kpi_batch, sql_kpi
+from loangauge.jobs.kpi_batch import STANDARD_KPIS, KpiInputs, run_kpi_batch, sql_kpi
 from loangauge.operators import kpis, margins, prudential, series, summaries
-from loangauge.session import new_folder
+from loangauge.session import in_parallel, materialize, new_folder
 from loangauge.sources.parquet import read_input, read_inputs, read_reporting_tables
 
 # A KPI as a user would supply it. Both sides are summed before the join, as in the built-in KPIs.
@@ -80,9 +82,14 @@ def top_geo_npa(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """One row of eleven headline figures."""
-    shown = {kpi: STANDARD_KPIS[kpi] for kpi, _ in summaries.CARDS.values()}
-    outcomes = compute_kpis(read_reporting_tables(spark, folder), shown)
-    return summaries.kpi_cards(spark, {outcome.kpi: outcome.required() for outcome in outcomes})
+    given, shown = KpiInputs(read_reporting_tables(spark, folder)), dict(summaries.CARDS.values())
+
+    def prepare(kpi: str) -> DataFrame:
+        """Only the rollup and the one large join run now, side by side. All else is left to the final plan."""
+        rows = STANDARD_KPIS[kpi](given)
+        return materialize(rows) if kpi == "collection_efficiency" else rows
+
+    return summaries.kpi_cards(spark, dict(zip(shown, in_parallel(spark, *(partial(prepare, kpi) for kpi in shown)))))
 
 
 def collection_by_product(spark: SparkSession, folder: str) -> DataFrame:

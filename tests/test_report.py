@@ -108,6 +108,14 @@ def test_a_batch_stores_the_named_kpis_and_reports_each_outcome(spark, tmp_path)
     assert not (tmp_path / "par").exists()
 
 
+@pytest.mark.parametrize("broken", [fails_while_running, sql_kpi("SELECT nothing")], ids=["running", "analysis"])
+def test_a_failed_kpi_keeps_its_last_table_and_is_marked(spark, tmp_path, broken):
+    for kpi, status in ((STANDARD_KPIS["nim"], "ok"), (broken, "failed")):
+        run_kpi_batch(hand_worked_tables(spark), str(tmp_path), {"nim": kpi})
+        assert strict_json(tmp_path / "_status" / "nim.json")["status"] == status
+        assert spark.read.parquet(str(tmp_path / "nim")).count() == 2
+
+
 @pytest.mark.parametrize("name", ["unheard_of", "../outside"])
 def test_a_batch_refuses_an_unknown_or_unsafe_name(spark, tmp_path, name):
     with pytest.raises(ValueError, match=name):
