@@ -43,9 +43,12 @@ def map_rows(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring equal ``keys`` together in all shuffle partitions, which Spark would merge if the rows are small."""
+    """Bring equal ``keys`` together in all shuffle partitions, which Spark would merge if the rows are small.
+
+    Dealing by the keys' hash keeps Spark from reusing an earlier, merged shuffle on the same keys instead.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(partitions, F.xxhash64(*keys)).sortWithinPartitions(*keys)
 
 
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
