@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loangauge.llm import gru
 from loangauge.llm.batches import map_texts
 from loangauge.llm.frames import pack, text_of, unpack
-from loangauge.operators.ordering import top_rows
+from loangauge.operators.joins import lookup
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -79,22 +79,30 @@ def train_language_model(
     lang: str = "lang",
     text: str = "text",
 ) -> LanguageModel:
-    """Train on one excerpt from each of ``per_language`` texts of every language, and ``max_examples`` in all.
+    """Train on one excerpt from about ``per_language`` texts of every language, ``max_examples`` at most.
 
     Texts and excerpts are chosen by hash, so the model does not depend on partitioning. Rows without a
     language or without a letter are ignored. The default ``units`` and ``steps`` suit a handful of
     languages; raise both for more.
     """
-    draw = F.xxhash64("text", F.lit(seed))
-    start = 1 + F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1)))
-    excerpts = (
+    labelled = (
         docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", draw)
-        .withColumn("text", F.substring("text", start.cast("int"), EXCERPT_CHARACTERS))
+        .withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    )
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    # Roughly where a text would stand if those of its language were sorted by their draw.
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
+    start = 1 + F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1)))
+    examples = (
+        lookup(labelled, sizes, ["lang"])
+        .where(place <= per_language)
+        .select(place.alias("place"), "lang", F.substring("text", start.cast("int"), EXCERPT_CHARACTERS).alias("text"))
+        .distinct()
+        .orderBy("place", "lang", "text")
+        .limit(max_examples)
+        .collect()
     )
-    sample = top_rows(excerpts, ["lang"], ["draw"], per_language).orderBy("position", "lang").limit(max_examples)
-    examples = sample.collect()
 
     languages, classes = np.unique([example.lang for example in examples], return_inverse=True)
     random = np.random.default_rng(seed)
