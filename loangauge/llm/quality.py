@@ -38,7 +38,7 @@ class Dictionaries:
         """Both get the size that the rarer label can fill, so that neither wins by being larger."""
         by_label = (dict.fromkeys(text for text, label in zip(texts, labels) if label == own) for own in (0, 1))
         blocks = [[block for text in own for block in _blocks(text.encode())] for own in by_label]
-        size = min(DICTIONARY_BYTES, *(sum(map(len, own)) for own in blocks))
+        size = min(DICTIONARY_BYTES, *(sum(map(len, own)) // 2 for own in blocks))
         return cls(*(_dictionary(own, size) for own in blocks))
 
     def savings(self, texts: Sequence[str]) -> np.ndarray:

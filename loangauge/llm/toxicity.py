@@ -29,7 +29,7 @@ CALIBRATION_FOLD = 0
 # A term's share of toxic documents is drawn towards that of all documents by this many imagined ones.
 PRIOR_DOCUMENTS = 3
 # A term is listed if its share lies at least this far on the way from the overall share to 1.
-LEAST_STRENGTH = 0.55
+LEAST_STRENGTH = 0.45
 
 
 @dataclass(frozen=True)
