@@ -13,6 +13,7 @@ FURNITURE_WORDS = frozenset(
     "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
     "related replies reply respond search share sidebar social sponsor sponsored subscribe toolbar topbar".split()
 )
+LIST_TAGS = frozenset("div ol td ul".split())
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Text that recurs counts this much when the article is looked for, since an article too can be published twice.
@@ -95,7 +96,7 @@ class Page:
         headline = next((element for element in weights if element.tag == "h1" and weights[element]), None)
         if headline:
             article = headline
-            while article.parent and weights[article] - weights[headline] <= least:
+            while article.parent and weights[article] - weights[headline] <= least and not self._has_prose(article):
                 article = article.parent
             return article
 
@@ -107,6 +108,10 @@ class Page:
             article = largest
         return article
 
+    def _has_prose(self, element: Element) -> bool:
+        """Whether it has paragraphs of its own; a single one may be just a byline."""
+        return sum(child.tag == "p" and bool(self._weights.get(child)) for child in _elements_in(element)) > 1
+
     def _kept_children(self, parent: Element, article: Element) -> list[Element | str]:
         own = [child for child in _elements_in(parent) if self._weights.get(child) and not self._share(child)]
         own_shapes = set(map(_shape, own))
@@ -119,7 +124,7 @@ class Page:
             reads_as_article = element.tag in PROSE or _shape(element) in own_shapes
             is_body = 2 * self._weights[element] > self._weights[article]
             return self._share(element) < self._sitewide_share and (reads_as_article or is_body)
-        is_link_list = element.tag in ("div", "ol", "ul") and self._link_sizes[element] > UNMARKED_SHARE * element.size
+        is_link_list = element.tag in LIST_TAGS and self._link_sizes[element] > UNMARKED_SHARE * element.size
         return _is_article(article) or element in self._headed or not is_link_list
 
 

@@ -23,7 +23,7 @@ EVERY_PAGE = -1
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.05, url: str = "url", html: str = "html"
+    pages: DataFrame, min_pages: int = 3, min_share: float = 0.02, url: str = "url", html: str = "html"
 ) -> DataFrame:
     """Per ``host``, a ``template`` that maps each recurring subtree to the share of the host's pages that hold it.
 

@@ -41,6 +41,9 @@ def texts_by_id(spark, rows):
         ("<form><h1>T</h1><p>body text</p></form><form>Sign up</form>", "T\nbody text"),
         ("<div><a>Home</a> <a>News</a></div><div><p>one two three</p><p>four</p></div>", "one two three\nfour"),
         ("<section><p>a long first part</p></section><section><p>b</p></section>", "a long first part\nb"),
+        (f"<div><h1>T</h1><p>a</p><p>b</p></div><div><p>{'a long remark ' * 9}</p></div>", "T\na\nb"),
+        ("<div><h1>T</h1><p>by me</p></div><div><p>all the rest of the story", "T\nby me\nall the rest of the story"),
+        ("<table><tr><td><a>Home</a> | <a>News</a><td>the story</table>", "the story"),
         ("<article>first</article><article>other</article>", "first"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut <a href='x", "cut"),
