@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loangauge.llm.batches import map_texts
@@ -21,7 +21,8 @@ from loangauge.llm.question_templates import WINDOWS, windows
 from loangauge.operators.joins import lookup
 from loangauge.session import materialize
 
-READING = ["key", "item", "is_template", "length"]
+PASSAGE = ["key", "is_template", "passage"]
+READING = [*PASSAGE, "item", "length"]
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,9 @@ class Decontaminator:
     """A ``benchmark`` of items, and how much of one a document must hold to be contaminated.
 
     That is a consistent run with ``min_words`` of the item's own words, or runs that together cover
-    ``min_coverage`` of the item; reaching a limit exactly is enough. ``min_consistency`` below 1 forgives a
-    value that the item repeats by chance. The filter has ``2 ** filter_bits`` bits; allow a hundred or
-    more for each word of the benchmark.
+    ``min_coverage`` of the item, within a passage in which matches lie at most ``max_gap`` words apart.
+    Reaching a limit exactly is enough. ``min_consistency`` below 1 forgives a value that the item repeats
+    by chance. The filter has ``2 ** filter_bits`` bits; allow a hundred or more per word of the benchmark.
 
     Case and punctuation are ignored. Null texts, and items or documents of fewer than ``window`` words,
     match nothing. Repeated items count once, and equal documents get equal results.
@@ -42,6 +43,7 @@ class Decontaminator:
     min_words: int = 13
     min_coverage: float = 0.7
     min_consistency: float = 0.8
+    max_gap: int = 100
     filter_bits: int = 26
     item_id: str = "item_id"
     item_text: str = "text"
@@ -76,21 +78,37 @@ class Decontaminator:
                 F.inline(map_texts(item_text, lambda items: windows(items, width), WINDOWS)),
             )
         )
-        place = F.struct("item", "is_template", "length", "position", "slots")
+        place = F.struct("item", "length", "position", "slots")
         index = item_windows.groupBy("hash").agg(F.collect_set(place).alias("places"))
-        suspects = texts.select(digest("text").alias("key"), self._filtered_windows(item_windows).alias("windows"))
-        text_windows = suspects.select("key", F.inline("windows")).selectExpr(
-            "key", "hash", "position AS found_at", "slots AS found_slots"
-        )
+
+        def could_count(place: Column) -> Column:
+            """A stock phrase that thousands of items share is too short for them, and is not paired with each."""
+            return (F.col("matched") >= self.min_words) | (F.col("matched") / place.length >= self.min_coverage)
+
         return (
-            lookup(text_windows, index, ["hash"])
-            .select("key", "found_at", "found_slots", F.inline("places"))
+            lookup(self._passages(texts, item_windows), index, ["hash"])
+            .select(*PASSAGE, "found_at", "found_slots", F.inline(F.filter("places", could_count)))
             .select("*", F.posexplode("slots").alias("step", "old"))
             .withColumn("new", F.get("found_slots", "step"))
             .selectExpr(*READING, "found_at - position AS shift", "position + step AS token", "old", "new")
             .distinct()
         )
 
+    def _passages(self, texts: DataFrame, item_windows: DataFrame) -> DataFrame:
+        """The windows that each text shares with any item, with their ``passage`` and its ``matched`` words."""
+        suspects = texts.select(digest("text").alias("key"), self._filtered_windows(item_windows).alias("windows"))
+        known = item_windows.select("hash", F.lit(True).alias("is_known")).distinct()
+        in_order = Window.partitionBy("key", "is_template").orderBy("found_at")
+        return materialize(
+            lookup(suspects.select("key", F.inline("windows")), known, ["hash"])
+            .where("is_known")
+            .selectExpr("key", "is_template", "hash", "position AS found_at", "slots AS found_slots")
+            .distinct()
+            .withColumn("step", F.col("found_at") - F.lag("found_at").over(in_order))
+            .withColumn("passage", F.count_if(F.col("step") > self.window + self.max_gap).over(in_order))
+            .withColumn("matched", F.sum(F.least("step", F.lit(self.window))).over(Window.partitionBy(PASSAGE)))
+        )
+
     def _filtered_windows(self, item_windows: DataFrame) -> Column:
         """The windows of ``text`` that pass the benchmark's bit filter."""
         width, last_bit = self.window, 2**self.filter_bits - 1

@@ -51,6 +51,13 @@ def test_odd_rows(spark):
     assert_clutter_is_intact(kept.collect())
 
 
+def test_the_halves_of_a_short_item_count_only_if_they_lie_near_each_other(spark):
+    first, second = prose(1, 7), prose(2, 7)
+    docs = documents(spark, [f"{first} {prose(3, between)} {second}" for between in (100, 101)])
+    flagged = Decontaminator(table(spark, "benchmark", [(1, f"{first} {second}")])).flag(docs)
+    assert values(flagged.orderBy("doc_id"), "contaminated") == [True, False]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     flagged = Decontaminator(table(spark, "benchmark", [])).flag(documents(spark, [ITEM]))
     assert values(flagged, "contaminated") == [False]
