@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from loangauge.llm import queries
+from loangauge.llm.__main__ import main
 from tests.llm.support import assert_clutter_is_intact, cluttered, prose, write_folder
 from tests.support import values
 
@@ -63,3 +64,8 @@ def test_null_empty_and_very_long_texts_pass_through_a_whole_run(spark, tmp_path
     rows = [(None, None, None, None), (1, "", None, None), (2, long, None, None), (None, long, "xx", "a")]
     mixed = corpus_pipeline.run(spark, write_folder(tmp_path, documents=rows, labels=[(None, None, None)]))
     assert [tuple(row) for row in mixed.collect() if row.text] == [(2, long, None, None, 1)]
+
+
+def test_the_command_line_stores_a_query(spark, small_folder, tmp_path):
+    main(["exact_copies", "--input", small_folder, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == queries.read_table(spark, small_folder, "documents").count()
