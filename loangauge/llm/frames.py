@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The salts that a group uses are noted as the bits of one long.
 SALTS = 64
 
+# A sieve is broadcast as at most this many longs, whatever the number of its keys.
+SIEVE_WORDS = 2**20
+
 
 def text_of(column: Column | str) -> Column:
     """A text column in which null is the empty text and broken UTF-8 is mended."""
@@ -41,10 +44,23 @@ def with_group_values(
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     groups = salted.groupBy(key).agg(*aggregates, F.expr("bit_or(shiftleft(1L, salt))").alias("salt"))
     used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salt", salt) == 1)
-    copies = (groups if having is None else groups.where(having)).withColumn("salt", F.explode(used))
+    # The key is generated anew with each salt, or Spark could keep both sides partitioned by the key alone.
+    slots = F.inline(F.transform(used, lambda salt: F.struct(key, salt.alias("salt"))))
+    copies = (groups if having is None else groups.where(having)).select(slots, *groups.columns[1:-1])
     return salted.join(copies, [key, "salt"]).drop("salt")
 
 
+def sieve(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """All rows whose column ``on`` is in ``keys``, and a few others, found without a shuffle of ``rows``.
+
+    Each key sets one bit of a filter. A million keys let 1.5% of the other rows through, and more let more.
+    """
+    word, bit = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(SIEVE_WORDS)), F.pmod(F.xxhash64(on), 64).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("sieve_bits")
+    words = F.broadcast(keys.groupBy(word.alias("sieve_word")).agg(marks))
+    return rows.join(words, (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1), "left_semi")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
