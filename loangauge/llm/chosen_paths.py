@@ -90,9 +90,8 @@ class ChosenPaths:
             crowded = split.where(F.col("size") > small)
             if crowded.isEmpty():
                 break
-            splitting_pays = (_mean_similarity() * self.fan_out * OFFSPRING < 1).alias("splitting_pays")
             with_bits = crowded.join(sketched.drop("sketch"), "node")
-            judged = materialize(with_group_values(with_bits, "path", "node", splitting_pays))
+            judged = materialize(with_group_values(with_bits, "path", "node", self._splitting_pays(small)))
             finished.append(judged.where("NOT splitting_pays"))
             loose = judged.where("splitting_pays")
             if loose.isEmpty():
@@ -100,6 +99,14 @@ class ChosenPaths:
             unsplit = loose.groupBy("node").agg(F.collect_list("path").alias("paths")).join(sketched, "node")
         return stack(part.select("node", "leader") for part in finished).distinct()
 
+    def _splitting_pays(self, small: int) -> Column:
+        """Aggregate: whether a split would spare each set of a bucket more comparisons than a small bucket costs.
+
+        Sets that stay together are a little more alike than their bucket, for which ``OFFSPRING`` allows.
+        """
+        spared_share = 1 - _mean_similarity() * self.fan_out * OFFSPRING
+        return (F.count("*") * spared_share > small).alias("splitting_pays")
+
     def _split(self, unsplit: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

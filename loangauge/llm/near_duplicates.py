@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from loangauge.llm.batches import map_rows, map_texts, spread
 from loangauge.llm.chosen_paths import SAMPLED_BITS, ChosenPaths
 from loangauge.llm.components import connected_components
-from loangauge.llm.frames import digest, pack, text_of, unpack, with_group_values
+from loangauge.llm.frames import digest, pack, sieve, text_of, unpack, with_group_values
 from loangauge.llm.shingles import overlaps, shingle_sets, sketches
-from loangauge.operators.joins import lookup, narrow_to
+from loangauge.operators.joins import lookup
 from loangauge.operators.ordering import top_rows
 from loangauge.session import materialize
 
@@ -124,7 +124,7 @@ class JaccardJoin:
         )
         texts = docs.select(text_of(self.text).alias("text")).withColumn("key", digest("text"))
         tiled = (
-            narrow_to(texts, candidates.select("key"))
+            sieve(texts, candidates, "key")
             .dropDuplicates(["key"])
             .join(candidates, "key")
             .select("*", F.posexplode("buckets").alias("place", "bucket"))
