@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loangauge.llm.frames import digest, pack, text_of, unpack
+from loangauge.llm.frames import digest, pack, sieve, text_of, unpack
 from loangauge.llm.identifiers import IDENTIFIERS, Identifier, find_matches
 from loangauge.operators.joins import lookup
 from loangauge.session import materialize
@@ -131,10 +131,10 @@ def _co_occurrences(mentions: DataFrame, policy: Policy) -> DataFrame:
 
 def _find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """The matches of revealing terms. A join tells which a text holds, and only those are then searched for."""
-    words = texts.select("key", F.explode_outer(F.array_distinct(_words("text"))).alias("word"))
+    words = texts.select("key", F.explode_outer(_words("text")).alias("word")).withColumn("term", F.lower("word"))
     by_action = (F.collect_set(F.when(F.col("action") == kind, F.col("word"))).alias(kind) for kind in ACTIONS)
-    held = (
-        lookup(words.withColumn("term", F.lower("word")), terms.select("term", "action"), ["term"])
+    held = materialize(
+        lookup(sieve(words, terms, "term"), terms.select("term", "action"), ["term"])
         .where(F.col("action").isNotNull())
         .groupBy("key")
         .agg(*by_action)
@@ -144,7 +144,7 @@ def _find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
         choices = F.lit(f"(?<!{WORD_CHARACTER})(?:"), F.array_join(listed, "|"), F.lit(f")(?!{WORD_CHARACTER})")
         return Identifier(F.when(F.size(listed) > 0, F.concat(*choices)))
 
-    affected = lookup(texts, held, ["key"]).where(F.col(REMOVED).isNotNull())
+    affected = lookup(sieve(texts, held, "key"), held, ["key"]).where(F.col(REMOVED).isNotNull())
     return find_matches(affected, {kind: any_of(kind) for kind in ACTIONS})
 
 
