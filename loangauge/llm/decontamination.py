@@ -35,7 +35,8 @@ class Decontaminator:
     by chance. The filter has ``2 ** filter_bits`` bits; allow a hundred or more per word of the benchmark.
 
     Case and punctuation are ignored. Null texts, and items or documents of fewer than ``window`` words,
-    match nothing. Repeated items count once, and equal documents get equal results.
+    match nothing. Repeated items count once, and equal documents get equal results. An item with a null id
+    counts but cannot be listed. Other columns stay as they are, and an empty table stays empty.
     """
 
     benchmark: DataFrame

@@ -5,7 +5,8 @@ by an aggregate and broadcast, so their rows are settled where they are read. Ev
 proven to be rare, and goes through an ordinary shuffle without overloading a task.
 
 Texts are equal if they are identical once A to Z are lower-cased, and a null text equals an empty one.
-The row with the largest id stays; a null id loses to any other.
+The row with the largest id stays; a null id loses to any other. Texts of any length are hashed whole,
+other columns play no part whatever their names, and an empty table gives an empty result.
 """
 
 import string
@@ -36,7 +37,8 @@ def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The ``keep_id`` and ``group_size`` of each repeated ``text_sha256`` on more than one in ``counters`` rows.
 
     ``freqItems`` is Spark's Misra-Gries summary. It misses no such digest and names at most ``counters``
-    in all, of which the exact count then removes the false ones. ``digests`` is read three times.
+    in all, of which the exact count then removes the false ones. Spark allows up to 10,000 counters.
+    ``digests`` is read three times.
     """
     summary = digests.coalesce(MOST_SUMMARIES).freqItems(["text_sha256"], support=1 / counters)
     candidates = summary.select(F.explode("text_sha256_freqItems").alias("text_sha256"))

@@ -37,7 +37,8 @@ class LanguageModel:
         """Add the likeliest language ``lang_pred`` and its probability ``score``, from the whole text alone.
 
         A null text, one without a letter, and any text under a model that has seen no example get
-        ``und`` with a score of 0. A tie goes to the language that sorts first. Nothing is shuffled.
+        ``und`` with a score of 0. A tie goes to the language that sorts first, and equal texts get
+        equal results. Other columns stay as they are, an empty table stays empty, and nothing is shuffled.
         """
         found = map_texts(text_of(text), self._identify, "struct<lang: string, score: double>")
         return unpack(pack(docs, found=found), lang_pred=F.col("found.lang"), score=F.col("found.score"))

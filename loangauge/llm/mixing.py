@@ -45,6 +45,7 @@ class Mixer:
 
     Null is a source of its own, and a null text has no words. Documents are taken whole, so a source misses
     its target by at most half of one document. Rows equal in id and text tie in rank and count as one such.
+    Other columns play no part, whatever their names, and an empty table gives an empty result.
     """
 
     weight: Column

@@ -41,7 +41,8 @@ class JaccardJoin:
 
     Words are split at white space and lower-cased. A text of fewer than ``width`` words is linked only with
     those of the same words, so null, empty and blank texts form one class. Repeated rows are linked like
-    any other copies.
+    any other copies, and a class whose ids are all null has a null ``class_id``. Other columns play no part,
+    whatever their names, and an empty table gives an empty result.
     """
 
     threshold: float = 0.8

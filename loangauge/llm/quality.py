@@ -61,7 +61,8 @@ class QualityModel:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the probability that the whole text is good. Nothing is shuffled.
 
-        Equal texts score alike. A null or empty text offers no evidence and scores like the shortest texts.
+        Equal texts score alike. A null or empty text offers no evidence and scores like a typical one.
+        An earlier ``score`` is replaced, other columns stay as they are, and an empty table stays empty.
         """
         return docs.withColumn("score", map_texts(text_of(text), self._scores, "double"))
 

@@ -48,6 +48,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
 
     Identifiers of different kinds may overlap; all are listed, by start, and one that lies inside another
     leaves no mark of its own. A null text has no spans and becomes empty. Equal texts get equal results.
+    Other columns stay as they are, whatever their names, and an empty table stays empty.
     """
     texts = _texts(docs, text)
     mentions = materialize(find_matches(texts, policy.identifiers, policy.reach + 1))

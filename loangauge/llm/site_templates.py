@@ -68,7 +68,8 @@ def extract_main_text(
     comments, cannot recur and is recognised by its markup, as is everything on a host with few pages.
 
     Null or empty html gives an empty text, and a null url leaves only the markup to go by. Of articles
-    that tie, the first is taken. Repeated rows each get their text.
+    that tie, the first is taken. Pages of any length or depth are read whole, and repeated rows each get
+    their text. Other columns stay as they are, and an empty table stays empty.
     """
 
     def extract(hosts: pa.Array, sources: pa.Array, templates: pa.Array) -> pa.Array:

@@ -45,6 +45,7 @@ class ToxicityModel:
         """Add ``score``, the probability that the whole text is toxic. Nothing is shuffled.
 
         Equal texts score alike, and a null or empty text is scored with all its features at 0.
+        An earlier ``score`` is replaced, other columns stay as they are, and an empty table stays empty.
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.toxic_share))
