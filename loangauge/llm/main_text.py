@@ -13,6 +13,13 @@ FURNITURE_WORDS = frozenset(
     "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
     "related replies reply respond search share sidebar social sponsor sponsored subscribe toolbar topbar".split()
 )
+# Words in the names of an article's own parts, within which a header is not the site's.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+# Class names that tell something about an element instead of what it is, such as "has-sidebar" or "tag-social".
+REMARK = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+# The heading of a box of reader comments, in English, German, French and Spanish.
+COMMENTS_HEADING = re.compile(r"[\W\d]*(?:comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*")
+TABLE_TAGS = frozenset("table tbody td tr".split())
 LIST_TAGS = frozenset("div ol td ul".split())
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -58,16 +65,18 @@ class Page:
         while pending:
             element, in_article = pending.pop()
             yield element
-            in_article = in_article or _is_article(element) or _is_main(element)
-            children = reversed(_elements_in(element))
-            pending += [(child, in_article) for child in children if not self._is_furniture(child, in_article)]
+            for child in reversed(_elements_in(element)):
+                words = _name_words(child)
+                inside = in_article or _is_article(child) or _is_main(child) or not ARTICLE_WORDS.isdisjoint(words)
+                if not self._is_furniture(child, words, inside):
+                    pending.append((child, inside))
 
-    def _is_furniture(self, element: Element, in_article: bool) -> bool:
+    def _is_furniture(self, element: Element, words: list[str], in_article: bool) -> bool:
         if element in self._around_article or (element in self._headed and 2 * element.size > self._root.size):
             return False
-        words = _name_words(element)
         is_site_header = not in_article and (element.tag == "header" or "header" in words)
-        return is_site_header or element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+        is_marked = element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+        return is_site_header or is_marked or _is_headed_as_comments(element)
 
     def _share(self, element: Element) -> float:
         return self._template.get(element.fingerprint, 0.0)
@@ -101,9 +110,11 @@ class Page:
             return article
 
         article = self._root
+        around_paragraphs = _with_ancestors([element for element in weights if element.tag == "p"])
         while parts := [child for child in _elements_in(article) if weights.get(child)]:
             largest = max(parts, key=weights.get)
-            if weights[largest] < UNMARKED_SHARE * weights[article] or not _stands_apart(largest, parts):
+            is_region = _stands_apart(largest, parts, holds_paragraphs=largest in around_paragraphs)
+            if weights[largest] < UNMARKED_SHARE * weights[article] or not is_region:
                 break
             article = largest
         return article
@@ -151,9 +162,19 @@ def _shape(element: Element) -> tuple:
     return element.tag, element.attributes.get("class")
 
 
-def _stands_apart(box: Element, parts: list[Element]) -> bool:
-    """Whether a box is a region of the layout, and not one of a run of paragraphs or sections."""
+def _is_headed_as_comments(element: Element) -> bool:
+    first = next((child for child in element.children if not isinstance(child, str)), None)
+    if first is None or first.tag not in ("h2", "h3", "h4"):
+        return False
+    heading = "".join(child for child in first.children if isinstance(child, str))
+    return COMMENTS_HEADING.fullmatch(heading.lower()) is not None
+
+
+def _stands_apart(box: Element, parts: list[Element], holds_paragraphs: bool) -> bool:
+    """Whether a box is a region of the layout, and not one of a run of paragraphs, sections or cells of data."""
     others = [part for part in parts if part is not box]
+    if box.tag in TABLE_TAGS:
+        return holds_paragraphs and not any(part.tag in PROSE - TABLE_TAGS for part in others)
     is_in_run = any(part.tag in PROSE or part.tag not in BLOCKS or _shape(part) == _shape(box) for part in others)
     return box.tag in BLOCKS - PROSE and not is_in_run
 

@@ -44,6 +44,9 @@ def texts_by_id(spark, rows):
         (f"<div><h1>T</h1><p>a</p><p>b</p></div><div><p>{'a long remark ' * 9}</p></div>", "T\na\nb"),
         ("<div><h1>T</h1><p>by me</p></div><div><p>all the rest of the story", "T\nby me\nall the rest of the story"),
         ("<table><tr><td><a>Home</a> | <a>News</a><td>the story</table>", "the story"),
+        ('<div class="post has-comments"><header><h2>T</h2></header><p>b</p></div>', "T\nb"),
+        ("<div><p>a</p></div><div><h3>Comments (2)</h3><p>a remark that is far longer</p></div>", "a"),
+        ("<table><tr><td><p>about<td><p>the story</p><p>goes on</p></table>", "the story\ngoes on"),
         ("<article>first</article><article>other</article>", "first"),
         ("<nav>only a menu</nav>", ""),
         ("<p>cut <a href='x", "cut"),
