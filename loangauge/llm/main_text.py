@@ -155,7 +155,7 @@ def _name_words(element: Element) -> list[str]:
     if not element.attributes:
         return []
     names = " ".join([element.attributes.get(name, "") for name in ("class", "id", "role")])
-    return [word.lower() for word in NAME_WORD.findall(names)]
+    return [word.lower() for word in NAME_WORD.findall(REMARK.sub("", names))]
 
 
 def _shape(element: Element) -> tuple:
