@@ -6,7 +6,7 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,20 @@ from pyspark.sql.types import StructType
 # Small enough for the arrays derived from a piece of text to stay near the processor's cache.
 PIECE_BYTES = 256 * 1024
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 1024 * 1024
+
+
+def limit_batches() -> None:
+    """Have Spark send rows to Python in small batches, unless the session has chosen a size.
+
+    Ten thousand documents make a batch of tens of megabytes, of which each task holds several copies
+    outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def map_texts(text: Column, compute: Callable[[list[str]], pa.Array], result_type: str) -> Column:
     """The column that ``compute`` derives from non-null texts, given a few whole texts at a time."""
@@ -23,6 +37,7 @@ def map_texts(text: Column, compute: Callable[[list[str]], pa.Array], result_typ
         cuts = [0, *np.flatnonzero(np.diff(pieces)) + 1, len(texts)]
         return pa.concat_arrays([compute(texts[start:end].to_pylist()) for start, end in pairwise(cuts)])
 
+    limit_batches()
     return F.arrow_udf(run, result_type)(text)
 
 
@@ -39,6 +54,7 @@ def map_rows(
         while some := list(islice(made, batch_rows)):
             yield pa.RecordBatch.from_pylist(some, arrow_result)
 
+    limit_batches()
     return rows.mapInArrow(run, result)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.llm.batches import map_texts
+from loangauge.llm.batches import limit_batches, map_texts
 from loangauge.llm.frames import pack, text_of, unpack
 from loangauge.llm.html_tree import BLOCKS, parse
 from loangauge.llm.main_text import Page
@@ -80,6 +80,7 @@ def extract_main_text(
             texts.append(Page(parse(source.as_py()), by_host[host], sitewide_share).main_text())
         return pa.array(texts, pa.string())
 
+    limit_batches()
     if templates is None:
         templates = site_templates(pages, url=url, html=html)
     on_site = lookup(pack(pages, host=_host(url)), templates, ["host"])
