@@ -37,9 +37,9 @@ def lookup(
     Otherwise both sides are shuffled, with the most frequent keys spread over many tasks.
     """
     table = materialize(table)
-    if _size_in_bytes(table) <= broadcast_limit:
+    if fits_broadcast(table, broadcast_limit):
         return left_join(rows, F.broadcast(table), on)
-    return _salted_join(rows, table, on)
+    return salted_join(rows, table, on)
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -47,11 +47,16 @@ def narrow_to(rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST
 
     Otherwise all rows stay, so the caller's result must not depend on it. ``keys`` is read twice.
     """
-    if _size_in_bytes(keys) <= broadcast_limit:
+    if fits_broadcast(keys, broadcast_limit):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return rows
 
 
+def fits_broadcast(table: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether the table is small enough to be sent to every executor."""
+    return _size_in_bytes(table) <= broadcast_limit
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """About what the table takes up as a hash table: a slot per value, plus the length of text and nested values."""
     texts = [
@@ -63,7 +68,7 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(total(sum((F.zeroifnull(F.octet_length(text)) for text in texts), slots))).first()[0]
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Split the rows of the commonest keys into buckets, by their share, that each get a copy of the key's entry."""
     commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
