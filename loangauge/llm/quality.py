@@ -23,7 +23,7 @@ EXCERPT_CHARACTERS = 4096
 FOLDS = 5
 
 # Every text is taken to come with this many more bytes of a typical one, so that a few words prove little.
-PRIOR_BYTES = 200
+PRIOR_BYTES = 50
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,14 @@ class Dictionaries:
 
     @classmethod
     def build(cls, texts: Sequence[str], labels: Sequence[int]) -> "Dictionaries":
-        """Both get the size that the rarer label can fill, so that neither wins by being larger."""
-        by_label = (dict.fromkeys(text for text, label in zip(texts, labels) if label == own) for own in (0, 1))
-        blocks = [[block for text in own for block in _blocks(text.encode())] for own in by_label]
+        """Both get the size that the rarer label can fill, so that neither wins by being larger.
+
+        Lines that occur under both labels, such as notices, are left out. One dictionary could pick such a
+        line by chance, and would then decide every short text that holds it.
+        """
+        by_label = [dict.fromkeys(text for text, label in zip(texts, labels) if label == own) for own in (0, 1)]
+        shared = set.intersection(*({line for text in own for line in text.split("\n")} for own in by_label))
+        blocks = [[block for text in own for block in _blocks(_without(shared, text).encode())] for own in by_label]
         size = min(DICTIONARY_BYTES, *(sum(map(len, own)) // 2 for own in blocks))
         return cls(*(_dictionary(own, size) for own in blocks))
 
@@ -114,6 +119,10 @@ def _per_byte(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarra
     return (saved + typical * PRIOR_BYTES) / (sizes + PRIOR_BYTES)
 
 
+def _without(lines: set[str], text: str) -> str:
+    return "\n".join(line for line in text.split("\n") if line not in lines)
+
+
 def _blocks(content: bytes) -> Iterator[bytes]:
     """All of ``content`` in blocks of about equal length."""
     count = -(-len(content) // BLOCK_BYTES)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loangauge.llm import queries
 from loangauge.llm.abuse_features import FEATURES, INSULTS, Lexicons, Reading
 from loangauge.llm.frames import labelled_sample
-from loangauge.llm.quality import train_quality_model
+from loangauge.llm.quality import Dictionaries, train_quality_model
 from loangauge.llm.toxicity import train_toxicity_model
 from loangauge.llm.words import WordList, hash_words
 from tests.llm.support import assert_clutter_is_intact, cluttered, documents, prose, table
@@ -59,6 +59,15 @@ def test_quality_is_judged_on_the_whole_text(spark, quality):
     assert values(quality.keep_good(docs, 0.3), "doc_id") == [0, 3]
 
 
+def test_a_notice_under_both_labels_is_no_evidence_of_quality():
+    notice = prose(900, 40, syllables="xa zu wi vo ye qu ch ph")
+    bad = [f"{junk(n, 120)}\n{notice}" for n in range(40)]
+    good = [prose(n, 120) + f"\n{notice}" * (n == 200) for n in range(40, 400)]
+    dictionaries = Dictionaries.build([*bad, *good], [0] * len(bad) + [1] * len(good))
+    (with_prose, with_junk), _ = dictionaries.savings([f"{prose(901, 30)}\n{notice}", f"{junk(902, 60)}\n{notice}"])
+    assert with_junk < 0 < with_prose
+
+
 def test_toxic_words_are_learned_and_found_in_new_forms_and_disguises(spark, toxicity):
     plain = abuse(501, 120)
     texts = [prose(500, 120), plain, plain.replace("zwyxel", "ZWYX3L"), f"{prose(502, 2000)} {abuse(503, 100_000)}"]
