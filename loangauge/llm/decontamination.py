@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loangauge.llm.batches import map_texts
-from loangauge.llm.frames import digest, pack, text_of, unpack
+from loangauge.llm.frames import digest, pack, sparse_lookup, text_of, unpack
 from loangauge.llm.question_templates import WINDOWS, windows
 from loangauge.operators.joins import lookup
 from loangauge.session import materialize
@@ -68,7 +68,7 @@ class Decontaminator:
 
     def _with_leaks(self, docs: DataFrame, text: str) -> DataFrame:
         leaks = self._leaks(self._runs(self._aligned_tokens(docs.select(text_of(text).alias("text")))))
-        return lookup(pack(docs, key=digest(text_of(text))), leaks, ["key"])
+        return sparse_lookup(pack(docs, key=digest(text_of(text))), leaks, "key")
 
     def _aligned_tokens(self, texts: DataFrame) -> DataFrame:
         """Every token of an item that a text matches at some ``shift``, with the ``old`` and ``new`` slot values."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loangauge.llm.batches import map_rows, map_texts, spread
 from loangauge.llm.chosen_paths import SAMPLED_BITS, ChosenPaths
 from loangauge.llm.components import connected_components
-from loangauge.llm.frames import digest, pack, sieve, text_of, unpack, with_group_values
+from loangauge.llm.frames import digest, pack, sieve, sparse_lookup, text_of, unpack, with_group_values
 from loangauge.llm.shingles import overlaps, shingle_sets, sketches
 from loangauge.operators.joins import lookup
 from loangauge.operators.ordering import top_rows
@@ -72,7 +72,7 @@ class JaccardJoin:
         signatures = self._signatures(docs)
         sets = self._classes_by_set(docs, signatures).select("set_key", "root")
         texts = lookup(signatures.select("key", "set_key"), sets, ["set_key"]).dropna().select("key", "root").distinct()
-        marked = lookup(pack(docs, id=F.col(self.doc_id), key=digest(text_of(self.text))), texts, ["key"])
+        marked = sparse_lookup(pack(docs, id=F.col(self.doc_id), key=digest(text_of(self.text))), texts, "key")
         winners = top_rows(marked.where("root IS NOT NULL"), ["root"], [F.asc_nulls_last("id"), "key"], 1)
         return unpack(marked.where("root IS NULL")).union(unpack(winners))
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loangauge.llm.frames import digest, pack, sieve, text_of, unpack
+from loangauge.llm.frames import digest, pack, sieve, sparse_lookup, text_of, unpack
 from loangauge.llm.identifiers import IDENTIFIERS, Identifier, find_matches
 from loangauge.operators.joins import lookup
 from loangauge.session import materialize
@@ -53,7 +53,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text: str = "text") ->
     texts = _texts(docs, text)
     mentions = materialize(find_matches(texts, policy.identifiers, policy.reach + 1))
     words = _find_terms(texts, _revealing_terms(texts, mentions, policy))
-    found = lookup(pack(docs, key=digest(text_of(text))), _edits(mentions.unionByName(words)), ["key"])
+    found = sparse_lookup(pack(docs, key=digest(text_of(text))), _edits(mentions.unionByName(words)), "key")
     original = text_of(F.col("row")[text])
     sanitised = F.when(F.col("spans").isNull(), original).otherwise(_edited(original))
     return unpack(found, spans=F.coalesce("spans", F.array()), sanitised=sanitised)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loangauge.llm.batches import map_rows, spread
-from loangauge.llm.frames import digest
+from loangauge.llm.frames import digest, sparse_lookup
 from loangauge.llm.seekable import SeekableReader, SeekableWriter
 from loangauge.llm.warc_records import RECORD, RESPONSE, REVISIT, format_record, parse_records
 from loangauge.operators.joins import lookup
@@ -108,7 +108,7 @@ def write_archive(
         .drop("copies")
     )
     original = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
-    records = lookup(keyed, originals, ["key"]).withColumn("original", original).drop("key")
+    records = sparse_lookup(keyed, originals, "key").withColumn("original", original).drop("key")
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundle, _bundles_uri(spark, folder), date, frame_bytes, level)

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loangauge.llm import queries
-from loangauge.llm.frames import sieve, with_group_values
+from loangauge.llm import frames, queries
+from loangauge.llm.frames import sieve, sparse_lookup, with_group_values
+from loangauge.llm.near_duplicates import JaccardJoin
 from loangauge.operators import joins
-from tests.llm.support import bag, prose, write_folder
+from tests.llm.support import assert_clutter_is_intact, bag, cluttered, documents, prose, write_folder
 from tests.support import values
 
 
@@ -56,3 +57,29 @@ def test_the_values_of_a_hot_group_return_in_many_tasks(spark):
 def test_a_sieve_loses_no_key_and_lets_few_others_through(spark):
     passed = sieve(spark.range(300_000), spark.range(100_000), "id")
     assert passed.where("id < 100000").count() == 100_000 < passed.count() < 101_000
+
+
+@pytest.mark.parametrize(("most_keys", "most_moved"), [(frames.MOST_SIEVED_KEYS, 210), (0, 20_000)])
+def test_a_lookup_beyond_the_broadcast_limit_moves_few_rows(spark, monkeypatch, most_keys, most_moved):
+    monkeypatch.setattr(frames, "fits_broadcast", lambda table: False)
+    monkeypatch.setattr(frames, "MOST_SIEVED_KEYS", most_keys)
+    moved = []
+
+    def counting_join(rows, table, on):
+        moved.append(rows.count())
+        return joins.salted_join(rows, table, on)
+
+    monkeypatch.setattr(frames, "salted_join", counting_join)
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 10000, 0) AS key")
+    entries = spark.range(0, 10_000, 100).selectExpr("nullif(id, 0) AS key", "id + 1 AS value")
+    expected = {(n, n % 10_000 + 1 if n % 100 == 0 else None): 1 for n in range(20_000)}
+    assert bag(sparse_lookup(rows, entries, "key"), "id", "value") == expected
+    assert 200 <= sum(moved) <= most_moved
+
+
+def test_near_copies_are_dropped_alike_beyond_the_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr(frames, "fits_broadcast", lambda table: False)
+    docs = cluttered(documents(spark, [prose(1, 90), f"{prose(1, 90)} too", prose(2, 90), None, ""]))
+    kept = JaccardJoin().keep_one_per_class(docs).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 2, 3]
+    assert_clutter_is_intact(kept)
