@@ -16,7 +16,7 @@ from loangauge.schemas import LOAN_PORTFOLIO, layout
 from loangauge.session import shared_folder, small_table
 from loangauge.sources.files import Location, Scratch
 from loangauge.sources.parquet import read_stored
-from loangauge.sources.stored import BatchLog, MergedTable, checked_name, in_partitions, replace_partitions
+from loangauge.sources.stored import BatchLog, MergedTable, checked_name, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ class StoredKpis:
         deliveries = BatchLog(self.spark, f"{self.folder}/deliveries", KPI_COLUMNS, MONTH)
         deliveries.write(delivery, rows)
         months = deliveries.partitions(delivery)
-        touched = deliveries.read().where(in_partitions(MONTH, months))
+        touched = deliveries.read_partitions(months)
         replace_partitions(_monthly_kpis(current_book(touched)), f"{self.folder}/figures", MONTH)
         done.write_text(f"{len(months)} months refreshed\n")
         log.info("Delivery %s refreshed %d months", delivery, len(months))

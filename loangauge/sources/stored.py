@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loangauge.schemas import TEXT, layout
+from loangauge.session import small_table
 from loangauge.sources.files import Location
 from loangauge.sources.parquet import read_stored
 
@@ -71,6 +72,15 @@ class BatchLog:
         """All rows written so far, each with the name of its ``batch``."""
         return read_stored(self.spark, self.path, layout(*self.schema, batch=TEXT))
 
+    def read_partitions(self, partitions: Sequence[Sequence[int]]) -> DataFrame:
+        """The rows of all batches in some written ``partitions``. The files of the others are not even listed."""
+        schema = layout(*self.schema, batch=TEXT)
+        if not partitions:
+            return small_table(self.spark, schema)
+        places = ("/".join(map("{}={}".format, self.partition_by, values)) for values in partitions)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/batch=*/{place}" for place in places)).select(*schema.names)
+
     def partitions(self, batch: str | int) -> list[tuple[int, ...]]:
         """The partitions in which a written batch has rows."""
         return Location(self.spark, self._folder(batch)).partitions(self.partition_by)

@@ -99,3 +99,17 @@ def test_a_refresh_skips_what_is_done_and_resumes_what_is_not(spark, tmp_path, m
     assert [resumed.refresh("first", first), resumed.refresh("second", second)] == [False, True]
     assert sorted(values(resumed.read(), "month", "live_loans", "aum_crores")) == sorted(KPIS)
     assert february_files(tmp_path / "figures") == untouched
+
+
+def test_a_refresh_lists_only_the_files_of_its_months(spark, tmp_path, monkeypatch, first, second):
+    kpis, current_book, listed = deliveries.StoredKpis(spark, str(tmp_path)), deliveries.current_book, set()
+    kpis.refresh("first", first)
+
+    def note_files(rows):
+        listed.update((Path(file).parts[-4], Path(file).parts[-2]) for file in rows.inputFiles())
+        return current_book(rows)
+
+    monkeypatch.setattr(deliveries, "current_book", note_files)
+    assert kpis.refresh("second", second) and kpis.refresh("empty", second.limit(0))
+    assert listed == {("batch=first", "month=1"), ("batch=second", "month=1"), ("batch=second", "month=3")}
+    assert sorted(values(kpis.read(), "month", "live_loans", "aum_crores")) == sorted(KPIS)
