@@ -11,6 +11,7 @@ from loangauge.schemas import COUNT, ID, LOAN_CSV_LINES, LOAN_RECORDS, TEXT, TOT
 from loangauge.session import cached, in_parallel
 from loangauge.sources.csv_lines import accepted_records, check_lines, file_audit, number_lines, rejected_lines
 from loangauge.sources.stored import BatchLog
+from loangauge.streaming.log import CompactedLog
 from loangauge.streaming.running import RunningJob, Trigger, start
 
 AUDIT = layout(
@@ -36,6 +37,7 @@ def ingest_received_files(lines: DataFrame, folder: str, trigger: Trigger = None
 
     ``lines`` are numbered already, or come ``with_origin`` from a text source and get ids that are unique
     within their ``batch``. A file must arrive whole within one batch, and is not taken again once audited.
+    The names taken so far are kept in a compacted log, so a batch never lists the three growing tables.
     The job's result is the audit table.
     """
 
@@ -44,12 +46,14 @@ def ingest_received_files(lines: DataFrame, folder: str, trigger: Trigger = None
 
     def handle_batch(arrived: DataFrame, batch: int) -> None:
         spark = arrived.sparkSession
-        audited = table(spark, "audit").read().where(F.col("batch") != str(batch)).select("file_name", "batch")
+        taken = CompactedLog(spark, f"{folder}/taken", layout(file_name=TEXT), key="file_name")
+        earlier = taken.before(batch).withColumn("is_taken", F.lit(True))
         numbered = arrived if "line_no" in arrived.columns else number_lines(arrived)
-        unseen = lookup(numbered, audited, ["file_name"]).where(F.col("batch").isNull())
+        unseen = lookup(numbered, earlier, ["file_name"]).where(F.col("is_taken").isNull())
         with cached(check_lines(unseen)) as checked:
             parts = {name: derive(checked) for name, (_, derive) in OUTPUTS.items()}
-            in_parallel(spark, *(partial(table(spark, name).write, batch, rows) for name, rows in parts.items()))
+            appends = (partial(table(spark, name).write, batch, rows) for name, rows in parts.items())
+            in_parallel(spark, *appends, partial(taken.write, batch, parts["audit"]))
 
     query = start(lines, folder, handle_batch, trigger)
     return RunningJob(query, lambda: table(lines.sparkSession, "audit").read().drop("batch"))

@@ -16,14 +16,15 @@ FAN_IN = 8
 
 @dataclass(frozen=True)
 class CompactedLog:
-    """Rows about loans, written a batch at a time and read from a few folders however many batches there were.
+    """Rows that are written a batch at a time and read from a few folders however many batches there were.
 
     The folders work like the digits of a counter: every ``FAN_IN`` folders of one level are merged into one
     of the next, after which later batches write over them. A million batches thus lie in at most fifty
     folders, and a row is rewritten once per level. A batch writes only to folders that the batches before
     it no longer need, so it can be stopped anywhere, also within a merge, and run again.
 
-    ``combine`` may reduce the rows of each folder that is written, for example to one per loan.
+    ``combine`` may reduce the rows of each folder that is written, for example to one per loan. Files are
+    sorted by ``key``, so that a search for a few keys can skip most of each.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class CompactedLog:
     schema: StructType
     partition_by: Sequence[str] = ()
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: str = "loan_id"
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Add the batch of that number, counted from 0, or replace it if it was the last to be written."""
@@ -73,7 +75,7 @@ class CompactedLog:
 
     def _store(self, rows: DataFrame, folder: str) -> None:
         rows = clustered(self.combine(rows).select(*self.schema.names), self.partition_by)
-        replace_folder(rows.sortWithinPartitions(*self.partition_by, "loan_id"), folder, self.partition_by)
+        replace_folder(rows.sortWithinPartitions(*self.partition_by, self.key), folder, self.partition_by)
 
     def _written(self) -> int:
         count = Location(self.spark, f"{self.path}/batches")

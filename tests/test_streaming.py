@@ -1,6 +1,7 @@
 """Streaming jobs, stopped after every delivery and made to run each batch twice."""
 
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loangauge.sources.csv_lines import HEADER
 from loangauge.sources.parquet import stream_input
+from loangauge.sources.stored import BatchLog
 from loangauge.streaming import log
 from loangauge.streaming.alerts import raise_npa_alerts
 from loangauge.streaming.book import track_loan_state, track_par, track_restated_aum
@@ -167,3 +169,14 @@ def test_each_file_is_ingested_once(spark, feed, tmp_path):
     assert sorted(values(audit)) == [("a.csv", True, 4, 1, 1, 2, 9.25), ("b.csv", False, 2, 0, 2, 0, 0)]
     assert values(spark.read.parquet(str(tmp_path / "job" / "accepted")), "line_id") == [2]
     assert sorted(values(spark.read.parquet(str(tmp_path / "job" / "quarantine")), "line_id")) == [3, 11, 12]
+
+
+@pytest.mark.usefixtures("early_merges")
+def test_taken_files_are_remembered_without_reading_the_audit(spark, feed, tmp_path):
+    lines, results = [], []
+    with patch.object(BatchLog, "read", autospec=True, side_effect=BatchLog.read) as read:
+        for number in range(3):
+            lines += file_lines(f"{number}.csv", HEADER, SOUND_LINE, first_id=10 * number)
+            results.append(feed(ingest_received_files, loan_csv_lines=lines).count())
+    assert results == [1, 2, 3] and read.call_count == len(results)
+    assert sorted(values(spark.read.parquet(str(tmp_path / "job" / "accepted")), "line_id")) == [1, 11, 21]
