@@ -9,16 +9,20 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}),
+    "documents": pa.schema(
+        {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    ),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}),
 }
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
     "row key id salt _salt position hash root size rank budget copies features prediction probability label found "
-    "host template spans edits coverage keep_id group_size text_sha256 payload original count a.b"
+    "host template spans edits coverage keep_id group_size text_sha256 payload original count a.b "
+    "vector length group digest tree index width part"
 ).split()
 
 
