@@ -18,6 +18,9 @@ QUERIES = (
     queries.benchmark_leaks,
     queries.source_mix,
     queries.archived_pages,
+    queries.whitened_embeddings,
+    queries.document_proofs,
+    queries.piece_encodings,
 )
 
 

@@ -1,7 +1,8 @@
 """Named corpus queries: each applies one operator, with the standard settings, to a folder of Parquet tables.
 
-The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark``, as far as a query needs them. Models are
-trained without a fixed part of the documents, which the result marks as ``held_out`` so that they can be judged.
+The folder holds ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``, as far as a query needs
+them. Models are trained without a fixed part of the documents, which the result marks as ``held_out`` so that
+they can be judged.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,16 @@ from loangauge.llm.decontamination import Decontaminator
 from loangauge.llm.exact_dedup import find_copies
 from loangauge.llm.identifiers import IDENTIFIERS
 from loangauge.llm.language_id import train_language_model
+from loangauge.llm.manifest import build_manifest
 from loangauge.llm.mixing import Mixer, cycled_weights
 from loangauge.llm.near_duplicates import JaccardJoin
+from loangauge.llm.pieces import PieceTokenizer
 from loangauge.llm.quality import QualityModel, train_quality_model
 from loangauge.llm.sanitisation import ACTIONS, sanitise
 from loangauge.llm.site_templates import extract_main_text
 from loangauge.llm.toxicity import train_toxicity_model
 from loangauge.llm.warc import write_archive
+from loangauge.llm.whitening import fit_whitening
 from loangauge.session import new_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -120,6 +124,28 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 32 leading components, each with unit variance."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return fit_whitening(embeddings).apply(embeddings).select("vec_id", "whitened")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The root of all documents, and for each the proof that it belongs to that root."""
+    return build_manifest(read_table(spark, folder, "documents")).proofs()
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of SentencePiece ids, and digests of those ids and of the text they decode to."""
+    tokenizer = PieceTokenizer(spark)
+    return tokenizer.decode(tokenizer.encode(read_table(spark, folder, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
