@@ -14,6 +14,8 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 BYTES_PER_SLOT = 16
 SALTED_KEYS = 1_000
 SALT_BUCKETS = 4_096
+# A sieve is broadcast as at most this many longs, whatever the number of its keys.
+SIEVE_WORDS = 2**20
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -52,6 +54,18 @@ def narrow_to(rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST
     return rows
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``on`` may be in ``keys``, and those whose surely is not. Neither is shuffled.
+
+    Each key sets one bit of a sieve. A million keys let 1.5% of the other rows through, and more let more.
+    """
+    word, bit = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(SIEVE_WORDS)), F.pmod(F.xxhash64(on), 64).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("sieve_bits")
+    words = F.broadcast(keys.groupBy(word.alias("sieve_word")).agg(marks))
+    passes = (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def fits_broadcast(table: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure whether the table is small enough to be sent to every executor."""
     return _size_in_bytes(table) <= broadcast_limit

@@ -67,6 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """A scan with its partitions fixed, so that every pass numbers its rows alike. Nothing is stored.
+
+    Spark would otherwise split the files anew for each pass, by the number of cores that it has then.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def counted(rows: DataFrame, store: Callable[[DataFrame], Result]) -> tuple[Result, int]:
     """Store ``rows``, and count them on the way instead of in another job."""
     seen = Observation()

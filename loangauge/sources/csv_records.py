@@ -1,22 +1,20 @@
 """Strict reading of CSV tables, in many tasks per file even if quoted fields hold line breaks.
 
 Files are read in blocks of lines. A record runs on from a line with an odd number of quotes to the next
-such line, so counting those lines in each block tells the few lines that have to be joined again.
+such line, however far away that is. Only the lines of such records are shuffled, to be joined again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loangauge.operators.joins import lookup
-from loangauge.session import materialize
+from loangauge.operators.joins import sift, stack
+from loangauge.operators.ordering import fold_earlier_rows
+from loangauge.session import materialize, pinned
 from loangauge.sources.csv_lines import parse_records, with_origin
 
 BLOCK = ["file_name", "block_start"]
 
-# A field that seems to run on for longer is a quote that was never closed, and fails the read.
-MOST_LINES_PER_RECORD = 100_000
-
 
 class UnreadableTable(ValueError):
     """A CSV table is unfinished, or has an unknown header or a row that does not fit it."""
@@ -30,7 +28,7 @@ def read_strictly(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """
     header = ",".join(schema.names)
     lines = with_origin(spark.read.text(path, lineSep="\n")).withColumn("line_id", F.monotonically_increasing_id())
-    records = _rejoined(materialize(lines)) if _checked_for_line_breaks(lines, header) else lines
+    records = _rejoined(pinned(lines), len(schema)) if _checked_for_line_breaks(lines, header) else lines
     without_return = F.expr("if(endswith(raw_line, '\\r'), left(raw_line, length(raw_line) - 1), raw_line)")
     content = records.where(~F.col("raw_line").isin("", "\r", header, f"{header}\r"))
     parsed = parse_records(content.withColumn("raw_line", without_return), schema)
@@ -40,10 +38,13 @@ def read_strictly(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return checked.select(*schema.names)
 
 
+def _occurrences(sign: str) -> Column:
+    return F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit(sign)))
+
+
 def _opens_or_closes() -> Column:
     """Whether a line has an odd number of quotes."""
-    line = F.col("raw_line")
-    return line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+    return F.col("raw_line").contains('"') & (_occurrences('"') % 2 == 1)
 
 
 def _checked_for_line_breaks(lines: DataFrame, header: str) -> bool:
@@ -62,30 +63,48 @@ def _checked_for_line_breaks(lines: DataFrame, header: str) -> bool:
     return bool(worst and worst.edges)
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
-    """One ``raw_line`` per record. Only the lines of records that span several are shuffled."""
-    earlier = F.sum(F.size("edges")).over(Window.partitionBy("file_name").orderBy("block_start")) - F.size("edges")
-    runaway = F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed")))
-    spanning = (
-        lines.groupBy(BLOCK)
-        .agg(
-            F.min("line_id").alias("first"),
-            F.max("line_id").alias("last"),
-            F.sort_array(F.collect_list(F.when(_opens_or_closes(), F.col("line_id")))).alias("edges"),
-        )
-        .withColumn("earlier", earlier)
-        # A record that is open at the start of a block goes on from its first line, and one at the end to its last.
-        .withColumn("edges", F.expr("concat(array_repeat(first, int(earlier % 2)), edges, array(last))"))
-        .where("size(edges) > 1")
-        .selectExpr(
-            "file_name",
-            "inline(transform(sequence(0, int(size(edges) div 2) - 1), n -> "
-            "struct(earlier div 2 + n AS record, edges[2 * n] AS first, edges[2 * n + 1] AS last)))",
-        )
-        .withColumn("last", F.when(F.expr("last - first") < MOST_LINES_PER_RECORD, F.col("last")).otherwise(runaway))
-        .select("record", F.explode(F.sequence("first", "last")).alias("line_id"))
-    )
-    marked = lookup(lines, spanning, ["line_id"])
+def _rejoined(lines: DataFrame, fields: int) -> DataFrame:
+    """One ``raw_line`` per record.
+
+    Nearly every line of a longer record shows that by itself: it has an odd number of quotes or too few
+    commas. Only a line that could pass for a record inside a quoted field has to be found by its number.
+    """
+    is_fragment = _opens_or_closes() | (_occurrences(",") < fields - 1)
+    outline = materialize(_outline(lines, is_fragment))
+    whole, enclosed = lines.where(~is_fragment), materialize(_enclosed_lines(outline))
+    pieces = outline.where("line_id IS NOT NULL").select(*lines.columns, "record")
+    if not enclosed.isEmpty():
+        suspects, whole = sift(whole, enclosed, "line_id")
+        pieces = stack([pieces, materialize(suspects.join(enclosed, "line_id", "left"))])
     in_order = F.sort_array(F.collect_list(F.struct("block_start", "line_id", "raw_line"))).raw_line
-    joined = marked.where("record IS NOT NULL").groupBy("file_name", "record").agg(F.array_join(in_order, "\n"))
-    return marked.where("record IS NULL").select("file_name", "raw_line").union(joined.drop("record"))
+    joined = pieces.where("record IS NOT NULL").groupBy("file_name", "record")
+    records = [whole, pieces.where("record IS NULL"), joined.agg(F.array_join(in_order, "\n").alias("raw_line"))]
+    return stack(rows.select("file_name", "raw_line") for rows in records)
+
+
+def _outline(lines: DataFrame, is_fragment: Column) -> DataFrame:
+    """The fragments, each with its ``record`` in the file if it is in one, and whether that ``stays_open`` after it.
+
+    The other lines of a block shrink to one leading row, with the numbers of the ``first`` and ``last`` of them.
+    """
+    fragment = (F.when(is_fragment, F.col(name)).alias(name) for name in ("line_id", "raw_line"))
+    rows = lines.groupBy(*BLOCK, *fragment).agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    edges = rows.withColumn("edge", _opens_or_closes().eqNullSafe(True).cast("int"))
+    counted = fold_earlier_rows(edges, ["file_name"], ["line_id"], F.col("block_start"), F.sum, {"earlier": "edge"})
+    return counted.fillna({"earlier": 0}).selectExpr(
+        "*", "(earlier + edge) % 2 = 1 AS stays_open", "if(earlier % 2 + edge > 0, earlier div 2, NULL) AS record"
+    )
+
+
+def _enclosed_lines(outline: DataFrame) -> DataFrame:
+    """The ``line_id`` and ``record`` of each line that is no fragment but comes while a quote is open."""
+    block = Window.partitionBy(BLOCK)
+    last_whole = F.max(F.when(F.col("line_id").isNull(), F.col("last")).otherwise(-1)).over(block)
+    gaps = outline.withColumns(
+        {
+            "gap_start": F.coalesce(F.col("line_id") + 1, "first"),
+            "gap_end": F.least(F.lead("line_id").over(block.orderBy("line_id")) - 1, last_whole),
+        }
+    )
+    inside = gaps.where("stays_open AND gap_start <= gap_end")
+    return inside.select("record", F.explode(F.sequence("gap_start", "gap_end")).alias("line_id"))

@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -42,6 +43,10 @@ def posting(loan_id, period, due, collected, **other):
     return in_month(period, loan_id=loan_id, amount_due=due, amount_collected=collected, **usual | other)
 
 
+def valuation(loan_id, asset_id, period, value):
+    return in_month(period, loan_id=loan_id, asset_id=asset_id, asset_type="Property", realisable_value=value)
+
+
 def file_lines(name, *texts, first_id=1):
     """The lines of one received file."""
     return [
@@ -90,6 +95,21 @@ def values(rows, *columns):
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 
+def shuffled(spark, action):
+    """The result of ``action``, and the rows and bytes that Spark's tasks wrote to shuffles while it ran."""
+    context, label = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(label, "measured")
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(label) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = list(map(store.lastStageAttempt, stages))
+    return result, sum(own.shuffleWriteRecords() for own in attempts), sum(own.shuffleWriteBytes() for own in attempts)
+
+
 def run_sql(folder, text):
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:

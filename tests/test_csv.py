@@ -10,14 +10,17 @@ from hypothesis import strategies as st
 
 from loangauge.jobs.load import UnreadableTable, load_tables
 from loangauge.jobs.screening import screen_loans, screen_received_lines
+from loangauge.operators import joins
 from loangauge.plans.quality import collections_reconciliation, loan_anomaly_scores
 from loangauge.schemas import LOAN_RECORDS
+from loangauge.session import materialize
+from loangauge.sources import csv_records
 from loangauge.sources.csv_lines import HEADER, accepted_records, check_lines, read_lines
 from loangauge.sources.csv_records import read_strictly
 from loangauge.sources.csv_tables import export_csv, write_csv, write_csv_tables
 from loangauge.sources.parquet import publish, read_input
 from tests.hand_worked import hand_worked_tables
-from tests.support import SOUND_LINE, file_lines, loan, loan_table, table, values
+from tests.support import SOUND_LINE, file_lines, loan, loan_table, shuffled, table, values
 
 TROUBLESOME_TEXT = st.text(st.sampled_from(list('a ,"\\\n\r\t#\0\ufeff\u2028\x85é😀')), max_size=6)
 PLAIN_FILES = {
@@ -150,6 +153,31 @@ def test_one_file_with_quoted_line_breaks_is_read_in_many_tasks(spark, tmp_path_
     assert len({row.task for row in rows}) > 5
 
 
+def test_a_field_of_any_number_of_lines_loads(spark, plain_folder):
+    address = "line\n" * 150_000
+    (plain_folder / "loan_portfolio.csv").write_text(f"{HEADER}\n" + SOUND_LINE.replace("Metro", f'"{address}"'))
+    loaded = load_tables(spark, str(plain_folder), str(plain_folder / "loaded"))
+    assert values(loaded.loan_portfolio, "geography") == [address]
+
+
+@pytest.mark.parametrize("address", ["one\ntwo\nthree", f"one\n{SOUND_LINE}\nthree"], ids=["plain", "like a record"])
+def test_plain_lines_are_neither_shuffled_nor_stored_at_any_size(spark, tmp_path, monkeypatch, address):
+    stored = []
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda table: joins.BROADCAST_LIMIT_BYTES + 1)
+    monkeypatch.setattr(csv_records, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    records = [SOUND_LINE.replace("Metro", f'"{address}"'), *[SOUND_LINE] * 999] * 20
+    (tmp_path / "loans.csv").write_text("\n".join([HEADER, *records]))
+    found, moved, _ = shuffled(spark, lambda: values(read_strictly(spark, str(tmp_path), LOAN_RECORDS), "geography"))
+    assert Counter(found) == {address: 20, "Metro": 19_980}
+    assert 0 < moved < 500 and sum(rows.count() for rows in stored) < 200
+
+
+def test_a_quote_that_is_never_closed_is_named(spark, tmp_path):
+    (tmp_path / "open.csv").write_text("\n".join([HEADER, SOUND_LINE.replace("Metro", '"Metro'), SOUND_LINE]))
+    with pytest.raises(UnreadableTable, match="open.csv has a quote that is never closed"):
+        read_strictly(spark, str(tmp_path), LOAN_RECORDS)
+
+
 def test_each_line_gets_the_first_verdict_that_applies(spark):
     cases = {
         SOUND_LINE: "accepted",
