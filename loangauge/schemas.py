@@ -51,6 +51,9 @@ COLLECTION_RECORDS = layout(
 )
 COLLECTIONS = layout(*COLLECTION_RECORDS, posted_at=MOMENT)
 
+LOAN_AGREEMENTS = layout(loan_id=ID, month=INT, year=INT, tenure_months=INT)
+COLLATERAL_VALUATIONS = layout(loan_id=ID, asset_id=ID, month=INT, year=INT, asset_type=TEXT, realisable_value=MONEY)
+
 PROFIT_LOSS = layout(
     month=INT, year=INT, net_interest_income=MONEY, opex=MONEY, provisions=MONEY, pat=MONEY, net_margin=PERCENT
 )

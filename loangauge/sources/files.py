@@ -14,6 +14,7 @@ class Location:
     """A file or folder, local or remote."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
         self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -27,9 +28,8 @@ class Location:
         """The full address, with its scheme, by which other machines and libraries find this location."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
-    def has_content(self) -> bool:
-        """Whether this is a file of at least one byte."""
-        return self.exists() and self._system.getFileStatus(self._path).getLen() > 0
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
 
     def write_text(self, text: str) -> None:
         """Create or replace a small file."""
@@ -39,6 +39,12 @@ class Location:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Create or replace a small file in one step, so that it is never found half written."""
+        draft = Location(self._spark, f"{self._path.toString()}.draft")
+        draft.write_text(text)
+        draft.publish_as(self._path.toString())
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path)
@@ -47,8 +53,8 @@ class Location:
         finally:
             stream.close()
 
-    def parquet_columns(self) -> list[str] | None:
-        """The columns in one file of this table, with its partition columns; None if it has no file.
+    def parquet_columns(self) -> tuple[list[str], list[str]] | None:
+        """This table's partition columns, and the columns in one of its files; None if it has no file.
 
         Letting Spark infer the schema tells the same, but takes a job.
         """
@@ -63,7 +69,7 @@ class Location:
                     pending.append((entry.getPath(), [*partitions, name] if is_partition else partitions))
                     continue
                 schema = parquet.ParquetFileReader.readFooter(self._settings, entry).getFileMetaData().getSchema()
-                return [*partitions, *map(schema.getFieldName, range(schema.getFieldCount()))]
+                return partitions, list(map(schema.getFieldName, range(schema.getFieldCount())))
         return None
 
     def find(self, pattern: str) -> list[str]:
@@ -72,7 +78,7 @@ class Location:
 
     def check_replaceable(self) -> None:
         """Refuse a path that holds anything but an earlier table's part files, which overwriting would wipe out."""
-        if self._system.isFile(self._path) or len(self._matches("*")) > len(self._matches(WRITTEN_BY_SPARK)):
+        if self.is_file() or len(self._matches("*")) > len(self._matches(WRITTEN_BY_SPARK)):
             raise FileExistsError(f"{self._path.toString()} is not the output of an earlier run; choose another path")
 
     def partitions(self, columns: Sequence[str]) -> list[tuple[int, ...]]:

@@ -1,9 +1,11 @@
 """Parquet tables: the input folder, and results that are stored whole."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from loangauge import schemas
 from loangauge.session import small_table
@@ -12,6 +14,8 @@ from loangauge.sources.files import Location
 INPUT_SCHEMAS = {
     "loan_portfolio": schemas.LOAN_PORTFOLIO,
     "collections": schemas.COLLECTIONS,
+    "loan_agreements": schemas.LOAN_AGREEMENTS,
+    "collateral_valuations": schemas.COLLATERAL_VALUATIONS,
     "profit_loss": schemas.PROFIT_LOSS,
     "risk_metrics": schemas.RISK_METRICS,
     "loan_csv_lines": schemas.LOAN_CSV_LINES,
@@ -59,7 +63,7 @@ class ReportingTables:
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``: one file, or a folder that may be partitioned by year and month.
 
-    Those of ``OPTIONAL_COLUMNS`` that it lacks read as null, and the lack of any other is an error.
+    Those of ``OPTIONAL_COLUMNS`` that it lacks read as null, and the lack of any other, in any file, is an error.
     """
     path, schema = _checked_path(spark, folder, name), INPUT_SCHEMAS[name]
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
@@ -127,8 +131,36 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
 
 def _checked_path(spark: SparkSession, folder: str, name: str) -> str:
     path = f"{folder}/{name}.parquet"
-    if stored := Location(spark, path).parquet_columns():
-        present = {*map(str.lower, stored), *OPTIONAL_COLUMNS}
-        if missing := [column for column in INPUT_SCHEMAS[name].names if column not in present]:
-            raise MissingColumn(f"{path} lacks the column {', '.join(missing)}")
+    table = Location(spark, path)
+    if stored := table.parquet_columns():
+        partitions, columns = stored
+        exempt = {*map(str.lower, partitions), *OPTIONAL_COLUMNS}
+        required = [field for field in INPUT_SCHEMAS[name] if field.name not in exempt]
+        _require(required, path, columns)
+        for file in () if table.is_file() else _suspect_files(spark, path, required):
+            _require(required, file, Location(spark, file).parquet_columns()[1])
     return path
+
+
+def _require(required: list[StructField], path: str, columns: list[str]) -> None:
+    if missing := [field.name for field in required if field.name not in map(str.lower, columns)]:
+        raise MissingColumn(f"{path} lacks the column {', '.join(missing)}")
+
+
+def _suspect_files(spark: SparkSession, path: str, required: list[StructField]) -> Iterator[str]:
+    """The files that may lack a column, from one distributed pass over their footers.
+
+    A missing column is read as an extreme value, which is then searched for. The statistics in the footer
+    of a complete file rule that value out, so none of its rows is read.
+    """
+    markers = {field.name: _extreme_value(field.dataType) for field in required}
+    marked = [StructField(own.name, own.dataType, metadata={"EXISTS_DEFAULT": markers[own.name]}) for own in required]
+    rows = spark.read.schema(StructType(marked)).parquet(path)
+    found = rows.where(" OR ".join(f"{name} = {marker}" for name, marker in markers.items()))
+    return (unquote(file) for (file,) in found.select("_metadata.file_path").distinct().toLocalIterator())
+
+
+def _extreme_value(kind: DataType) -> str:
+    if isinstance(kind, DecimalType):
+        return f"-{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale}"
+    return {schemas.INT: str(-(2**31)), schemas.ID: str(-(2**63)), schemas.TEXT: "'\U0010ffff'"}[kind]

@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 from loangauge.sources.csv_lines import HEADER
-from tests.support import in_month, loan, periods, posting
+from tests.support import in_month, loan, periods, posting, valuation
 
 # No table has a row in September 2023.
 MONTHS = [period for period in periods("2023-01", 18) if period != "2023-09"]
@@ -18,6 +18,7 @@ BILLS = [10, 10, 10, 2.5, 0.01, 0, -2.5, None]
 RATES = [12, 8.5, 19.99, 100, 100.01, 0, -2, -1200, None]
 NEAR_LIMITS = [5, 5.01, 14.99, 15, 55, 70, 71, None]
 RATIOS = [0.5, 0.125, 0.3333, 1, 1.2, 0.0001, 0, -0.05, None]
+TENURES = [1, 6, 12, 240, 241, 270, 360, 2147483640, 0, -30, None]
 
 # The first of these does not exist on New York's clocks, and the second exists twice.
 MOMENTS = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(2024, 6, 30, 23, 59, 59, 999_999)]
@@ -46,6 +47,11 @@ def awkward_tables(seed=7):
             for loan_id in range(400)
         ],
         **_plans(draw),
+        "loan_agreements": [
+            in_month(draw.choice(MONTHS[:6]), loan_id=loan_id, tenure_months=draw.choice(TENURES))
+            for loan_id in range(3, 80)
+        ],
+        "collateral_valuations": _valuations(draw),
     }
 
 
@@ -100,6 +106,16 @@ def _postings(draw):
     return _with_repeats(draw, [*rows, posting(100, "2022-08", None, None, posted_at=MOMENTS[0])])
 
 
+def _valuations(draw):
+    rows = [
+        valuation(loan_id, asset_id, period, draw.choice(BALANCES))
+        for loan_id in range(5, 80)
+        for asset_id in range(draw.choice([0, 1, 1, 2, 25]))
+        for period in draw.sample(periods("2021-11", 40), draw.choice([1, 2, 5]))
+    ]
+    return _with_repeats(draw, rows)
+
+
 def _monthly(draw, columns, choices):
     months = ["2022-07", "2022-08", "2022-10", *draw.sample(MONTHS, 14), "2024-08"]
     return [in_month(period, **{name: draw.choice(choices) for name in columns}) for period in months]

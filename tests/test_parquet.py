@@ -1,12 +1,13 @@
 """Input tables that lack columns, and published tables whose replacement fails."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from loangauge.plans.reporting import par
 from loangauge.sources import parquet
 from loangauge.sources.parquet import OPTIONAL_COLUMNS, MissingColumn, publish, read_published, stream_input
-from tests.support import loan, loan_table, values
+from tests.support import arrow_table, deliver, loan, loan_table, values
 
 
 def failing_midway(spark):
@@ -28,6 +29,22 @@ def test_only_delivery_details_may_be_missing(spark, tmp_path, partition_by):
         stream_input(spark, str(tmp_path), "loan_portfolio")
 
 
+@pytest.mark.parametrize("column", ["dpd_bucket", "status", "outstanding_amount", "loan_id"])
+@pytest.mark.parametrize("short_file", ["a 1.parquet", "b 1.parquet"])
+def test_one_file_without_a_column_is_found_wherever_it_lies(spark, tmp_path, column, short_file):
+    rows, folder = arrow_table("loan_portfolio", [loan(1, "2024-01", dpd=30)]), tmp_path / "loan_portfolio.parquet"
+    folder.mkdir()
+    for name in ("a 1.parquet", "b 1.parquet"):
+        pq.write_table(rows.drop_columns(column) if name == short_file else rows, folder / name)
+    with pytest.raises(MissingColumn, match=column):
+        par(spark, str(tmp_path))
+
+
+def test_extreme_values_do_not_pass_for_missing_columns(spark, tmp_path):
+    deliver(tmp_path, "loan_portfolio", [loan(-(2**63), "2024-01", dpd=-(2**31), geography="\U0010ffff")])
+    assert values(par(spark, str(tmp_path)), "par_30_pct") == [0]
+
+
 def test_a_write_that_fails_midway_leaves_the_previous_table(spark, tmp_path):
     path = str(tmp_path / "table")
     for edition in (1, 2):
