@@ -3,9 +3,10 @@
 Each table expects one writer at a time.
 """
 
+import json
 import operator
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loangauge.schemas import TEXT, layout
+from loangauge.schemas import INT, TEXT, layout
 from loangauge.session import small_table
 from loangauge.sources.files import Location
 from loangauge.sources.parquet import read_stored
@@ -91,13 +92,14 @@ class BatchLog:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A partitioned table at ``<folder>/table`` into which changes are merged.
+    """A partitioned table in ``folder`` into which changes are merged.
 
     ``combine`` reduces stored and new rows to one row per key. It must give the same result when a row
     comes twice, which makes replaying a merge harmless.
 
-    Spark swaps partitions one after another, so a stop in between could lose one. The merged partitions
-    are therefore saved to ``<folder>/pending`` first, and an unfinished swap is repeated from there.
+    Each partition has two slots, and the small file ``manifest.json`` tells which of them counts. A merge
+    writes its partitions once, into their other slots, and then replaces the manifest in one rename. It thus
+    takes effect whole or not at all, and the table must be read through ``read``.
     """
 
     spark: SparkSession
@@ -106,37 +108,29 @@ class MergedTable:
     partition_by: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
 
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/table"
-
     def read(self) -> DataFrame:
-        """The table as the last merge left it, or would have left it had it not been stopped."""
-        stored = read_stored(self.spark, self.path, self.schema)
-        if not self._swap_flag.has_content():
-            return stored
-        pending = self._read_pending()
-        return stored.where(~self._partitions_of(pending)).unionByName(pending)
+        """The table as the last finished merge left it."""
+        return self._read(self._slots())
 
     def merge(self, changes: DataFrame) -> None:
         """Merge ``changes``, reading and rewriting only the partitions that they touch."""
-        if self._swap_flag.has_content():
-            self._swap()
-        touched = read_stored(self.spark, self.path, self.schema).where(self._partitions_of(changes))
-        self.combine(touched.unionByName(changes)).write.mode("overwrite").parquet(f"{self.folder}/pending")
-        self._swap_flag.write_text("The pending partitions are complete but not yet in the table.")
-        self._swap()
+        slots, touched = self._slots(), list(map(tuple, changes.select(*self.partition_by).distinct().collect()))
+        stored = self._read({partition: slots[partition] for partition in touched if partition in slots})
+        spare = {partition: 1 - slots.get(partition, 1) for partition in touched}
+        slot = in_partitions(self.partition_by, filter(spare.get, spare)).cast("int")
+        merged = self.combine(stored.unionByName(changes)).withColumn("slot", slot)
+        replace_partitions(merged, f"{self.folder}/slots", ["slot", *self.partition_by])
+        self._manifest.replace_text(json.dumps(sorted((slots | spare).items())))
 
     @property
-    def _swap_flag(self) -> Location:
-        return Location(self.spark, f"{self.folder}/swap-due")
-
-    def _read_pending(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.folder}/pending", self.schema)
+    def _manifest(self) -> Location:
+        return Location(self.spark, f"{self.folder}/manifest.json")
 
-    def _swap(self) -> None:
-        replace_partitions(self._read_pending(), self.path, self.partition_by)
-        self._swap_flag.write_text("")
+    def _slots(self) -> dict[tuple[int, ...], int]:
+        listed = json.loads(self._manifest.read_text()) if self._manifest.exists() else []
+        return {tuple(partition): slot for partition, slot in listed}
 
-    def _partitions_of(self, rows: DataFrame) -> Column:
-        return in_partitions(self.partition_by, rows.select(*self.partition_by).distinct().collect())
+    def _read(self, slots: Mapping[tuple[int, ...], int]) -> DataFrame:
+        is_current = in_partitions(["slot", *self.partition_by], ((slot, *place) for place, slot in slots.items()))
+        both = read_stored(self.spark, f"{self.folder}/slots", layout(*self.schema, slot=INT))
+        return both.where(is_current).drop("slot")

@@ -82,6 +82,4 @@ class CompactedLog:
         return int(count.read_text()) if count.exists() else 0
 
     def _note_written(self, batches: int) -> None:
-        draft = Location(self.spark, f"{self.path}/batches.draft")
-        draft.write_text(str(batches))
-        draft.publish_as(f"{self.path}/batches")
+        Location(self.spark, f"{self.path}/batches").replace_text(str(batches))

@@ -51,11 +51,20 @@ def test_a_backlog_is_cut_by_the_quarter_of_loading(first, second):
 def test_a_merge_leaves_other_months_alone(spark, tmp_path, first, second):
     book = deliveries.stored_book(spark, str(tmp_path))
     book.merge(first)
-    untouched = february_files(book.path)
+    untouched = sorted(tmp_path.glob("slots/*/year=2024/month=2/*"))
     book.merge(second)
     book.merge(second.limit(0))
-    assert balances(spark.read.parquet(book.path)) == BOOK
-    assert february_files(book.path) == untouched
+    assert balances(book.read()) == BOOK
+    assert untouched and sorted(tmp_path.glob("slots/*/year=2024/month=2/*")) == untouched
+
+
+def test_a_merge_writes_each_row_once_and_disturbs_no_reader(spark, tmp_path, first, second):
+    book = deliveries.stored_book(spark, str(tmp_path))
+    book.merge(first)
+    earlier, reading = set(tmp_path.rglob("*.parquet")), book.read()
+    book.merge(second)
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - earlier)).count() == 3
+    assert balances(reading) == balances(first)
 
 
 def test_order_and_repeats_of_deliveries_do_not_matter(spark, tmp_path, first, second):
@@ -65,7 +74,7 @@ def test_order_and_repeats_of_deliveries_do_not_matter(spark, tmp_path, first, s
     assert balances(book.read()) == BOOK
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, tmp_path, monkeypatch, first, second):
+def test_a_stop_in_the_middle_of_a_merge_changes_nothing(spark, tmp_path, monkeypatch, first, second):
     book, replace_partitions = deliveries.stored_book(spark, str(tmp_path)), stored.replace_partitions
     book.merge(first)
 
@@ -76,11 +85,10 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, tmp_path, monkeyp
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(stored, "replace_partitions", swap_half)
         book.merge(second)
-    assert balances(spark.read.parquet(book.path)) < BOOK
-    assert balances(book.read()) == BOOK
+    assert balances(book.read()) == balances(first)
 
     deliveries.stored_book(spark, str(tmp_path)).merge(second)
-    assert balances(spark.read.parquet(book.path)) == BOOK
+    assert balances(book.read()) == BOOK
 
 
 def test_a_refresh_skips_what_is_done_and_resumes_what_is_not(spark, tmp_path, monkeypatch, first, second):
