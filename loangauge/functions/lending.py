@@ -24,6 +24,10 @@ STATES = (*map(str, DPD_BUCKETS), CLOSED, WRITTEN_OFF)
 
 STANDARD_TENURE_MONTHS = 36
 
+# No loan is agreed for longer, so a greater tenure was entered in days.
+LONGEST_TERM_MONTHS = 240
+DAYS_PER_MONTH = 30
+
 # Planning assumptions: lending grows linearly from the base year and swings once a year.
 BASE_YEAR = 2022
 YEARLY_GROWTH = 0.18
@@ -106,6 +110,12 @@ def annuity(principal: Column, yearly_rate_pct: Column, months: int = STANDARD_T
     )
 
 
+def agreed_term(tenure: Column) -> Column:
+    """The months of an agreed term, also of one that was given in days; null if it is neither."""
+    in_days = (tenure > 0) & (tenure % DAYS_PER_MONTH == 0)
+    return F.when(tenure.between(1, LONGEST_TERM_MONTHS), tenure).when(in_days, (tenure / DAYS_PER_MONTH).cast("int"))
+
+
 def season() -> Column:
     """Where a row's month lies on the yearly wave: 1 in March, -1 in September."""
     return F.sin(2 * math.pi * F.col("month") / 12)

@@ -70,6 +70,11 @@ def quarter_of(number: Column | str) -> Column:
     return F.format_string("%04d-Q%d", year, F.ceil(month / 3))
 
 
+def midnight(number: Column, days_later: int = 0) -> Column:
+    """The moment, without zone, at which the month of that number begins, or so many days after it."""
+    return F.date_add(F.make_date(*year_and_month(number).values(), F.lit(1)), days_later).cast("timestamp_ntz")
+
+
 def epoch_micros(moment: Column | str) -> Column:
     """Microseconds from 1970 to a timestamp without zone, whatever the session's zone and its clock changes."""
     elapsed = column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")

@@ -24,6 +24,12 @@ def latest_month(rows: DataFrame) -> Month:
     return Month.numbered(rows.agg(F.max(month_no())).first()[0] or 0)
 
 
+def years_of(rows: DataFrame) -> range:
+    """The years from the first to the last that has a row."""
+    first, last = rows.agg(F.min("year"), F.max("year")).first()
+    return range(0) if first is None else range(first, last + 1)
+
+
 def current_book(loans: DataFrame) -> DataFrame:
     """The latest-loaded version of each loan's month."""
     return top_rows(loans, LOAN_MONTH, [F.desc("loaded_at")], 1).drop("position")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loangauge.operators import concentration, history, movement, prudential, sketches
-from loangauge.sources.parquet import read_input
+from loangauge.operators import collateral, concentration, history, movement, prudential, sketches, terms
+from loangauge.sources.parquet import read_input, read_inputs
 
 
 def aum_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +46,16 @@ def asset_classification(spark: SparkSession, folder: str) -> DataFrame:
     return prudential.asset_classification(read_input(spark, folder, "loan_portfolio"))
 
 
+def collateral_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan-to-value and unsecured balance of every live loan in every month."""
+    return collateral.collateral_cover(*read_inputs(spark, folder, "loan_portfolio", "collateral_valuations"))
+
+
+def term_overruns(spark: SparkSession, folder: str) -> DataFrame:
+    """The months in which loans were still live after their agreed term, and the loans of unknown term."""
+    return terms.term_overruns(*read_inputs(spark, folder, "loan_portfolio", "loan_agreements"))
+
+
 def geo_npa_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Each geography's share of non-performing balances against its share of the book."""
     return concentration.geo_npa_concentration(read_input(spark, folder, "loan_portfolio"))
