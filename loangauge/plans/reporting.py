@@ -28,9 +28,7 @@ WITH postings AS (
     GROUP BY ALL
 )
 SELECT year, customer_segment, loan_count, double(due) AS total_due, double(collected) AS total_collected,
-       -- Cut to whole thousandths of a percent first, so that the quotient is rounded only once.
-       double(round(try_divide(100000 * collected - try_mod(100000 * collected, due), due) * 0.001, 2))
-           AS collection_efficiency_pct
+       double(pct(collected, due)) AS collection_efficiency_pct
 FROM segments
 """
 
