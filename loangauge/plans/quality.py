@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loangauge.jobs.screening import screen_loans, screen_received_lines
 from loangauge.models import anomalies
-from loangauge.operators import history, quality
+from loangauge.operators import differences, history, quality
 from loangauge.session import new_folder
 from loangauge.sources.csv_lines import accepted_records, check_lines
 from loangauge.sources.parquet import read_input, read_inputs
@@ -47,6 +47,11 @@ def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
     return quality.restatement_impact(read_input(spark, folder, "loan_portfolio"))
 
 
+def book_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows in which the book differs from what was known when its latest month began."""
+    return differences.book_diff(read_input(spark, folder, "loan_portfolio"))
+
+
 def month_spine_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a live loan was not reported."""
     return history.reporting_gaps(read_input(spark, folder, "loan_portfolio"))
