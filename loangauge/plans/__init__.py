@@ -12,7 +12,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loangauge.plans import forecasts, preparation, quality, receivables, reporting, risk, upkeep
+from loangauge.plans import forecasts, preparation, profitability, quality, receivables, reporting, risk, upkeep
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -21,7 +21,7 @@ def named_plans() -> dict[str, Plan]:
     """Every named query, by name."""
     return {
         name: plan
-        for module in (reporting, preparation, risk, receivables, quality, upkeep, forecasts)
+        for module in (reporting, preparation, risk, receivables, profitability, quality, upkeep, forecasts)
         for name, plan in vars(module).items()
         if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
     }
