@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loangauge.jobs.bureau import export_to_bureau, exported_months
 from loangauge.jobs.deliveries import KPI_COLUMNS, StoredKpis, quarterly_deliveries, stored_book
+from loangauge.jobs.managed_book import consolidate_book
 from loangauge.operators import history
 from loangauge.session import new_folder
-from loangauge.sources.parquet import publish, read_input
+from loangauge.sources.parquet import publish, read_input, read_inputs
 
 
 def loan_book_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +29,18 @@ def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return figures.read()
 
 
+def managed_book_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store own, purchased and partners' loans as one book, and give its monthly KPIs by source."""
+    sources = read_inputs(spark, folder, "loan_portfolio", "loan_tape", "loan_csv_lines")
+    return consolidate_book(*sources, new_folder(spark, "managed-book")).read("kpis")
+
+
+def bureau_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every borrower's loan histories as yearly credit-bureau submissions, and read them back."""
+    loans, collections = read_inputs(spark, folder, "loan_portfolio", "collections")
+    return exported_months(export_to_bureau(loans, collections, new_folder(spark, "bureau")))
+
+
 def loan_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the spans in which each loan kept its status and bucket."""
     spans = history.status_history(read_input(spark, folder, "loan_portfolio"))
