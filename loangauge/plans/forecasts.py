@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loangauge.models import behaviour, clusters, credit_loss, migration, volumes
+from loangauge.models import behaviour, clusters, credit_loss, migration, value_at_risk, volumes
 from loangauge.operators import cashflows
 from loangauge.sources.parquet import read_input, read_inputs
 
@@ -27,6 +27,11 @@ def expected_credit_loss(spark: SparkSession, folder: str) -> DataFrame:
     return credit_loss.expected_credit_loss(*read_inputs(spark, folder, "loan_portfolio", "collections", "profit_loss"))
 
 
+def default_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the performing book could default within a bad year, at four levels of confidence."""
+    return value_at_risk.default_value_at_risk(read_input(spark, folder, "loan_portfolio"))
+
+
 def npa_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each performing loan's chance of going bad within six months, tested on the last six."""
     return behaviour.npa_risk_model(*read_inputs(spark, folder, "loan_portfolio", "collections"))

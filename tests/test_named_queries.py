@@ -9,6 +9,8 @@ from tests.support import assert_matches_sql
 
 PLANS = named_plans()
 STATED = [name for name in PLANS if sql_statement(name)]
+# An empty book has a value at risk of zero at every level.
+NEVER_EMPTY = ["default_value_at_risk"]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
@@ -21,6 +23,6 @@ def test_query_matches_its_sql(spark, request, tables, name):
     assert not UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in (*STATED, *NEVER_EMPTY)])
 def test_estimate_of_empty_tables_is_empty(spark, empty_folder, name):
     assert PLANS[name](spark, empty_folder).collect() == []
