@@ -1,6 +1,7 @@
 """Starting a streaming job, and carrying state from one of its batches to the next."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,13 @@ from loangauge.streaming.log import CompactedLog
 # Keyword arguments of ``DataStreamWriter.trigger``, such as {"availableNow": True}.
 Trigger = Mapping[str, object] | None
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -41,6 +49,19 @@ def start(
     return writer.foreachBatch(handle_batch).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts in this block a RocksDB state store, unless the session has chosen its own."""
+    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def keep_published(
     totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame], trigger: Trigger = None
 ) -> RunningJob:

@@ -1,21 +1,11 @@
 """Rolling dues and receipts from the stream of postings."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loangauge.functions.money import as_doubles, total
 from loangauge.operators.kpis import efficiency_columns
-from loangauge.streaming.running import RunningJob, Trigger, keep_published
-
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from loangauge.streaming.running import RunningJob, Trigger, keep_published, state_on_disk
 
 
 def track_collection_windows(postings: DataFrame, folder: str, trigger: Trigger = None, days: int = 7) -> RunningJob:
@@ -38,18 +28,5 @@ def track_collection_windows(postings: DataFrame, folder: str, trigger: Trigger
         .groupBy(F.col("posted_at").cast("date").alias("day"))
         .agg(F.count("*").alias("postings"), F.sum("due").alias("due"), F.sum("collected").alias("collected"))
     )
-    with _state_on_disk(postings.sparkSession):
+    with state_on_disk(postings.sparkSession):
         return keep_published(daily, folder, windows, trigger)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts in this block a RocksDB state store, unless the session has chosen its own."""
-    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -13,8 +13,10 @@ from loangauge.sources.stored import BatchLog
 from loangauge.streaming import log
 from loangauge.streaming.alerts import raise_npa_alerts
 from loangauge.streaming.book import track_loan_state, track_par, track_restated_aum
+from loangauge.streaming.deadlines import watch_deliveries
 from loangauge.streaming.ingest import ingest_received_files
 from loangauge.streaming.matching import track_collection_efficiency
+from loangauge.streaming.sessions import track_payment_sessions
 from loangauge.streaming.windows import track_collection_windows
 from tests.support import SOUND_LINE, deliver, file_lines, loan, posting, values
 
@@ -160,6 +162,44 @@ def test_a_loan_month_crowded_on_both_sides_counts_every_pair(feed):
     assert values(result) == [(2024, "Home", "Metro", pairs, pairs, pairs / 2, 50)]
 
 
+@pytest.mark.usefixtures("early_merges")
+def test_a_late_receipt_joins_two_sessions_and_withdraws_both(spark, feed, tmp_path):
+    def paid(offset, amount=1):
+        return posting(1, "2024-03", 0, amount, posted_at=NOON + offset)
+
+    gap = timedelta(days=45)
+    apart = [paid(0 * gap), paid(2 * gap, 2), paid(3 * gap + TICK, 4), paid(gap, 0), paid(gap, -1), paid(gap, None)]
+    before = sorted(values(feed(track_payment_sessions, collections=apart)))
+    assert [row[3:] for row in before] == [(1, 1), (1, 2), (1, 4)]
+    after = sorted(values(feed(track_payment_sessions, collections=[paid(gap, 8), paid(gap, 16), *apart])))
+    assert after == [(1, NOON, NOON + 2 * gap, 4, 27), before[2]]
+    changes = spark.read.parquet(str(tmp_path / "job" / "changes")).where("batch = 1").drop("batch")
+    assert set(values(changes)) == {(*before[0], "withdrawn"), (*before[1], "withdrawn"), (*after[0], "published")}
+
+
+def test_the_suspense_account_is_stored_as_one_row(spark, feed, tmp_path):
+    receipts = [posting(0, "2024-03", 0, 0.01, posted_at=NOON + timedelta(hours=hour)) for hour in range(9000)]
+    assert values(feed(track_payment_sessions, collections=receipts), "receipt_count", "total_collected") == [(9000, 90)]
+    assert spark.read.parquet(*map(str, (tmp_path / "job" / "sessions").rglob("*.parquet"))).count() == 1
+
+
+@pytest.mark.usefixtures("early_merges")
+def test_a_silent_loan_is_alerted_at_its_deadline_and_a_late_row_closes_the_alert(spark, feed, tmp_path):
+    def row(loan_id, period, moment, status="Active"):
+        return loan(loan_id, period, status=status, loaded_at=moment)
+
+    deadline, later = datetime(2024, 3, 6), datetime(2024, 3, 20)
+    january = [row(loan_id, "2024-01", datetime(2024, 2, 1)) for loan_id in (1, 2, 3, 4, 5)]
+    in_time = [row(2, "2024-02", deadline - TICK), row(3, "2024-01", deadline - TICK, "Closed")]
+    assert values(feed(watch_deliveries, loan_portfolio=january + in_time)) == []
+    raised = feed(watch_deliveries, loan_portfolio=[row(4, "2024-02", deadline)])
+    assert sorted(values(raised, "loan_id", "closed_at")) == [(1, None), (4, deadline), (5, None)]
+    late = [row(1, "2024-02", later, "Closed"), row(4, "2024-02", later), row(5, "2024-01", later, "Closed")]
+    closed = sorted(values(feed(watch_deliveries, loan_portfolio=late)))
+    assert closed == [(1, 2024, 2, deadline, later), (4, 2024, 2, deadline, deadline), (5, 2024, 2, deadline, None)]
+    assert spark.read.parquet(str(tmp_path / "job" / "alerts" / "level-0" / "slot-0")).count() == 1
+
+
 def test_each_file_is_ingested_once(spark, feed, tmp_path):
     # The junk line and the wrong header are made up for the test.
     sound = file_lines("a.csv", HEADER, SOUND_LINE, "junk", "")
