@@ -8,12 +8,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from loangauge.jobs.bureau import LOANS_PER_RECORD, export_to_bureau
 from loangauge.jobs.deliveries import StoredKpis, stored_book
+from loangauge.jobs.income import recognise_income
 from loangauge.jobs.kpi_batch import STANDARD_KPIS, Kpi, Outcome, run_kpi_batch, sql_kpi
 from loangauge.jobs.load import load_tables
+from loangauge.jobs.managed_book import consolidate_book
 from loangauge.jobs.prepare import prepare_source_tables
 from loangauge.jobs.report import ReportMeta, run_report
 from loangauge.jobs.screening import screen_loans, screen_received_lines
+from loangauge.operators.differences import COMPARED, diff_extracts
 from loangauge.operators.quality import control_totals
 from loangauge.operators.summaries import REPORTING_YEAR
 from loangauge.plans import named_plans, sql_statement
@@ -21,8 +25,8 @@ from loangauge.schemas import LOAN_PORTFOLIO
 from loangauge.session import start_session
 from loangauge.sources.csv_lines import read_lines, with_origin
 from loangauge.sources.csv_tables import write_csv
-from loangauge.sources.parquet import publish, read_input, read_reporting_tables, stream_input
-from loangauge.streaming import alerts, book, ingest, matching, windows
+from loangauge.sources.parquet import publish, read_input, read_inputs, read_reporting_tables, stream_input
+from loangauge.streaming import alerts, book, deadlines, ingest, matching, sessions, windows
 from loangauge.streaming.running import Trigger
 
 # Each streaming job with the tables that it follows.
@@ -31,16 +35,19 @@ STREAMS = {
     "restated-aum": (book.track_restated_aum, ["loan_portfolio"]),
     "loan-state": (book.track_loan_state, ["loan_portfolio"]),
     "npa-alerts": (alerts.raise_npa_alerts, ["loan_portfolio"]),
+    "missing-deliveries": (deadlines.watch_deliveries, ["loan_portfolio"]),
+    "payment-sessions": (sessions.track_payment_sessions, ["collections"]),
     "collection-windows": (windows.track_collection_windows, ["collections"]),
     "collection-efficiency": (matching.track_collection_efficiency, ["collections", "loan_portfolio"]),
 }
 
 CSV_FOLDER = "folder of <table>.csv tables"
 PARQUET_FOLDER = "folder of <table>.parquet tables"
+EDITIONS = "folder in which each run adds an edition and the file CURRENT names the latest"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code, which is 1 if a KPI failed."""
+    """Run one command and return its exit code, which is 1 if a KPI failed or two extracts differ."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loangauge").setLevel(logging.INFO)
@@ -115,6 +122,32 @@ def _refresh(options: argparse.Namespace) -> None:
     StoredKpis(start_session(), options.output).refresh(options.name, _delivery(options))
 
 
+def _diff(options: argparse.Namespace) -> int:
+    """Store the rows in which two extracts of the loan book differ."""
+    old, new = (start_session().read.parquet(path) for path in (options.old, options.new))
+    columns = [name for name in COMPARED if name not in options.ignore]
+    differing = publish(diff_extracts(old, new, columns), options.output).count()
+    print(f"{differing} rows differ")
+    return int(differing > 0)
+
+
+def _consolidate(options: argparse.Namespace) -> None:
+    """Store own, purchased and partners' loans as one book, with its monthly KPIs by source."""
+    sources = read_inputs(start_session(), options.input, "loan_portfolio", "loan_tape", "loan_csv_lines")
+    print(consolidate_book(*sources, options.output).path)
+
+
+def _income(options: argparse.Namespace) -> None:
+    """Store every loan's interest ledger and its reconciliation with the accounts."""
+    print(recognise_income(read_reporting_tables(start_session(), options.input), options.output).path)
+
+
+def _bureau(options: argparse.Namespace) -> None:
+    """Write the yearly submissions for a credit bureau."""
+    tables = read_inputs(start_session(), options.input, "loan_portfolio", "collections")
+    print(export_to_bureau(*tables, options.output, options.loans_per_record).path)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived since it last ran."""
     spark, (job, tables) = start_session(), STREAMS[options.job]
@@ -190,6 +223,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "Parquet delivery", "folder of the stored KPIs")
     refresh.add_argument("--name", required=True, help="name of the delivery; one that is done is skipped")
 
+    diff = command("diff", _diff, writes="folder to replace with the differing rows")
+    for extract in ("old", "new"):
+        diff.add_argument(extract, help=f"the {extract} extract, as Parquet")
+    diff.add_argument("--ignore", nargs="+", default=[], choices=COMPARED[3:], metavar="COLUMN")
+
+    command("consolidate", _consolidate, PARQUET_FOLDER, EDITIONS)
+    command("income", _income, PARQUET_FOLDER, EDITIONS)
+    bureau = command("bureau", _bureau, PARQUET_FOLDER, EDITIONS)
+    bureau.add_argument("--loans-per-record", type=int, default=LOANS_PER_RECORD)
+
     stream = command("stream", _stream, "folder of <table>.parquet folders", "folder for checkpoint, state and results")
     stream.add_argument("job", choices=STREAMS)
     receive = command("ingest", _ingest, "folder in which CSV files arrive", "folder for checkpoint and results")

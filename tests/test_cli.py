@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from loangauge.cli import main
+from loangauge.jobs.deliveries import stored_book
 from loangauge.plans import named_plans
 from loangauge.sources.csv_lines import HEADER
 from tests.support import SOUND_LINE, deliver, loan, run_sql, tuples, values
@@ -82,6 +83,23 @@ def test_a_delivery_is_validated_merged_summarised_and_streamed(spark, tmp_path,
     run("refresh", "--input", delivery, "--output", tmp_path / "kpis", "--name", "first")
     run("stream", "restated-aum", "--input", tmp_path, "--output", tmp_path / "stream")
     assert "1 rows accepted, 1 quarantined" in capsys.readouterr().out
-    assert values(spark.read.parquet(str(tmp_path / "book" / "table")), "outstanding_amount") == [300]
+    assert values(stored_book(spark, str(tmp_path / "book")).read(), "outstanding_amount") == [300]
     assert values(spark.read.parquet(str(tmp_path / "kpis" / "figures")), "aum_crores") == [3]
     assert values(spark.read.parquet(str(tmp_path / "stream" / "published")), "outstanding") == [300]
+
+
+def test_any_two_extracts_are_compared(spark, tmp_path):
+    deliver(tmp_path / "old", "loan_portfolio", [loan(1, "2024-01"), loan(2, "2024-01")])
+    deliver(tmp_path / "new", "loan_portfolio", [loan(2, "2024-01", geography="Rural"), loan(1, "2024-01")])
+    extracts = [tmp_path / side / "loan_portfolio.parquet" for side in ("old", "new")]
+    assert run("diff", *extracts, "--output", tmp_path / "diff", "--ignore", "geography") == 0
+    assert run("diff", *extracts, "--output", tmp_path / "diff") == 1
+    found = values(spark.read.parquet(str(tmp_path / "diff")), "geography", "old_count", "new_count")
+    assert sorted(found) == [("Metro", 1, 0), ("Rural", 0, 1)]
+
+
+@pytest.mark.parametrize(("command", "table"), [("consolidate", "book"), ("income", "ledger"), ("bureau", "report")])
+def test_a_run_prints_the_edition_that_it_published(spark, small_folder, tmp_path, capsys, command, table):
+    assert run(command, "--input", small_folder, "--output", tmp_path) == 0
+    edition = tmp_path / (tmp_path / "CURRENT").read_text()
+    assert capsys.readouterr().out.strip() == str(edition) and spark.read.parquet(str(edition / table)).count() > 0
