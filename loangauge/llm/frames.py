@@ -3,14 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.operators.joins import fits_broadcast, left_join, salted_join, stack
+from loangauge.operators.joins import SIEVE_WORDS, fits_broadcast, left_join, salted_join, sift, stack
 from loangauge.session import materialize
 
 # The salts that a group uses are noted as the bits of one long.
 SALTS = 64
 
-# A sieve is broadcast as at most this many longs, whatever the number of its keys.
-SIEVE_WORDS = 2**20
 # With so many keys a sieve lets two fifths of all other rows through, and hardly pays for another scan.
 MOST_SIEVED_KEYS = 32 * SIEVE_WORDS
 
@@ -56,11 +54,8 @@ def with_group_values(
 
 
 def sieve(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """All rows whose column ``on`` is in ``keys``, and a few others, found without a shuffle of ``rows``.
-
-    Each key sets one bit of a filter. A million keys let 1.5% of the other rows through, and more let more.
-    """
-    return _sifted(rows, keys, on, "left_semi")
+    """All rows whose column ``on`` is in ``keys``, and a few others, found without a shuffle of ``rows``."""
+    return sift(rows, keys, on)[0]
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
@@ -74,14 +69,8 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
         return left_join(rows, F.broadcast(table), [on])
     if table.count() > MOST_SIEVED_KEYS:
         return salted_join(rows, table, [on])
-    return stack([salted_join(sieve(rows, table, on), table, [on]), _sifted(rows, table, on, "left_anti")])
-
-
-def _sifted(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
-    word, bit = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(SIEVE_WORDS)), F.pmod(F.xxhash64(on), 64).cast("int")
-    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("sieve_bits")
-    words = F.broadcast(keys.groupBy(word.alias("sieve_word")).agg(marks))
-    return rows.join(words, (word == F.col("sieve_word")) & (F.bit_get("sieve_bits", bit) == 1), how)
+    suspects, others = sift(rows, table, on)
+    return stack([salted_join(suspects, table, [on]), others])
 
 
 def labelled_sample(

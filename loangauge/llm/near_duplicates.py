@@ -2,8 +2,9 @@
 
 Documents with the same shingles are merged first, so a million copies cost as much as one. Chosen paths
 then gather similar sets in buckets, and the pairs of each bucket are compared exactly, on whole texts.
-A large bucket is cut into blocks, each two of which form a tile that one task can hold. A tile reports one
-row per set, with its number of links and an edge towards its class, so pairs never become rows.
+In a crowded bucket, ``dense_buckets`` first settles the core of sets that are surely linked. What is left to
+compare is cut into blocks, each two of which form a tile that one task can hold. A tile reports one row per
+set, with its number of links and an edge towards its class, so pairs never become rows.
 """
 
 from collections.abc import Iterator
@@ -20,15 +21,18 @@ from pyspark.sql import functions as F
 from loangauge.llm.batches import map_rows, map_texts, spread
 from loangauge.llm.chosen_paths import SAMPLED_BITS, ChosenPaths
 from loangauge.llm.components import connected_components
+from loangauge.llm.dense_buckets import Pivots, cores
 from loangauge.llm.frames import digest, pack, sieve, sparse_lookup, text_of, unpack, with_group_values
 from loangauge.llm.shingles import overlaps, shingle_sets, sketches
-from loangauge.operators.joins import lookup
+from loangauge.operators.joins import lookup, stack
 from loangauge.operators.ordering import top_rows
 from loangauge.session import materialize
 
 SIGNATURE = "struct<set_key: binary, shingles: long, sketch: binary, bits: long>"
 TILE = ["leader", "low_block", "high_block"]
+# A block holds about so many shingles at most, and as many sets as so many small buckets.
 SHINGLES_PER_BLOCK = 500_000
+BUCKETS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,8 @@ class JaccardJoin:
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, the least id of its class as ``class_id``, and ``n_links``, the rows it is linked with."""
         signatures = self._signatures(docs)
-        classed = lookup(signatures.select("id", "set_key"), self._classes_by_set(docs, signatures), ["set_key"])
-        return classed.select(
+        sets = self._classes_by_set(docs, signatures, counts_links=True)
+        return lookup(signatures.select("id", "set_key"), sets, ["set_key"]).select(
             F.col("id").alias(self.doc_id),
             F.coalesce("class_id", "id").alias("class_id"),
             F.zeroifnull("n_links").alias("n_links"),
@@ -70,7 +74,7 @@ class JaccardJoin:
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """The row with the least id of each class, unchanged: a null id comes last, and of a tie any one stays."""
         signatures = self._signatures(docs)
-        sets = self._classes_by_set(docs, signatures).select("set_key", "root")
+        sets = self._classes_by_set(docs, signatures, counts_links=False).select("set_key", "root")
         texts = lookup(signatures.select("key", "set_key"), sets, ["set_key"]).dropna().select("key", "root").distinct()
         marked = sparse_lookup(pack(docs, id=F.col(self.doc_id), key=digest(text_of(self.text))), texts, "key")
         winners = top_rows(marked.where("root IS NOT NULL"), ["root"], [F.asc_nulls_last("id"), "key"], 1)
@@ -94,14 +98,14 @@ class JaccardJoin:
         signed = texts.select("id", digest("text").alias("key"), map_texts(F.col("text"), sign, SIGNATURE).alias("set"))
         return materialize(signed.select("id", "key", "set.*"))
 
-    def _classes_by_set(self, docs: DataFrame, signatures: DataFrame) -> DataFrame:
-        """The ``root`` node, ``class_id`` and ``n_links`` of every set that has copies or links."""
+    def _classes_by_set(self, docs: DataFrame, signatures: DataFrame, counts_links: bool) -> DataFrame:
+        """The ``root`` node and ``class_id`` of every set that has copies or links, and ``n_links`` if asked for."""
         alike = (F.min(name).alias(name) for name in ("id", "key", "shingles", "sketch", "bits"))
         merged = signatures.groupBy("set_key").agg(F.count("*").alias("copies"), *alike)
         sets = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
         buckets = ChosenPaths(self.threshold).buckets(sets, self.recall, self.bucket_size, self.seed)
-        tiles = self._tiles(docs, sets, buckets)
-        compared = materialize(map_rows(tiles, self._compare, "node long, other long, links long"))
+        members = buckets.join(sets.select("node", "key", "copies", "shingles"), "node")
+        compared = self._links(docs, members, counts_links)
         linked = (
             sets.select("node", "set_key", "id", "copies")
             .join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -113,30 +117,64 @@ class JaccardJoin:
         classed = with_group_values(linked, "root", "node", F.min("id").alias("class_id"))
         return classed.select("set_key", "root", "class_id", "n_links")
 
-    def _tiles(self, docs: DataFrame, sets: DataFrame, buckets: DataFrame) -> DataFrame:
-        """One text of each set in each of its tiles, with the ``earlier`` buckets that the set is also in."""
-        needed = F.greatest(F.count("*") / self.bucket_size, F.sum("shingles") / SHINGLES_PER_BLOCK)
-        blocks = F.least(F.ceil(needed), F.count("*")).cast("int").alias("blocks")
-        members = buckets.join(sets.select("node", "key", "copies", "shingles"), "node")
-        candidates = materialize(
-            with_group_values(members, "leader", "node", blocks)
-            .groupBy("key", "node", "copies")
-            .agg(F.sort_array(F.collect_list(F.struct("leader", "blocks"))).alias("buckets"))
-        )
+    def _links(self, docs: DataFrame, members: DataFrame, counts_links: bool) -> DataFrame:
+        """Rows of a ``node``, some of its ``links`` and an ``other`` node of its class."""
+        members = materialize(with_group_values(members, "leader", "node", F.count("*").alias("size")))
         texts = docs.select(text_of(self.text).alias("text")).withColumn("key", digest("text"))
+        texts = sieve(texts, members, "key").dropDuplicates(["key"])
+        crowded = members.where(F.col("size") > self.bucket_size)
+        if crowded.isEmpty():
+            members, in_cores = members.selectExpr("*", "binary(NULL) AS difference", "bigint(NULL) AS core"), []
+        else:
+            texts = materialize(texts)
+            differences = Pivots(self.threshold, self.width, counts_links).differences(texts.join(crowded, "key"))
+            described = members.join(differences.select("leader", "node", "difference"), ["leader", "node"], "left")
+            members = materialize(described.join(cores(differences), "node", "left"))
+            in_cores = [_links_within_cores(members)]
+        in_tiles = map_rows(self._tiles(members, texts), self._compare, "node long, other long, links long")
+        return materialize(stack([in_tiles, *in_cores]))
+
+    def _blocks(self, members: DataFrame) -> DataFrame:
+        """Add each member's ``block``, and the number of its ``partners``: the first so many blocks of its bucket.
+
+        The bucket's largest core comes last and meets only the others. A bucket with no others drops out.
+        """
+        load = F.coalesce(F.length("difference") / 8, "shingles") / SHINGLES_PER_BLOCK
+        room = F.sum(F.least(F.greatest(load, F.lit(1 / (BUCKETS_PER_BLOCK * self.bucket_size))), F.lit(1)))
+        layouts = (
+            members.groupBy("leader", "core")
+            .agg(room.alias("room"))
+            .groupBy("leader")
+            .agg(F.sum("room").alias("room"), F.expr("max(struct(room, core)) FILTER (WHERE core < 0) AS largest"))
+            .selectExpr(
+                "leader",
+                "largest.core AS inner_core",
+                "zeroifnull(ceil(largest.room)) AS inner_blocks",
+                "ceil(room - zeroifnull(largest.room)) AS outer_blocks",
+            )
+        )
+        is_inner, inner, outer = F.col("core") == F.col("inner_core"), F.col("inner_blocks"), F.col("outer_blocks")
+        block = F.when(is_inner, outer + F.pmod(F.xxhash64("key"), inner)).otherwise(F.pmod(F.xxhash64("key"), outer))
+        placed = lookup(members, layouts, ["leader"]).where(outer > 0)
+        return placed.withColumns({"block": block, "partners": F.when(is_inner, outer).otherwise(outer + inner)})
+
+    def _tiles(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Each set in each of its tiles, as a difference or else as a text, with its core and ``earlier`` buckets."""
+        bucket = F.struct("leader", "block", "partners", "difference")
         tiled = (
-            sieve(texts, candidates, "key")
-            .dropDuplicates(["key"])
-            .join(candidates, "key")
+            self._blocks(members)
+            .groupBy("key", "node", "copies", "shingles", "core")
+            .agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
+            .join(texts, "key")
             .select("*", F.posexplode("buckets").alias("place", "bucket"))
-            .withColumn("block", F.pmod(F.xxhash64("key"), "bucket.blocks"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("bucket.blocks") - 1)))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("bucket.partners") - 1)))
             .selectExpr(
                 "bucket.leader",
-                "least(block, partner) AS low_block",
-                "greatest(block, partner) AS high_block",
-                "slice(buckets.leader, 1, place) AS earlier",
-                *("block", "node", "copies", "text"),
+                "least(bucket.block, partner) AS low_block",
+                "greatest(bucket.block, partner) AS high_block",
+                "concat(array_compact(array(core)), slice(buckets.leader, 1, place)) AS earlier",
+                "if(bucket.difference IS NULL, text, NULL) AS text",
+                *("bucket.difference", "bucket.block", "node", "copies", "shingles"),
             )
         )
         return spread(tiled, *TILE)
@@ -144,12 +182,12 @@ class JaccardJoin:
     def _compare(self, rows: Iterator[dict]) -> Iterator[dict]:
         """Each linked set's ``links`` within a tile, and the least ``other`` node that it is connected with there.
 
-        A pair is counted only in the first bucket that it shares, and there only in the tile of its two blocks.
+        A pair that shares no core is counted in the first bucket that it shares, in the tile of its two blocks.
         """
         for (_, low_block, high_block), members in groupby(rows, itemgetter(*TILE)):
             tile = list(members)
             nodes, copies, blocks = (np.array([row[name] for row in tile]) for name in ("node", "copies", "block"))
-            is_similar = self._are_similar([row["text"] for row in tile])
+            is_similar = self._are_similar(tile)
             if not is_similar.any():
                 continue
             is_first_meeting = overlaps([np.array(row["earlier"], np.int64) for row in tile]) == 0
@@ -158,12 +196,26 @@ class JaccardJoin:
                 if count:
                     yield {"node": node, "other": other, "links": count}
 
-    def _are_similar(self, texts: list[str]) -> np.ndarray:
-        sets = [shingle_sets([text], self.width)[0] for text in texts]
-        sizes, shared = np.array(list(map(len, sets))), overlaps(sets)
+    def _are_similar(self, tile: list[dict]) -> np.ndarray:
+        """Where a bucket has no pivot, each set is its own difference from the empty one."""
+        differences = [
+            np.frombuffer(row["difference"], np.uint64) if row["text"] is None else self._shingles(row["text"])
+            for row in tile
+        ]
+        sizes, lengths = np.array([row["shingles"] for row in tile]), np.array(list(map(len, differences)))
+        shared = overlaps(differences) + ((sizes - lengths)[:, None] + (sizes - lengths)) / 2
         np.fill_diagonal(shared, 0)
         return shared / (sizes[:, None] + sizes - shared) >= self.threshold
 
+    def _shingles(self, text: str) -> np.ndarray:
+        return shingle_sets([text], self.width)[0]
+
+
+def _links_within_cores(members: DataFrame) -> DataFrame:
+    settled = members.where("core IS NOT NULL").select("core", "node", "copies").distinct()
+    whole = with_group_values(settled, "core", "node", F.sum("copies").alias("rows"), F.min("node").alias("other"))
+    return whole.selectExpr("node", "other", "rows - copies AS links")
+
 
 def _least_connected(is_linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """For each node, the least that it can reach."""

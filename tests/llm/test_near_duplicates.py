@@ -13,7 +13,7 @@ from loangauge.llm.components import connected_components
 from loangauge.llm.near_duplicates import JaccardJoin
 from loangauge.llm.shingles import sketches
 from tests.llm.support import assert_clutter_is_intact, bag, cluttered, documents, prose, table
-from tests.support import values
+from tests.support import shuffled, values
 
 
 def all_pairs(texts, threshold=0.8):
@@ -52,6 +52,24 @@ def test_crowded_buckets_are_split_or_tiled_and_each_link_counts_once(spark, thr
     assert bag(found) == all_pairs(texts, threshold)
 
 
+def test_a_core_and_its_fringe_give_the_links_and_classes_of_all_pairs(spark):
+    group = [edited(prose(1, 300), seed, 1 + seed % 9) for seed in range(150)]
+    texts, join = [*group, *group[:20]], JaccardJoin(recall=0.999, bucket_size=8)
+    expected = all_pairs(texts)
+    assert bag(join.classes(documents(spark, texts))) == expected
+    assert bag(join.keep_one_per_class(documents(spark, texts)), "doc_id") == {(least,): 1 for _, least, _ in expected}
+
+
+def test_the_shuffle_of_a_dense_group_grows_with_its_size_and_not_with_its_pairs(spark):
+    def bytes_moved(size):
+        docs = documents(spark, [edited(prose(1, 150), seed, 1) for seed in range(size)])
+        found, _, moved = shuffled(spark, lambda: bag(JaccardJoin().classes(docs), "class_id", "n_links"))
+        assert found == {(0, size - 1): size}
+        return moved
+
+    assert bytes_moved(6000) < 5 * bytes_moved(1500)
+
+
 @pytest.mark.parametrize("recall", [0.6, 0.99])
 def test_the_runs_reach_the_recall_for_pairs_right_at_the_threshold(recall):
     draw, paths = np.random.default_rng(0), ChosenPaths(0.8)
