@@ -4,6 +4,10 @@ Items and documents are cut into windows of their templates, and of their litera
 joined by hash. Windows that line up form a run. A run counts if its slots are *consistent*: a value that
 the item repeats is repeated in the document too, and different values stay different.
 
+Words that many items share, such as their instructions, are no evidence of any of them. Such windows stay out
+of the join, so a window of a document meets only a few items, however large the benchmark is. An item with
+too few words of its own for a window is searched for whole instead.
+
 A bit filter of fixed size, made of the benchmark's windows, keeps nearly all of the corpus out of the join.
 It lets every true match through, so a larger benchmark costs more but loses nothing.
 """
@@ -17,12 +21,13 @@ from pyspark.sql import functions as F
 
 from loangauge.llm.batches import map_texts
 from loangauge.llm.frames import digest, pack, sparse_lookup, text_of, unpack
-from loangauge.llm.question_templates import WINDOWS, windows
+from loangauge.llm.question_templates import WINDOWS, whole_readings, windows
 from loangauge.operators.joins import lookup
+from loangauge.operators.ordering import top_rows
 from loangauge.session import materialize
 
 PASSAGE = ["key", "is_template", "passage"]
-READING = [*PASSAGE, "item", "length"]
+READING = [*PASSAGE, "form", "family", "length"]
 
 
 @dataclass(frozen=True)
@@ -34,9 +39,13 @@ class Decontaminator:
     Reaching a limit exactly is enough. ``min_consistency`` below 1 forgives a value that the item repeats
     by chance. The filter has ``2 ** filter_bits`` bits; allow a hundred or more per word of the benchmark.
 
-    Case and punctuation are ignored. Null texts, and items or documents of fewer than ``window`` words,
-    match nothing. Repeated items count once, and equal documents get equal results. An item with a null id
-    counts but cannot be listed. Other columns stay as they are, and an empty table stays empty.
+    An item's own words are those outside the windows that more than ``max_sharing`` different items hold. With
+    fewer than ``window`` of them it must occur whole, and an item of up to three words must be the whole document.
+    Items of one template are told apart by their literal words; a match with yet other values names the first.
+
+    Case and punctuation are ignored, so null texts and those without a word match nothing. Repeated items count
+    once, and equal documents get equal results. An item with a null id counts but cannot be listed. Other
+    columns stay as they are, and an empty table stays empty.
     """
 
     benchmark: DataFrame
@@ -45,6 +54,7 @@ class Decontaminator:
     min_coverage: float = 0.7
     min_consistency: float = 0.8
     max_gap: int = 100
+    max_sharing: int = 8
     filter_bits: int = 26
     item_id: str = "item_id"
     item_text: str = "text"
@@ -67,23 +77,54 @@ class Decontaminator:
         return unpack(self._with_leaks(docs, text).where(F.col("coverage").isNull()))
 
     def _with_leaks(self, docs: DataFrame, text: str) -> DataFrame:
-        leaks = self._leaks(self._runs(self._aligned_tokens(docs.select(text_of(text).alias("text")))))
-        return sparse_lookup(pack(docs, key=digest(text_of(text))), leaks, "key")
-
-    def _aligned_tokens(self, texts: DataFrame) -> DataFrame:
-        """Every token of an item that a text matches at some ``shift``, with the ``old`` and ``new`` slot values."""
-        width, item_text = self.window, text_of(self.item_text)
-        item_windows = materialize(
-            self.benchmark.select(
-                F.struct(F.col(self.item_id).alias("id"), F.xxhash64(item_text).alias("wording")).alias("item"),
-                F.inline(map_texts(item_text, lambda items: windows(items, width), WINDOWS)),
-            )
+        readings = self._readings()
+        forms = top_rows(readings, ["form"], [F.asc_nulls_last("id"), "text"], 1).drop("position")
+        tokens = self._aligned_tokens(docs.select(text_of(text).alias("text")), self._own_windows(forms))
+        named = readings.where("NOT is_template").union(forms.where("is_template")).select("form", "id")
+        return sparse_lookup(pack(docs, key=digest(text_of(text))), self._leaks(self._runs(tokens), named), "key")
+
+    def _readings(self) -> DataFrame:
+        """Both readings of each item. Those that read alike have one ``form``, and a ``family`` shares the template."""
+        items = self.benchmark.select(F.col(self.item_id).alias("id"), text_of(self.item_text).alias("text"))
+        read = items.withColumn("both", map_texts(F.col("text"), whole_readings, WINDOWS))
+        readings = read.select("id", "text", F.get("both.hash", 1).alias("family"), F.inline("both"))
+        return materialize(readings.withColumnRenamed("hash", "form").drop("position"))
+
+    def _own_windows(self, forms: DataFrame) -> DataFrame:
+        """The windows that few forms share, or else the form as a whole.
+
+        ``length`` counts a form's own tokens. Those in a window are the ones from ``own_from`` to ``own_to``.
+        """
+        width, is_shared = self.window, F.col("sharing").isNotNull()
+        both = map_texts(F.col("text"), lambda items: windows(items, width), WINDOWS)
+        cut = forms.select("form", "family", F.col("is_template").alias("reading"), F.inline(both))
+        cut = materialize(cut.where("is_template = reading"))
+        sharing = cut.groupBy("hash").agg(F.count_distinct("form").alias("sharing"))
+
+        form, shared_at = Window.partitionBy("form"), F.when(is_shared, F.col("position"))
+        before = F.max(shared_at).over(form.orderBy("position").rowsBetween(Window.unboundedPreceding, -1))
+        after = F.min(shared_at).over(form.orderBy(F.desc("position")))
+        shared_tokens = F.sum(F.when(is_shared, F.col("position") + width - F.col("own_from")).otherwise(0))
+        own = (
+            lookup(cut, sharing.where(F.col("sharing") > self.max_sharing), ["hash"])
+            .withColumns({"own_from": F.greatest(before + width, "position"), "own_to": F.least(after, "length") - 1})
+            .withColumn("length", F.col("length") - shared_tokens.over(form))
+            .where(~is_shared & (F.col("length") >= width))
+            .select("form", "family", "hash", "position", "length", "slots", "own_from", "own_to")
+            .withColumn("is_whole", F.lit(False))
         )
-        place = F.struct("item", "length", "position", "slots")
-        index = item_windows.groupBy("hash").agg(F.collect_set(place).alias("places"))
+        # A template of a few words would fit too many sentences, so a short item counts only literally.
+        others = forms.join(own, "form", "left_anti").where(~F.col("is_template") | (F.col("length") >= width))
+        whole = others.selectExpr("form", "family", "form", "0", "length", "slots", "0", "length - 1", "true")
+        return materialize(own.union(whole))
+
+    def _aligned_tokens(self, texts: DataFrame, item_windows: DataFrame) -> DataFrame:
+        """Every own token of a form that a text matches at some ``shift``, with the ``old`` and ``new`` slot values."""
+        place = F.struct("form", "family", "length", "position", "slots", "own_from", "own_to")
+        index = item_windows.groupBy("hash").agg(F.collect_list(place).alias("places"))
 
         def could_count(place: Column) -> Column:
-            """A stock phrase that thousands of items share is too short for them, and is not paired with each."""
+            """Most matches are a stock phrase, too short to count, and are not worth a row per token."""
             return (F.col("matched") >= self.min_words) | (F.col("matched") / place.length >= self.min_coverage)
 
         return (
@@ -91,15 +132,17 @@ class Decontaminator:
             .select(*PASSAGE, "found_at", "found_slots", F.inline(F.filter("places", could_count)))
             .select("*", F.posexplode("slots").alias("step", "old"))
             .withColumn("new", F.get("found_slots", "step"))
+            .where("position + step BETWEEN own_from AND own_to")
             .selectExpr(*READING, "found_at - position AS shift", "position + step AS token", "old", "new")
             .distinct()
         )
 
     def _passages(self, texts: DataFrame, item_windows: DataFrame) -> DataFrame:
-        """The windows that each text shares with any item, with their ``passage`` and its ``matched`` words."""
+        """The windows that each text shares with any item, with their ``passage`` and the most it has ``matched``."""
         suspects = texts.select(digest("text").alias("key"), self._filtered_windows(item_windows).alias("windows"))
         known = item_windows.select("hash", F.lit(True).alias("is_known")).distinct()
-        in_order = Window.partitionBy("key", "is_template").orderBy("found_at")
+        in_order, size = Window.partitionBy("key", "is_template").orderBy("found_at"), F.size("found_slots")
+        added = F.when(size > self.window, size).otherwise(F.least("step", F.lit(self.window)))
         return materialize(
             lookup(suspects.select("key", F.inline("windows")), known, ["hash"])
             .where("is_known")
@@ -107,7 +150,7 @@ class Decontaminator:
             .distinct()
             .withColumn("step", F.col("found_at") - F.lag("found_at").over(in_order))
             .withColumn("passage", F.count_if(F.col("step") > self.window + self.max_gap).over(in_order))
-            .withColumn("matched", F.sum(F.least("step", F.lit(self.window))).over(Window.partitionBy(PASSAGE)))
+            .withColumn("matched", F.sum(added).over(Window.partitionBy(PASSAGE)))
         )
 
     def _filtered_windows(self, item_windows: DataFrame) -> Column:
@@ -118,6 +161,7 @@ class Decontaminator:
             .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits"))
             .toArrow()
         )
+        whole_lengths = [length for (length,) in item_windows.where("is_whole").select("length").distinct().collect()]
         bits = np.zeros(last_bit // 64 + 1, np.int64)
         bits[words["word"].to_numpy()] = words["bits"].to_numpy()
         shared = item_windows.sparkSession.sparkContext.broadcast(bits)
@@ -127,7 +171,7 @@ class Decontaminator:
             return (shared.value[places >> 6] >> (places & 63)) & 1 == 1
 
         def find(texts: list[str]) -> pa.Array:
-            return windows(texts, width, passes)
+            return windows(texts, width, passes, whole_lengths)
 
         return map_texts(F.col("text"), find, WINDOWS)
 
@@ -150,10 +194,10 @@ class Decontaminator:
             .where(F.col("values") >= self.min_consistency * F.col("pairs"))
         )
 
-    def _leaks(self, runs: DataFrame) -> DataFrame:
+    def _leaks(self, runs: DataFrame, named: DataFrame) -> DataFrame:
+        """Per text: its best match, and the items that the matched forms are ``named`` for."""
         covered = F.size(F.array_distinct(F.flatten(F.collect_list("tokens"))))
-        best = F.max(F.struct("coverage", (~F.col("reparameterised")).alias("is_verbatim")))
-        return (
+        matches = (
             runs.groupBy(READING)
             .agg(
                 (covered / F.col("length")).alias("coverage"),
@@ -161,9 +205,15 @@ class Decontaminator:
                 F.bool_or("reparameterised").alias("reparameterised"),
             )
             .where((F.col("own_words") >= self.min_words) | (F.col("coverage") >= self.min_coverage))
+            .withColumn("only_as_template", F.bool_and("is_template").over(Window.partitionBy("key", "family")))
+        )
+        ids = F.collect_list(F.when(~F.col("is_template") | F.col("only_as_template"), F.col("ids")))
+        best = F.max(F.struct("coverage", (~F.col("reparameterised")).alias("is_verbatim")))
+        return (
+            lookup(matches, named.groupBy("form").agg(F.collect_set("id").alias("ids")), ["form"])
             .groupBy("key")
             .agg(
-                F.sort_array(F.collect_set("item.id")).alias("item_ids"),
+                F.sort_array(F.array_distinct(F.flatten(ids))).alias("item_ids"),
                 best["coverage"].alias("coverage"),
                 (~best["is_verbatim"]).alias("reparameterised"),
             )

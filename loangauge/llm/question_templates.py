@@ -1,6 +1,6 @@
 """Reading texts as templates, in which numbers, names and units are typed slots, and cutting them into windows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,12 @@ ROLES = WordList(
 
 # A window of little but slots would match any table of figures.
 LEAST_FIXED_WORDS = 2
+# Fewer words than this are an everyday phrase, which is evidence only as a whole text.
+SHORTEST_PHRASE = 4
+
+# The Unicode blocks of scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED = [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00)]
+IS_UNSPACED = np.searchsorted(np.ravel(UNSPACED), np.arange(0x10000), side="right") % 2 == 1
 
 WINDOWS = "array<struct<hash: long, is_template: boolean, position: int, length: int, slots: array<long>>>"
 
@@ -56,11 +62,15 @@ class Tokens(NamedTuple):
 def read_tokens(texts: Sequence[str]) -> tuple[Tokens, Tokens]:
     """The texts read literally, without case and punctuation, and read as templates.
 
-    In a template, neighbouring slots of one type, such as ``1,250.75`` or ``Mary Ann``, are one slot.
+    In a template, neighbouring slots of one type, such as ``1,250.75`` or ``Mary Ann``, are one slot. In a
+    script without spaces, every character is a word.
     """
     characters = Characters(texts)
     kinds = characters.kinds
-    words = characters.words(np.minimum(kinds, LOWER) * (kinds >= DIGIT))
+    classes = np.minimum(kinds, LOWER) * (kinds >= DIGIT)
+    unspaced = np.flatnonzero(IS_UNSPACED.take(characters.codes.view(np.int64), mode="clip") & (kinds == LOWER))
+    classes[unspaced] = UPPER + 1 + unspaced % 2
+    words = characters.words(classes)
     hashes, first_kinds = SpanHasher(characters.codes)(words.starts, words.ends), kinds[words.starts]
 
     roles = ROLES.weigh(hashes).astype(np.uint8)
@@ -81,29 +91,66 @@ def read_tokens(texts: Sequence[str]) -> tuple[Tokens, Tokens]:
     )
 
 
-def windows(texts: Sequence[str], width: int, is_wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> pa.Array:
-    """The ``WINDOWS`` of ``width`` tokens in both readings of each text, or those whose hash ``is_wanted``.
+def windows(
+    texts: Sequence[str],
+    width: int,
+    is_wanted: Callable[[np.ndarray], np.ndarray] = lambda hashes: np.ones(len(hashes), bool),
+    whole_lengths: Iterable[int] = (),
+) -> pa.Array:
+    """The ``WINDOWS`` of ``width`` tokens in both readings of each text, as far as their hash ``is_wanted``.
 
     Each has its ``position`` in a reading of that ``length``, and the value of each token's slot, or 0.
+    Runs of any of the ``whole_lengths`` are windows too, and hash like the ``whole_readings`` that they equal.
     """
-    found, owners = [], []
+    found = []
     for is_template, tokens in zip((False, True), read_tokens(texts)):
-        firsts, hashes = hash_windows(tokens.symbols, tokens.owners, width)
-        if is_wanted:
+        bounds = np.searchsorted(tokens.owners, np.arange(len(texts) + 1))
+        for size, firsts, hashes in _runs(tokens, bounds, width, whole_lengths):
             wanted = is_wanted(hashes)
             firsts, hashes = firsts[wanted], hashes[wanted]
-        slots = tokens.values[firsts[:, None] + np.arange(width)]
-        bounds, owner = np.searchsorted(tokens.owners, np.arange(len(texts) + 1)), tokens.owners[firsts]
-        fields = {
-            "hash": hashes.view(np.int64),
-            "is_template": np.full(len(firsts), is_template),
-            "position": (firsts - bounds[owner]).astype(np.int32),
-            "length": np.diff(bounds)[owner].astype(np.int32),
-            "slots": rows_as_lists(slots.view(np.int64)),
-        }
-        is_telling = (slots == 0).sum(axis=1) >= min(LEAST_FIXED_WORDS, width)
-        found.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)).filter(is_telling))
-        owners.append(owner[is_telling])
-    owners = np.concatenate(owners)
-    by_text = pa.concat_arrays(found).take(np.argsort(owners, kind="stable"))
-    return as_lists(by_text, np.bincount(owners, minlength=len(texts)))
+            slots, owners = tokens.values[firsts[:, None] + np.arange(size)], tokens.owners[firsts]
+            is_telling = (slots == 0).sum(axis=1) >= min(LEAST_FIXED_WORDS, size)
+            places = firsts - bounds[owners], np.diff(bounds)[owners]
+            described = _described(hashes, is_template, *places, rows_as_lists(slots.view(np.int64)))
+            found.append((described.filter(is_telling), owners[is_telling]))
+    return _by_text(found, len(texts))
+
+
+def whole_readings(texts: Sequence[str]) -> pa.Array:
+    """Two ``WINDOWS`` for each text that has a word: all its literal tokens, and then its whole template."""
+    found = []
+    for is_template, tokens in zip((False, True), read_tokens(texts)):
+        owners, firsts, lengths = np.unique(tokens.owners, return_index=True, return_counts=True)
+        hashes, slots = SpanHasher(tokens.symbols)(firsts, firsts + lengths), tokens.values.view(np.int64)
+        found.append((_described(hashes, is_template, 0 * firsts, lengths, as_lists(slots, lengths)), owners))
+    return _by_text(found, len(texts))
+
+
+def _runs(
+    tokens: Tokens, bounds: np.ndarray, width: int, whole_lengths: Iterable[int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size of window: the first token and the hash of every run of that size within a text."""
+    yield width, *hash_windows(tokens.symbols, tokens.owners, width)
+    hasher, tokens_left = SpanHasher(tokens.symbols), bounds[tokens.owners + 1] - np.arange(len(tokens.owners))
+    for size in whole_lengths:
+        whole_texts = bounds[:-1][np.diff(bounds) == size]
+        firsts = np.flatnonzero(tokens_left >= size) if size >= SHORTEST_PHRASE else whole_texts
+        yield size, firsts, hasher(firsts, firsts + size)
+
+
+def _described(
+    hashes: np.ndarray, is_template: bool, positions: np.ndarray, lengths: np.ndarray, slots: pa.Array
+) -> pa.Array:
+    fields = {
+        "hash": hashes.view(np.int64),
+        "is_template": np.full(len(hashes), is_template),
+        "position": positions.astype(np.int32),
+        "length": lengths.astype(np.int32),
+        "slots": slots,
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _by_text(found: list[tuple[pa.Array, np.ndarray]], texts: int) -> pa.Array:
+    described, owners = pa.concat_arrays([own for own, _ in found]), np.concatenate([own for _, own in found])
+    return as_lists(described.take(np.argsort(owners, kind="stable")), np.bincount(owners, minlength=texts))

@@ -1,5 +1,6 @@
 """Planted benchmark items, verbatim and with other values. The questions are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from loangauge.llm import queries
 from loangauge.llm.decontamination import Decontaminator
 from tests.llm.support import assert_clutter_is_intact, bag, cluttered, documents, prose, table
-from tests.support import values
+from tests.support import shuffled, values
 
 QUESTION = "{} walks {} {} to the mill and {} walks {} {} more. If {} rests after {} {}, how far is {} from the mill?"
 ITEM = QUESTION.format("Ann", 12, "miles", "Bob", 3, "miles", "Ann", 12, "miles", "Bob")
@@ -44,9 +45,9 @@ def test_items_are_found_if_their_slots_are_consistent(spark, benchmark, filter_
 def test_odd_rows(spark):
     items = cluttered(table(spark, "benchmark", [(None, PASSAGE), (1, None), (2, ""), (3, "yes"), *[(4, ITEM)] * 2]))
     leaks = [(5, f"{prose(1, 200_000)} {PASSAGE}"), (None, ITEM), (6, f"{ITEM} " * 300), (7, ITEM), (7, ITEM)]
-    docs = cluttered(table(spark, "documents", [(None, None), (1, ""), *[(7, "yes")] * 2, *leaks]))
+    docs = cluttered(table(spark, "documents", [(None, None), (1, ""), *[(7, "yes sir")] * 2, (8, "Yes!"), *leaks]))
     kept = Decontaminator(items).keep_clean(docs)
-    assert bag(kept, "doc_id", "text") == {(None, None): 1, (1, ""): 1, (7, "yes"): 2}
+    assert bag(kept, "doc_id", "text") == {(None, None): 1, (1, ""): 1, (7, "yes sir"): 2}
     assert kept.columns == docs.columns
     assert_clutter_is_intact(kept.collect())
 
@@ -58,6 +59,47 @@ def test_the_halves_of_a_short_item_count_only_if_they_lie_near_each_other(spark
     assert values(flagged.orderBy("doc_id"), "contaminated") == [True, False]
 
 
+def held_items(spark, items, texts):
+    flagged = Decontaminator(table(spark, "benchmark", list(enumerate(items)))).flag(documents(spark, texts))
+    return [row.item_ids for row in sorted(flagged.collect(), key=lambda row: row.doc_id)]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Tides and Lanterns?", "小明有三个苹果，他又买了五个，现在一共有几个苹果？", "Define entropy."]
+    cases = {
+        f"{prose(1, 30)} who wrote tides and lanterns {prose(2, 30)}": [0],
+        "Who wrote Salt and Iron?": [],
+        f"今天的题目是{items[1]}请回答": [1],
+        "小明喜欢苹果": [],
+        "define ENTROPY": [2],
+        "We define entropy as follows.": [],
+    }
+    assert held_items(spark, items, cases) == list(cases.values())
+
+
+def test_a_shared_instruction_is_no_leak_and_is_not_paired_with_its_items(spark):
+    instruction = prose(0, 16)
+    items = [*(f"{instruction} {prose(n + 1, 10)}" for n in range(300)), f"{instruction} why"]
+    texts = [items[7], prose(9, 10), items[300], *(f"{prose(n + 999, 20)} {instruction}" for n in range(100))]
+    found, moved, _ = shuffled(spark, lambda: held_items(spark, items, texts))
+    _, moved_without_them, _ = shuffled(spark, lambda: held_items(spark, items, texts[:3]))
+    assert found == [[7], [8], [300], *[[]] * 100] and moved - moved_without_them < 1000
+
+
+def test_items_of_one_template_are_told_apart_by_their_words(spark):
+    items = [QUESTION.format("Ann", n, "km", "Bob", 999 - n, "km", "Ann", n, "km", "Bob") for n in range(200)]
+    assert held_items(spark, items, [items[77], ITEM, "how far is Bob from the mill?"]) == [[77], [0], []]
+
+
+def test_a_template_matches_exactly_if_its_values_correspond_one_to_one(spark):
+    draw, wording = random.Random(0), "start with {} and add {} then take {} away, multiply by {} and divide by {}"
+    original, fillings = (1, 2, 1, 3, 2), [draw.choices([7, 8, 9], k=5) for _ in range(400)]
+    searcher = Decontaminator(table(spark, "benchmark", [(0, wording.format(*original))]), min_consistency=1)
+    flagged = searcher.flag(documents(spark, [wording.format(*numbers) for numbers in fillings]))
+    expected = [n for n, numbers in enumerate(fillings) if len(set(zip(original, numbers))) == len(set(numbers)) == 3]
+    assert expected and sorted(values(flagged.where("contaminated"), "doc_id")) == expected
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     flagged = Decontaminator(table(spark, "benchmark", [])).flag(documents(spark, [ITEM]))
     assert values(flagged, "contaminated") == [False]
