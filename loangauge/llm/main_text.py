@@ -1,33 +1,27 @@
-"""The article of one parsed page, given which of its subtrees recur across its site."""
+"""The article of one parsed page, given which of its subtrees recur across its site.
 
-import re
-from collections.abc import Iterator, Mapping
+The article is found first, with everything that may be furniture out of sight. Within it the benefit of the
+doubt goes to the text: only what recurs, or is plainly named as furniture, is left out.
+"""
 
+from collections.abc import Iterable, Iterator, Mapping
+
+from loangauge.llm.furniture import Mark, is_article, is_main, read_marks
 from loangauge.llm.html_tree import BLOCKS, PROSE, Element
 
-# The elements, ARIA roles and words in class names or ids by which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr "
-    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond search share sidebar social sponsor sponsored subscribe toolbar topbar".split()
-)
-# Words in the names of an article's own parts, within which a header is not the site's.
-ARTICLE_WORDS = frozenset("article entry post story".split())
-# Class names that tell something about an element instead of what it is, such as "has-sidebar" or "tag-social".
-REMARK = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
-# The heading of a box of reader comments, in English, German, French and Spanish.
-COMMENTS_HEADING = re.compile(r"[\W\d]*(?:comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*")
 TABLE_TAGS = frozenset("table tbody td tr".split())
 LIST_TAGS = frozenset("div ol td ul".split())
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The parts of tables and lists. Short entries such as "Yes" recur by chance, so they go only with their whole.
+ENTRY_TAGS = frozenset("caption dd dt li tbody td tfoot th thead tr".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Text that recurs counts this much when the article is looked for, since an article too can be published twice.
 RECURRING_WEIGHT = 0.25
 # The least part of the remaining text that makes an element the article: if it is marked or headed, and if not.
 MARKED_SHARE = 0.2
 UNMARKED_SHARE = 2 / 3
+# A paragraph of fewer characters may be just a byline or a date.
+SENTENCE_SIZE = 60
 
 
 class Page:
@@ -35,18 +29,21 @@ class Page:
 
     def __init__(self, elements: list[Element], template: Mapping[int, float], sitewide_share: float):
         self._root, self._template, self._sitewide_share = elements[0], template, sitewide_share
-        self._headed = _with_ancestors([element for element in elements if element.tag == "h1" and element.size])
-        self._around_article = _with_ancestors(
-            [element for element in elements if _is_main(element) or (_is_article(element) and element in self._headed)]
-        )
-        self._weights = dict.fromkeys(self._without_furniture(), 0.0)
-        self._link_sizes = dict.fromkeys(self._weights, 0)
-        for element in reversed(self._weights):
-            self._weigh(element)
+        self._headed = _with_ancestors(element for element in elements if element.tag == "h1" and element.size)
+        self._marks = read_marks(elements)
+        self._in_recurring_entry: set[Element] = set()
+        self._spare(each for each in elements if is_main(each) or (is_article(each) and each in self._headed))
+        self._spare(self._landmarks())
 
     def main_text(self) -> str:
         """The article's blocks in page order, one on each line, with white space reduced to single spaces."""
+        self._measure(self._root, below=Mark.DOUBTFUL)
         article = self._find_article()
+        if Mark.DOUBTFUL in self._marks.values():
+            if article is self._root:
+                self._marks |= {each: Mark.NAMED for each in self._marks if not _reads_as_article(each)}
+            self._measure(article, below=Mark.FORM)
+
         lines: list[list[str]] = [[]]
         pending: list[Element | str | None] = [article]
         while pending:
@@ -60,44 +57,52 @@ class Page:
                 pending += [*line_break, *reversed(self._kept_children(node, article)), *line_break]
         return "\n".join(filter(None, (" ".join("".join(line).split()) for line in lines)))
 
-    def _without_furniture(self) -> Iterator[Element]:
-        pending = [(self._root, False)]
+    def _spare(self, elements: Iterable[Element]) -> None:
+        """What holds the article is no furniture, whatever it is called."""
+        for element in _with_ancestors(elements):
+            self._marks.pop(element, None)
+
+    def _landmarks(self) -> list[Element]:
+        """Outside named furniture: the marked articles, else the headline, else the boxes around most paragraphs."""
+        visible = [element for element in self._visible(self._root, below=Mark.NAMED) if element.size]
+        found = list(filter(is_article, visible)) or [element for element in visible if element.tag == "h1"][:1]
+        if found:
+            return found
+        in_paragraphs = dict.fromkeys(visible, 0)
+        for element in reversed(visible[1:]):
+            in_paragraphs[element.parent] += element.size if element.tag == "p" else in_paragraphs[element]
+        return [box for box, size in in_paragraphs.items() if size > UNMARKED_SHARE * in_paragraphs[self._root]]
+
+    def _visible(self, top: Element, below: Mark) -> Iterator[Element]:
+        """In page order, the elements from ``top`` downwards that no stronger mark hides."""
+        pending = [top]
         while pending:
-            element, in_article = pending.pop()
-            yield element
-            for child in reversed(_elements_in(element)):
-                words = _name_words(child)
-                inside = in_article or _is_article(child) or _is_main(child) or not ARTICLE_WORDS.isdisjoint(words)
-                if not self._is_furniture(child, words, inside):
-                    pending.append((child, inside))
-
-    def _is_furniture(self, element: Element, words: list[str], in_article: bool) -> bool:
-        if element in self._around_article or (element in self._headed and 2 * element.size > self._root.size):
-            return False
-        is_site_header = not in_article and (element.tag == "header" or "header" in words)
-        is_marked = element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        return is_site_header or is_marked or _is_headed_as_comments(element)
+            yield (element := pending.pop())
+            pending += [child for child in reversed(_elements_in(element)) if self._marks.get(child, 0) < below]
 
     def _share(self, element: Element) -> float:
         return self._template.get(element.fingerprint, 0.0)
 
-    def _weigh(self, element: Element) -> None:
-        """Add up the page's own text outside links, once the element's children are done."""
-        if element.tag == "a":
-            self._weights[element], self._link_sizes[element] = 0.0, element.size
-        elif self._share(element) >= self._sitewide_share:
-            self._weights[element] = 0.0
-        else:
-            weight = self._weights[element] + element.size - sum(child.size for child in _elements_in(element))
-            self._weights[element] = min(weight, RECURRING_WEIGHT * element.size) if self._share(element) else weight
-        if element.parent:
-            self._weights[element.parent] += self._weights[element]
-            self._link_sizes[element.parent] += self._link_sizes[element]
+    def _measure(self, top: Element, below: Mark) -> None:
+        """Add up each visible element's text in links, and as its weight the page's own text outside them."""
+        self._weights = dict.fromkeys(self._visible(top, below), 0.0)
+        self._link_sizes = dict.fromkeys(self._weights, 0)
+        for element in reversed(self._weights):
+            if element.tag == "a":
+                self._weights[element], self._link_sizes[element] = 0.0, element.size
+            elif (share := self._share(element)) >= self._sitewide_share:
+                self._weights[element] = 0.0
+            else:
+                weight = self._weights[element] + element.size - sum(child.size for child in _elements_in(element))
+                self._weights[element] = min(weight, RECURRING_WEIGHT * element.size) if share else weight
+            if element is not top:
+                self._weights[element.parent] += self._weights[element]
+                self._link_sizes[element.parent] += self._link_sizes[element]
 
     def _find_article(self) -> Element:
         """The element marked as the article, else the one around the headline, else the one with most of the text."""
         weights, least = self._weights, MARKED_SHARE * self._weights[self._root]
-        for is_marked in (_is_article, _is_main):
+        for is_marked in (is_article, is_main):
             marked = [each for each in weights if is_marked(each) and (each in self._headed or weights[each] >= least)]
             if marked:
                 return max(marked, key=lambda element: (element in self._headed, weights[element]))
@@ -105,12 +110,12 @@ class Page:
         headline = next((element for element in weights if element.tag == "h1" and weights[element]), None)
         if headline:
             article = headline
-            while article.parent and weights[article] - weights[headline] <= least and not self._has_prose(article):
+            while article.parent and not self._holds_body(article, headline):
                 article = article.parent
             return article
 
         article = self._root
-        around_paragraphs = _with_ancestors([element for element in weights if element.tag == "p"])
+        around_paragraphs = _with_ancestors(element for element in weights if element.tag == "p")
         while parts := [child for child in _elements_in(article) if weights.get(child)]:
             largest = max(parts, key=weights.get)
             is_region = _stands_apart(largest, parts, holds_paragraphs=largest in around_paragraphs)
@@ -119,55 +124,45 @@ class Page:
             article = largest
         return article
 
-    def _has_prose(self, element: Element) -> bool:
-        """Whether it has paragraphs of its own; a single one may be just a byline."""
-        return sum(child.tag == "p" and bool(self._weights.get(child)) for child in _elements_in(element)) > 1
+    def _holds_body(self, box: Element, headline: Element) -> bool:
+        """Whether a box around the headline holds more than a byline and a date: sentences, or all that there is."""
+        own, everywhere = (self._weights[element] - self._weights[headline] for element in (box, self._root))
+        paragraphs = (self._weights.get(child, 0) for child in _elements_in(box) if child.tag == "p")
+        sentences = sum(weight >= SENTENCE_SIZE for weight in paragraphs)
+        return sentences > 1 or own > (MARKED_SHARE if own >= SENTENCE_SIZE else UNMARKED_SHARE) * everywhere
 
     def _kept_children(self, parent: Element, article: Element) -> list[Element | str]:
-        own = [child for child in _elements_in(parent) if self._weights.get(child) and not self._share(child)]
+        visible = [child for child in _elements_in(parent) if child in self._weights]
+        own = {child for child in visible if self._weights[child] and not self._share(child)}
         own_shapes = set(map(_shape, own))
-        return [child for child in parent.children if isinstance(child, str) or self._keeps(child, article, own_shapes)]
+        titles = {title for title, body in zip(visible, visible[1:]) if title.tag in SUBHEADINGS and body in own}
+        kept = titles.union(child for child in visible if self._keeps(child, article, own_shapes))
+        return [child for child in parent.children if isinstance(child, str) or child in kept]
 
     def _keeps(self, element: Element, article: Element, own_shapes: set[tuple]) -> bool:
-        if element not in self._weights:
-            return False
-        if self._share(element) > self._share(article):
+        is_mostly_links = self._link_sizes[element] > UNMARKED_SHARE * element.size
+        recurs = self._share(element) > self._share(article)
+        if element.parent in self._in_recurring_entry or (recurs and element.tag in ENTRY_TAGS and not is_mostly_links):
+            self._in_recurring_entry.add(element)
+            return True
+        if recurs:
             reads_as_article = element.tag in PROSE or _shape(element) in own_shapes
             is_body = 2 * self._weights[element] > self._weights[article]
             return self._share(element) < self._sitewide_share and (reads_as_article or is_body)
-        is_link_list = element.tag in LIST_TAGS and self._link_sizes[element] > UNMARKED_SHARE * element.size
-        return _is_article(article) or element in self._headed or not is_link_list
+        return is_article(article) or element in self._headed or not (element.tag in LIST_TAGS and is_mostly_links)
 
 
 def _elements_in(element: Element) -> list[Element]:
     return [child for child in element.children if not isinstance(child, str)]
 
 
-def _is_article(element: Element) -> bool:
-    return element.tag == "article" or element.attributes.get("role") == "article"
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag == "main" or element.attributes.get("role") == "main"
-
-
-def _name_words(element: Element) -> list[str]:
-    if not element.attributes:
-        return []
-    names = " ".join([element.attributes.get(name, "") for name in ("class", "id", "role")])
-    return [word.lower() for word in NAME_WORD.findall(REMARK.sub("", names))]
-
-
 def _shape(element: Element) -> tuple:
     return element.tag, element.attributes.get("class")
 
 
-def _is_headed_as_comments(element: Element) -> bool:
-    first = next((child for child in element.children if not isinstance(child, str)), None)
-    if first is None or first.tag not in ("h2", "h3", "h4"):
-        return False
-    heading = "".join(child for child in first.children if isinstance(child, str))
-    return COMMENTS_HEADING.fullmatch(heading.lower()) is not None
+def _reads_as_article(element: Element) -> bool:
+    """On a page whose article has no box of its own, this decides for a doubtful element."""
+    return element.tag in PROSE or element.tag == "section"
 
 
 def _stands_apart(box: Element, parts: list[Element], holds_paragraphs: bool) -> bool:
@@ -179,7 +174,7 @@ def _stands_apart(box: Element, parts: list[Element], holds_paragraphs: bool) ->
     return box.tag in BLOCKS - PROSE and not is_in_run
 
 
-def _with_ancestors(elements: list[Element]) -> set[Element]:
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found: set[Element] = set()
     for element in elements:
         while element and element not in found:

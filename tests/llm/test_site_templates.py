@@ -1,17 +1,22 @@
 """Main-text extraction. The sites and their broken markup are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loangauge.llm import queries
 from loangauge.llm.html_tree import parse
 from loangauge.llm.main_text import Page
-from loangauge.llm.site_templates import extract_main_text
+from loangauge.llm.site_templates import extract_main_text, site_templates
 from tests.llm.support import assert_clutter_is_intact, bag, cluttered, prose, table
 from tests.support import values
 
+BODY = prose(0, 20)
+
 
 def unmarked_page(number, *paragraphs):
     """A page in which only recurrence tells the template from the article."""
@@ -41,7 +46,20 @@ def texts_by_id(spark, rows):
         ("<form><h1>T</h1><p>body text</p></form><form>Sign up</form>", "T\nbody text"),
         ("<div><a>Home</a> <a>News</a></div><div><p>one two three</p><p>four</p></div>", "one two three\nfour"),
         ("<section><p>a long first part</p></section><section><p>b</p></section>", "a long first part\nb"),
-        (f"<div><h1>T</h1><p>a</p><p>b</p></div><div><p>{'a long remark ' * 9}</p></div>", "T\na\nb"),
+        (f"<div><h1>T</h1><p>{BODY}</p><p>{BODY}</p></div><div><p>{'remark ' * 900}</p></div>", f"T\n{BODY}\n{BODY}"),
+        (f"<div><h1>T</h1><p>By Ann</p><p>3 May</p></div><div><p>{BODY}</p></div>", f"T\nBy Ann\n3 May\n{BODY}"),
+        ('<article class="post comments-open"><h2>T</h2><p>b</p></article>', "T\nb"),
+        ('<div class="content-sidebar-wrap"><article><h2>T</h2><p>b</p></article><div id="sidebar">x</div>', "T\nb"),
+        ('<div class="content-sidebar-wrap"><h2>T</h2><p>b</p></div><div class="cookie-law-info">x</div>', "T\nb"),
+        ("<form><nav>x</nav><article><h2>T</h2><p>b</p></article></form>", "T\nb"),
+        ('<article><section id="related-work"><h2 id="market-share">T</h2><p>b</p></section></article>', "T\nb"),
+        ('<h1>T</h1><section id="search"><h2 id="share">U</h2><p>b</p></section><div class="fb-comments">x', "T\nU\nb"),
+        ("<article><p>a</p><section><h2>Responses</h2><p>b</p></section></article>", "a\nResponses\nb"),
+        ('<article><pre>x <span class="hljs-comment"># y</span> <i class="comment">z</i></pre></article>', "x # y z"),
+        ('<article><p>a<ins class="ads">x</ins><div class="share-buttons">y</div><section id="comments">z', "a"),
+        ('<div><h1>T</h1><p>a</p></div><div class="comments-area"><article><p>a far longer remark', "T\na"),
+        (f"<header><h1>Site</h1><p>{BODY}</p></header><article><p>short</p></article>", "short"),
+        (f"<header><h1>Site</h1><p>{BODY}</p></header><article></article>", ""),
         ("<div><h1>T</h1><p>by me</p></div><div><p>all the rest of the story", "T\nby me\nall the rest of the story"),
         ("<table><tr><td><a>Home</a> | <a>News</a><td>the story</table>", "the story"),
         ('<div class="post has-comments"><header><h2>T</h2></header><p>b</p></div>', "T\nb"),
@@ -77,6 +95,29 @@ def test_shared_sentences_and_republished_articles_stay_while_a_rotating_box_goe
     assert texts_by_id(spark, rows) == {n: "\n".join([f"Title {n}", *articles[n]]) for n in articles}
 
 
+def test_recurring_cells_and_subheadings_stay_with_the_text_that_they_belong_to(spark):
+    def page(n):
+        cells = f"<tr><th>Item<th>Sold<tr><td>thing {n}<td>Yes<td><p>No</p>"
+        return f"<article><h2>Stock</h2><table>{cells}</table><table><tr><td>Terms<td>apply</table></article>"
+
+    texts = texts_by_id(spark, [(n, "http://a.example/", page(n)) for n in range(5)])
+    assert texts == {n: f"Stock\nItem\nSold\nthing {n}\nYes\nNo" for n in range(5)}
+
+
+def test_templates_equal_a_plain_count_of_subtrees(spark):
+    draw, boxes = random.Random(0), [f"<div>box {n}</div>" for n in range(30)]
+    pages = [(draw.choice("aaabc"), set(draw.choices(boxes, range(30), k=6))) for _ in range(120)]
+    sizes, counts = Counter(host for host, _ in pages), Counter((host, box) for host, own in pages for box in own)
+    expected = {
+        (host, parse(box)[1].fingerprint, count / sizes[host]): 1
+        for (host, box), count in counts.items()
+        if count >= 3 and count / sizes[host] >= 0.1
+    }
+    rows = [(n, f"//{host}/", f"<p>page {n}</p>" + "".join([*own, *own])) for n, (host, own) in enumerate(pages)]
+    templates = site_templates(table(spark, "pages", rows), min_share=0.1)
+    assert bag(templates.select("host", F.explode("template"))) == expected
+
+
 def test_one_page_crawled_often_is_not_its_own_template(spark):
     rows = [(n, f"http://a.example/?visit={n}", "<div>the only page</div>") for n in range(9)]
     assert set(texts_by_id(spark, rows).values()) == {"the only page"}
