@@ -4,6 +4,7 @@ The gates are hard sigmoids and the candidate state is a softsign, which cost a
 exponential forms. Both directions advance in one array, the second reading the bytes from the end.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,13 @@ import numpy as np
 BYTE_VALUES = 256
 UPDATE, RESET, CANDIDATE = range(3)
 
+# A gate never closes further than this, so that the state forgets what lies far back.
+LEAST_GATE = 0.125
+
+# The bytes from which the state at the edge of a window is first guessed, and how nearly it must then be met.
+RUN_UP = 128
+STATE_TOLERANCE = 1e-3
+
 
 class Weights(NamedTuple):
     """The network's parameters, or their gradients."""
@@ -34,10 +42,43 @@ def predict(weights: Weights, sequences: np.ndarray) -> np.ndarray:
     return _probabilities(weights, _run(weights, _symbols(sequences)))
 
 
-def gradients(weights: Weights, sequences: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy over the ``counted`` positions, by backpropagation through time."""
+def predict_chained(
+    weights: Weights, windows: np.ndarray, continues: np.ndarray, at_once: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Like ``predict`` on long sequences that were cut into ``windows``, of which some ``continues`` the one before.
+
+    Windows run side by side, each from a guess of the states that its neighbours hand on. One whose guess
+    proves wrong runs again from the states that they did hand on, until all agree. The rows of some windows
+    and their probabilities are yielded each time, so later results replace earlier ones.
+    """
+
+    def groups(rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[first : first + at_once] for first in range(0, len(rows), at_once)]
+
+    def handed_on() -> np.ndarray:
+        forwards, backwards = np.roll(leaving[0], 1, axis=0), leaving[1] * continues[:, None]
+        return np.stack([forwards * continues[:, None], np.roll(backwards, -1, axis=0)])
+
+    leaving = np.zeros((2, len(windows), weights.inputs.shape[-1]), weights.inputs.dtype)
+    for some in groups(np.flatnonzero(continues | np.roll(continues, -1))):
+        leaving[:, some] = _run(weights, _symbols(windows[some])[-RUN_UP:])[-1]
+    entering, stale = handed_on(), np.arange(len(windows))
+    while len(stale):
+        for some in groups(stale):
+            states = _run(weights, _symbols(windows[some]), entering=entering[:, some])
+            leaving[:, some] = states[-1]
+            yield some, _probabilities(weights, states)
+        handed = handed_on()
+        stale = np.flatnonzero(np.abs(handed - entering).max(axis=(0, 2)) > STATE_TOLERANCE)
+        entering[:, stale] = handed[:, stale]
+
+
+def gradients(
+    weights: Weights, sequences: np.ndarray, classes: np.ndarray, counted: np.ndarray, entering: np.ndarray | int = 0
+) -> tuple[Weights, np.ndarray]:
+    """By backpropagation through time, the gradient of the ``counted`` mean cross-entropy; and the last states."""
     symbols, steps = _symbols(sequences), []
-    states = _run(weights, symbols, steps)
+    states = _run(weights, symbols, steps, entering)
     d_logits = _probabilities(weights, states)
     d_logits[:, classes, np.arange(len(classes))] -= 1
     d_logits *= counted.T[:, None] / max(counted.sum(), 1)
@@ -49,9 +90,9 @@ def gradients(weights: Weights, sequences: np.ndarray, classes: np.ndarray, coun
     for step in reversed(range(len(symbols))):
         (update, reset, candidate), recalled = steps[step]
         d_state, d_gates = d_states[step] + carried, d_inputs[step]
-        d_gates[UPDATE] = d_state * (candidate - states[step]) * ((update > 0) & (update < 1))
+        d_gates[UPDATE] = d_state * (candidate - states[step]) * ((update > LEAST_GATE) & (update < 1))
         d_gates[CANDIDATE] = d_state * update * (1 - np.abs(candidate)) ** 2
-        d_gates[RESET] = d_gates[CANDIDATE] * recalled * ((reset > 0) & (reset < 1))
+        d_gates[RESET] = d_gates[CANDIDATE] * recalled * ((reset > LEAST_GATE) & (reset < 1))
         d_recalled[step] = d_gates
         d_recalled[step, CANDIDATE] *= reset
         carried = d_state * (1 - update) + (d_recalled[step] @ weights.recurrent.mT).sum(axis=0)
@@ -59,29 +100,25 @@ def gradients(weights: Weights, sequences: np.ndarray, classes: np.ndarray, coun
     units = states.shape[-1]
     cells = (symbols[..., None] * units + np.arange(units)).ravel()
     by_symbol = [np.bincount(cells, d_inputs[:, gate].ravel(), weights.inputs[gate].size) for gate in range(3)]
-    return Weights(
+    slopes = Weights(
         inputs=np.reshape(by_symbol, weights.inputs.shape),
         recurrent=(states[:-1, None].mT @ d_recalled).sum(axis=0),
         outputs=(by_direction @ states[1:]).sum(axis=0),
         bias=d_logits.sum(axis=(0, 2))[:, None],
     )
+    return slopes, states[-1]
+
 
+def train(weights: Weights, batches: Iterable[tuple[np.ndarray, ...]], steps: int, learning_rate: float = 0.03) -> None:
+    """Improve ``weights`` in place with Adam, at a rate that falls to zero. A batch holds the inputs of ``gradients``.
 
-def train(
-    weights: Weights,
-    sequences: np.ndarray,
-    classes: np.ndarray,
-    counted: np.ndarray,
-    steps: int,
-    random: np.random.Generator,
-    batch_size: int = 64,
-    learning_rate: float = 0.03,
-) -> None:
-    """Improve ``weights`` in place with Adam, at a rate that falls to zero over the steps."""
+    Each batch starts from the states in which the one before ended, mostly in another class. The network thus
+    learns to change its mind, instead of holding on to its first impression for the rest of a long sequence.
+    """
     means, squares = ([np.zeros(weight.shape) for weight in weights] for _ in range(2))
-    for step in range(1, steps + 1):
-        batch = random.integers(len(sequences), size=batch_size)
-        slopes = gradients(weights, sequences[batch], classes[batch], counted[batch])
+    states = np.zeros((2, 1, 1))
+    for step, (sequences, classes, counted) in zip(range(1, steps + 1), batches):
+        slopes, states = gradients(weights, sequences, classes, counted, states[:, : len(sequences)])
         clipping = max(1.0, np.sqrt(sum(np.square(slope).sum() for slope in slopes)))
         rate = learning_rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for weight, slope, mean, square in zip(weights, slopes, means, squares):
@@ -96,15 +133,18 @@ def _symbols(sequences: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.stack([forwards, forwards[::-1] + BYTE_VALUES], axis=1))
 
 
-def _run(weights: Weights, symbols: np.ndarray, steps: list | None = None) -> np.ndarray:
+def _run(
+    weights: Weights, symbols: np.ndarray, steps: list | None = None, entering: np.ndarray | int = 0
+) -> np.ndarray:
     """The states before the first step and after each. ``steps`` receives what the way back needs."""
     number = weights.inputs.dtype.type
     states = np.zeros((len(symbols) + 1, *symbols.shape[1:], weights.inputs.shape[-1]), number)
+    states[0] = entering
     for read, state, following in zip(symbols, states, states[1:]):
         gates, recalled = weights.inputs.take(read, axis=1), state @ weights.recurrent
         both, candidate = gates[:CANDIDATE], gates[CANDIDATE]
         both += recalled[:CANDIDATE]
-        both.clip(number(0), number(1), out=both)
+        both.clip(number(LEAST_GATE), number(1), out=both)
         candidate += gates[RESET] * recalled[CANDIDATE]
         candidate /= 1 + np.abs(candidate)
         np.subtract(candidate, state, out=following)

@@ -1,11 +1,13 @@
 """Language identification with a bidirectional recurrent network over the bytes of a text.
 
-A text is cut into windows of equal length, so that thousands of them run through the network together.
-The network labels every byte, and a document's probabilities are the mean over all bytes of its letters.
+A text is cut into windows of equal length, so that hundreds of them run through the network together, and its
+state is carried from each to the next in both directions. The network labels every byte, and a document's
+probabilities are the mean over all bytes of its letters.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.llm import gru
-from loangauge.llm.batches import map_texts
+from loangauge.llm.batches import as_lists, map_texts
 from loangauge.llm.frames import pack, text_of, unpack
 from loangauge.operators.joins import lookup
+from loangauge.session import materialize
 
 UNDETERMINED = "und"
-WINDOW_BYTES = 64
+WINDOW_BYTES = 512
 WINDOWS_AT_ONCE = 768
-EXCERPT_CHARACTERS = 256
 
+# Errors are propagated back through stretches of this length. The driver holds one part of them at a time.
+STRETCH_BYTES = 64
+STRETCHES_PER_STEP = 128
+STRETCHES_PER_PART = 50_000
+
+# This byte never occurs in UTF-8, and fills up the last window of a text.
+FILLER = 0xFF
 # The bytes of lower-cased text that can belong to a letter.
-IS_LETTER = np.array([chr(byte).islower() or byte >= 0x80 for byte in range(gru.BYTE_VALUES)])
+IS_LETTER = np.array([bytes([byte]).islower() or 0x80 <= byte < FILLER for byte in range(gru.BYTE_VALUES)])
 
 
 @dataclass(frozen=True)
@@ -45,21 +54,23 @@ class LanguageModel:
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
         """The pooled probability of each language, in one row per text."""
-        windows, owners = _windows(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for some, labelled in self._label(windows):
-            np.add.at(sums, owners[some], (labelled * IS_LETTER[windows[some].T][:, None]).sum(axis=0).T)
+        windows, owners = _windows(texts, WINDOW_BYTES)
+        by_window, sums = (np.zeros((rows, len(self.languages))) for rows in (len(windows), len(texts)))
+        for some, labelled in self._label(windows, owners):
+            by_window[some] = (labelled * IS_LETTER[windows[some].T][:, None]).sum(axis=0).T
+        np.add.at(sums, owners, by_window)
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
 
     def label_bytes(self, text: str) -> list[str]:
         """The likeliest language at each byte of the lower-cased text, which shows where a mixed text switches."""
-        labels = [labelled.argmax(axis=1).T.ravel() for _, labelled in self._label(_windows([text])[0])]
-        return [self.languages[label] for part in labels for label in part][: len(text.lower().encode())]
+        windows, owners = _windows([text], WINDOW_BYTES)
+        labels = np.zeros(windows.shape, int)
+        for some, labelled in self._label(windows, owners):
+            labels[some] = labelled.argmax(axis=1).T
+        return [self.languages[label] for label in labels[windows != FILLER]]
 
-    def _label(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        for first in range(0, len(windows), WINDOWS_AT_ONCE):
-            some = slice(first, first + WINDOWS_AT_ONCE)
-            yield some, gru.predict(self.weights, windows[some])
+    def _label(self, windows: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return gru.predict_chained(self.weights, windows, np.diff(owners, prepend=-1) == 0, WINDOWS_AT_ONCE)
 
     def _identify(self, texts: list[str]) -> pa.Array:
         found = [{"lang": UNDETERMINED, "score": 0.0}] * len(texts)
@@ -80,11 +91,11 @@ def train_language_model(
     lang: str = "lang",
     text: str = "text",
 ) -> LanguageModel:
-    """Train on one excerpt from about ``per_language`` texts of every language, ``max_examples`` at most.
+    """Train on about ``per_language`` whole texts of every language, ``max_examples`` at most.
 
-    Texts and excerpts are chosen by hash, so the model does not depend on partitioning. Rows without a
-    language or without a letter are ignored. The default ``units`` and ``steps`` suit a handful of
-    languages; raise both for more.
+    Training takes at least ``steps`` steps, and as many as it needs to read every byte of them. Texts are chosen
+    and ordered by hash, so the model does not depend on partitioning. Rows without a language or without a
+    letter are ignored. The default ``units`` and ``steps`` suit a handful of languages; raise both for more.
     """
     labelled = (
         docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text"))
@@ -94,29 +105,43 @@ def train_language_model(
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     # Roughly where a text would stand if those of its language were sorted by their draw.
     place = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
-    start = 1 + F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1)))
-    examples = (
-        lookup(labelled, sizes, ["lang"])
-        .where(place <= per_language)
-        .select(place.alias("place"), "lang", F.substring("text", start.cast("int"), EXCERPT_CHARACTERS).alias("text"))
-        .distinct()
-        .orderBy("place", "lang", "text")
-        .limit(max_examples)
-        .collect()
-    )
-
-    languages, classes = np.unique([example.lang for example in examples], return_inverse=True)
-    random = np.random.default_rng(seed)
-    weights = gru.random_weights(len(languages), units, random)
-    if examples:
-        windows, owners = _windows([example.text for example in examples])
-        gru.train(weights, windows, classes[owners], IS_LETTER[windows], steps, random)
-    return LanguageModel(tuple(languages.tolist()), weights)
-
-
-def _windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-cased texts as rows of bytes, the last of each filled up with spaces, and the text of each row."""
+    chosen = lookup(labelled, sizes, ["lang"]).select(place.alias("place"), "lang", "text")
+    examples = materialize(chosen.where(F.col("place") <= per_language).distinct())
+    first_ones = F.broadcast(examples.select("place", "lang").orderBy("place", "lang").limit(max_examples))
+    examples = examples.join(first_ones, ["place", "lang"], "left_semi")
+    cut = F.posexplode(map_texts(F.col("text"), _stretches, "array<binary>")).alias("number", "stretch")
+    stretches = materialize(examples.select("lang", "place", cut))
+    counts = dict(stretches.groupBy("lang").count().collect())
+
+    languages, total = sorted(counts), sum(counts.values())
+    weights = gru.random_weights(len(languages), units, np.random.default_rng(seed))
+    if total:
+        steps = max(steps, -(-total // STRETCHES_PER_STEP))
+        gru.train(weights, _batches(stretches, total, languages, steps), steps)
+    return LanguageModel(tuple(languages), weights)
+
+
+def _batches(stretches: DataFrame, total: int, languages: list[str], steps: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The stretches in a shuffled but repeatable order, over and over if they are too few for the steps."""
+    turn = F.xxhash64("place", "number")
+    parts = stretches.repartition(-(-total // STRETCHES_PER_PART), turn).sortWithinPartitions(turn, "lang", "stretch")
+    rows = parts.select("lang", "stretch").toLocalIterator()
+    if total <= (steps - 1) * STRETCHES_PER_STEP:
+        rows = cycle(rows)
+    while batch := list(islice(rows, STRETCHES_PER_STEP)):
+        labels, contents = zip(*batch)
+        sequences = np.frombuffer(b"".join(contents), np.uint8).reshape(-1, STRETCH_BYTES)
+        yield sequences, np.searchsorted(languages, labels), IS_LETTER[sequences]
+
+
+def _stretches(texts: list[str]) -> pa.Array:
+    stretches, owners = _windows(texts, STRETCH_BYTES)
+    return as_lists(pa.array(map(bytes, stretches), pa.binary()), np.bincount(owners, minlength=len(texts)))
+
+
+def _windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased texts as rows of ``size`` bytes, the last of each filled up, and the text of each row."""
     encoded = [text.lower().encode() for text in texts]
-    padded = [content + b" " * (-len(content) % WINDOW_BYTES) for content in encoded]
-    owners = np.repeat(np.arange(len(texts)), [len(content) // WINDOW_BYTES for content in padded])
-    return np.frombuffer(b"".join(padded), np.uint8).reshape(-1, WINDOW_BYTES), owners
+    padded = [content + bytes([FILLER]) * (-len(content) % size) for content in encoded]
+    owners = np.repeat(np.arange(len(texts)), [len(content) // size for content in padded])
+    return np.frombuffer(b"".join(padded), np.uint8).reshape(-1, size), owners

@@ -1,10 +1,12 @@
 """The recurrent network against numerical gradients, and languages on held-out documents."""
 
+from itertools import islice
+
 import numpy as np
 import pytest
 
-from loangauge.llm import gru, queries
-from loangauge.llm.language_id import train_language_model
+from loangauge.llm import gru, language_id, queries
+from loangauge.llm.language_id import LanguageModel, train_language_model
 from tests.llm.support import assert_clutter_is_intact, cluttered, documents, prose, table
 from tests.support import values
 
@@ -32,7 +34,7 @@ def test_backpropagation_agrees_with_finite_differences():
     def loss():
         return -np.log(gru.predict(weights, sequences)[:, classes, np.arange(5)])[counted.T].mean()
 
-    for weight, slope in zip(weights, gru.gradients(weights, sequences, classes, counted)):
+    for weight, slope in zip(weights, gru.gradients(weights, sequences, classes, counted)[0]):
         nudge = 1e-6 * random.normal(size=weight.shape)
         weight += nudge
         above = loss()
@@ -41,6 +43,41 @@ def test_backpropagation_agrees_with_finite_differences():
         weight += nudge
 
 
+def test_chained_windows_equal_one_plain_pass_over_the_whole_text(model):
+    inputs, recurrent, outputs, bias = model.weights
+    content = f"{prose(1, 99, SYLLABLES['up'])} {'7' * 700} {prose(2, 300, SYLLABLES['down'])}".encode()[:3000]
+
+    def votes(direction, symbols):
+        state = np.zeros(inputs.shape[-1])
+        for symbol in symbols:
+            given, recalled = inputs[:, direction * 256 + symbol], state @ recurrent[:, direction]
+            update, reset = np.clip(given[:2] + recalled[:2], gru.LEAST_GATE, 1)
+            candidate = given[2] + reset * recalled[2]
+            state = state + update * (candidate / (1 + abs(candidate)) - state)
+            yield outputs[direction] @ state
+
+    odds = np.exp(np.array([*votes(0, content)]) + np.array([*votes(1, content[::-1])])[::-1] + bias.T)
+    windows, found = np.frombuffer(content * 2, np.uint8).reshape(-1, 50), np.zeros((120, 50, 2))
+    for some, labelled in gru.predict_chained(model.weights, windows, np.arange(120) % 60 > 0, at_once=32):
+        found[some] = labelled.transpose(2, 0, 1)
+    assert np.abs(found.reshape(2, -1, 2) - odds / odds.sum(axis=1, keepdims=True)).max() < 0.005
+
+
+def test_training_reads_every_byte_of_its_examples(spark, monkeypatch):
+    texts, read = [prose(1, 9000), prose(2, 3)], []
+    monkeypatch.setattr(language_id, "STRETCHES_PER_PART", 300)
+    monkeypatch.setattr(gru, "train", lambda _, batches, steps: read.extend(islice(batches, steps)))
+    train_language_model(table(spark, "documents", [(1, text, "xx") for text in texts]), steps=1)
+    assert sum(counted.sum() for _, _, counted in read) == len("".join(texts).replace(" ", ""))
+
+
+def test_held_out_languages_do_not_reach_the_model(spark, small_folder, monkeypatch):
+    taught = []
+    monkeypatch.setattr(queries, "train_language_model", lambda docs: taught.append(docs) or LanguageModel((), None))
+    learning = values(queries.languages(spark, small_folder).where("NOT held_out"), "doc_id")
+    assert values(taught[0], "doc_id") == learning and 0 < len(learning) < 200
+
+
 def test_the_network_reads_the_order_of_bytes(spark, model):
     texts = [prose(99, 8, SYLLABLES["up"]), prose(99, 8, SYLLABLES["down"]).upper()]
     assert model.languages == ("down", "up")
