@@ -2,10 +2,13 @@
 
 Texts are compressed in short blocks, because a long text soon becomes its own dictionary and would hide
 the difference. The bytes saved per byte of text are turned into a probability by Platt's calibration.
+
+Training reads its examples whole, on the executors. Their pieces are dealt into shards that one task can hold,
+each shard yields dictionaries, and those are distilled into one pair, which is all that the driver receives.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +16,21 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.llm.batches import map_texts
+from loangauge.llm.batches import map_rows, map_texts
 from loangauge.llm.frames import labelled_sample, text_of
+from loangauge.session import materialize
 
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 256 * 1024
 LEVEL = 3
-EXCERPT_CHARACTERS = 4096
 FOLDS = 5
+NO_FOLD = -1
+
+# Cuts a whole text into pieces of a bounded length, at the end of a line where there is one.
+PIECE = r"(?s).{1,32768}(?:\n|\z)|.{1,32768}"
+SHARD_BYTES = 32 * 1024 * 1024
+SHARDS_PER_MERGE = 64
+DICTIONARIES = "shard long, left_out long, bad binary, good binary"
 
 # Every text is taken to come with this many more bytes of a typical one, so that a few words prove little.
 PRIOR_BYTES = 50
@@ -46,12 +56,19 @@ class Dictionaries:
         size = min(DICTIONARY_BYTES, *(sum(map(len, own)) // 2 for own in blocks))
         return cls(*(_dictionary(own, size) for own in blocks))
 
+    @classmethod
+    def distil(cls, bad: Sequence[bytes], good: Sequence[bytes]) -> "Dictionaries":
+        """One pair that holds what is commonest in the dictionaries of several shards."""
+        size = min(DICTIONARY_BYTES, sum(map(len, bad)), sum(map(len, good)))
+        return cls(*(_dictionary([block for one in own for block in _blocks(one)], size) for own in (bad, good)))
+
     def savings(self, texts: Sequence[str]) -> np.ndarray:
         """Two rows: the bytes that the good dictionary saves over the bad on each text, and the bytes of each."""
-        bad, good = _compressor(self.bad).compress, _compressor(self.good).compress
-        encoded = [text.encode() for text in texts]
-        saved = [sum(len(bad(block)) - len(good(block)) for block in _blocks(content)) for content in encoded]
-        return np.array([saved, list(map(len, encoded))])
+        compressors, encoded = self.compressors(), [text.encode() for text in texts]
+        return np.array([[_saved(content, *compressors) for content in encoded], list(map(len, encoded))])
+
+    def compressors(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
+        return _compressor(self.bad), _compressor(self.good)
 
 
 @dataclass(frozen=True)
@@ -88,31 +105,54 @@ def train_quality_model(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> QualityModel:
-    """Learn from an excerpt of each of at most ``max_examples`` documents that ``labels`` mark as good (1) or bad (0).
+    """Learn from at most ``max_examples`` whole documents that ``labels`` mark as good (1) or bad (0).
 
     For the calibration each example is compressed with dictionaries that were built without it. Unless
     both labels occur, every text gets the same score: the smoothed share of good examples, or a half.
     """
-    start = 1 + F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARACTERS + 1, F.lit(1)))
-    sample = labelled_sample(docs, labels, label, max_examples, doc_id, text).select(
-        "draw",
-        "label",
-        F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"),
-        F.substring("text", start.cast("int"), EXCERPT_CHARACTERS).alias("text"),
-    )
-    examples = sorted(sample.collect())
-    texts = np.array([example.text for example in examples], object)
-    is_good, folds = (np.array([example[name] for example in examples], int) for name in ("label", "fold"))
-    if len(set(is_good)) < 2:
-        log_odds = np.log((is_good.sum() + 1) / (len(is_good) - is_good.sum() + 1))
-        return QualityModel(Dictionaries(b"", b""), 0.0, 0.0, log_odds)
-
-    savings = np.zeros((2, len(texts)))
-    for fold in set(folds):
-        unseen = folds == fold
-        savings[:, unseen] = Dictionaries.build(texts[~unseen], is_good[~unseen]).savings(texts[unseen])
+    sample = labelled_sample(docs, labels, label, max_examples, doc_id, text)
+    examples = materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
+    totals = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)", "sum(octet_length(text))")
+    good, bad, size = totals.first()
+    if not (good and bad and size):
+        return QualityModel(Dictionaries(b"", b""), 0.0, 0.0, np.log((good + 1) / (bad + 1)))
+
+    without = _dictionaries_without_each_fold(examples, shards=-(-size // SHARD_BYTES))
+
+    def try_out(rows: Iterator[dict]) -> Iterator[dict]:
+        compressors = {fold: pair.compressors() for fold, pair in without.items()}
+        for row in rows:
+            content = row["text"].encode()
+            yield {"label": row["label"], "saved": _saved(content, *compressors[row["fold"]]), "size": len(content)}
+
+    is_good, *savings = np.array(sorted(map_rows(examples, try_out, "label long, saved long, size long").collect())).T
     typical = np.median(savings[0] / np.maximum(savings[1], 1))
-    return QualityModel(Dictionaries.build(texts, is_good), typical, *_calibrate(_per_byte(*savings, typical), is_good))
+    return QualityModel(without[NO_FOLD], typical, *_calibrate(_per_byte(*savings, typical), is_good))
+
+
+def _dictionaries_without_each_fold(examples: DataFrame, shards: int) -> dict[int, Dictionaries]:
+    def build(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in ("draw", "label", "place")])
+        pieces, labels, folds = (shard[name].to_numpy() for name in ("piece", "label", "fold"))
+        number, others = shard["shard"][0].as_py(), {fold: folds != fold for fold in range(NO_FOLD, FOLDS)}
+        built = {fold: Dictionaries.build(pieces[rest], labels[rest]) for fold, rest in others.items()}
+        return pa.Table.from_pylist([{"shard": number, "left_out": fold, **asdict(own)} for fold, own in built.items()])
+
+    def merge(group: tuple[pa.Scalar, pa.Scalar], built: pa.Table) -> pa.Table:
+        merged = Dictionaries.distil(sorted(built["bad"].to_pylist()), sorted(built["good"].to_pylist()))
+        return pa.Table.from_pylist([{"shard": group[0].as_py(), "left_out": group[1].as_py(), **asdict(merged)}])
+
+    pieces = F.posexplode(F.regexp_extract_all("text", F.lit(PIECE), 0)).alias("place", "piece")
+    dealt = examples.select("draw", "label", "fold", pieces).withColumn("shard", F.pmod(F.xxhash64("piece"), shards))
+    pairs = dealt.groupBy("shard").applyInArrow(build, DICTIONARIES)
+    while shards > 1:
+        grouped = pairs.withColumn("shard", F.expr(f"shard div {SHARDS_PER_MERGE}")).groupBy("shard", "left_out")
+        pairs, shards = grouped.applyInArrow(merge, DICTIONARIES), -(-shards // SHARDS_PER_MERGE)
+    return {row.left_out: Dictionaries(bytes(row.bad), bytes(row.good)) for row in pairs.collect()}
+
+
+def _saved(content: bytes, bad: zstandard.ZstdCompressor, good: zstandard.ZstdCompressor) -> int:
+    return sum(len(bad.compress(block)) - len(good.compress(block)) for block in _blocks(content))
 
 
 def _per_byte(saved: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loangauge.llm.abuse_features import INSULTS, Lexicons, Reading
@@ -34,7 +34,7 @@ LEAST_STRENGTH = 0.45
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicons, trees and calibration; or, if the examples had only one label, just their ``toxic_share``."""
+    """The lexicons, trees and calibration; or, if a label had too few examples, just their ``toxic_share``."""
 
     toxic_share: float
     lexicons: Lexicons | None = None
@@ -59,25 +59,23 @@ def train_toxicity_model(
     label: str = "toxic",
     insults: Iterable[str] = INSULTS,
     max_examples: int = 20_000,
-    max_terms: int = 20_000,
     trees: int = 15,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` whole documents that ``labels`` mark as toxic (1) or not (0).
 
-    The learned lexicon holds at most ``max_terms`` words and stems. Unless both labels occur, every text
-    gets the one label that does, or 0. With too few examples to spare some, all serve the calibration too.
+    The trees and the calibration each need a text of either label. Without two different texts of both, every
+    text scores the share of toxic examples, or 0 if there is no example.
     """
-    sample = labelled_sample(docs, labels, label, max_examples, doc_id, text)
-    examples = materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
+    examples = _with_folds(materialize(labelled_sample(docs, labels, label, max_examples, doc_id, text)))
     sizes = np.reshape(examples.agg(_counts_by_fold_and_label()).first()[0], (FOLDS, 2))
     toxic_share = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
-    if not sizes.sum(axis=0).all():
+    if not (sizes.sum(axis=0) - sizes[CALIBRATION_FOLD]).all():
         return ToxicityModel(toxic_share)
 
     given = WordList(hash_words(insults))
-    terms, counts = _telling_terms(examples, toxic_share, max_terms)
+    terms, counts = _telling_terms(examples, toxic_share)
 
     def lexicons(by_label: np.ndarray) -> Lexicons:
         strengths = _strength(by_label[:, 1], by_label.sum(axis=1), toxic_share)
@@ -89,10 +87,8 @@ def train_toxicity_model(
 
     # The bounded table of features is kept in one order, on which the trees' split points depend.
     described = materialize(stack(map(unseen, range(FOLDS))).repartition(1).sortWithinPartitions("draw", "label"))
-    for_trees = for_calibration = described
-    if sizes[CALIBRATION_FOLD].all() and (sizes.sum(axis=0) > sizes[CALIBRATION_FOLD]).all():
-        is_spared = F.col("fold") == CALIBRATION_FOLD
-        for_trees, for_calibration = described.where(~is_spared), described.where(is_spared)
+    is_spared = F.col("fold") == CALIBRATION_FOLD
+    for_trees, for_calibration = described.where(~is_spared), described.where(is_spared)
 
     boosted = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=128, stepSize=0.3, seed=0).fit(for_trees)
     isotonic = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, predictionCol="score")
@@ -100,6 +96,14 @@ def train_toxicity_model(
     return ToxicityModel(toxic_share, lexicons(counts.sum(axis=1)), boosted, calibration)
 
 
+def _with_folds(examples: DataFrame) -> DataFrame:
+    """Deal the different texts of each label to the folds in turn. The sample's bound limits the broadcast."""
+    hashed = examples.withColumn("wording", F.xxhash64("text"))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("wording")) - 1
+    folds = hashed.select("label", "wording").distinct().withColumn("fold", turn % FOLDS)
+    return hashed.join(F.broadcast(folds), ["label", "wording"])
+
+
 def _features(text: Column, lexicons: Lexicons) -> Column:
     described = map_texts(text, lambda texts: rows_as_lists(Reading(texts).features(lexicons)), "array<double>")
     return array_to_vector(described)
@@ -115,22 +119,24 @@ def _strength(toxic: Column | np.ndarray, documents: Column | np.ndarray, toxic_
     return (toxic - toxic_share * documents) / ((1 - toxic_share) * (documents + PRIOR_DOCUMENTS))
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The strongest terms, and the number of documents that hold each, by fold and label."""
+def _telling_terms(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Every term that all folds, or all but any one, would list, and the documents that hold it by fold and label."""
 
     def terms_of(texts: list[str]) -> pa.Array:
         terms = Reading(texts).terms()
         return as_lists(np.concatenate(terms).view(np.int64), [len(own) for own in terms])
 
+    def strength_without(fold: int | None) -> Column:
+        counts = ~F.col("fold").eqNullSafe(fold)
+        return _strength(F.count_if(counts & (F.col("label") == 1)), F.count_if(counts), toxic_share)
+
     term = F.explode_outer(map_texts(F.col("text"), terms_of, "array<long>"))
-    rows = (
+    listed = (
         examples.select("fold", "label", term.alias("term"))
         .groupBy("term")
-        .agg(_counts_by_fold_and_label(), _strength(F.sum("label"), F.count("*"), toxic_share).alias("strength"))
-        .where(F.col("term").isNotNull() & (F.col("strength") >= LEAST_STRENGTH / 2))
-        .orderBy(F.desc("strength"), "term")
-        .limit(max_terms)
-        .collect()
+        .agg(_counts_by_fold_and_label(), F.greatest(*map(strength_without, [None, *range(FOLDS)])).alias("strength"))
+        .where(F.col("term").isNotNull() & (F.col("strength") >= LEAST_STRENGTH))
+        .toArrow()
     )
-    terms = np.array([row.term for row in rows], np.int64).view(np.uint64)
-    return terms, np.array([row.counts for row in rows], int).reshape(-1, FOLDS, 2)
+    counts = listed["counts"].combine_chunks().flatten().to_numpy()
+    return listed["term"].to_numpy().view(np.uint64), counts.reshape(-1, FOLDS, 2)

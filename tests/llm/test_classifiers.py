@@ -1,16 +1,18 @@
 """Quality and toxicity models on held-out documents. The junk and the insults are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from loangauge.llm import queries
 from loangauge.llm.abuse_features import FEATURES, INSULTS, Lexicons, Reading
 from loangauge.llm.frames import labelled_sample
 from loangauge.llm.quality import Dictionaries, train_quality_model
-from loangauge.llm.toxicity import train_toxicity_model
+from loangauge.llm.toxicity import ToxicityModel, train_toxicity_model
 from loangauge.llm.words import WordList, hash_words
 from tests.llm.support import assert_clutter_is_intact, cluttered, documents, prose, table
 from tests.support import values
@@ -59,6 +61,43 @@ def test_quality_is_judged_on_the_whole_text(spark, quality):
     assert values(quality.keep_good(docs, 0.3), "doc_id") == [0, 3]
 
 
+def test_quality_scores_equal_a_plain_compression_with_both_dictionaries(spark, quality):
+    def size(text, dictionary):
+        compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return len(compressor.compress(text.encode()))
+
+    texts = [f"{prose(n, n)} {junk(n, 40 - n)}" for n in range(40)]
+    saved = np.array([size(text, quality.dictionaries.bad) - size(text, quality.dictionaries.good) for text in texts])
+    saving = (saved + 50 * quality.typical_saving) / (np.array(list(map(len, texts))) + 50)
+    scores = np.array(values(quality.score(documents(spark, texts)), "score"))
+    assert (np.log(scores / (1 - scores)) - quality.intercept) / quality.slope == pytest.approx(saving, abs=0.02)
+
+
+def test_long_examples_are_learned_whole_through_merged_shards(spark, monkeypatch):
+    monkeypatch.setattr("loangauge.llm.quality.SHARD_BYTES", 400_000)
+    monkeypatch.setattr("loangauge.llm.quality.SHARDS_PER_MERGE", 2)
+    notice = "\n".join(prose(n, 20, syllables="xa zu wi vo ye qu") for n in range(60))
+    texts = [f"{notice}\n{(prose if n % 2 else junk)(n + 999, 6000)}\n{notice}" for n in range(20)]
+    model = train_quality_model(documents(spark, texts), table(spark, "labels", [(n, n % 2) for n in range(20)]))
+    good, bad = values(model.score(documents(spark, [prose(500, 90), junk(501, 90)])), "score")
+    assert bad < 0.2 and good > 0.8
+
+
+def test_the_learned_lexicon_holds_every_term_that_a_plain_count_lists(toxicity):
+    texts = [abuse(n, 120) if n % 4 == 0 else prose(n, 120) for n in range(160)]
+    everywhere, toxic = (Counter(word for text in some for word in set(text.split())) for some in (texts, texts[::4]))
+    strengths = {word: (toxic[word] - count / 4) / (0.75 * (count + 3)) for word, count in everywhere.items()}
+    weights = [toxicity.lexicons.learned.weigh(hash_words([word]))[0] for word in strengths]
+    assert weights == pytest.approx([strength * (strength >= 0.45) for strength in strengths.values()])
+
+
+def test_held_out_toxic_labels_are_not_taught(spark, small_folder, monkeypatch):
+    taught = []
+    monkeypatch.setattr(queries, "train_toxicity_model", lambda _, labels: taught.append(labels) or ToxicityModel(0))
+    held_out = values(queries.toxicity_scores(spark, small_folder).where("held_out"), "doc_id")
+    assert held_out and taught[0].count() and set(held_out).isdisjoint(values(taught[0], "doc_id"))
+
+
 def test_a_notice_under_both_labels_is_no_evidence_of_quality():
     notice = prose(900, 40, syllables="xa zu wi vo ye qu ch ph")
     bad = [f"{junk(n, 120)}\n{notice}" for n in range(40)]
