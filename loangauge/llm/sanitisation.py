@@ -2,8 +2,8 @@
 
 Deleting an address is of little use while the surname that always stands beside it remains. Following
 Sánchez and Batet's C-sanitisation, a term's *disclosure* of a protected entity is their pointwise mutual
-information over the entity's information content: 0 if the term says nothing about the entity, and 1 if it
-never occurs anywhere else. The probabilities are counted over every word of the corpus.
+information over the entity's information content: 0 if the term says nothing about the entity, and nearly 1
+if it never occurs anywhere else. The probabilities are counted over every word of the corpus.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -29,13 +29,14 @@ class Policy:
     """What is protected, and how much a term may reveal of it.
 
     Each different match of one of the ``identifiers`` is a protected entity. A word occurs with it if it lies
-    within ``reach`` characters. A term is sanitised from a disclosure of ``threshold`` on, provided that it was
-    seen with the entity in ``min_contexts`` different surroundings; one sentence copied often proves nothing.
+    within ``reach`` characters. A term is sanitised from a disclosure of ``threshold`` on. Every term is taken to
+    have ``unseen_uses`` elsewhere, so one that was seen once counts for less than one that was seen often, yet
+    an entity that occurs only once is protected too.
     """
 
     identifiers: Mapping[str, Identifier] = field(default_factory=lambda: IDENTIFIERS)
     threshold: float = 0.95
-    min_contexts: int = 3
+    unseen_uses: float = 0.25
     reach: int = 60
 
 
@@ -97,7 +98,7 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
         .groupBy("term")
         .agg(F.max(F.struct(most_uses, "together", "chance")).alias("entity"))
     )
-    given_term = F.least(F.col("entity.together") / F.col("uses"), F.lit(1.0))
+    given_term = F.least(F.col("entity.together") / (F.col("uses") + policy.unseen_uses), F.lit(1.0))
     disclosure = F.try_divide(F.log(given_term / F.col("entity.chance")), -F.log("entity.chance"))
     scored = closest.join(uses, "term").select("term", disclosure.alias("disclosure"))
     revealing = materialize(scored.where(F.col("disclosure") >= policy.threshold))
@@ -117,17 +118,11 @@ def _co_occurrences(mentions: DataFrame, policy: Policy) -> DataFrame:
     around = whole_words("before", rf"\A{WORD_CHARACTER}+"), whole_words("after", rf"{WORD_CHARACTER}+\z")
     nearby = mentions.withColumn("around", F.concat_ws(" ", *around)).select(
         F.concat_ws(":", "kind", F.lower("match")).alias("entity"),
-        F.xxhash64("around").alias("context"),
         "copies",
         F.explode(_words("around")).alias("word"),
     )
-
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = rows.groupBy(keys).agg(F.sum("copies").alias(name), F.count_distinct("context").alias("contexts"))
-        return counts.where(F.col("contexts") >= policy.min_contexts).drop("contexts")
-
-    pairs = supported(nearby.select("*", _both_forms("word")), ["entity", "term"], "together")
-    return lookup(pairs, supported(nearby, ["entity"], "entity_words"), ["entity"])
+    pairs = nearby.select("*", _both_forms("word")).groupBy("entity", "term").agg(F.sum("copies").alias("together"))
+    return lookup(pairs, nearby.groupBy("entity").agg(F.sum("copies").alias("entity_words")), ["entity"])
 
 
 def _find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:

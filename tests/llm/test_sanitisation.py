@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -56,16 +57,23 @@ def test_identifiers_equal_those_of_plain_patterns(spark, tmp_path):
 def letters():
     """Two names always stand by one address. The first letters of one are common, and those of the other are not."""
     signed = [f"the {word} Marlowna Zyxquist zq@mail.example" for word in ("first", "second", "third", "fourth")]
-    copied = ["the Copyton note cc@mail.example"] * 9
-    others = [f"the {prose(n, 20)} market" for n in range(60)]
-    return ["😀 Ask MARLOWNA zyxquist, not Zyxquister.", *signed, *copied, *others]
+    others = [f"the {prose(n, 20)} market note first second third fourth" for n in range(60)]
+    return ["😀 Ask MARLOWNA zyxquist, not Zyxquister.", *signed, "the Quillby note qq@mail.example", *others]
 
 
-def test_disclosure_is_mutual_information_over_information_content(spark, letters):
-    chance = 16 / len(re.findall(r"\w+", " ".join(letters)))
-    disclosure = pytest.approx(math.log(4 / 5 / chance) / -math.log(chance))
-    terms = revealing_terms(documents(spark, letters), Policy(threshold=0.9))
-    assert sorted(values(terms)) == [("marlowna", disclosure, "generalised"), ("zyxquist", disclosure, "removed")]
+def test_disclosures_equal_a_plain_count(spark):
+    draw, vocabulary = random.Random(0), [f"word{n}" for n in range(400)]
+    letters = [(draw.choices(vocabulary, range(400), k=4), draw.choice([None, 0, 0, 1, n])) for n in range(300)]
+    texts = [" ".join(words) + f" e{entity}@mail.example" * (entity is not None) for words, entity in letters]
+    uses, entities = Counter(re.findall(r"\w+", " ".join(texts))), Counter(entity for _, entity in letters)
+    together = Counter((word, entity) for words, entity in letters for word in words if entity is not None)
+    expected = {}
+    for (word, entity), count in together.items():
+        chance = 4 * entities[entity] / uses.total()
+        if (disclosure := math.log(count / (uses[word] + 0.25) / chance) / -math.log(chance)) >= 0.8:
+            expected.setdefault(word, []).append(pytest.approx(disclosure))
+    found = dict(values(revealing_terms(documents(spark, texts), Policy(threshold=0.8)), "term", "disclosure"))
+    assert found.keys() == expected.keys() and len(found) > 9 and all(found[word] in expected[word] for word in found)
 
 
 def test_revealing_terms_are_sanitised_also_where_the_entity_is_absent(spark, letters):
@@ -73,8 +81,12 @@ def test_revealing_terms_are_sanitised_also_where_the_entity_is_absent(spark, le
     assert rows[0].sanitised == "😀 Ask MAR* [removed], not Zyxquister."
     assert list(map(tuple, rows[0].spans)) == [(6, 14, "generalised"), (15, 23, "removed")]
     assert rows[1].sanitised == "the first Mar* [removed] [email]"
-    assert rows[5].sanitised == "the Copyton note [email]"
-    assert all(row.sanitised == row.text and not row.spans for row in rows[14:])
+    assert all(row.sanitised == row.text and not row.spans for row in rows[6:])
+
+
+def test_a_name_beside_an_address_that_occurs_once_goes_and_common_words_stay(spark, letters):
+    once = sanitise(documents(spark, letters)).where("doc_id = 5")
+    assert values(once, "sanitised") == ["the [removed] note [email]"]
 
 
 def test_other_entities_can_be_protected(spark):
@@ -92,7 +104,7 @@ def test_odd_rows(spark):
         "é 10.0.0.1 " * 20_000: "é [ip] " * 20_000,
     }
     docs = cluttered(table(spark, "documents", [(None, text) for text in cases] * 2))
-    rows = sanitise(docs, Policy(min_contexts=4)).collect()
+    rows = sanitise(docs, Policy(threshold=1.1)).collect()
     assert len(rows) == 10 and all(row.sanitised == cases[row.text] for row in rows)
     assert sorted(len(row.spans) for row in rows)[::2] == [0, 0, 1, 4, 20_000]
     assert_clutter_is_intact(rows, but=["spans"])
