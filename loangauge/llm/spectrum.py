@@ -30,9 +30,9 @@ class Spectrum:
         return self._count_above(shift / self._scale)
 
     def leading(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first ``count`` eigenvalues, and their unit eigenvectors as columns, each with its largest entry positive.
+        """The first ``count`` eigenvalues, and their unit eigenvectors as columns.
 
-        Equal eigenvalues get orthogonal vectors, which are the same on every run.
+        A vector's largest entry is positive. Equal eigenvalues get orthogonal vectors, the same on every run.
         """
         values, vectors = np.zeros(count), np.zeros((len(self._matrix), count))
         for place in range(count):
@@ -63,7 +63,7 @@ class Spectrum:
         return low, high
 
     def _converge(self, number: int, found: np.ndarray) -> tuple[float, np.ndarray]:
-        """Rayleigh quotient iteration, away from the ``found`` vectors. A quotient that strays gives way to bisection."""
+        """Rayleigh quotient iteration, away from the ``found`` vectors. A stray quotient gives way to bisection."""
         low, high = self._isolate(number)
         shift, vector = (low + high) / 2, np.random.default_rng(number).normal(size=len(found))
         for _ in range(MOST_STEPS):

@@ -91,6 +91,7 @@ def write_archive(
 
     Spaces, control characters and non-ASCII in urls are percent-encoded, and a null or empty url reads back
     as null. Records are dated ``captured_at``, or now. A folder that holds an archive is refused.
+    A page of any length is stored whole, other columns play no part, and an empty table gives an empty archive.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))

@@ -1,5 +1,7 @@
 """Exact deduplication against its SQL, on both sides of the heavy-hitter split."""
 
+import random
+from collections import defaultdict
 from importlib import resources
 
 import duckdb
@@ -43,6 +45,17 @@ def test_odd_rows_give_the_same_wherever_the_split_falls(spark, counters):
     assert_clutter_is_intact(kept.collect())
 
 
+def test_random_texts_are_grouped_as_in_plain_python(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aAéÉ ", k=draw.randrange(5))) for _ in range(2000)]
+    groups = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        groups[text.encode().lower()].append(doc_id)
+    found = find_copies(table(spark, "documents", list(enumerate(texts))), 16)
+    expected = {(doc_id, group[-1], len(group)): 1 for group in groups.values() for doc_id in group}
+    assert bag(found, "doc_id", "keep_id", "group_size") == expected
+
+
 def test_the_summary_misses_no_frequent_digest_and_the_count_drops_false_ones(spark):
     digests = spark.range(0, 9000, numPartitions=7).selectExpr(
         "id", "CASE WHEN id % 3 = 0 THEN 'spread' WHEN id < 900 THEN 'early' ELSE string(id div 2) END AS text_sha256"

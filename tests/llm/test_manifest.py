@@ -50,7 +50,8 @@ def plain_proofs(rows, arity=3):
 
 
 def collected(proofs):
-    return Counter((row.doc_id, row.leaf, row.subroot, row.root, tuple(map(tuple, row.proof))) for row in proofs.collect())
+    rows = values(proofs, "doc_id", "leaf", "subroot", "root", "proof")
+    return Counter((*row, tuple(map(tuple, proof))) for *row, proof in rows)
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,11 @@ def test_a_multiproof_holds_exactly_the_siblings_that_lie_on_no_path(seed):
 def test_a_saved_manifest_exposes_every_changed_field(spark, lopsided, tmp_path):
     build_manifest(lopsided, arity=4).save(str(tmp_path))
     manifest = Manifest.load(spark, str(tmp_path))
-    changes = {"text": "if(doc_id = 1, 'x', text)", "lang": "if(doc_id = 2, '', lang)", "n_chars": "nullif(n_chars, 53)"}
+    changes = {
+        "text": "if(doc_id = 1, 'x', text)",
+        "lang": "if(doc_id = 2, '', lang)",
+        "n_chars": "if(doc_id = 3, NULL, n_chars)",
+    }
     received = lopsided.withColumns({name: F.expr(change) for name, change in changes.items()})
     proven = received.join(manifest.proofs().select("doc_id", "proof"), "doc_id")
     refuted = proven.where(folded_root(leaf_digest(*DOCUMENT_FIELDS)) != manifest.root())

@@ -1,6 +1,8 @@
 """The stages one after another, and every query on empty tables. The documents are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -27,7 +29,9 @@ COLUMNS = {
     queries.archived_pages: (
         "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
     ),
-    corpus_pipeline.run: "doc_id bigint, text string, lang string, source string, epoch int",
+    queries.whitened_embeddings: "vec_id bigint, whitened array<double>",
+    queries.piece_encodings: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    corpus_pipeline.run: "doc_id bigint, text string, lang string, source string, n_chars bigint, epoch int",
 }
 
 
@@ -63,7 +67,10 @@ def test_null_empty_and_very_long_texts_pass_through_a_whole_run(spark, tmp_path
     long = prose(1, 200_000)
     rows = [(None, None, None, None), (1, "", None, None), (2, long, None, None), (None, long, "xx", "a")]
     mixed = corpus_pipeline.run(spark, write_folder(tmp_path, documents=rows, labels=[(None, None, None)]))
-    assert [tuple(row) for row in mixed.collect() if row.text] == [(2, long, None, None, 1)]
+    stages = Path(urlparse(mixed.inputFiles()[0]).path).parents[1]
+    kept = [Counter(values(spark.read.parquet(str(stages / name)), "doc_id")) for name, _ in corpus_pipeline.STAGES]
+    assert kept[:-1] == [{None: 2, 1: 1, 2: 1}, *[{1: 1, 2: 1}] * 3]
+    assert sorted(values(mixed, "doc_id", "text", "epoch")) == [(1, "", 1), (1, "", 2), (2, long, 1)]
 
 
 def test_the_command_line_stores_a_query(spark, small_folder, tmp_path):
