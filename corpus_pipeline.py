@@ -15,7 +15,10 @@ from loangauge.session import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the ``labels`` rejects. Without any label, all stay."""
+    """Drop the documents that a model of the ``labels`` rejects.
+
+    Without any label, all stay. A null or empty text offers no evidence and fares like a typical labelled text.
+    """
     return standard_quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs, QUALITY_THRESHOLD)
 
 

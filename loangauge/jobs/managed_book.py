@@ -25,7 +25,7 @@ ALL_SOURCES = "all"
 
 
 def consolidate_book(loans: DataFrame, tape: DataFrame, partner_lines: DataFrame, folder: str) -> Edition:
-    """Publish a new edition in ``folder``: the ``book`` by month, its ``kpis``, the ``rejected`` lines and a ``report``.
+    """Publish a new edition in ``folder``: the ``book``, its ``kpis``, the ``rejected`` lines and a ``report``.
 
     The report has a row for each source, also for an empty one, with its rows and its rejected lines.
     """

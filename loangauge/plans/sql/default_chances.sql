@@ -6,7 +6,8 @@ WITH book AS (
 ), rates AS (
     SELECT product_type, avg(EXISTS (
         SELECT 1 FROM dated AS later
-        WHERE later.loan_id = own.loan_id AND later.t - own.t BETWEEN 1 AND 12 AND later.status IN ('NPA', 'Written-off')
+        WHERE later.loan_id = own.loan_id AND later.t - own.t BETWEEN 1 AND 12
+          AND later.status IN ('NPA', 'Written-off')
     )::INT) AS chance
     FROM dated AS own
     WHERE status = 'Active' AND t <= latest - 12

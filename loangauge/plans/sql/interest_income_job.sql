@@ -7,7 +7,8 @@ WITH RECURSIVE book AS (
     FROM book
 ), accrued AS (
     SELECT *, row_number() OVER history AS n, lag(t) OVER history AS since,
-           coalesce(round((lag(balance::DOUBLE * rate) OVER history * (t - since) / 1200)::DECIMAL(38, 8), 2), 0) AS accrual
+           coalesce(round((lag(balance::DOUBLE * rate) OVER history * (t - since) / 1200)::DECIMAL(38, 8), 2), 0)
+               AS accrual
     FROM balances
     WINDOW history AS (PARTITION BY loan_id ORDER BY t)
 ), flows AS (

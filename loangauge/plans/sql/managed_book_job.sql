@@ -32,7 +32,8 @@ WITH lines AS (
     WHERE verdict = 'accepted'
     QUALIFY row_number() OVER (PARTITION BY f[1]::BIGINT, f[2]::INT, f[3]::INT ORDER BY line_id DESC) = 1
 ), sums AS (
-    SELECT year, month, coalesce(source, 'all') AS source, count(*) AS row_count, count(*) FILTER (is_live) AS live_loans,
+    SELECT year, month, coalesce(source, 'all') AS source,
+           count(*) AS row_count, count(*) FILTER (is_live) AS live_loans,
            coalesce(sum(outstanding_amount) FILTER (is_live), 0) AS live,
            coalesce(sum(outstanding_amount) FILTER (status = 'NPA'), 0) AS npa,
            coalesce(sum(outstanding_amount) FILTER (is_live AND dpd_bucket >= 30), 0) AS past_30,

@@ -3,7 +3,8 @@ WITH book AS (
     QUALIFY row_number() OVER (PARTITION BY loan_id, year, month ORDER BY loaded_at DESC) = 1
 ), terms AS (
     SELECT loan_id, CASE WHEN tenure_months BETWEEN 1 AND 240 THEN tenure_months
-                         WHEN tenure_months > 240 AND tenure_months % 30 = 0 THEN tenure_months // 30 END AS term_months,
+                         WHEN tenure_months > 240 AND tenure_months % 30 = 0 THEN tenure_months // 30
+                    END AS term_months,
            year * 12 + month - 1 + term_months AS maturity
     FROM loan_agreements
 )

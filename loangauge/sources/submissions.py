@@ -32,8 +32,8 @@ def write_submissions(records: DataFrame, path: str) -> None:
         return F.to_json(record, {"ignoreNullFields": "false"})
 
     versions = (F.when(F.col("schema_version") == number, as_json(months)) for number, months in MONTH_LAYOUTS.items())
-    lines = records.select(F.col("year").alias("submission"), F.coalesce(*versions, _refusal(F.lit(path))).alias("line"))
-    lines.write.partitionBy("submission").text(path)
+    line = F.coalesce(*versions, _refusal(F.lit(path))).alias("line")
+    records.select(F.col("year").alias("submission"), line).write.partitionBy("submission").text(path)
 
 
 def read_submissions(spark: SparkSession, path: str) -> DataFrame:

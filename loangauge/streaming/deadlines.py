@@ -37,7 +37,9 @@ PROGRESS = layout(judged_month=INT)
 NO_MONTH = -1
 
 
-def watch_deliveries(loans: DataFrame, folder: str, trigger: Trigger = None, grace_days: int = GRACE_DAYS) -> RunningJob:
+def watch_deliveries(
+    loans: DataFrame, folder: str, trigger: Trigger = None, grace_days: int = GRACE_DAYS
+) -> RunningJob:
     """Keep an alert for every month that a live loan has not delivered ``grace_days`` after its end.
 
     The clock is the latest ``loaded_at`` of any loan, so rows should arrive in that order. A loan is expected if
@@ -62,8 +64,8 @@ def watch_deliveries(loans: DataFrame, folder: str, trigger: Trigger = None, gra
 
     loaded_at = F.col("loaded_at")
     standing = F.when(loaded_at < deadline(month_no() + 1), F.struct(loaded_at, is_live().alias("is_live")))
-    rows = loans.select(*LOAN_MONTH, loaded_at.alias("arrived_at"), standing.alias("standing"), loaded_at.alias("clock"))
-    query = start(rows, folder, handle_batch, trigger)
+    rows = loans.withColumns({"arrived_at": loaded_at, "standing": standing, "clock": loaded_at})
+    query = start(rows.select(*ARRIVALS.names), folder, handle_batch, trigger)
     return RunningJob(query, lambda: read_missing_deliveries(loans.sparkSession, folder))
 
 

@@ -32,7 +32,8 @@ def test_changes_that_a_plain_hash_or_sum_would_miss(spark):
         ({"emi_amount": 2}, {"emi_amount": 1}),
     ]
     old, new = ([loan(n, "2024-01") | change[side] for n, change in enumerate(changes)] for side in (0, 1))
-    found = diff_extracts(loan_table(spark, [*old, loan(9, "2024-01")]), loan_table(spark, new + [loan(9, "2024-01")] * 3))
+    repeated = [loan(9, "2024-01")]
+    found = diff_extracts(loan_table(spark, old + repeated), loan_table(spark, new + repeated * 3))
     assert Counter(values(found, "old_count", "new_count")) == {(1, 0): 6, (0, 1): 6, (1, 3): 1}
 
 

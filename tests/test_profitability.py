@@ -37,7 +37,8 @@ def test_risk_is_limited_and_rounded_before_loans_are_compared(spark):
     paid = {1: 120_000, 2: 50_000, 3: -1, 4: 99_995, 5: 99_996, 6: 0}
     loans = loan_table(spark, [loan(loan_id, "2024-02", interest_rate=rate) for loan_id, rate in rates.items()])
     postings = [posting(loan_id, "2024-01", 100_000, amount) for loan_id, amount in paid.items()]
-    found = pricing_inversions(loans, table(spark, "collections", [*postings, postings[1], posting(7, "2024-03", 9, 0)]))
+    ignored = [postings[1], posting(7, "2024-03", 9, 0)]
+    found = pricing_inversions(loans, table(spark, "collections", postings + ignored))
     assert sorted(values(found.drop("product_type", "interest_rate"))) == [
         (1, 0, 4, 0, 3),
         (2, 50, 4, 3, 0),
@@ -58,7 +59,8 @@ def test_each_amount_follows_its_own_weights_or_else_the_balances(spark):
         in_month("2024-01", net_interest_income=8, opex=3, provisions=1),
         in_month("2024-02", net_interest_income=8, opex=None, provisions=4),
     ]
-    found = segment_profitability(loan_table(spark, january + february + left_out), table(spark, "profit_loss", accounts))
+    loans = loan_table(spark, january + february + left_out)
+    found = segment_profitability(loans, table(spark, "profit_loss", accounts))
     assert_same_rows(
         values(found.drop("year", "product_type", "customer_segment")),
         [
@@ -79,10 +81,10 @@ def test_the_shares_add_up_to_the_accounts(spark, medium_folder):
 
 
 def test_unpaid_interest_is_suspended_while_a_loan_is_bad_and_earned_when_it_recovers(spark):
-    statuses = {"01": "Active", "02": "Active", "03": "Active", "04": "NPA", "06": "NPA", "07": "Active", "08": "Closed"}
-    loans = loan_table(spark, [loan(1, f"2024-{month}", 1000, status) for month, status in statuses.items()])
-    receipts = {"02": 500, "03": 4, "04": -9, "05": 7, "06": -2, "09": 99}
-    postings = table(spark, "collections", [posting(1, f"2024-{month}", 0, cash) for month, cash in receipts.items()] * 2)
+    statuses = {1: "Active", 2: "Active", 3: "Active", 4: "NPA", 6: "NPA", 7: "Active", 8: "Closed"}
+    loans = loan_table(spark, [loan(1, f"2024-0{month}", 1000, status) for month, status in statuses.items()])
+    receipts = {2: 500, 3: 4, 4: -9, 5: 7, 6: -2, 9: 99}.items()
+    postings = table(spark, "collections", [posting(1, f"2024-0{month}", 0, cash) for month, cash in receipts] * 2)
     assert values(interest_ledger(loans, postings).orderBy("month"), *LEDGER_AMOUNTS) == [
         (1000, 0, 0, 0, 0, 0),
         (1000, 10, 500, 0, 0, 10),

@@ -179,7 +179,8 @@ def test_a_late_receipt_joins_two_sessions_and_withdraws_both(spark, feed, tmp_p
 
 def test_the_suspense_account_is_stored_as_one_row(spark, feed, tmp_path):
     receipts = [posting(0, "2024-03", 0, 0.01, posted_at=NOON + timedelta(hours=hour)) for hour in range(9000)]
-    assert values(feed(track_payment_sessions, collections=receipts), "receipt_count", "total_collected") == [(9000, 90)]
+    sessions = feed(track_payment_sessions, collections=receipts)
+    assert values(sessions, "receipt_count", "total_collected") == [(9000, 90)]
     assert spark.read.parquet(*map(str, (tmp_path / "job" / "sessions").rglob("*.parquet"))).count() == 1
 
 
