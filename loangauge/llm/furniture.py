@@ -3,7 +3,7 @@
 import re
 from enum import IntEnum
 
-from loangauge.llm.html_tree import BLOCKS, Element
+from loangauge.llm.html_tree import BLOCKS, PROSE, Element
 
 # The elements, and the words in roles, class names and ids, by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -41,8 +41,10 @@ class Mark(IntEnum):
     DOUBTFUL = 1
     # A form is furniture, unless it is wrapped around the whole page.
     FORM = 2
-    # Its tag, or a whole name such as "related-posts", says so.
+    # A whole name such as "related-posts" says so, though "sidebar-right" may also name the layout of the page.
     NAMED = 3
+    # Its tag says so, or it is the site's header or holds reader comments.
+    SURE = 4
 
 
 def is_article(element: Element) -> bool:
@@ -61,16 +63,19 @@ def read_marks(elements: list[Element]) -> dict[Element, Mark]:
         words = {word for name in names for word in name}
         if element.parent in in_article or is_article(element) or is_main(element) or words & ARTICLE_WORDS:
             in_article.add(element)
-        is_header = element.tag == "header" or any(name[-1:] == ["header"] for name in names)
-        if mark := Mark.NAMED if is_header and element not in in_article else _mark(element, words):
+        last_words = [name[-1] for name in names if name and element.tag in BLOCKS - PROSE]
+        is_header = "header" in (element.tag, *last_words)
+        if mark := Mark.SURE if is_header and element not in in_article else _mark(element, words):
             marks[element] = mark
     return marks
 
 
 def _mark(element: Element, words: set[str]) -> Mark:
-    heading, hints = _heading(element), words & FURNITURE_WORDS
-    if element.tag in FURNITURE_TAGS or heading in COMMENT_HEADINGS or (hints and _is_named_furniture(element)):
-        return Mark.NAMED
+    heading, hints = "" if is_article(element) else _heading(element), words & FURNITURE_WORDS
+    if element.tag in FURNITURE_TAGS or heading in COMMENT_HEADINGS:
+        return Mark.SURE
+    if hints and _is_named_furniture(element):
+        return Mark.SURE if hints & COMMENT_WORDS else Mark.NAMED
     if element.tag == "form":
         return Mark.FORM
     return Mark.DOUBTFUL if element.tag in BLOCKS and (hints or heading in DOUBTFUL_HEADINGS) else Mark.NONE

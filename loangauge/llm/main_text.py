@@ -63,7 +63,10 @@ class Page:
             self._marks.pop(element, None)
 
     def _landmarks(self) -> list[Element]:
-        """Outside named furniture: the marked articles, else the headline, else the boxes around most paragraphs."""
+        """Outside named furniture: the marked articles, else the headline, else the boxes around most paragraphs.
+
+        If there is not even a paragraph, a marked article counts although a name around it says otherwise.
+        """
         visible = [element for element in self._visible(self._root, below=Mark.NAMED) if element.size]
         found = list(filter(is_article, visible)) or [element for element in visible if element.tag == "h1"][:1]
         if found:
@@ -71,6 +74,8 @@ class Page:
         in_paragraphs = dict.fromkeys(visible, 0)
         for element in reversed(visible[1:]):
             in_paragraphs[element.parent] += element.size if element.tag == "p" else in_paragraphs[element]
+        if not in_paragraphs.get(self._root):
+            return list(filter(is_article, self._visible(self._root, below=Mark.SURE)))
         return [box for box, size in in_paragraphs.items() if size > UNMARKED_SHARE * in_paragraphs[self._root]]
 
     def _visible(self, top: Element, below: Mark) -> Iterator[Element]:
@@ -107,15 +112,15 @@ class Page:
             if marked:
                 return max(marked, key=lambda element: (element in self._headed, weights[element]))
 
+        paragraphs = [element for element in weights if element.tag == "p"]
         headline = next((element for element in weights if element.tag == "h1" and weights[element]), None)
         if headline:
-            article = headline
-            while article.parent and not self._holds_body(article, headline):
+            article, around_last = headline, _with_ancestors(paragraphs[-1:])
+            while article.parent and not self._holds_body(article, headline, ends_prose=article in around_last):
                 article = article.parent
             return article
 
-        article = self._root
-        around_paragraphs = _with_ancestors(element for element in weights if element.tag == "p")
+        article, around_paragraphs = self._root, _with_ancestors(paragraphs)
         while parts := [child for child in _elements_in(article) if weights.get(child)]:
             largest = max(parts, key=weights.get)
             is_region = _stands_apart(largest, parts, holds_paragraphs=largest in around_paragraphs)
@@ -124,12 +129,13 @@ class Page:
             article = largest
         return article
 
-    def _holds_body(self, box: Element, headline: Element) -> bool:
+    def _holds_body(self, box: Element, headline: Element, ends_prose: bool) -> bool:
         """Whether a box around the headline holds more than a byline and a date: sentences, or all that there is."""
         own, everywhere = (self._weights[element] - self._weights[headline] for element in (box, self._root))
         paragraphs = (self._weights.get(child, 0) for child in _elements_in(box) if child.tag == "p")
         sentences = sum(weight >= SENTENCE_SIZE for weight in paragraphs)
-        return sentences > 1 or own > (MARKED_SHARE if own >= SENTENCE_SIZE else UNMARKED_SHARE) * everywhere
+        may_be_byline = own < SENTENCE_SIZE and not ends_prose
+        return sentences > 1 or own > (UNMARKED_SHARE if may_be_byline else MARKED_SHARE) * everywhere
 
     def _kept_children(self, parent: Element, article: Element) -> list[Element | str]:
         visible = [child for child in _elements_in(parent) if child in self._weights]

@@ -51,6 +51,9 @@ def texts_by_id(spark, rows):
         ('<article class="post comments-open"><h2>T</h2><p>b</p></article>', "T\nb"),
         ('<div class="content-sidebar-wrap"><article><h2>T</h2><p>b</p></article><div id="sidebar">x</div>', "T\nb"),
         ('<div class="content-sidebar-wrap"><h2>T</h2><p>b</p></div><div class="cookie-law-info">x</div>', "T\nb"),
+        ('<div>Hello</div><div class="sidebar-right"><article><h2>T</h2><p>b</p></article></div>', "T\nb"),
+        ("<article><h2>Comments</h2><p>in code</p></article>", "Comments\nin code"),
+        ('<div><h2 class="section-header">T</h2><p>b</p><table><tr class="header"><th>c</table></div>', "T\nb\nc"),
         ("<form><nav>x</nav><article><h2>T</h2><p>b</p></article></form>", "T\nb"),
         ('<article><section id="related-work"><h2 id="market-share">T</h2><p>b</p></section></article>', "T\nb"),
         ('<h1>T</h1><section id="search"><h2 id="share">U</h2><p>b</p></section><div class="fb-comments">x', "T\nU\nb"),
