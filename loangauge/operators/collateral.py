@@ -1,28 +1,51 @@
 """How far loans are secured: the collateral valuations in force, set against the balances."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loangauge.functions.lending import is_live
-from loangauge.functions.money import pct, total
-from loangauge.functions.months import month_no
+from loangauge.functions.lending import balance, is_live
+from loangauge.functions.money import as_doubles, crores, exact, money, pct, total
+from loangauge.functions.months import MONTH, month_no
 from loangauge.operators.book import LOAN_MONTH, current_book, years_of
 from loangauge.operators.intervals import interval_join, validity_spans
 from loangauge.schemas import TOTAL
 
+LTV_BANDS = (50, 75, 100)
+
+
+@dataclass(frozen=True)
+class Eligibility:
+    """What a valuation counts for: less the ``haircuts`` by asset type, and nothing once older than so many months.
+
+    By default every valuation counts in full until the next.
+    """
+
+    haircuts: Mapping[str, float] = field(default_factory=dict)
+    max_age_months: int | None = None
+
+
+# A cautious view: the share of its value that each kind of asset is assumed to lose in a forced sale.
+FORCED_SALE = Eligibility({"Property": 0.25, "Vehicle": 0.3, "Machinery": 0.4, "Stock": 0.5}, max_age_months=18)
 
-def valuation_spans(valuations: DataFrame) -> DataFrame:
+
+def valuation_spans(valuations: DataFrame, eligibility: Eligibility = Eligibility()) -> DataFrame:
     """Each valuation's ``value`` and the months in which it is in force: until the asset is valued again for that loan.
 
     A valuation without a value is ignored, so the one before it stays in force. A negative value counts
     as 0, and a repeated row once.
     """
+    value = F.greatest("realisable_value", F.lit(0))
+    cut = (F.when(F.col("asset_type") == kind, value * (1 - exact(off))) for kind, off in eligibility.haircuts.items())
     known = valuations.where(F.col("realisable_value").isNotNull())
-    once = known.groupBy(*LOAN_MONTH, "asset_id").agg(F.greatest(F.max("realisable_value"), F.lit(0)).alias("value"))
-    return validity_spans(once, of=["loan_id", "asset_id"])
+    once = known.groupBy(*LOAN_MONTH, "asset_id").agg(F.max(money(F.coalesce(*cut, value))).alias("value"))
+    expiry = F.col("valid_from") + F.lit(eligibility.max_age_months)
+    return validity_spans(once, of=["loan_id", "asset_id"]).withColumn("valid_to", F.least("valid_to", expiry))
 
 
-def collateral_cover(loans: DataFrame, valuations: DataFrame) -> DataFrame:
+def collateral_cover(loans: DataFrame, valuations: DataFrame, eligibility: Eligibility = Eligibility()) -> DataFrame:
     """Loan-to-value and unsecured balance of every live loan in every month, whether or not it has collateral.
 
     Only valuations made by that month count, and one loan's surplus never covers another. Without collateral
@@ -32,7 +55,7 @@ def collateral_cover(loans: DataFrame, valuations: DataFrame) -> DataFrame:
     assets takes part with a few rows for each month in which any was valued.
     """
     pooled = (
-        valuation_spans(valuations)
+        valuation_spans(valuations, eligibility)
         .groupBy("loan_id", "valid_from", "valid_to")
         .agg(F.count("*").alias("assets"), F.sum("value").alias("value"))
     )
@@ -49,3 +72,22 @@ def collateral_cover(loans: DataFrame, valuations: DataFrame) -> DataFrame:
             F.when(owed.isNotNull(), F.greatest(owed - value, F.lit(0))).cast(TOTAL).alias("unsecured_amount"),
         )
     )
+
+
+def cover_by_band(cover: DataFrame, bands: Sequence[int] = LTV_BANDS) -> DataFrame:
+    """Each month's positive balances by band of loan-to-value, with their share of all and their unsecured part."""
+    ltv = F.col("ltv_pct")
+    band = F.coalesce(
+        *(F.when(ltv <= limit, f"up to {limit}") for limit in bands),
+        F.when(ltv.isNotNull(), f"over {bands[-1]}").otherwise("no collateral"),
+    )
+    return as_doubles(
+        cover.where("outstanding_amount > 0")
+        .groupBy(*MONTH, band.alias("ltv_band"))
+        .agg(
+            F.count("*").alias("loan_count"),
+            crores(balance()).alias("aum_crores"),
+            pct(balance(), F.sum(balance()).over(Window.partitionBy(MONTH))).alias("book_share_pct"),
+            crores(total("unsecured_amount")).alias("unsecured_crores"),
+        )
+    )

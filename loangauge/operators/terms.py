@@ -1,13 +1,18 @@
 """Loans held against their agreements: when each was to be repaid, and which are still live after that."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.functions.lending import agreed_term, is_live
+from loangauge.functions.lending import agreed_term, balance, balance_pct, is_live, is_npa
+from loangauge.functions.money import as_doubles, crores
 from loangauge.functions.months import month_no, period_of
-from loangauge.operators.book import LOAN_MONTH, current_book
+from loangauge.operators.book import LOAN_MONTH, current_book, live_book
 from loangauge.operators.ordering import top_rows
 
+LADDER_MONTHS = (3, 6, 12, 36, 60)
+
 
 def with_maturity(rows: DataFrame, agreements: DataFrame) -> DataFrame:
     """Add each loan's ``term_months``, and as ``maturity`` the number of the month of its last instalment.
@@ -39,3 +44,22 @@ def term_overruns(loans: DataFrame, agreements: DataFrame) -> DataFrame:
     )
     # Each overrun month is alone in its group, while the months of an unknown term share the null one.
     return top_rows(findings, ["loan_id", "months_over"], [F.desc("year"), F.desc("month")], 1).drop("position")
+
+
+def maturity_ladder(loans: DataFrame, agreements: DataFrame, rungs: Sequence[int] = LADDER_MONTHS) -> DataFrame:
+    """The latest live book of each product by the months left to maturity, to be set against that of the funding."""
+    left = F.col("maturity") - month_no()
+    rung = F.coalesce(
+        F.when(left <= 0, "overrun"),
+        *(F.when(left <= months, f"up to {months}") for months in rungs),
+        F.when(left.isNotNull(), f"over {rungs[-1]}").otherwise("unknown"),
+    )
+    return as_doubles(
+        with_maturity(live_book(loans), agreements)
+        .groupBy("product_type", rung.alias("months_left"))
+        .agg(
+            F.count("*").alias("loan_count"),
+            crores(balance()).alias("aum_crores"),
+            balance_pct(is_npa()).alias("gnpa_pct"),
+        )
+    )

@@ -51,11 +51,22 @@ def collateral_cover(spark: SparkSession, folder: str) -> DataFrame:
     return collateral.collateral_cover(*read_inputs(spark, folder, "loan_portfolio", "collateral_valuations"))
 
 
+def forced_sale_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's book by band of loan-to-value, after haircuts and without stale valuations."""
+    loans, valuations = read_inputs(spark, folder, "loan_portfolio", "collateral_valuations")
+    return collateral.cover_by_band(collateral.collateral_cover(loans, valuations, collateral.FORCED_SALE))
+
+
 def term_overruns(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which loans were still live after their agreed term, and the loans of unknown term."""
     return terms.term_overruns(*read_inputs(spark, folder, "loan_portfolio", "loan_agreements"))
 
 
+def maturity_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest live book of each product by the months left to its agreed maturity."""
+    return terms.maturity_ladder(*read_inputs(spark, folder, "loan_portfolio", "loan_agreements"))
+
+
 def geo_npa_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Each geography's share of non-performing balances against its share of the book."""
     return concentration.geo_npa_concentration(read_input(spark, folder, "loan_portfolio"))

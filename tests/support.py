@@ -95,8 +95,8 @@ def values(rows, *columns):
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 
-def shuffled(spark, action):
-    """The result of ``action``, and the rows and bytes that Spark's tasks wrote to shuffles while it ran."""
+def measured(spark, action):
+    """The result of ``action``, and Spark's counters for each stage that it ran."""
     context, label = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(label, "measured")
     try:
@@ -106,8 +106,13 @@ def shuffled(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(label) for stage in tracker.getJobInfo(job).stageIds}
-    attempts = list(map(store.lastStageAttempt, stages))
-    return result, sum(own.shuffleWriteRecords() for own in attempts), sum(own.shuffleWriteBytes() for own in attempts)
+    return result, list(map(store.lastStageAttempt, stages))
+
+
+def shuffled(spark, action):
+    """The result of ``action``, and the rows and bytes that it wrote to shuffles."""
+    result, stages = measured(spark, action)
+    return result, sum(own.shuffleWriteRecords() for own in stages), sum(own.shuffleWriteBytes() for own in stages)
 
 
 def run_sql(folder, text):

@@ -4,15 +4,15 @@ import random
 
 import pytest
 
-from loangauge.operators.collateral import collateral_cover
+from loangauge.operators.collateral import Eligibility, collateral_cover
 from loangauge.operators.intervals import interval_join
 from loangauge.operators.terms import term_overruns
 from tests.awkward import awkward_tables
 from tests.support import in_month, loan, loan_table, periods, shuffled, table, valuation, values
 
 
-def cover(spark, loans, valuations):
-    return collateral_cover(loan_table(spark, loans), table(spark, "collateral_valuations", valuations))
+def cover(spark, loans, valuations, eligibility=Eligibility()):
+    return collateral_cover(loan_table(spark, loans), table(spark, "collateral_valuations", valuations), eligibility)
 
 
 def number(row):
@@ -52,6 +52,13 @@ def test_a_valuation_holds_until_the_next_that_has_a_value(spark):
     ]
 
 
+def test_haircuts_follow_the_asset_type_and_a_stale_valuation_lapses(spark):
+    loans = [loan(1, period) for period in periods("2023-11", 5)]
+    assets = [valuation(1, 1, "2023-11", 80.02), valuation(1, 2, "2023-12", 10) | {"asset_type": None}]
+    found = cover(spark, loans, assets, Eligibility({"Property": 0.25}, max_age_months=2)).orderBy("year", "month")
+    assert list(map(float, values(found, "collateral_value"))) == [60.02, 70.02, 70.02, 10, 0]
+
+
 def test_the_cover_equals_a_search_of_all_valuations_for_every_month(spark):
     tables = awkward_tables(seed=11)
     valuations = sorted(tables["collateral_valuations"], key=number)

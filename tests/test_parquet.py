@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from loangauge.plans.reporting import par
 from loangauge.sources import parquet
 from loangauge.sources.parquet import OPTIONAL_COLUMNS, MissingColumn, publish, read_published, stream_input
-from tests.support import arrow_table, deliver, loan, loan_table, values
+from tests.support import arrow_table, deliver, loan, loan_table, measured, values
 
 
 def failing_midway(spark):
@@ -40,6 +40,13 @@ def test_one_file_without_a_column_is_found_wherever_it_lies(spark, tmp_path, co
         par(spark, str(tmp_path))
 
 
+def test_complete_files_are_checked_without_reading_a_row(spark, tmp_path):
+    for first in (0, 100):
+        deliver(tmp_path, "loan_portfolio", [loan(first + n, "2024-01") for n in range(100)])
+    _, stages = measured(spark, lambda: parquet.read_input(spark, str(tmp_path), "loan_portfolio"))
+    assert stages and sum(stage.inputRecords() for stage in stages) == 0
+
+
 def test_extreme_values_do_not_pass_for_missing_columns(spark, tmp_path):
     deliver(tmp_path, "loan_portfolio", [loan(-(2**63), "2024-01", dpd=-(2**31), geography="\U0010ffff")])
     assert values(par(spark, str(tmp_path)), "par_30_pct") == [0]
