@@ -2,9 +2,11 @@
 
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import heapify, heappop, heappush
 
+import numpy as np
+
 # What stands for a space in a piece.
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -26,7 +28,8 @@ class Vocabulary:
     """The pieces of a lossless merge-type model: one that leaves text as it is and falls back on bytes.
 
     ``ids`` and ``ranks`` know a piece by its text with plain spaces; rank 1 has the best score. ``surfaces`` are
-    the bytes that each id decodes to. ``prefix`` is put before every text that is not empty.
+    the bytes that each id decodes to. ``prefix`` is put before every text that is not empty. ``pairs`` has a
+    row for every two symbols that form a piece: their ``pair_key``, and the piece's id and rank.
     """
 
     ids: dict[str, int]
@@ -35,6 +38,7 @@ class Vocabulary:
     surfaces: list[bytes]
     prefix: str
     crosses_words: bool
+    pairs: np.ndarray | None = None
 
     @classmethod
     def parse(cls, model: bytes) -> "Vocabulary":
@@ -62,7 +66,7 @@ class Vocabulary:
         scores = {text: struct.unpack("<f", pieces[ids[text]].get(PIECE_SCORE, bytes(4)))[0] for text in ids}
         places = {score: place for place, score in enumerate(sorted(set(scores.values()), reverse=True), 1)}
         fixed = {CONTROL: b"", UNKNOWN: trainer.get(UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())}
-        return cls(
+        vocabulary = cls(
             ids=ids,
             ranks={text: places[score] for text, score in scores.items()},
             byte_ids=[texts.index(f"<0x{byte:02X}>") for byte in range(256)],
@@ -73,6 +77,26 @@ class Vocabulary:
             prefix=" " if normaliser.get(DUMMY_PREFIX, True) else "",
             crosses_words=any(" " in text.lstrip(" ") for text in ids),
         )
+        return replace(vocabulary, pairs=vocabulary._list_pairs())
+
+    def symbol(self, text: str) -> int | None:
+        """The id of a piece. A character that is no piece is numbered beyond all ids, and any other text is None."""
+        return self.ids.get(text, len(self.surfaces) + ord(text) if len(text) == 1 else None)
+
+    def spell(self, symbol: int) -> list[int]:
+        """The id of a piece, or the ids of the bytes of a character that is none."""
+        if symbol < len(self.surfaces):
+            return [symbol]
+        return [self.byte_ids[byte] for byte in chr(symbol - len(self.surfaces)).replace(" ", SPACE).encode()]
+
+    def _list_pairs(self) -> np.ndarray:
+        rows = [
+            (pair_key(left, right), self.ids[text], rank)
+            for text, rank in self.ranks.items()
+            for cut in range(1, len(text))
+            if (left := self.symbol(text[:cut])) is not None and (right := self.symbol(text[cut:])) is not None
+        ]
+        return np.array(rows, np.int64).reshape(-1, 3)
 
     def merge(self, word: str) -> list[int]:
         """The ids of a word. Of all adjacent symbols that form a piece, the best-scored merge first, leftmost on ties.
@@ -95,16 +119,18 @@ class Vocabulary:
             if end < size and (rank := rank_of(word[start : ends[end]])):
                 heappush(agenda, (rank, start, end, ends[end]))
 
-        id_of, ids, start = self.ids.get, [], 0
+        ids, start = [], 0
         while start < size:
-            symbol, start = word[start : ends[start]], ends[start]
-            if (known := id_of(symbol)) is not None:
-                ids.append(known)
-            else:
-                ids += [self.byte_ids[byte] for byte in symbol.replace(" ", SPACE).encode()]
+            ids += self.spell(self.symbol(word[start : ends[start]]))
+            start = ends[start]
         return ids
 
 
+def pair_key(left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
+    """One number for two adjacent symbols."""
+    return left << 32 | right
+
+
 def without_prefix(model: bytes) -> bytes:
     """The model with its prefix switched off; in this format a later setting overrides an earlier one."""
     setting = bytes([DUMMY_PREFIX << 3, False])

@@ -1,12 +1,12 @@
 """Encoding texts to SentencePiece ids and back, a batch of Arrow rows at a time. Nothing is shuffled.
 
 No piece reaches across the start of a word, so a batch is cut into words and each different word is merged
-once, by the agenda of ``Vocabulary.merge``. A task remembers the words that it has merged, up to a bound.
+once, by ``Agendas``. A task keeps nothing from one batch to the next.
 """
 
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loangauge.llm.agendas import Agendas, join_lists
 from loangauge.llm.batches import as_lists, limit_batches
 from loangauge.llm.frames import text_of
 from loangauge.llm.piece_vocabulary import SPACE, Vocabulary, without_prefix
@@ -23,10 +24,6 @@ from loangauge.llm.piece_vocabulary import SPACE, Vocabulary, without_prefix
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 STANDARD_MODEL = "piece_bpe_32k.model"
 
-# About what a task may spend on remembered words, and what each costs beside its characters and ids.
-MEMORY_BYTES = 96 * 1024 * 1024
-BYTES_PER_WORD = 140
-
 # Python decodes each byte that is not UTF-8 to one of these surrogates, and SentencePiece to this character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -75,19 +72,18 @@ class PieceTokenizer:
 class Encoder:
     """Turns batches of texts into lists of ids, checked against the library if its ``model`` is given."""
 
-    def __init__(self, vocabulary: Vocabulary, model: bytes | None = None, memory_bytes: int = MEMORY_BYTES):
-        self._vocabulary, self._memory_bytes = vocabulary, memory_bytes
+    def __init__(self, vocabulary: Vocabulary, model: bytes | None = None):
+        self._vocabulary, self._agendas = vocabulary, Agendas(vocabulary)
         self._library = model and sentencepiece.SentencePieceProcessor(model_proto=without_prefix(model))
-        self._merged: dict[str, bytes] = {}
-        self._merged_bytes = 0
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, firsts = self._split(texts)
         words = words.dictionary_encode()
-        packed = self._recall(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_word = as_lists(np.frombuffer(b"".join(packed), np.int32), sizes).take(words.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(firsts), by_word.values)
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        merged = self._agendas.merge(different)
+        if self._library and different:
+            self._verify(different, merged)
+        return join_lists(merged.take(words.indices), firsts)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, each with the spaces before it, and where those of each text begin and end."""
@@ -103,17 +99,10 @@ class Encoder:
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
         return words, np.searchsorted(starts, bounds)
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """The packed ids of different words, merging those that are new."""
-        if self._merged_bytes > self._memory_bytes:
-            self._merged, self._merged_bytes = {}, 0
-        new = [word for word in words if word not in self._merged]
-        merged = list(map(self._vocabulary.merge, new))
-        if self._library and new:
-            _check(new, merged, self._library.encode(new, num_threads=1))
-        self._merged.update(zip(new, (array("i", ids).tobytes() for ids in merged)))
-        self._merged_bytes += BYTES_PER_WORD * len(new) + sum(map(len, new)) + 4 * sum(map(len, merged))
-        return list(map(self._merged.__getitem__, words))
+    def _verify(self, words: list[str], merged: pa.Array) -> None:
+        expected = self._library.encode(words, num_threads=1)
+        if not merged.equals(as_lists(np.fromiter(chain.from_iterable(expected), np.int32), list(map(len, expected)))):
+            _check(words, merged.to_pylist(), expected)
 
 
 class Decoder:

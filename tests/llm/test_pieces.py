@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from loangauge.llm import queries
+from loangauge.llm.agendas import Agendas
 from loangauge.llm.piece_vocabulary import SPACE, UnsupportedModel, Vocabulary, without_prefix
 from loangauge.llm.pieces import FOLDER_VARIABLE, STANDARD_MODEL, Decoder, Encoder, PieceTokenizer
 from tests.llm.support import assert_clutter_is_intact, bag, cluttered, prose, table
@@ -43,8 +44,14 @@ def test_any_ids_decode_as_in_the_library(ids):
     assert found.to_pylist() == [LIBRARY.decode(ids) if ids else ""]
 
 
-def test_forgetting_merged_words_changes_nothing():
-    encode, texts = Encoder(VOCABULARY, MODEL, memory_bytes=1000), [prose(seed % 3, 40) for seed in range(9)]
+@settings(max_examples=100, deadline=None)
+@given(st.lists(TEXTS, max_size=8), st.integers(0, 40))
+def test_rows_and_heaps_merge_alike_wherever_they_part(words, widest_row):
+    assert Agendas(VOCABULARY, widest_row).merge(words).to_pylist() == list(map(VOCABULARY.merge, words))
+
+
+def test_earlier_batches_change_nothing():
+    encode, texts = Encoder(VOCABULARY, MODEL), [prose(seed % 3, 40) for seed in range(9)]
     assert [encode(pa.array([text]))[0].as_py() for text in texts] == LIBRARY.encode(texts)
 
 
@@ -66,7 +73,7 @@ def test_a_unigram_model_is_refused():
 
 
 def test_a_difference_from_the_library_fails_the_batch():
-    backwards = replace(VOCABULARY, ranks={}, surfaces=VOCABULARY.surfaces[::-1])
+    backwards = replace(VOCABULARY, pairs=VOCABULARY.pairs[:0], surfaces=VOCABULARY.surfaces[::-1])
     with pytest.raises(RuntimeError, match="in sentencepiece"):
         Encoder(backwards, MODEL)(pa.array(["the"]))
     with pytest.raises(RuntimeError, match="in sentencepiece"):
