@@ -16,6 +16,7 @@ from loangauge.llm.words import (
     by_owner,
     distinct,
     hash_words,
+    slices,
 )
 
 # Common English insults and profanity. Other words and languages are learned from labelled documents.
@@ -70,28 +71,15 @@ class Reading:
     """The words of several texts, with look-alike digits and signs read as the letters that they stand for."""
 
     def __init__(self, texts: Sequence[str]):
-        self._count, self._characters = len(texts), Characters(texts)
-        codes, kinds = self._characters.codes, self._characters.kinds
-        is_letter = kinds >= LOWER
-        # A sign at the end of a word is punctuation, while a digit there may still be a letter.
-        suspects = np.flatnonzero(
-            ((kinds == OTHER) & np.roll(kinds >= DIGIT, -1))
-            | ((kinds == DIGIT) & (np.roll(is_letter, 1) | np.roll(is_letter, -1)))
-        )
-        plain, self._is_disguise = codes.copy(), np.zeros(len(codes), bool)
-        for sign, letter in LOOK_ALIKES.items():
-            places = suspects[codes[suspects] == ord(sign)]
-            plain[places], self._is_disguise[places] = ord(letter), True
-
-        self._words = self._characters.words(is_letter | self._is_disguise)
-        starts, ends, hasher = self._words.starts, self._words.ends, SpanHasher(plain)
-        self._hashes = hasher(starts, ends)
-        self._stems = ~hasher(starts, np.minimum(ends, starts + STEM_LETTERS))
+        found = [(*_plain_words(some, owners), _tallies(some), owners) for some, owners in slices(texts)]
+        *by_word, tallies, owners = map(np.concatenate, zip(*found))
+        self._hashes, self._stems, self._is_disguised, self._owners = by_word
+        self._count, self._tallies = len(texts), [np.bincount(owners, tally, len(texts)) for tally in tallies.T]
 
     def terms(self) -> list[np.ndarray]:
         """The hashes of the different words and stems of each text."""
         both = np.column_stack([self._hashes, self._stems])
-        return [distinct(own.ravel()) for own in by_owner(both, self._words.owners, self._count)]
+        return [distinct(own.ravel()) for own in by_owner(both, self._owners, self._count)]
 
     def features(self, lexicons: Lexicons) -> np.ndarray:
         """One row of ``FEATURES`` per text; all are 0 for an empty one."""
@@ -99,13 +87,12 @@ class Reading:
         return np.column_stack([found[name] for name in FEATURES]).astype(float)
 
     def _word_features(self, lexicons: Lexicons) -> dict[str, np.ndarray]:
-        owners = self._words.owners
+        owners, disguised = self._owners, np.flatnonzero(self._is_disguised)
         words = np.bincount(owners, minlength=self._count)
         insults = lexicons.insults.weigh(self._hashes)
         learned_words, learned_stems = lexicons.learned.weigh(self._hashes), lexicons.learned.weigh(self._stems)
         listed = np.maximum(insults, np.maximum(learned_words, learned_stems))
         hits, addressed = np.flatnonzero(listed), np.flatnonzero(lexicons.second_person.weigh(self._hashes))
-        disguised = distinct(np.searchsorted(self._words.ends, np.flatnonzero(self._is_disguise), side="right"))
 
         def density(some: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
             sums = np.bincount(owners[some], None if weights is None else weights[some], self._count)
@@ -137,12 +124,39 @@ class Reading:
         }
 
     def _character_features(self) -> dict[str, np.ndarray]:
-        codes, kinds, count = self._characters.codes, self._characters.kinds, self._characters.count
-        letters, characters = np.maximum(count(kinds >= LOWER), 1), np.diff(self._characters.offsets)
-        repeats = (codes == np.roll(codes, 1)) & (kinds >= LOWER)
+        characters, letters, capitals, exclamations, punctuation, stretched = self._tallies
         return {
-            "capital_rate": count(kinds == UPPER) / letters,
-            "exclamation_rate": count((codes == ord("!")) | (codes == ord("?"))) / characters,
-            "punctuation_rate": count(kinds == OTHER) / characters,
-            "stretched_rate": count(repeats & np.roll(repeats, 1)) / letters,
+            "capital_rate": capitals / np.maximum(letters, 1),
+            "exclamation_rate": exclamations / characters,
+            "punctuation_rate": punctuation / characters,
+            "stretched_rate": stretched / np.maximum(letters, 1),
         }
+
+
+def _plain_words(characters: Characters, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each word: its hash and that of its stem without any disguise, whether it had one, and its text."""
+    codes, kinds = characters.codes, characters.kinds
+    is_letter = kinds >= LOWER
+    # A sign at the end of a word is punctuation, while a digit there may still be a letter.
+    suspects = np.flatnonzero(
+        ((kinds == OTHER) & np.roll(kinds >= DIGIT, -1))
+        | ((kinds == DIGIT) & (np.roll(is_letter, 1) | np.roll(is_letter, -1)))
+    )
+    plain, is_disguise = codes.copy(), np.zeros(len(codes), bool)
+    for sign, letter in LOOK_ALIKES.items():
+        places = suspects[codes[suspects] == ord(sign)]
+        plain[places], is_disguise[places] = ord(letter), True
+
+    words, hasher = characters.words(is_letter | is_disguise), SpanHasher(plain)
+    is_disguised = np.zeros(len(words.ends), bool)
+    is_disguised[np.searchsorted(words.ends, np.flatnonzero(is_disguise), side="right")] = True
+    stems = ~hasher(words.starts, np.minimum(words.ends, words.starts + STEM_LETTERS))
+    return hasher(words.starts, words.ends), stems, is_disguised, owners[words.owners]
+
+
+def _tallies(characters: Characters) -> np.ndarray:
+    """A row per part: its characters, letters, capitals, exclamations, punctuation and stretched letters."""
+    codes, kinds = characters.codes, characters.kinds
+    repeats, exclaims = (codes == np.roll(codes, 1)) & (kinds >= LOWER), (codes == ord("!")) | (codes == ord("?"))
+    marks = kinds >= LOWER, kinds == UPPER, exclaims, kinds == OTHER, repeats & np.roll(repeats, 1)
+    return np.column_stack([np.diff(characters.offsets), *map(characters.count, marks)])

@@ -7,7 +7,18 @@ import numpy as np
 import pyarrow as pa
 
 from loangauge.llm.batches import as_lists, rows_as_lists
-from loangauge.llm.words import DIGIT, LOWER, UPPER, Characters, SpanHasher, WordList, hash_windows, hash_words, mix
+from loangauge.llm.words import (
+    DIGIT,
+    LOWER,
+    UPPER,
+    Characters,
+    SpanHasher,
+    WordList,
+    hash_windows,
+    hash_words,
+    mix,
+    read_words,
+)
 
 NUMBER, NAME, UNIT, PRONOUN, OPENER = range(1, 6)
 
@@ -65,14 +76,7 @@ def read_tokens(texts: Sequence[str]) -> tuple[Tokens, Tokens]:
     In a template, neighbouring slots of one type, such as ``1,250.75`` or ``Mary Ann``, are one slot. In a
     script without spaces, every character is a word.
     """
-    characters = Characters(texts)
-    kinds = characters.kinds
-    classes = np.minimum(kinds, LOWER) * (kinds >= DIGIT)
-    unspaced = np.flatnonzero(IS_UNSPACED.take(characters.codes.view(np.int64), mode="clip") & (kinds == LOWER))
-    classes[unspaced] = UPPER + 1 + unspaced % 2
-    words = characters.words(classes)
-    hashes, first_kinds = SpanHasher(characters.codes)(words.starts, words.ends), kinds[words.starts]
-
+    hashes, first_kinds, owners = read_words(texts, _word_classes)
     roles = ROLES.weigh(hashes).astype(np.uint8)
     roles[first_kinds == DIGIT] = NUMBER
     roles[(first_kinds == UPPER) & (roles == 0)] = NAME
@@ -80,14 +84,14 @@ def read_tokens(texts: Sequence[str]) -> tuple[Tokens, Tokens]:
     is_slot = (roles > 0) & (roles != PRONOUN)
 
     continues = np.zeros(len(roles), bool)
-    continues[1:] = is_slot[1:] & (roles[1:] == roles[:-1]) & (words.owners[1:] == words.owners[:-1])
+    continues[1:] = is_slot[1:] & (roles[1:] == roles[:-1]) & (owners[1:] == owners[:-1])
     heads = np.flatnonzero(~continues)
     parts = hashes * is_slot
     parts[continues] = mix(parts[continues])
     symbols = ~np.where(roles > 0, roles, hashes)
     return (
-        Tokens(hashes, np.zeros_like(hashes), words.owners),
-        Tokens(symbols[heads], np.add.reduceat(parts, heads), words.owners[heads]),
+        Tokens(hashes, np.zeros_like(hashes), owners),
+        Tokens(symbols[heads], np.add.reduceat(parts, heads), owners[heads]),
     )
 
 
@@ -126,6 +130,15 @@ def whole_readings(texts: Sequence[str]) -> pa.Array:
     return _by_text(found, len(texts))
 
 
+def _word_classes(characters: Characters) -> np.ndarray:
+    """Digits and letters make words of their own. Characters of unspaced scripts alternate between two classes."""
+    kinds = characters.kinds
+    classes = np.minimum(kinds, LOWER) * (kinds >= DIGIT)
+    unspaced = np.flatnonzero(IS_UNSPACED.take(characters.codes.view(np.int64), mode="clip") & (kinds == LOWER))
+    classes[unspaced] = UPPER + 1 + unspaced % 2
+    return classes
+
+
 def _runs(
     tokens: Tokens, bounds: np.ndarray, width: int, whole_lengths: Iterable[int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

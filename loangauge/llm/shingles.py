@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from loangauge.llm.words import SPACE, Characters, SpanHasher, by_owner, distinct, hash_windows, mix
+from loangauge.llm.words import SPACE, by_owner, distinct, hash_windows, mix, read_words
 
 SKETCH_SIZE = 128
 PERMUTATIONS = mix(np.arange(1, SKETCH_SIZE + 1, dtype=np.uint64)).astype(np.uint32) | 1
@@ -16,11 +16,9 @@ def shingle_sets(texts: Sequence[str], width: int) -> list[np.ndarray]:
 
     A text of fewer words, or of none, has the one shingle of all its words.
     """
-    characters = Characters(texts)
-    words = characters.words(characters.kinds != SPACE)
-    counts = np.bincount(words.owners, minlength=len(texts))
-    fillers = np.repeat(np.cumsum(counts), np.maximum(width - counts, 0))
-    hashes = np.insert(SpanHasher(characters.codes)(words.starts, words.ends), fillers, 0)
+    hashes, _, owners = read_words(texts, lambda characters: characters.kinds != SPACE)
+    counts = np.bincount(owners, minlength=len(texts))
+    hashes = np.insert(hashes, np.repeat(np.cumsum(counts), np.maximum(width - counts, 0)), 0)
     owners = np.repeat(np.arange(len(texts)), np.maximum(counts, width))
     firsts, shingles = hash_windows(hashes, owners, width)
     return [distinct(own) for own in by_owner(shingles, owners[firsts], len(texts))]

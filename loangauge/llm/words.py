@@ -1,7 +1,8 @@
 """Splitting many texts into words at once, and hashing words and runs of words without making strings of them."""
 
+import re
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,10 @@ OTHER, SPACE, DIGIT, LOWER, UPPER = range(5)
 BASE = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+# Hashing takes some forty bytes for each character, so no more than about so many are spelled out at once.
+SLICE_CHARACTERS = 512 * 1024
+WHITE_SPACE = re.compile(r"\s")
+
 
 def _kind(character: str) -> int:
     category = unicodedata.category(character)
@@ -75,6 +80,33 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._shifts[starts] + _lengths(starts, ends))
 
 
+def slices(texts: Sequence[str]) -> Iterator[tuple[Characters, np.ndarray]]:
+    """The texts in parts, a bounded number of characters at a time, with the text that owns each part.
+
+    A text is cut only at white space, for which the line break that closes a part stands in.
+    """
+    parts, owners, room = [], [], SLICE_CHARACTERS
+    for owner, text in enumerate(texts):
+        start = 0
+        while gap := WHITE_SPACE.search(text, start + max(room, 0)):
+            yield Characters([*parts, text[start : gap.start()]]), np.array([*owners, owner])
+            parts, owners, room, start = [], [], SLICE_CHARACTERS, gap.end()
+        parts.append(text[start:])
+        owners.append(owner)
+        room -= len(text) - start
+    yield Characters(parts), np.array(owners, np.int64)
+
+
+def read_words(texts: Sequence[str], classify: Callable[[Characters], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """For each run of characters that ``classify`` puts in one class: its hash, its first kind, and its text."""
+    found = []
+    for characters, owners in slices(texts):
+        words = characters.words(classify(characters))
+        hashes = SpanHasher(characters.codes)(words.starts, words.ends)
+        found.append((hashes, characters.kinds[words.starts], owners[words.owners]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def hash_words(words: Iterable[str]) -> np.ndarray:
     """The hashes that these words have inside a text, whatever their case, in ascending order."""
     characters = Characters(list(words))

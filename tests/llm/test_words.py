@@ -1,15 +1,30 @@
 """Hashed words, shingles and sketches against plain Python."""
 
+import tracemalloc
+from unittest.mock import patch
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loangauge.llm.abuse_features import Lexicons, Reading
+from loangauge.llm.question_templates import windows
 from loangauge.llm.shingles import overlaps, shingle_sets, sketches
 from loangauge.llm.words import SPACE, Characters, SpanHasher, WordList, hash_words
 from tests.llm.support import prose
 
 TEXTS = st.lists(st.text(st.sampled_from(list("aAbÉé \n\t\xa0\0😀")), max_size=14), min_size=1, max_size=6)
 
+# Made-up words with an insult in disguise, slots of every type and a script without spaces.
+FRAGMENTS = [*" \n\xa0!", "you", "1d10t", "Mary", "Ann", "12", "km", "sooo", "中文", "the"]
+LEXICONS = Lexicons(WordList(hash_words(["idiot"])), WordList(hash_words(["the"]), 0.5))
+READERS = {
+    "shingles": lambda texts: [own.tobytes() for own in shingle_sets(texts, 3)],
+    "windows": lambda texts: windows(texts, 3, lambda hashes: np.arange(len(hashes)) < 100, [4]).to_pylist(),
+    "features": lambda texts: Reading(texts).features(LEXICONS).tolist(),
+}
+
 
 @settings(deadline=None, database=None)
 @given(TEXTS)
@@ -46,3 +61,23 @@ def test_a_word_list_weighs_only_its_words():
     listed, unlisted = hash_words(["red"]), hash_words(["green"])
     assert list(WordList(listed, 0.5).weigh(np.append(unlisted, listed))) == [0, 0.5]
     assert list(WordList(hash_words([])).weigh(listed)) == [0]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4), st.integers(1, 12))
+def test_reading_in_slices_changes_nothing(texts, size):
+    whole = [read(texts) for read in READERS.values()]
+    with patch("loangauge.llm.words.SLICE_CHARACTERS", size):
+        assert [read(texts) for read in READERS.values()] == whole
+
+
+@pytest.mark.parametrize("reader", READERS)
+def test_memory_grows_with_the_words_of_a_long_text_and_not_with_its_characters(reader):
+    text = f"{'long' * 10} " * 500_000
+    tracemalloc.start()
+    try:
+        READERS[reader]([text])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * len(text)
