@@ -1,6 +1,7 @@
 """Running Python on texts and groups of rows, a bounded piece at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import islice, pairwise
 
 import numpy as np
@@ -18,15 +19,20 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 * 1024 * 1024
 
 
-def limit_batches() -> None:
-    """Have Spark send rows to Python in small batches, unless the session has chosen a size.
+def with_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point that has its session send rows to Python in small batches, unless a size is set.
 
     Ten thousand documents make a batch of tens of megabytes, of which each task holds several copies
-    outside the heap.
+    outside the heap. The operators themselves never change a setting.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **named) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return job(spark, *arguments, **named)
+
+    return run
 
 
 def map_texts(text: Column, compute: Callable[[list[str]], pa.Array], result_type: str) -> Column:
@@ -37,7 +43,6 @@ def map_texts(text: Column, compute: Callable[[list[str]], pa.Array], result_typ
         cuts = [0, *np.flatnonzero(np.diff(pieces)) + 1, len(texts)]
         return pa.concat_arrays([compute(texts[start:end].to_pylist()) for start, end in pairwise(cuts)])
 
-    limit_batches()
     return F.arrow_udf(run, result_type)(text)
 
 
@@ -54,7 +59,6 @@ def map_rows(
         while some := list(islice(made, batch_rows)):
             yield pa.RecordBatch.from_pylist(some, arrow_result)
 
-    limit_batches()
     return rows.mapInArrow(run, result)
 
 

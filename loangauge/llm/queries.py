@@ -8,6 +8,7 @@ they can be judged.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loangauge.llm.batches import with_small_batches
 from loangauge.llm.decontamination import Decontaminator
 from loangauge.llm.exact_dedup import find_copies
 from loangauge.llm.identifiers import IDENTIFIERS
@@ -44,6 +45,7 @@ def standard_mixer() -> Mixer:
     return Mixer(cycled_weights(5, 2, 1), max_epochs=2)
 
 
+@with_small_batches
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without its site's template."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
@@ -55,6 +57,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(read_table(spark, folder, "documents"))
 
 
+@with_small_batches
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document; a quarter of them is held out."""
     docs, held_out = read_table(spark, folder, "documents"), _is_in_fold(2, of=4)
@@ -62,6 +65,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+@with_small_batches
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is of good quality."""
     docs = read_table(spark, folder, "documents")
@@ -93,6 +97,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+@with_small_batches
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is toxic."""
     docs = read_table(spark, folder, "documents")
@@ -100,6 +105,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _verdicts(model.score(docs), TOXICITY_THRESHOLD)
 
 
+@with_small_batches
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and how much of one."""
     flagged = Decontaminator(read_table(spark, folder, "benchmark")).flag(read_table(spark, folder, "documents"))
@@ -107,11 +113,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", n_items, "coverage", "reparameterised")
 
 
+@with_small_batches
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near copies and the number of documents that it is linked with."""
     return JaccardJoin().classes(read_table(spark, folder, "documents"))
 
 
+@with_small_batches
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in the shared folder, and describe each record as it is read back."""
     archive = write_archive(read_table(spark, folder, "pages"), new_folder(spark, "archive"))
@@ -124,6 +132,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@with_small_batches
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on its 32 leading components, each with unit variance."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -135,6 +144,7 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return build_manifest(read_table(spark, folder, "documents")).proofs()
 
 
+@with_small_batches
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of SentencePiece ids, and digests of those ids and of the text they decode to."""
     tokenizer = PieceTokenizer(spark)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from loangauge.llm.batches import limit_batches, rows_as_lists
+from loangauge.llm.batches import rows_as_lists
 from loangauge.llm.spectrum import Spectrum
 
 
@@ -57,7 +57,6 @@ class Whitening:
             whitened = rows_as_lists((_matrix(vectors.drop_null(), len(mean)) - mean) @ projection)
             return whitened.take(pa.array(np.cumsum(is_usable) - 1, mask=~is_usable))
 
-        limit_batches()
         usable = F.when(_is_finite(vector) & (F.size(vector) == len(mean)), F.col(vector))
         return rows.withColumn("whitened", F.arrow_udf(project, "array<double>")(usable))
 
@@ -117,7 +116,6 @@ def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(np.triu(scatter))
         yield pa.record_batch({"cell": cells, "product": scatter.ravel()[cells]})
 
-    limit_batches()
     cells, products = vectors.mapInArrow(add_up, "cell long, product double").groupBy("cell").sum("product").toArrow()
     upper = np.zeros((len(mean), len(mean)))
     upper.flat[cells.to_numpy()] = products.to_numpy()

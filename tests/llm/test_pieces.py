@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from loangauge.llm import queries
 from loangauge.llm.agendas import Agendas
+from loangauge.llm.batches import BATCH_BYTES, BATCH_SETTING
 from loangauge.llm.piece_vocabulary import SPACE, UnsupportedModel, Vocabulary, without_prefix
 from loangauge.llm.pieces import FOLDER_VARIABLE, STANDARD_MODEL, Decoder, Encoder, PieceTokenizer
 from tests.llm.support import assert_clutter_is_intact, bag, cluttered, prose, table
@@ -101,3 +102,14 @@ def test_the_query_equals_the_library(spark, medium_folder):
     assert bag(found) == {described(row): 1 for row in queries.read_table(spark, medium_folder, "documents").collect()}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and plan.count("run(") == 2
+
+
+def test_only_a_named_query_chooses_a_batch_size_and_only_if_none_is_set(spark, small_folder):
+    spark.conf.set(BATCH_SETTING, "12345")
+    queries.piece_encodings(spark, small_folder)
+    assert spark.conf.get(BATCH_SETTING) == "12345"
+    spark.conf.unset(BATCH_SETTING)
+    PieceTokenizer(spark).encode(queries.read_table(spark, small_folder, "documents"))
+    assert spark.conf.get(BATCH_SETTING, None) is None
+    queries.piece_encodings(spark, small_folder)
+    assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
