@@ -7,6 +7,7 @@ empty one, and an empty table passes through every stage as an empty table.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loangauge.llm.batches import with_small_batches
 from loangauge.llm.decontamination import Decontaminator
 from loangauge.llm.exact_dedup import drop_copies
 from loangauge.llm.near_duplicates import JaccardJoin
@@ -14,6 +15,7 @@ from loangauge.llm.queries import MIX_BUDGET, QUALITY_THRESHOLD, read_table, sta
 from loangauge.session import new_folder
 
 
+@with_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the ``labels`` rejects.
 
@@ -27,11 +29,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return drop_copies(docs)
 
 
+@with_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the least id. Of repeated rows, one stays."""
     return JaccardJoin().keep_one_per_class(docs)
 
 
+@with_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the ``benchmark``. Without any item, all stay."""
     return Decontaminator(read_table(spark, sf_dir, "benchmark")).keep_clean(docs)
