@@ -120,19 +120,22 @@ class JaccardJoin:
     def _links(self, docs: DataFrame, members: DataFrame, counts_links: bool) -> DataFrame:
         """Rows of a ``node``, some of its ``links`` and an ``other`` node of its class."""
         members = materialize(with_group_values(members, "leader", "node", F.count("*").alias("size")))
-        texts = docs.select(text_of(self.text).alias("text")).withColumn("key", digest("text"))
-        texts = sieve(texts, members, "key").dropDuplicates(["key"])
         crowded = members.where(F.col("size") > self.bucket_size)
         if crowded.isEmpty():
             members, in_cores = members.selectExpr("*", "binary(NULL) AS difference", "bigint(NULL) AS core"), []
         else:
-            texts = materialize(texts)
-            differences = Pivots(self.threshold, self.width, counts_links).differences(texts.join(crowded, "key"))
+            pivots = Pivots(self.threshold, self.width, counts_links)
+            differences = pivots.differences(materialize(self._texts(docs, crowded).join(crowded, "key")))
             described = members.join(differences.select("leader", "node", "difference"), ["leader", "node"], "left")
             members = materialize(described.join(cores(differences), "node", "left"))
             in_cores = [_links_within_cores(members)]
-        in_tiles = map_rows(self._tiles(members, texts), self._compare, "node long, other long, links long")
-        return materialize(stack([in_tiles, *in_cores]))
+        tiles = self._tiles(members, self._texts(docs, members.where("difference IS NULL")))
+        return materialize(stack([map_rows(tiles, self._compare, "node long, other long, links long"), *in_cores]))
+
+    def _texts(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+        """The text of each of these members, dealt by ``key``. Storing them would cost a join another shuffle."""
+        texts = docs.select(text_of(self.text).alias("text")).withColumn("key", digest("text"))
+        return sieve(texts, members, "key").dropDuplicates(["key"])
 
     def _blocks(self, members: DataFrame) -> DataFrame:
         """Add each member's ``block``, and the number of its ``partners``: the first so many blocks of its bucket.
@@ -165,7 +168,7 @@ class JaccardJoin:
             self._blocks(members)
             .groupBy("key", "node", "copies", "shingles", "core")
             .agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
-            .join(texts, "key")
+            .join(texts, "key", "left")
             .select("*", F.posexplode("buckets").alias("place", "bucket"))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("bucket.partners") - 1)))
             .selectExpr(

@@ -70,6 +70,15 @@ def test_the_shuffle_of_a_dense_group_grows_with_its_size_and_not_with_its_pairs
     assert bytes_moved(6000) < 5 * bytes_moved(1500)
 
 
+def test_a_crowded_bucket_adds_no_shuffle_of_the_texts_outside_it(spark):
+    def bytes_moved(texts):
+        return shuffled(spark, lambda: JaccardJoin(bucket_size=8).classes(documents(spark, texts)).collect())[2]
+
+    pairs = [edited(prose(100 + seed // 2, 20_000), seed, 1) for seed in range(40)]
+    crowd = [edited(prose(1, 150), seed, 1) for seed in range(20)]
+    assert bytes_moved([*pairs, *crowd]) < 1.2 * bytes_moved(pairs)
+
+
 @pytest.mark.parametrize("recall", [0.6, 0.99])
 def test_the_runs_reach_the_recall_for_pairs_right_at_the_threshold(recall):
     draw, paths = np.random.default_rng(0), ChosenPaths(0.8)
