@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loangauge.sources.parquet import INPUT_SCHEMAS
@@ -106,7 +107,16 @@ def measured(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(label) for stage in tracker.getJobInfo(job).stageIds}
-    return result, list(map(store.lastStageAttempt, stages))
+    counters = []
+    for stage in stages:
+        try:
+            counters.append(store.lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # A long session forgets its skipped stages first, however recent. They ran no task.
+            if "No stage with id" not in str(error):
+                raise
+    assert counters or not stages
+    return result, counters
 
 
 def shuffled(spark, action):
