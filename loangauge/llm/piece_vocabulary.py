@@ -1,7 +1,7 @@
 """A merge-type SentencePiece vocabulary: reading its model file, and merging a text's characters into its pieces."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from heapq import heapify, heappop, heappush
 
@@ -29,7 +29,8 @@ class Vocabulary:
 
     ``ids`` and ``ranks`` know a piece by its text with plain spaces; rank 1 has the best score. ``surfaces`` are
     the bytes that each id decodes to. ``prefix`` is put before every text that is not empty. ``pairs`` has a
-    row for every two symbols that form a piece: their ``pair_key``, and the piece's id and rank.
+    row for every two symbols that form a piece: their ``pair_key``, and the piece's id and rank. ``seams`` tells
+    for every two bytes whether a text can be cut between them without changing its ids.
     """
 
     ids: dict[str, int]
@@ -37,7 +38,7 @@ class Vocabulary:
     byte_ids: list[int]
     surfaces: list[bytes]
     prefix: str
-    crosses_words: bool
+    seams: np.ndarray
     pairs: np.ndarray | None = None
 
     @classmethod
@@ -75,7 +76,7 @@ class Vocabulary:
                 for text, kind in zip(texts, kinds)
             ],
             prefix=" " if normaliser.get(DUMMY_PREFIX, True) else "",
-            crosses_words=any(" " in text.lstrip(" ") for text in ids),
+            seams=_seams(ids),
         )
         return replace(vocabulary, pairs=vocabulary._list_pairs())
 
@@ -137,6 +138,15 @@ def without_prefix(model: bytes) -> bytes:
     return model + bytes([NORMALISER << 3 | 2, len(setting)]) + setting
 
 
+def _seams(pieces: Iterable[str]) -> np.ndarray:
+    """No merge joins two bytes that are neighbours in no piece, unless the second continues a character."""
+    seams = np.ones((256, 256), bool)
+    # The pieces are kept apart by a byte that never occurs in UTF-8.
+    content = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+    seams[content[:-1], content[1:]] = seams[:, 0x80:0xC0] = False
+    return seams
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a Protocol Buffers message, as whole numbers or as their raw bytes."""
     position = 0

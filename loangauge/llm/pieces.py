@@ -1,11 +1,12 @@
 """Encoding texts to SentencePiece ids and back, a batch of Arrow rows at a time. Nothing is shuffled.
 
-No piece reaches across the start of a word, so a batch is cut into words and each different word is merged
-once, by ``Agendas``. A task keeps nothing from one batch to the next.
+A batch is cut into words wherever no piece can reach across, which also divides scripts without spaces, and
+each different word is merged once, by ``Agendas``. A task keeps nothing from one batch to the next.
 """
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -27,6 +28,9 @@ STANDARD_MODEL = "piece_bpe_32k.model"
 # Python decodes each byte that is not UTF-8 to one of these surrogates, and SentencePiece to this character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
+# The library needs a few hundred bytes for each id that it decodes, so it gets a long text in stretches.
+PIECES_PER_STRETCH = 20_000
+
 
 class PieceTokenizer:
     """The model in the file at ``path``, by default the standard one in the folder that ``TOKENIZER_DIR`` names.
@@ -84,14 +88,14 @@ class Encoder:
         return join_lists(merged.take(words.indices), firsts)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts, each with the spaces before it, and where those of each text begin and end."""
+        """The words of all texts, cut at the vocabulary's seams, and where those of each text begin and end."""
         plain = pc.replace_substring(texts.cast(pa.string()), SPACE, " ")
         prefixes = pc.if_else(pc.equal(plain, ""), "", self._vocabulary.prefix)
         _, offsets, content = pc.binary_join_element_wise(prefixes, plain, "").buffers()
         bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
-        is_space = np.frombuffer(content, np.uint8, bounds[-1]) == ord(" ")
+        codes = np.frombuffer(content, np.uint8, bounds[-1])
         is_start = np.zeros(bounds[-1] + 1, bool)
-        is_start[1:-1] = is_space[1:] & ~is_space[:-1] & (not self._vocabulary.crosses_words)
+        is_start[1:-1] = self._vocabulary.seams[codes[:-1], codes[1:]]
         is_start[bounds] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
@@ -107,19 +111,34 @@ class Decoder:
     """Turns batches of lists of ids into texts, checked against the library if its ``model`` is given."""
 
     def __init__(self, vocabulary: Vocabulary, model: bytes | None = None):
-        self._library = model and sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._model, self._library = model, model and sentencepiece.SentencePieceProcessor(model_proto=model)
         self._vocabulary, self._surfaces = vocabulary, pa.array(vocabulary.surfaces, pa.binary())
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         pieces = self._surfaces.take(lists.flatten()).fill_null(b"")
         contents = pc.binary_join(as_lists(pieces, lists.value_lengths().to_numpy()), b"").to_pylist()
-        ids = [own.values.drop_null().to_numpy().tolist() for own in lists]
+        ids = [own.values.drop_null().to_numpy() for own in lists]
         texts = [_as_text(content[self._prefix_size(own) :]) for content, own in zip(contents, ids)]
         if self._library:
-            _check(ids, texts, [self._library.decode(own) if own else "" for own in ids])
+            _check(ids, texts, list(map(self._expected, ids)))
         return pa.array(texts, pa.string())
 
-    def _prefix_size(self, ids: list[int]) -> int:
+    def _expected(self, ids: np.ndarray) -> str:
+        """The library's text. A later stretch begins with an ordinary piece, so never amid a character's bytes."""
+        if len(ids) <= PIECES_PER_STRETCH:
+            return self._library.decode(ids.tolist()) if len(ids) else ""
+        first, *later = np.split(ids, np.flatnonzero(self._is_ordinary[ids])[PIECES_PER_STRETCH::PIECES_PER_STRETCH])
+        return self._library.decode(first.tolist()) + "".join(self._unprefixed.decode(own.tolist()) for own in later)
+
+    @cached_property
+    def _is_ordinary(self) -> np.ndarray:
+        return np.isin(np.arange(len(self._surfaces)), list(self._vocabulary.ids.values()))
+
+    @cached_property
+    def _unprefixed(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=without_prefix(self._model))
+
+    def _prefix_size(self, ids: np.ndarray) -> int:
         """The prefix is taken off only if an ordinary piece carries it."""
         vocabulary = self._vocabulary
         for first in ids:

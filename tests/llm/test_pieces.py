@@ -5,6 +5,7 @@ import os
 import struct
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -51,6 +52,21 @@ def test_rows_and_heaps_merge_alike_wherever_they_part(words, widest_row):
     assert Agendas(VOCABULARY, widest_row).merge(words).to_pylist() == list(map(VOCABULARY.merge, words))
 
 
+@settings(max_examples=30, deadline=None)
+@given(st.lists(IDS, max_size=20), st.integers(1, 3))
+def test_the_library_agrees_wherever_a_list_is_cut_into_stretches(lists, stretch):
+    with patch("loangauge.llm.pieces.PIECES_PER_STRETCH", stretch):
+        found = Decoder(VOCABULARY, MODEL)(pa.array(lists, pa.list_(pa.int32())))
+    assert found.to_pylist() == [LIBRARY.decode(ids) if ids else "" for ids in lists]
+
+
+@pytest.mark.parametrize("text", ["今天天气很好，我们去公园。" * 2000, "line\n" * 5000, "1234567890" * 2000], ids=range(3))
+def test_a_text_without_spaces_is_merged_in_short_words(text):
+    with patch.object(Agendas, "merge", autospec=True, side_effect=Agendas.merge) as merge:
+        assert Encoder(VOCABULARY)(pa.array([text])).to_pylist() == [LIBRARY.encode(text)]
+    assert max(map(len, merge.call_args.args[1])) < 20
+
+
 def test_earlier_batches_change_nothing():
     encode, texts = Encoder(VOCABULARY, MODEL), [prose(seed % 3, 40) for seed in range(9)]
     assert [encode(pa.array([text]))[0].as_py() for text in texts] == LIBRARY.encode(texts)
