@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loangauge.llm.batches import map_texts
 from loangauge.llm.frames import digest, pack, sparse_lookup, text_of, unpack
-from loangauge.llm.question_templates import WINDOWS, whole_readings, windows
+from loangauge.llm.question_templates import READINGS, WINDOWS, whole_readings, windows
 from loangauge.operators.joins import lookup
 from loangauge.operators.ordering import top_rows
 from loangauge.session import materialize
@@ -86,12 +86,12 @@ class Decontaminator:
     def _readings(self) -> DataFrame:
         """Both readings of each item. Those that read alike have one ``form``, and a ``family`` shares the template."""
         items = self.benchmark.select(F.col(self.item_id).alias("id"), text_of(self.item_text).alias("text"))
-        read = items.withColumn("both", map_texts(F.col("text"), whole_readings, WINDOWS))
+        read = items.withColumn("both", map_texts(F.col("text"), whole_readings, READINGS))
         readings = read.select("id", "text", F.get("both.hash", 1).alias("family"), F.inline("both"))
         return materialize(readings.withColumnRenamed("hash", "form").drop("position"))
 
     def _own_windows(self, forms: DataFrame) -> DataFrame:
-        """The windows that few forms share, or else the form as a whole.
+        """The windows that few forms share, or else the form as a whole, which alone has an ``opening``.
 
         ``length`` counts a form's own tokens. Those in a window are the ones from ``own_from`` to ``own_to``.
         """
@@ -111,11 +111,11 @@ class Decontaminator:
             .withColumn("length", F.col("length") - shared_tokens.over(form))
             .where(~is_shared & (F.col("length") >= width))
             .select("form", "family", "hash", "position", "length", "slots", "own_from", "own_to")
-            .withColumn("is_whole", F.lit(False))
+            .withColumn("opening", F.lit(None).cast("long"))
         )
         # A template of a few words would fit too many sentences, so a short item counts only literally.
         others = forms.join(own, "form", "left_anti").where(~F.col("is_template") | (F.col("length") >= width))
-        whole = others.selectExpr("form", "family", "form", "0", "length", "slots", "0", "length - 1", "true")
+        whole = others.selectExpr("form", "family", "form", "0", "length", "slots", "0", "length - 1", "opening")
         return materialize(own.union(whole))
 
     def _aligned_tokens(self, texts: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -157,11 +157,13 @@ class Decontaminator:
         """The windows of ``text`` that pass the benchmark's bit filter."""
         width, last_bit = self.window, 2**self.filter_bits - 1
         words = (
-            item_windows.groupBy(F.shiftright(F.col("hash").bitwiseAND(last_bit), 6).alias("word"))
+            item_windows.select(F.explode(F.array_compact(F.array("hash", "opening"))).alias("hash"))
+            .groupBy(F.shiftright(F.col("hash").bitwiseAND(last_bit), 6).alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits"))
             .toArrow()
         )
-        whole_lengths = [length for (length,) in item_windows.where("is_whole").select("length").distinct().collect()]
+        whole = item_windows.where("opening IS NOT NULL")
+        whole_lengths = [length for (length,) in whole.select("length").distinct().collect()]
         bits = np.zeros(last_bit // 64 + 1, np.int64)
         bits[words["word"].to_numpy()] = words["bits"].to_numpy()
         shared = item_windows.sparkSession.sparkContext.broadcast(bits)

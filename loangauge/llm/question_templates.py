@@ -1,6 +1,6 @@
 """Reading texts as templates, in which numbers, names and units are typed slots, and cutting them into windows."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -59,7 +59,9 @@ SHORTEST_PHRASE = 4
 UNSPACED = [(0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00)]
 IS_UNSPACED = np.searchsorted(np.ravel(UNSPACED), np.arange(0x10000), side="right") % 2 == 1
 
-WINDOWS = "array<struct<hash: long, is_template: boolean, position: int, length: int, slots: array<long>>>"
+WINDOW = "hash: long, is_template: boolean, position: int, length: int, slots: array<long>"
+WINDOWS = f"array<struct<{WINDOW}>>"
+READINGS = f"array<struct<{WINDOW}, opening: long>>"
 
 
 class Tokens(NamedTuple):
@@ -99,17 +101,18 @@ def windows(
     texts: Sequence[str],
     width: int,
     is_wanted: Callable[[np.ndarray], np.ndarray] = lambda hashes: np.ones(len(hashes), bool),
-    whole_lengths: Iterable[int] = (),
+    whole_lengths: Sequence[int] = (),
 ) -> pa.Array:
     """The ``WINDOWS`` of ``width`` tokens in both readings of each text, as far as their hash ``is_wanted``.
 
     Each has its ``position`` in a reading of that ``length``, and the value of each token's slot, or 0.
     Runs of any of the ``whole_lengths`` are windows too, and hash like the ``whole_readings`` that they equal.
+    They are tried only where their opening is wanted as well, so one pass serves any number of lengths.
     """
     found = []
     for is_template, tokens in zip((False, True), read_tokens(texts)):
         bounds = np.searchsorted(tokens.owners, np.arange(len(texts) + 1))
-        for size, firsts, hashes in _runs(tokens, bounds, width, whole_lengths):
+        for size, firsts, hashes in _runs(tokens, bounds, width, is_wanted, whole_lengths):
             wanted = is_wanted(hashes)
             firsts, hashes = firsts[wanted], hashes[wanted]
             slots, owners = tokens.values[firsts[:, None] + np.arange(size)], tokens.owners[firsts]
@@ -121,12 +124,17 @@ def windows(
 
 
 def whole_readings(texts: Sequence[str]) -> pa.Array:
-    """Two ``WINDOWS`` for each text that has a word: all its literal tokens, and then its whole template."""
+    """Two ``READINGS`` for each text that has a word: all its literal tokens, and then its whole template.
+
+    The ``opening`` of a reading is the hash of its first ``SHORTEST_PHRASE`` tokens.
+    """
     found = []
     for is_template, tokens in zip((False, True), read_tokens(texts)):
         owners, firsts, lengths = np.unique(tokens.owners, return_index=True, return_counts=True)
-        hashes, slots = SpanHasher(tokens.symbols)(firsts, firsts + lengths), tokens.values.view(np.int64)
-        found.append((_described(hashes, is_template, 0 * firsts, lengths, as_lists(slots, lengths)), owners))
+        hasher, slots = SpanHasher(tokens.symbols), as_lists(tokens.values.view(np.int64), lengths)
+        hashes, openings = (hasher(firsts, firsts + sizes) for sizes in (lengths, np.minimum(lengths, SHORTEST_PHRASE)))
+        described = _described(hashes, is_template, 0 * firsts, lengths, slots, opening=openings.view(np.int64))
+        found.append((described, owners))
     return _by_text(found, len(texts))
 
 
@@ -140,19 +148,33 @@ def _word_classes(characters: Characters) -> np.ndarray:
 
 
 def _runs(
-    tokens: Tokens, bounds: np.ndarray, width: int, whole_lengths: Iterable[int]
+    tokens: Tokens,
+    bounds: np.ndarray,
+    width: int,
+    is_wanted: Callable[[np.ndarray], np.ndarray],
+    whole_lengths: Sequence[int],
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each size of window: the first token and the hash of every run of that size within a text."""
     yield width, *hash_windows(tokens.symbols, tokens.owners, width)
+    if not whole_lengths:
+        return
     hasher, tokens_left = SpanHasher(tokens.symbols), bounds[tokens.owners + 1] - np.arange(len(tokens.owners))
+    openings = np.flatnonzero(tokens_left >= SHORTEST_PHRASE)
+    openings = openings[is_wanted(hasher(openings, openings + SHORTEST_PHRASE))]
     for size in whole_lengths:
         whole_texts = bounds[:-1][np.diff(bounds) == size]
-        firsts = np.flatnonzero(tokens_left >= size) if size >= SHORTEST_PHRASE else whole_texts
-        yield size, firsts, hasher(firsts, firsts + size)
+        firsts = openings[tokens_left[openings] >= size] if size >= SHORTEST_PHRASE else whole_texts
+        if is_wanted(hashes := hasher(firsts, firsts + size)).any():
+            yield size, firsts, hashes
 
 
 def _described(
-    hashes: np.ndarray, is_template: bool, positions: np.ndarray, lengths: np.ndarray, slots: pa.Array
+    hashes: np.ndarray,
+    is_template: bool,
+    positions: np.ndarray,
+    lengths: np.ndarray,
+    slots: pa.Array,
+    **others: np.ndarray,
 ) -> pa.Array:
     fields = {
         "hash": hashes.view(np.int64),
@@ -160,6 +182,7 @@ def _described(
         "position": positions.astype(np.int32),
         "length": lengths.astype(np.int32),
         "slots": slots,
+        **others,
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

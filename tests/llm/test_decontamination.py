@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from loangauge.llm import queries
 from loangauge.llm.decontamination import Decontaminator
+from loangauge.llm.question_templates import whole_readings, windows
 from tests.llm.support import assert_clutter_is_intact, bag, cluttered, documents, prose, table
 from tests.support import shuffled, values
 
@@ -77,6 +79,20 @@ def test_short_items_and_scripts_without_spaces(spark):
     assert held_items(spark, items, cases) == list(cases.values())
 
 
+def test_whole_items_of_many_lengths_are_found_without_a_pass_for_each():
+    items, tried = [prose(length, length) for length in range(4, 60)], []
+    readings = [both[0] for both in whole_readings(items).to_pylist()]
+    marks = [reading[name] for reading in readings for name in ("hash", "opening")]
+
+    def is_wanted(hashes):
+        tried.append(len(hashes))
+        return np.isin(hashes.view(np.int64), marks)
+
+    text = " ".join([prose(0, 5000), *items])
+    found = {window["hash"] for window in windows([text], 6, is_wanted, range(4, 60))[0].as_py()}
+    assert found >= {reading["hash"] for reading in readings} and sum(tried) < 5 * len(text.split())
+
+
 def test_a_shared_instruction_is_no_leak_and_is_not_paired_with_its_items(spark):
     instruction = prose(0, 16)
     items = [*(f"{instruction} {prose(n + 1, 10)}" for n in range(300)), f"{instruction} why"]
