@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loangauge.functions.lending import balance, is_live
 from loangauge.functions.money import as_doubles, crores, exact, money, pct, total
-from loangauge.functions.months import MONTH, month_no
+from loangauge.functions.months import MONTH, Month, month_no, year_and_month
 from loangauge.operators.book import LOAN_MONTH, current_book, years_of
 from loangauge.operators.intervals import interval_join, validity_spans
 from loangauge.schemas import TOTAL
@@ -91,3 +91,40 @@ def cover_by_band(cover: DataFrame, bands: Sequence[int] = LTV_BANDS) -> DataFra
             crores(total("unsecured_amount")).alias("unsecured_crores"),
         )
     )
+
+
+def unsecured_bridge(cover: DataFrame, through: Month) -> DataFrame:
+    """Why the unsecured balance moved in each month up to ``through``, in lakhs. The four flows add up exactly.
+
+    Loans bring their whole unsecured amount as ``entries`` and take it away as ``exits``, also around a month
+    in which they are unreported or their balance is unknown. For the others, ``balance_effect`` is the change
+    had the collateral kept last month's value, and ``collateral_effect`` the rest: revaluations and new pledges.
+    """
+
+    def months_ago(months: int, name: str) -> Column:
+        return F.max(F.when(F.col("age") == months, F.col(name)))
+
+    paired = (
+        cover.where("outstanding_amount IS NOT NULL")
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .withColumn("number", month_no() + F.col("age"))
+        .where(F.col("number") <= through.number)
+        .groupBy("loan_id", "number")
+        .agg(
+            months_ago(1, "unsecured_amount").alias("before"),
+            months_ago(0, "unsecured_amount").alias("after"),
+            (months_ago(0, "outstanding_amount") - months_ago(1, "collateral_value")).alias("shortfall"),
+        )
+    )
+    before, after = F.col("before"), F.col("after")
+    stays, at_old_value = F.col("shortfall").isNotNull(), F.greatest("shortfall", F.lit(0))
+    lines = {
+        "opening": total(before),
+        "entries": total(after, before.isNull()),
+        "exits": total(-before, after.isNull()),
+        "balance_effect": total(at_old_value - before, stays),
+        "collateral_effect": total(after - at_old_value, stays),
+        "closing": total(after),
+    }
+    monthly = paired.withColumns(year_and_month("number")).groupBy(MONTH)
+    return monthly.agg(*(amount.cast(TOTAL).alias(name) for name, amount in lines.items())).orderBy(MONTH)

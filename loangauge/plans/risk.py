@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loangauge.operators import collateral, concentration, history, movement, prudential, sketches, terms
+from loangauge.operators.book import latest_month
 from loangauge.sources.parquet import read_input, read_inputs
 
 
@@ -57,6 +58,12 @@ def forced_sale_cover(spark: SparkSession, folder: str) -> DataFrame:
     return collateral.cover_by_band(collateral.collateral_cover(loans, valuations, collateral.FORCED_SALE))
 
 
+def unsecured_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in the unsecured balance, explained by entries, exits, balances and collateral."""
+    loans, valuations = read_inputs(spark, folder, "loan_portfolio", "collateral_valuations")
+    return collateral.unsecured_bridge(collateral.collateral_cover(loans, valuations), latest_month(loans))
+
+
 def term_overruns(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which loans were still live after their agreed term, and the loans of unknown term."""
     return terms.term_overruns(*read_inputs(spark, folder, "loan_portfolio", "loan_agreements"))

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from loangauge.operators.collateral import Eligibility, collateral_cover
+from loangauge.functions.months import Month
+from loangauge.operators.collateral import Eligibility, collateral_cover, unsecured_bridge
 from loangauge.operators.intervals import interval_join
 from loangauge.operators.terms import term_overruns
 from tests.awkward import awkward_tables
@@ -79,6 +80,17 @@ def test_the_assets_of_a_loan_are_pooled_before_they_meet_its_months(spark):
     assert sorted(found) == [1000, 2000, *[3000] * 34] and moved < 2.1 * len(assets)
 
 
+def test_the_bridge_tells_repayment_from_revaluation(spark):
+    secured = [loan(1, period, owed) for period, owed in zip(periods("2023-12", 3), (100, 90, 50))]
+    with_a_gap = [loan(2, "2023-12", 7), loan(2, "2024-01", None), loan(2, "2024-02", 5)]
+    found = cover(spark, secured + with_a_gap, [valuation(1, 1, "2023-12", 80), valuation(1, 1, "2024-01", 60)])
+    assert values(unsecured_bridge(found, Month(2024, 2))) == [
+        (2023, 12, 0, 27, 0, 0, 0, 27),
+        (2024, 1, 27, 0, -7, -10, 20, 30),
+        (2024, 2, 30, 5, 0, -30, 0, 5),
+    ]
+
+
 def test_terms_in_months_in_days_and_unknown(spark):
     tenures = {1: 12, 2: 360, 3: 240, 4: 241, 5: 0, 6: None, 7: -30, 99: 1}
     agreements = [in_month("2023-01", loan_id=loan_id, tenure_months=tenure) for loan_id, tenure in tenures.items()]
