@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loangauge.models import behaviour, clusters, credit_loss, migration, value_at_risk, volumes
+from loangauge.models import behaviour, clusters, collateral_prices, credit_loss, migration, value_at_risk, volumes
 from loangauge.operators import cashflows
 from loangauge.sources.parquet import read_input, read_inputs
 
@@ -32,6 +32,21 @@ def default_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     return value_at_risk.default_value_at_risk(read_input(spark, folder, "loan_portfolio"))
 
 
+def collateral_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A monthly price index for each class of collateral, from the assets that were valued repeatedly."""
+    return collateral_prices.collateral_price_index(read_input(spark, folder, "collateral_valuations"))
+
+
+def collateral_index_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The errors of indexed and of unchanged values against the revaluations of the last six months."""
+    return collateral_prices.index_backtest(read_input(spark, folder, "collateral_valuations"))
+
+
+def indexed_collateral_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Loan-to-value and unsecured balance of every live loan in every month, at that month's collateral prices."""
+    return collateral_prices.indexed_cover(*read_inputs(spark, folder, "loan_portfolio", "collateral_valuations"))
+
+
 def npa_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each performing loan's chance of going bad within six months, tested on the last six."""
     return behaviour.npa_risk_model(*read_inputs(spark, folder, "loan_portfolio", "collections"))
