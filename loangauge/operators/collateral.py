@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from loangauge.functions.lending import balance, is_live
 from loangauge.functions.money import as_doubles, crores, exact, money, pct, total
-from loangauge.functions.months import MONTH, Month, month_no, year_and_month
-from loangauge.operators.book import LOAN_MONTH, current_book, years_of
+from loangauge.functions.months import MONTH, Month, month_no, period_of, year_and_month
+from loangauge.operators.book import LOAN_MONTH, current_book, loan_history, years_of
 from loangauge.operators.intervals import interval_join, validity_spans
 from loangauge.schemas import TOTAL
 
 LTV_BANDS = (50, 75, 100)
 
+# The loan-to-value above which a borrower is asked for more margin, and the one that settles the call.
+CALL_LTV_PCT = 100
+RELEASE_LTV_PCT = 90
+
 
 @dataclass(frozen=True)
 class Eligibility:
@@ -128,3 +132,57 @@ def unsecured_bridge(cover: DataFrame, through: Month) -> DataFrame:
     }
     monthly = paired.withColumns(year_and_month("number")).groupBy(MONTH)
     return monthly.agg(*(amount.cast(TOTAL).alias(name) for name, amount in lines.items())).orderBy(MONTH)
+
+
+def margin_calls(
+    cover: DataFrame, latest: Month, call_pct: float = CALL_LTV_PCT, release_pct: float = RELEASE_LTV_PCT
+) -> DataFrame:
+    """Each stretch from a secured loan's rising above ``call_pct`` of its collateral until it is at ``release_pct``.
+
+    A loan that hovers between the two levels stays as it was, so it gets one call and not one every other month.
+    Months without a row, a balance or a valuation change nothing either. ``peak_shortfall`` is the most that
+    had to be repaid to settle the call.
+
+    The ``cause`` is ``balance`` if the previous collateral value would not have sufficed either, else
+    ``revaluation``, or ``first_valuation``. Likewise the ``outcome`` is ``repaid`` if the lower balance alone
+    settled the call, else ``topped_up``; an unsettled call is ``open`` in the ``latest`` month, or ``left_book``.
+    """
+    if release_pct > call_pct:
+        raise ValueError(f"A call at {call_pct}% cannot be released at {release_pct}%")
+
+    def excess(owed: Column, value: Column, level: float) -> Column:
+        return (100 * owed - exact(level) * value) * exact(0.01)
+
+    def shifted(value: Column, rows: int) -> Column:
+        return F.lead(value, rows).over(loan_history())
+
+    owed, value, is_called = F.col("outstanding_amount"), F.col("collateral_value"), F.col("is_called")
+    signal = F.when(excess(owed, value, call_pct) > 0, True).when(excess(owed, value, release_pct) <= 0, False)
+    cause = (
+        F.when(shifted(is_called, -1), None)
+        .when(shifted(is_called, -1).isNull(), "first_valuation")
+        .when(excess(owed, shifted(value, -1), call_pct) > 0, "balance")
+        .otherwise("revaluation")
+    )
+    outcome = (
+        F.when(shifted(is_called, 1), None)
+        .when(shifted(is_called, 1).isNull(), F.when(month_no() >= latest.number, "open").otherwise("left_book"))
+        .when(excess(shifted(owed, 1), value, release_pct) <= 0, "repaid")
+        .otherwise("topped_up")
+    )
+    return (
+        cover.where("asset_count > 0 AND outstanding_amount IS NOT NULL")
+        .withColumn("is_called", F.last(signal, ignorenulls=True).over(loan_history()).eqNullSafe(True))
+        .withColumns({"cause": cause, "outcome": outcome})
+        .where(is_called)
+        .withColumn("call_no", F.count("cause").over(loan_history()).cast("int"))
+        .groupBy("loan_id", "call_no")
+        .agg(
+            period_of(F.min(month_no())).alias("start_period"),
+            period_of(F.max(month_no())).alias("end_period"),
+            F.count("*").cast("int").alias("month_count"),
+            F.max(excess(owed, value, release_pct)).cast(TOTAL).alias("peak_shortfall"),
+            F.max("cause").alias("cause"),
+            F.max("outcome").alias("outcome"),
+        )
+    )
