@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loangauge.functions.money import clamp, column, money, pct, quotient, total
+from loangauge.schemas import TOTAL
 
 # Loan statuses, matched exactly as stored. NPA is a non-performing asset.
 ACTIVE = "Active"
@@ -24,6 +25,9 @@ STATES = (*map(str, DPD_BUCKETS), CLOSED, WRITTEN_OFF)
 
 STANDARD_TENURE_MONTHS = 36
 
+# Less of an instalment than this is an error of rounding, and takes no further month to pay.
+NEGLIGIBLE_INSTALMENTS = 1e-9
+
 # No loan is agreed for longer, so a greater tenure was entered in days.
 LONGEST_TERM_MONTHS = 240
 DAYS_PER_MONTH = 30
@@ -110,6 +114,23 @@ def annuity(principal: Column, yearly_rate_pct: Column, months: int = STANDARD_T
     )
 
 
+def balance_after(owed: Column, yearly_rate_pct: Column, instalment: Column, months: Column) -> Column:
+    """What is left of ``owed`` after so many monthly instalments, at least 0; null if it grows beyond any sum."""
+    rate, owed, instalment = yearly_rate_pct.cast("double") / 1200, owed.cast("double"), instalment.cast("double")
+    compounded = F.when(rate == 0, months).otherwise(F.expm1(months * F.log1p(rate)) / rate)
+    left = owed - (instalment - owed * rate) * compounded
+    # The six places in between restore a half cent that the doubles have just missed.
+    return F.when(left < 0, 0).otherwise(left).try_cast("decimal(38,6)").cast(TOTAL)
+
+
+def months_to_repay(owed: Column, yearly_rate_pct: Column, instalment: Column) -> Column:
+    """The number of instalments that clear ``owed``, the last in part; null if they never do or a term is unknown."""
+    rate, without_interest = yearly_rate_pct.cast("double") / 1200, owed.cast("double") / instalment.cast("double")
+    months = F.when(rate == 0, without_interest).otherwise(-F.log1p(-without_interest * rate) / F.log1p(rate))
+    amortises = (instalment > 0) & (1200 * instalment > owed * yearly_rate_pct)
+    return F.when(owed <= 0, 0).when(amortises, F.ceil(months - NEGLIGIBLE_INSTALMENTS))
+
+
 def agreed_term(tenure: Column) -> Column:
     """The months of an agreed term, also of one that was given in days; null if it is neither."""
     in_days = (tenure > 0) & (tenure % DAYS_PER_MONTH == 0)

@@ -5,10 +5,18 @@ Spark inlines their bodies into the query, so they are compiled like built-in fu
 
 from pyspark.sql import SparkSession
 
-from loangauge.functions.lending import ACTIVE, DAYS_PER_MONTH, LONGEST_TERM_MONTHS, NPA, STANDARD_TENURE_MONTHS
+from loangauge.functions.lending import (
+    ACTIVE,
+    DAYS_PER_MONTH,
+    LONGEST_TERM_MONTHS,
+    NEGLIGIBLE_INSTALMENTS,
+    NPA,
+    STANDARD_TENURE_MONTHS,
+)
 
 # Wide enough for any sum of money, also in crores, and still exact when multiplied up for a percentage.
 AMOUNT = "DECIMAL(32, 6)"
+LOAN_TERMS = "owed DECIMAL(18, 2), yearly_rate_pct DECIMAL(18, 2), instalment DECIMAL(18, 2)"
 
 # By name: what follows it in CREATE FUNCTION. A function may use those above it.
 DEFINITIONS = {
@@ -33,6 +41,26 @@ DEFINITIONS = {
                     -expm1(-months * log1p(double(yearly_rate_pct) / 1200))
                 ) AS DECIMAL(18, 2))
         END""",
+    "balance_after": f"""({LOAN_TERMS}, months BIGINT) RETURNS DECIMAL(38, 2)
+        COMMENT 'What is still owed after so many monthly instalments, at least 0'
+        RETURN CASE WHEN owed + instalment + months IS NOT NULL AND yearly_rate_pct > -1200 THEN try_cast(
+            greatest(0, double(owed) - (double(instalment) - double(owed) * (double(yearly_rate_pct) / 1200)) * if(
+                yearly_rate_pct = 0,
+                months,
+                expm1(months * log1p(double(yearly_rate_pct) / 1200)) / (double(yearly_rate_pct) / 1200)
+            )) AS DECIMAL(38, 6))
+        END""",
+    "months_to_repay": f"""({LOAN_TERMS}) RETURNS BIGINT
+        COMMENT 'The number of instalments that clear a balance, the last in part; null if they never do'
+        RETURN CASE
+            WHEN owed <= 0 THEN 0
+            WHEN instalment > 0 AND 1200 * instalment > owed * yearly_rate_pct THEN ceil(if(
+                yearly_rate_pct = 0,
+                double(owed) / double(instalment),
+                -log1p(-double(owed) / double(instalment) * (double(yearly_rate_pct) / 1200))
+                    / log1p(double(yearly_rate_pct) / 1200)
+            ) - {NEGLIGIBLE_INSTALMENTS})
+        END""",
     "is_live": f"""(status STRING) RETURNS BOOLEAN
         COMMENT 'Whether a loan is on the book, performing or not'
         RETURN status IN ('{ACTIVE}', '{NPA}')""",
@@ -52,6 +80,16 @@ DEFINITIONS = {
         COMMENT 'A row for every month from one month number to another; none if they are out of order or null'
         RETURN SELECT int(floor(number / 12)), pmod(number, 12) + 1
             FROM explode(CASE WHEN first_no <= last_no THEN sequence(first_no, last_no) END) AS months(number)""",
+    "repayment_schedule": f"""({LOAN_TERMS}, months INT)
+        RETURNS TABLE (instalment_no INT, opening DECIMAL(38, 2), principal DECIMAL(38, 2), closing DECIMAL(38, 2))
+        COMMENT 'A row for each of so many instalments that still finds something owed'
+        RETURN SELECT due, opening, opening - closing, closing
+            FROM (
+                SELECT due, balance_after(owed, yearly_rate_pct, instalment, due - 1) AS opening,
+                       balance_after(owed, yearly_rate_pct, instalment, due) AS closing
+                FROM explode(CASE WHEN months > 0 THEN sequence(1, months) END) AS dues(due)
+            )
+            WHERE opening > 0""",
 }
 
 

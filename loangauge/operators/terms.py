@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loangauge.functions.lending import agreed_term, balance, balance_pct, is_live, is_npa
-from loangauge.functions.money import as_doubles, crores
+from loangauge.functions.lending import (
+    agreed_term,
+    balance,
+    balance_after,
+    balance_pct,
+    is_live,
+    is_npa,
+    months_to_repay,
+)
+from loangauge.functions.money import as_doubles, crores, exact
 from loangauge.functions.months import month_no, period_of
 from loangauge.operators.book import LOAN_MONTH, current_book, live_book
 from loangauge.operators.ordering import top_rows
@@ -46,6 +54,42 @@ def term_overruns(loans: DataFrame, agreements: DataFrame) -> DataFrame:
     return top_rows(findings, ["loan_id", "months_over"], [F.desc("year"), F.desc("month")], 1).drop("position")
 
 
+def projected_overruns(loans: DataFrame, agreements: DataFrame, rate_rise: float = 0) -> DataFrame:
+    """Whether each loan of the latest live book is repaid by its maturity, if every instalment comes from now on.
+
+    Arrears and higher rates lengthen a loan whose instalment stays the same; ``rate_rise`` adds so many points to
+    every rate. ``months_needed`` is set against ``months_left``, and ``balloon_amount`` is what is still owed at
+    maturity, or now if that has passed. The ``outlook`` is ``on_time``, ``late``, ``never`` if the instalment does
+    not exceed the interest, or ``unknown`` for a loan with a balance of which a term is missing or unusable.
+    """
+    owed, instalment = F.col("outstanding_amount"), F.col("emi_amount")
+    terms = owed, F.col("interest_rate") + exact(rate_rise), instalment
+    remaining = F.col("maturity") - month_no()
+    left, needed = F.col("months_left"), F.col("months_needed")
+    is_known = (owed + instalment + left).isNotNull() & (terms[1] > -1200)
+    outlook = (
+        F.when((needed == 0) | (needed <= left), "on_time")
+        .when(needed > left, "late")
+        .when(is_known, "never")
+        .otherwise("unknown")
+    )
+    return (
+        with_maturity(live_book(loans), agreements)
+        .withColumn("months_left", F.when(remaining < 0, 0).otherwise(remaining))
+        .withColumn("months_needed", months_to_repay(*terms))
+        .select(
+            "loan_id",
+            "product_type",
+            owed,
+            period_of("maturity").alias("maturity_period"),
+            left,
+            needed,
+            balance_after(*terms, left).alias("balloon_amount"),
+            outlook.alias("outlook"),
+        )
+    )
+
+
 def maturity_ladder(loans: DataFrame, agreements: DataFrame, rungs: Sequence[int] = LADDER_MONTHS) -> DataFrame:
     """The latest live book of each product by the months left to maturity, to be set against that of the funding."""
     left = F.col("maturity") - month_no()
