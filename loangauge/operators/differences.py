@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.money import total
-from loangauge.functions.months import Month, midnight, month_no
+from loangauge.functions.months import Month, midnight, month_no, period
 from loangauge.operators.book import LOAN_MONTH, current_book, latest_month
-from loangauge.operators.joins import narrow_to, stack
+from loangauge.operators.joins import narrow_to, sift, stack
 from loangauge.schemas import LOAN_RECORDS
 from loangauge.session import materialize
 
 COMPARED = (*LOAN_RECORDS.names, "customer_id")
+COUNTS = ("old_count", "new_count")
 CELLS_PER_MONTH = 4096
 
 
@@ -69,6 +70,47 @@ def book_diff(loans: DataFrame, since: Month | None = None) -> DataFrame:
     return diff_extracts(current_book(versions.where(~is_recent)), current_book(versions), copies="copies")
 
 
+def changed_fields(diff: DataFrame) -> DataFrame:
+    """A ``diff_extracts`` result as an audit trail: each ``field`` that changed, with its old and new value as text.
+
+    This covers the loan-months in which exactly one row gave way to exactly one other. Rows that were only
+    added, removed or repeated have no changed field, and among several rows nothing tells which became which.
+    """
+    fields = [name for name in diff.columns if name not in (*LOAN_MONTH, *COUNTS)]
+    sides = {"old": F.col("new_count") == 0, "new": F.col("old_count") == 0}
+    as_text = F.array(*(F.col(name).cast("string") for name in fields))
+    return (
+        diff.groupBy(LOAN_MONTH)
+        .agg(
+            *(F.max(F.when(is_own, as_text)).alias(f"{side}_value") for side, is_own in sides.items()),
+            ((F.count_if(sides["old"]) == 1) & (F.count_if(sides["new"]) == 1)).alias("is_replaced"),
+        )
+        .where("is_replaced")
+        .withColumn("field", F.lit(fields))
+        .select(*LOAN_MONTH, F.inline(F.arrays_zip("field", "old_value", "new_value")))
+        .where("old_value IS DISTINCT FROM new_value")
+    )
+
+
+def apply_diff(old: DataFrame, diff: DataFrame, copies: str | None = None) -> DataFrame:
+    """The new extract, from the ``old`` one and their ``diff_extracts``; each row stands for so many ``copies``.
+
+    Whoever holds a copy of the book thus needs only the differences. Applying them twice changes nothing. But if
+    the rows that they name in a loan's month are neither all as before nor all as after, the copy has gone its own
+    way, which is an error. The rows of loans that they do not name mostly pass without a shuffle.
+    """
+    diff, columns = materialize(diff), [name for name in diff.columns if name not in COUNTS]
+    weight = F.col(copies) if copies else F.lit(1)
+    named, others = sift(old.select(*columns, weight.cast("long").alias("copies")), diff, "loan_id")
+    counts = total("copies").alias("copies"), *(F.max(name).alias(name) for name in COUNTS)
+    lined_up = materialize(stack([named, diff]).groupBy(*columns).agg(*counts))
+    fits = F.expr("bool_and(copies = old_count) OR bool_and(copies = new_count) AS fits")
+    if conflict := lined_up.groupBy(LOAN_MONTH).agg(fits).where("NOT fits").select("loan_id", period()).first():
+        raise ValueError(f"The differences do not fit loan {conflict.loan_id} in {conflict.period}")
+    patched = lined_up.select(*columns, F.coalesce("new_count", "copies").alias("copies"))
+    return patched.where("copies > 0").union(others)
+
+
 def _in_months_of(rows: DataFrame, number: Column) -> Column:
     """A filter on the months that ``rows`` have, which lets a scan skip the partitions of all others."""
     return number.isin([month for (month,) in rows.select(number).distinct().collect()])

@@ -52,6 +52,11 @@ def book_diff(spark: SparkSession, folder: str) -> DataFrame:
     return differences.book_diff(read_input(spark, folder, "loan_portfolio"))
 
 
+def restated_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Each field of a loan's month that was restated since the latest month began, with its old and new value."""
+    return differences.changed_fields(book_diff(spark, folder))
+
+
 def month_spine_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a live loan was not reported."""
     return history.reporting_gaps(read_input(spark, folder, "loan_portfolio"))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from loangauge.operators import joins
-from loangauge.operators.differences import COMPARED, book_diff, diff_extracts
+from loangauge.operators.differences import COMPARED, apply_diff, book_diff, changed_fields, diff_extracts
 from tests.awkward import awkward_tables
 from tests.support import loan, loan_table, shuffled, values
 
@@ -55,3 +55,45 @@ def test_the_old_extract_ends_just_before_the_latest_month(spark):
     ]
     found = values(book_diff(loan_table(spark, rows)), "loan_id", "outstanding_amount", "old_count", "new_count")
     assert sorted(found) == [(2, 80, 0, 1), (2, 100, 1, 0), (4, 100, 0, 2)]
+
+
+def counted(extract):
+    return Counter(tuple(row) for *row, copies in values(extract) for _ in range(copies))
+
+
+def test_the_differences_turn_the_old_extract_into_the_new_one_however_often_they_are_applied(spark):
+    rows, draw = [*awkward_tables()["loan_portfolio"], loan(None, "2024-01")], random.Random(3)
+    old, new = (loan_table(spark, draw.sample(rows, len(rows) - 20) + draw.choices(rows, k=20)) for _ in range(2))
+    diff = diff_extracts(old, new)
+    once = apply_diff(old, diff)
+    assert counted(once) == Counter(values(new, *COMPARED)) == counted(apply_diff(once, diff, copies="copies"))
+
+
+def test_differences_of_another_extract_are_refused(spark):
+    row = loan(7, "2024-01")
+    diff = diff_extracts(loan_table(spark, [row]), loan_table(spark, [row] * 2))
+    with pytest.raises(ValueError, match="do not fit loan 7 in 2024-01"):
+        apply_diff(loan_table(spark, []), diff).collect()
+
+
+def test_a_change_is_refused_where_the_row_has_meanwhile_become_a_third(spark):
+    old, new, third = (loan_table(spark, [loan(7, "2024-01", owed)]) for owed in (100, 90, 80))
+    with pytest.raises(ValueError, match="do not fit loan 7 in 2024-01"):
+        apply_diff(third, diff_extracts(old, new)).collect()
+
+
+def test_applying_differences_shuffles_only_the_loans_that_they_name(spark):
+    rows = [loan(n, "2024-01") for n in range(20_000)]
+    patched = apply_diff(loan_table(spark, rows), diff_extracts(loan_table(spark, rows[:1]), loan_table(spark, [])))
+    found, moved, _ = shuffled(spark, lambda: values(patched, "loan_id"))
+    assert sorted(found) == list(range(1, 20_000)) and moved < 50
+
+
+def test_only_a_row_that_replaces_one_other_has_changed_fields(spark):
+    old = [loan(n, "2024-01") for n in (1, 2, 3, 4)]
+    new = [loan(1, "2024-01", 99.5, geography=None), *[old[1]] * 2, loan(4, "2024-01", 1), loan(4, "2024-01", 2)]
+    found = changed_fields(diff_extracts(loan_table(spark, old), loan_table(spark, [*new, loan(5, "2024-01")])))
+    assert sorted(values(found)) == [
+        (1, 2024, 1, "geography", "Metro", None),
+        (1, 2024, 1, "outstanding_amount", "100.00", "99.50"),
+    ]
