@@ -142,6 +142,13 @@ def build_manifest(
     lowest = leaves.select(*NODE, "width", "digest")
     inner = _levels_above(lowest, arity, block_nodes)
     subroots = materialize(stack([lowest, *inner]).where("width = 1"))
+    return with_top_tree(leaves, inner, subroots, arity, block_nodes)
+
+
+def with_top_tree(
+    leaves: DataFrame, inner: Sequence[DataFrame], subroots: DataFrame, arity: int, block_nodes: int = BLOCK_NODES
+) -> Manifest:
+    """The manifest of finished trees, from their ``leaves``, their ``inner`` nodes and the stored ``subroots``."""
     top = subroots.selectExpr(
         f"{TOP}L AS tree", "0L AS level", "tree AS index", f"{subroots.count()}L AS width", "digest"
     )
