@@ -4,18 +4,20 @@ One pass over the vectors finds their mean and a second their covariance. Each t
 nothing but one matrix of the dimension squared reaches the driver, where ``Spectrum`` slices out the components.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from loangauge.llm.batches import rows_as_lists
 from loangauge.llm.spectrum import Spectrum
+from loangauge.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,23 @@ class Moments:
     def mean(self) -> np.ndarray:
         return np.array([total / self.count for total in self.sums], float)
 
+    @property
+    def is_exact(self) -> bool:
+        return all(isinstance(total, Decimal) for total in self.sums)
+
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both sets of vectors together, so that a growing table need not be read again."""
+        if not self.count or not other.count:
+            return self if self.count else other
+        if len(self.sums) != len(other.sums):
+            raise ValueError(f"Vectors of {len(self.sums)} and of {len(other.sums)} entries have no common moments")
+        count, kind = self.count + other.count, Decimal if self.is_exact and other.is_exact else float
+        pairs = [(kind(own), kind(theirs)) for own, theirs in zip(self.sums, other.sums)]
+        apart = np.array([own / self.count - theirs / other.count for own, theirs in pairs], float)
+        share, rest = self.count / count, other.count / count
+        covariance = share * self.covariance + rest * other.covariance + share * rest * np.outer(apart, apart)
+        return Moments(count, tuple(map(sum, pairs)), covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -39,6 +58,31 @@ class Whitening:
     eigenvalues: np.ndarray
     basis: np.ndarray
 
+    @classmethod
+    def of(cls, fitted: Moments, components: int = 32) -> "Whitening":
+        """The leading components of the vectors with these moments, as far as they have any variance."""
+        spectrum = Spectrum(fitted.covariance)
+        # Even equal vectors differ from their mean, once that is rounded.
+        rounding = np.square(1e3 * np.spacing(fitted.mean)).sum()
+        rank = spectrum.count_above(max(spectrum.resolution, rounding))
+        return cls(fitted, *spectrum.leading(min(components, rank)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A saved model, to the last bit, so that later vectors get the same components with the same signs."""
+        saved = json.loads(Location(spark, path).read_text())
+        sums = tuple(map(Decimal if saved["is_exact"] else float, saved["sums"]))
+        eigenvalues = np.array(saved["eigenvalues"])
+        fitted = Moments(saved["count"], sums, np.reshape(saved["covariance"], (len(sums), len(sums))))
+        return cls(fitted, eigenvalues, np.reshape(saved["basis"], (len(sums), len(eigenvalues))))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one JSON file, which takes the place of an earlier one in one step."""
+        fitted = self.moments
+        arrays = {"covariance": fitted.covariance, "eigenvalues": self.eigenvalues, "basis": self.basis}
+        saved = {"count": fitted.count, "is_exact": fitted.is_exact, "sums": list(map(str, fitted.sums))}
+        Location(spark, path).replace_text(json.dumps(saved | arrays, default=np.ndarray.tolist))
+
     @property
     def explained(self) -> np.ndarray:
         """The share of the total variance that lies along each component."""
@@ -72,12 +116,7 @@ def fit_whitening(rows: DataFrame, components: int = 32, vector: str = "embeddin
     Directions without variance cannot be whitened and are left out, so an empty table, or one of equal
     vectors, has no component. Components of equal variance are orthogonal, in an arbitrary order.
     """
-    fitted = moments(rows, vector)
-    spectrum = Spectrum(fitted.covariance)
-    # Even equal vectors differ from their mean, once that is rounded.
-    rounding = np.square(1e3 * np.spacing(fitted.mean)).sum()
-    rank = spectrum.count_above(max(spectrum.resolution, rounding))
-    return Whitening(fitted, *spectrum.leading(min(components, rank)))
+    return Whitening.of(moments(rows, vector), components)
 
 
 def moments(rows: DataFrame, vector: str = "embedding") -> Moments:

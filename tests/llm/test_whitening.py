@@ -5,7 +5,7 @@ import pytest
 
 from loangauge.llm import queries
 from loangauge.llm.spectrum import Spectrum
-from loangauge.llm.whitening import fit_whitening
+from loangauge.llm.whitening import Whitening, fit_whitening, moments
 from tests.llm.support import assert_clutter_is_intact, cluttered, table
 from tests.support import values
 
@@ -96,3 +96,32 @@ def test_vectors_without_variance_have_no_component(spark, vectors, whitened):
     rows = embeddings(spark, vectors)
     model = fit_whitening(rows)
     assert values(model.apply(rows), "whitened") == whitened and model.identity_error(rows) == 0
+
+
+@pytest.mark.parametrize("kinds", [("long", "long"), ("long", "double")])
+def test_the_moments_of_deliveries_add_up_to_those_of_all(spark, kinds):
+    draw = np.random.default_rng(5)
+    deliveries = [draw.integers(0, 9, (40, 6)) + 1e6, draw.integers(20, 90, (7, 6)) + 1e6]
+    first, second = (
+        moments(embeddings(spark, own.tolist()).selectExpr(f"CAST(embedding AS array<{kind}>) AS embedding"))
+        for own, kind in zip(deliveries, kinds)
+    )
+    nothing, vectors = moments(embeddings(spark, [])), np.vstack(deliveries)
+    both, covariance = nothing + first + nothing + second, np.cov(vectors.T, bias=True)
+    assert (both.count, list(both.sums), both.is_exact) == (47, vectors.sum(axis=0).tolist(), "double" not in kinds)
+    assert both.covariance == pytest.approx(covariance, rel=1e-9)
+    assert Whitening.of(both, 3).eigenvalues == pytest.approx(np.linalg.eigvalsh(covariance)[:2:-1], rel=1e-9)
+    with pytest.raises(ValueError, match="6 and of 2 entries"):
+        both + moments(embeddings(spark, [[1.0, 2.0]]))
+
+
+@pytest.mark.parametrize(("count", "kind"), [(0, "double"), (1, "double"), (30, "double"), (30, "long")])
+def test_a_saved_model_whitens_to_the_same_bits(spark, tmp_path, count, kind):
+    vectors = embeddings(spark, np.random.default_rng(6).normal(0, 50, (count, 5)).tolist())
+    rows, path = vectors.selectExpr(f"CAST(embedding AS array<{kind}>) AS embedding"), str(tmp_path / "model.json")
+    model = fit_whitening(rows, 3)
+    model.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    assert values(loaded.apply(rows)) == values(model.apply(rows))
+    assert repr(loaded.moments.sums) == repr(model.moments.sums)
+    assert np.array_equal(loaded.moments.covariance, model.moments.covariance)
