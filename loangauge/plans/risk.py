@@ -64,11 +64,22 @@ def unsecured_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return collateral.unsecured_bridge(collateral.collateral_cover(loans, valuations), latest_month(loans))
 
 
+def margin_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stretch in which a secured loan owed too much for its collateral, with its cause and how it ended."""
+    loans, valuations = read_inputs(spark, folder, "loan_portfolio", "collateral_valuations")
+    return collateral.margin_calls(collateral.collateral_cover(loans, valuations), latest_month(loans))
+
+
 def term_overruns(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which loans were still live after their agreed term, and the loans of unknown term."""
     return terms.term_overruns(*read_inputs(spark, folder, "loan_portfolio", "loan_agreements"))
 
 
+def projected_overruns(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each live loan's instalment will repay it by maturity, and what would be left then."""
+    return terms.projected_overruns(*read_inputs(spark, folder, "loan_portfolio", "loan_agreements"))
+
+
 def maturity_ladder(spark: SparkSession, folder: str) -> DataFrame:
     """The latest live book of each product by the months left to its agreed maturity."""
     return terms.maturity_ladder(*read_inputs(spark, folder, "loan_portfolio", "loan_agreements"))
