@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from loangauge.sources.csv_lines import HEADER
-from loangauge.sources.parquet import stream_input
+from loangauge.sources.parquet import publish, stream_input
 from loangauge.sources.stored import BatchLog
 from loangauge.streaming import log
 from loangauge.streaming.alerts import raise_npa_alerts
@@ -18,7 +18,7 @@ from loangauge.streaming.ingest import ingest_received_files
 from loangauge.streaming.matching import track_collection_efficiency
 from loangauge.streaming.sessions import track_payment_sessions
 from loangauge.streaming.windows import track_collection_windows
-from tests.support import SOUND_LINE, deliver, file_lines, loan, posting, values
+from tests.support import SOUND_LINE, deliver, file_lines, loan, measured, posting, values
 
 NOON = datetime(2024, 3, 1, 12)
 TICK = timedelta(microseconds=1)
@@ -138,6 +138,19 @@ def test_a_redelivered_posting_counts_once_in_each_of_seven_windows(spark, feed)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_task_that_writes_the_windows_does_not_also_add_them_up(feed, monkeypatch):
+    writers = []
+
+    def measured_publish(rows, path):
+        _, stages = measured(rows.sparkSession, lambda: publish(rows, path))
+        writers.extend((own.numTasks(), own.peakExecutionMemory()) for own in stages if own.outputRecords())
+
+    monkeypatch.setattr("loangauge.streaming.running.publish", measured_publish)
+    postings = [posting(1, "2024-03", 1, 1, posted_at=NOON + timedelta(days=day)) for day in range(40)]
+    assert feed(track_collection_windows, collections=postings).count() == 46
+    assert set(writers) == {(1, 0)}
+
+
 @pytest.mark.usefixtures("early_merges")
 def test_pairs_form_whichever_side_comes_first_and_reach_exactly_sixty_days(feed):
     def posted(offset, due):
