@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loangauge.operators.book import LOAN_MONTH, current_book, monthly_postings
+from loangauge.operators.spreading import BUCKETED
 from loangauge.session import in_parallel
 
 
@@ -18,6 +19,7 @@ def colocate(loans: DataFrame, collections: DataFrame, name: str, folder: str, b
     spark = loans.sparkSession
 
     def store(rows: DataFrame, table: str) -> DataFrame:
+        rows = rows.withMetadata("loan_id", {BUCKETED: True})
         writer = rows.repartition(buckets, "loan_id").write.bucketBy(buckets, "loan_id").sortBy(*LOAN_MONTH)
         writer.saveAsTable(table, format="parquet", path=f"{folder}/{table}")
         return spark.table(table)

@@ -11,6 +11,7 @@ from loangauge.functions.money import as_doubles, crores, exact, money, pct, tot
 from loangauge.functions.months import MONTH, Month, month_no, period_of, year_and_month
 from loangauge.operators.book import LOAN_MONTH, current_book, loan_history, years_of
 from loangauge.operators.intervals import interval_join, validity_spans
+from loangauge.operators.spreading import reduce_by_loan, spread, tasks_for
 from loangauge.schemas import TOTAL
 
 LTV_BANDS = (50, 75, 100)
@@ -49,6 +50,12 @@ def valuation_spans(valuations: DataFrame, eligibility: Eligibility = Eligibilit
     return validity_spans(once, of=["loan_id", "asset_id"]).withColumn("valid_to", F.least("valid_to", expiry))
 
 
+def live_balances(loans: DataFrame) -> DataFrame:
+    """The current balance of every live loan in every month. A large book is spread as ``interval_join`` needs it."""
+    book = reduce_by_loan(loans, current_book, tasks_for(loans), ["loan_id", "year"])
+    return book.where(is_live()).select(*LOAN_MONTH, "outstanding_amount")
+
+
 def collateral_cover(loans: DataFrame, valuations: DataFrame, eligibility: Eligibility = Eligibility()) -> DataFrame:
     """Loan-to-value and unsecured balance of every live loan in every month, whether or not it has collateral.
 
@@ -64,9 +71,8 @@ def collateral_cover(loans: DataFrame, valuations: DataFrame, eligibility: Eligi
         .agg(F.count("*").alias("assets"), F.sum("value").alias("value"))
     )
     owed, value = F.col("outstanding_amount"), total("value")
-    live = current_book(loans).where(is_live()).select(*LOAN_MONTH, owed)
     return (
-        interval_join(live, pooled, ["loan_id"], years_of(loans), "left")
+        interval_join(live_balances(loans), pooled, ["loan_id"], years_of(loans), "left")
         .groupBy(*LOAN_MONTH, owed)
         .agg(
             total("assets").alias("asset_count"),
@@ -109,7 +115,7 @@ def unsecured_bridge(cover: DataFrame, through: Month) -> DataFrame:
         return F.max(F.when(F.col("age") == months, F.col(name)))
 
     paired = (
-        cover.where("outstanding_amount IS NOT NULL")
+        spread(cover.where("outstanding_amount IS NOT NULL"), tasks_for(cover))
         .withColumn("age", F.explode(F.lit([0, 1])))
         .withColumn("number", month_no() + F.col("age"))
         .where(F.col("number") <= through.number)
