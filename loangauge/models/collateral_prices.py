@@ -16,10 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loangauge.functions.lending import is_live
 from loangauge.functions.money import clamp, column, pct, total
 from loangauge.functions.months import MONTH, month_no, year_and_month
-from loangauge.operators.book import LOAN_MONTH, current_book, latest_month, years_of
+from loangauge.operators.book import LOAN_MONTH, latest_month, years_of
+from loangauge.operators.collateral import live_balances
 from loangauge.operators.intervals import interval_join, validity_spans
 from loangauge.schemas import TOTAL
 from loangauge.session import materialize
@@ -151,9 +151,8 @@ def indexed_cover(loans: DataFrame, valuations: DataFrame, index: PriceIndex | N
     pooled = spans.groupBy("loan_id", "asset_class", "valid_from", "valid_to").agg(F.sum("value").alias("value"))
     gain = F.col("value").cast("double") * F.expm1(index.log_change("valid_from", month_no()))
     owed, indexed = F.col("outstanding_amount"), total(F.col("value") + gain.cast(TOTAL))
-    live = current_book(loans).where(is_live()).select(*LOAN_MONTH, owed)
     return (
-        interval_join(live, pooled, ["loan_id"], years_of(loans), "left")
+        interval_join(live_balances(loans), pooled, ["loan_id"], years_of(loans), "left")
         .groupBy(*LOAN_MONTH, owed)
         .agg(
             total("value").cast(TOTAL).alias("collateral_value"),
