@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, measured, shuffled, values
 SPREAD_QUERIES = [
     "unsecured_bridge",
     "indexed_collateral_cover",
+    "arrears_ageing",
 ]
 
 
