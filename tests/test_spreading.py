@@ -9,12 +9,13 @@ from loangauge.jobs.colocate import colocate
 from loangauge.operators import spreading
 from loangauge.plans import named_plans
 from loangauge.sources.parquet import read_inputs
-from tests.support import assert_same_rows, measured, shuffled, values
+from tests.support import assert_same_rows, measured, periods, posting, shuffled, values, write_tables
 
 SPREAD_QUERIES = [
     "unsecured_bridge",
     "indexed_collateral_cover",
     "arrears_ageing",
+    "arrears_ledger",
 ]
 
 
@@ -73,3 +74,13 @@ def test_bucketed_tables_are_not_dealt_out_again(spark, awkward_folder, tmp_path
     with tiny_tasks():
         stored = colocate(*delivered, name="dealt", folder=str(tmp_path), buckets=2)
         assert list(map(spreading.tasks_for, stored)) == [None, None]
+
+
+def test_the_ledger_of_a_large_table_shuffles_an_ordinary_posting_once(spark, tmp_path, tiny_tasks):
+    postings = [posting(loan_id, period, 10, 9) for loan_id in range(1, 101) for period in periods("2024-01", 10)]
+    folder = write_tables(tmp_path, {"collections": postings + [posting(0, "2024-01", 0, 1)] * 500})
+    with tiny_tasks():
+        ledger = named_plans()["arrears_ledger"](spark, folder)
+    found, moved, _ = shuffled(spark, lambda: values(ledger, "net_balance"))
+    assert sorted(found) == sorted([-1, *range(1, 11)] + [*range(1, 11)] * 99)
+    assert moved < 1.1 * len(postings)
