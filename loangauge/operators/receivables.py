@@ -20,6 +20,7 @@ from loangauge.operators.joins import narrow_to
 from loangauge.operators.kpis import efficiency_columns
 from loangauge.operators.ordering import top_rows
 from loangauge.operators.series import as_trend, last_known
+from loangauge.operators.spreading import reduce_by_loan, tasks_for
 from loangauge.schemas import TOTAL
 from loangauge.session import materialize
 
@@ -119,7 +120,7 @@ def early_warning_loans(loans: DataFrame, collections: DataFrame, months: int =
         )
         .where("unbroken")
     )
-    book = current_book(narrow_to(loans, underpaid.select(LOAN_MONTH)))
+    book = reduce_by_loan(narrow_to(loans, underpaid.select(LOAN_MONTH)), current_book, tasks_for(loans), LOAN_MONTH)
     current = book.where(has_status(ACTIVE) & (F.col("dpd_bucket") == 0))
     return current.join(underpaid, LOAN_MONTH).select(
         *LOAN_MONTH,

@@ -16,6 +16,7 @@ SPREAD_QUERIES = [
     "indexed_collateral_cover",
     "arrears_ageing",
     "arrears_ledger",
+    "early_warning_loans",
 ]
 
 
