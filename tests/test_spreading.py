@@ -17,6 +17,7 @@ SPREAD_QUERIES = [
     "arrears_ageing",
     "arrears_ledger",
     "early_warning_loans",
+    "pricing_inversions",
 ]
 
 
