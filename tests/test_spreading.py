@@ -18,6 +18,7 @@ SPREAD_QUERIES = [
     "arrears_ledger",
     "early_warning_loans",
     "pricing_inversions",
+    "repayment_clusters",
 ]
 
 
