@@ -19,6 +19,7 @@ SPREAD_QUERIES = [
     "early_warning_loans",
     "pricing_inversions",
     "repayment_clusters",
+    "collateral_cover",
 ]
 
 
