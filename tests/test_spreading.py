@@ -88,3 +88,14 @@ def test_the_ledger_of_a_large_table_shuffles_an_ordinary_posting_once(spark, tm
     found, moved, _ = shuffled(spark, lambda: values(ledger, "net_balance"))
     assert sorted(found) == sorted([-1, *range(1, 11)] + [*range(1, 11)] * 99)
     assert moved < 1.1 * len(postings)
+
+
+def test_a_kpi_in_sql_gets_more_tasks_and_leaves_the_session_as_it_was(spark, awkward_folder, tiny_tasks, request):
+    query = named_plans()["efficiency_by_segment"]
+    expected = values(query(spark, awkward_folder))
+    request.getfixturevalue("many_partitions")
+    settings = spark.conf.getAll
+    with tiny_tasks() as tasks:
+        found, stages = measured(spark, lambda: values(query(spark, awkward_folder)))
+    assert tasks in widths(stages) and spark.conf.getAll == settings
+    assert_same_rows(found, expected)
