@@ -61,11 +61,16 @@ def book_diff(loans: DataFrame, since: Month | None = None) -> DataFrame:
     """The book as it is known now against what was known when a month began, by default the table's latest.
 
     Either extract holds the latest-loaded version of each loan's month, as often as it was delivered. Only
-    loan-months with a delivery since then can differ, so no others are extracted.
+    loan-months with a delivery since then can differ, so no others are extracted. Most of them are new, and
+    too many to broadcast. The few that were known before are found by their keys alone.
     """
     is_recent = F.col("loaded_at") >= midnight(F.lit((since or latest_month(loans)).number))
     touched = materialize(loans.where(is_recent).select(*LOAN_MONTH).distinct())
-    candidates = narrow_to(loans.where(_in_months_of(touched, month_no())), touched)
+    loans = loans.where(_in_months_of(touched, month_no()) & F.col("loan_id").isNotNull())
+    maybe_restated, _ = sift(loans.where(~is_recent), touched, *LOAN_MONTH)
+    restated = materialize(touched.join(maybe_restated.select(*LOAN_MONTH).distinct(), LOAN_MONTH, "left_semi"))
+    earlier, _ = sift(loans.where(~is_recent), restated, *LOAN_MONTH)
+    candidates = stack([earlier, loans.where(is_recent)])
     versions = materialize(candidates.groupBy(*COMPARED, "loaded_at").agg(F.count("*").alias("copies")))
     return diff_extracts(current_book(versions.where(~is_recent)), current_book(versions), copies="copies")
 

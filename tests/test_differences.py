@@ -57,6 +57,15 @@ def test_the_old_extract_ends_just_before_the_latest_month(spark):
     assert sorted(found) == [(2, 80, 0, 1), (2, 100, 1, 0), (4, 100, 0, 2)]
 
 
+def test_untouched_rows_stay_where_they_are_when_the_recent_ones_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    recent = [loan(1, "2024-01", 90, loaded_at=datetime(2024, 3, 2)), loan(2, "2024-03")]
+    loans = loan_table(spark, [loan(n, "2024-01") for n in range(20_000)] + recent)
+    shown = "loan_id", "outstanding_amount", "old_count", "new_count"
+    found, moved, _ = shuffled(spark, lambda: values(book_diff(loans), *shown))
+    assert sorted(found) == [(1, 90, 0, 1), (1, 100, 1, 0), (2, 100, 0, 1)] and moved < 200
+
+
 def counted(extract):
     return Counter(tuple(row) for *row, copies in values(extract) for _ in range(copies))
 
