@@ -1,15 +1,26 @@
 """Large tables are worked on in more tasks, not in larger ones, and give the same results."""
 
 from contextlib import contextmanager
+from textwrap import indent
 
 import pytest
 from pyspark.sql import functions as F
 
 from loangauge.jobs.colocate import colocate
+from loangauge.jobs.kpi_batch import run_kpi_batch
 from loangauge.operators import spreading
-from loangauge.plans import named_plans
-from loangauge.sources.parquet import read_inputs
-from tests.support import assert_same_rows, measured, periods, posting, shuffled, values, write_tables
+from loangauge.plans import named_plans, sql_statement
+from loangauge.sources.parquet import read_inputs, read_reporting_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    measured,
+    periods,
+    posting,
+    shuffled,
+    values,
+    write_tables,
+)
 
 SPREAD_QUERIES = [
     "unsecured_bridge",
@@ -100,3 +111,11 @@ def test_a_kpi_in_sql_gets_more_tasks_and_leaves_the_session_as_it_was(spark, aw
         found, stages = measured(spark, lambda: values(query(spark, awkward_folder)))
     assert tasks in widths(stages) and spark.conf.getAll == settings
     assert_same_rows(found, expected)
+
+
+def test_a_batch_of_kpis_spreads_large_tables(spark, awkward_folder, tmp_path, tiny_tasks):
+    tables, name = read_reporting_tables(spark, awkward_folder), "collection_efficiency"
+    with tiny_tasks() as tasks:
+        (outcome,), stages = measured(spark, lambda: run_kpi_batch(tables, str(tmp_path), names=[name]))
+    assert tasks in widths(stages)
+    assert_matches_sql(outcome.required(), awkward_folder, f"SELECT * FROM (\n{indent(sql_statement(name), ' ')})")
