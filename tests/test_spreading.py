@@ -32,6 +32,7 @@ SPREAD_QUERIES = [
     "repayment_clusters",
     "collateral_cover",
     "collection_efficiency",
+    "kpi_cards",
 ]
 
 
