@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loangauge.jobs.colocate import colocate
 from loangauge.jobs.kpi_batch import run_kpi_batch
+from loangauge.jobs.report import ReportMeta, write_report
 from loangauge.operators import spreading
 from loangauge.plans import named_plans, sql_statement
 from loangauge.sources.parquet import read_inputs, read_reporting_tables
@@ -120,3 +121,12 @@ def test_a_batch_of_kpis_spreads_large_tables(spark, awkward_folder, tmp_path, t
         (outcome,), stages = measured(spark, lambda: run_kpi_batch(tables, str(tmp_path), names=[name]))
     assert tasks in widths(stages)
     assert_matches_sql(outcome.required(), awkward_folder, f"SELECT * FROM (\n{indent(sql_statement(name), ' ')})")
+
+
+def test_the_report_of_large_tables_is_the_same(spark, awkward_folder, tmp_path, tiny_tasks):
+    tables, meta = read_reporting_tables(spark, awkward_folder), ReportMeta(company="Lender", data_range="All months")
+    write_report(tables, str(tmp_path / "small.json"), meta)
+    with tiny_tasks() as tasks:
+        _, stages = measured(spark, lambda: write_report(tables, str(tmp_path / "large.json"), meta))
+    assert tasks in widths(stages)
+    assert (tmp_path / "large.json").read_bytes() == (tmp_path / "small.json").read_bytes()
