@@ -177,7 +177,7 @@ def margin_calls(
         .otherwise("topped_up")
     )
     return (
-        cover.where("asset_count > 0 AND outstanding_amount IS NOT NULL")
+        spread(cover.where("asset_count > 0 AND outstanding_amount IS NOT NULL"), tasks_for(cover))
         .withColumn("is_called", F.last(signal, ignorenulls=True).over(loan_history()).eqNullSafe(True))
         .withColumns({"cause": cause, "outcome": outcome})
         .where(is_called)

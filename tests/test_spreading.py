@@ -34,6 +34,7 @@ SPREAD_QUERIES = [
     "collateral_cover",
     "collection_efficiency",
     "kpi_cards",
+    "margin_calls",
 ]
 
 
