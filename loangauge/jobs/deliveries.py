@@ -47,7 +47,7 @@ def stored_book(spark: SparkSession, folder: str) -> MergedTable:
 
     The result does not depend on the order in which deliveries are merged, or on how often.
     """
-    return MergedTable(spark, folder, LOAN_PORTFOLIO, MONTH, combine=current_book)
+    return MergedTable(spark, folder, LOAN_PORTFOLIO, MONTH, combine=current_book, key=LOAN_MONTH)
 
 
 @dataclass(frozen=True)

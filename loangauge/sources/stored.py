@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loangauge.operators.joins import sift
+from loangauge.operators.spreading import tasks_for
 from loangauge.schemas import INT, TEXT, layout
 from loangauge.session import small_table
 from loangauge.sources.files import Location
@@ -38,10 +40,14 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions in which ``rows`` fall and leave the files of all others alone."""
-    writer = clustered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], kept: DataFrame | None = None) -> None:
+    """Replace the partitions in which ``rows`` fall and leave the files of all others alone.
+
+    Rows that are ``kept`` from stored partitions are gathered already, and are written along without a shuffle.
+    """
+    rows = clustered(rows, partition_by)
+    writer = (rows if kept is None else rows.unionByName(kept)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -95,7 +101,8 @@ class MergedTable:
     """A partitioned table in ``folder`` into which changes are merged.
 
     ``combine`` reduces stored and new rows to one row per key. It must give the same result when a row
-    comes twice, which makes replaying a merge harmless.
+    comes twice, which makes replaying a merge harmless. If the columns of that ``key`` are named, a large
+    table combines only the stored rows that a change may concern, and copies the others without a shuffle.
 
     Each partition has two slots, and the small file ``manifest.json`` tells which of them counts. A merge
     writes its partitions once, into their other slots, and then replaces the manifest in one rename. It thus
@@ -107,6 +114,7 @@ class MergedTable:
     schema: StructType
     partition_by: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    key: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The table as the last finished merge left it."""
@@ -118,8 +126,15 @@ class MergedTable:
         stored = self._read({partition: slots[partition] for partition in touched if partition in slots})
         spare = {partition: 1 - slots.get(partition, 1) for partition in touched}
         slot = in_partitions(self.partition_by, filter(spare.get, spare)).cast("int")
+        kept = None
+        if self.key and tasks_for(stored):
+            late = changes.where(in_partitions(self.partition_by, slots))
+            # Equal numbers hash alike only if they have the same type.
+            keys = late.select(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
+            stored, others = sift(stored, keys, *self.key)
+            kept = others.withColumn("slot", slot)
         merged = self.combine(stored.unionByName(changes)).withColumn("slot", slot)
-        replace_partitions(merged, f"{self.folder}/slots", ["slot", *self.partition_by])
+        replace_partitions(merged, f"{self.folder}/slots", ["slot", *self.partition_by], kept)
         self._manifest.replace_text(json.dumps(sorted((slots | spare).items())))
 
     @property

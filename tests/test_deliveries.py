@@ -1,13 +1,15 @@
 """The stored book and the stored KPIs under late, repeated and interrupted deliveries."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from loangauge.jobs import deliveries
+from loangauge.operators import spreading
 from loangauge.sources import stored
-from tests.support import loan, loan_table, values
+from tests.support import loan, loan_table, shuffled, values
 
 FIRST = [loan(1, "2024-01", 100), loan(2, "2024-01", 200), loan(1, "2024-02", 90)]
 SECOND = [
@@ -67,6 +69,16 @@ def test_a_merge_writes_each_row_once_and_disturbs_no_reader(spark, tmp_path, fi
     assert balances(reading) == balances(first)
 
 
+def test_a_merge_into_a_large_book_shuffles_only_the_rows_concerned(spark, tmp_path, monkeypatch, first, second):
+    monkeypatch.setattr(spreading, "BYTES_PER_TASK", 1)
+    book, others = deliveries.stored_book(spark, str(tmp_path)), range(10, 5000)
+    book.merge(first.union(loan_table(spark, [loan(n, "2024-01") for n in others])))
+    narrow_ids = second.withColumn("loan_id", second.loan_id.cast("int"))
+    for delivery in (narrow_ids, first, second, second.limit(0)):
+        _, moved, _ = shuffled(spark, partial(book.merge, delivery))
+        assert balances(book.read()) == BOOK | {(n, 1, 100) for n in others} and moved < 100
+
+
 def test_order_and_repeats_of_deliveries_do_not_matter(spark, tmp_path, first, second):
     book = deliveries.stored_book(spark, str(tmp_path))
     for delivery in (second, first, second, first):
