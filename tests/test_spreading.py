@@ -35,6 +35,7 @@ SPREAD_QUERIES = [
     "collection_efficiency",
     "kpi_cards",
     "margin_calls",
+    "collection_by_dpd",
 ]
 
 
