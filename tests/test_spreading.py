@@ -36,6 +36,7 @@ SPREAD_QUERIES = [
     "kpi_cards",
     "margin_calls",
     "collection_by_dpd",
+    "collections_reconciliation",
 ]
 
 
