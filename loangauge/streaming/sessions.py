@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from loangauge.functions.months import epoch_micros
+from loangauge.functions.months import epoch_micros, month_no
 from loangauge.operators.intervals import number_sessions
 from loangauge.operators.joins import narrow_to, stack
+from loangauge.operators.spreading import reduce_by_loan, tasks_for
 from loangauge.schemas import COUNT, ID, MOMENT, TEXT, TOTAL, layout
 from loangauge.sources.stored import BatchLog
 from loangauge.streaming.log import CompactedLog
-from loangauge.streaming.running import RunningJob, Trigger, start, state_on_disk
+from loangauge.streaming.running import RunningJob, Trigger, start, with_earlier_rows
 
 LONGEST_PAUSE = timedelta(days=45)
 
@@ -30,20 +31,19 @@ def track_payment_sessions(
     has ``published`` and those that it has ``withdrawn`` because they grew or were merged.
 
     Spark's own session windows would keep all receipts of a loan in one task. Here they are first reduced
-    where they lie, so even the suspense account brings only one row per ``gap`` of time.
+    where they lie, so even the suspense account brings only one row per ``gap`` of time. Copies are found in
+    bulk, against the receipts logged in ``<folder>/receipts``; a state store would look up each on its own.
     """
 
     def handle_batch(receipts: DataFrame, batch: int) -> None:
         log = _session_log(receipts.sparkSession, folder, gap)
-        log.write(batch, _stretches(receipts, gap))
+        log.write(batch, _new_stretches(receipts, batch, f"{folder}/receipts", gap))
         new = log.rows_of(batch)
         earlier = log.combine(narrow_to(log.before(batch), new.select("loan_id")))
         BatchLog(receipts.sparkSession, f"{folder}/changes", CHANGES).write(batch, _changes(earlier, new, gap))
 
-    spark = postings.sparkSession
-    with state_on_disk(spark):
-        query = start(postings.where("amount_collected > 0").dropDuplicates(), folder, handle_batch, trigger)
-    return RunningJob(query, lambda: read_payment_sessions(spark, folder, gap))
+    query = start(postings.where("amount_collected > 0"), folder, handle_batch, trigger)
+    return RunningJob(query, lambda: read_payment_sessions(postings.sparkSession, folder, gap))
 
 
 def read_payment_sessions(spark: SparkSession, folder: str, gap: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -56,6 +56,22 @@ def _session_log(spark: SparkSession, folder: str, gap: timedelta) -> CompactedL
     return CompactedLog(spark, f"{folder}/sessions", SESSIONS, combine=lambda rows: _merged(rows, gap))
 
 
+def _new_stretches(receipts: DataFrame, batch: int, path: str, gap: timedelta) -> DataFrame:
+    """Log a batch's receipts by month, and give the ``_stretches`` of those that no earlier batch had, once each."""
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        once = rows.groupBy(receipts.columns).agg(F.bool_and("is_new").alias("is_new"))
+        return _stretches(once.where("is_new"), gap)
+
+    # Neither is ever null, so a copy is found whatever it lacks.
+    filed = receipts.withColumns({"month_no": F.zeroifnull(month_no()), "account": F.zeroifnull("loan_id")})
+    log = CompactedLog(receipts.sparkSession, path, filed.schema, ["month_no"], key="account")
+    log.write(batch, filed)
+    known = with_earlier_rows(log, batch, log.partitions(batch), ["account"])
+    # A small batch meets few earlier receipts, however many are logged.
+    return reduce_by_loan(known, unseen, tasks_for(log.rows_of(batch)) and tasks_for(known))
+
+
 def _stretches(receipts: DataFrame, gap: timedelta) -> DataFrame:
     """One row per loan and stretch of time. A stretch is too short to hold the end of a session."""
     micros, length = epoch_micros("posted_at"), gap // timedelta(microseconds=1) + 1

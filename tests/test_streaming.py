@@ -190,6 +190,15 @@ def test_a_late_receipt_joins_two_sessions_and_withdraws_both(spark, feed, tmp_p
     assert set(values(changes)) == {(*before[0], "withdrawn"), (*before[1], "withdrawn"), (*after[0], "published")}
 
 
+def test_copies_of_a_receipt_count_once_without_a_state_store(feed, tmp_path, monkeypatch):
+    receipts = [posting(loan_id, "2024-03", None, 1, posted_at=NOON) for loan_id in (None, 0, 1)]
+    feed(track_payment_sessions, collections=receipts * 2)
+    monkeypatch.setattr("loangauge.streaming.sessions.tasks_for", lambda rows: 3)
+    sessions = feed(track_payment_sessions, collections=[*receipts, *[receipts[2] | {"amount_due": 0}] * 2])
+    assert set(values(sessions, "loan_id", "receipt_count")) == {(None, 1), (0, 1), (1, 2)}
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
 def test_the_suspense_account_is_stored_as_one_row(spark, feed, tmp_path):
     receipts = [posting(0, "2024-03", 0, 0.01, posted_at=NOON + timedelta(hours=hour)) for hour in range(9000)]
     sessions = feed(track_payment_sessions, collections=receipts)
