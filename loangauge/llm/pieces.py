@@ -7,7 +7,7 @@ each different word is merged once, by ``Agendas``. A task keeps nothing from on
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -113,16 +113,24 @@ class Decoder:
     def __init__(self, vocabulary: Vocabulary, model: bytes | None = None):
         self._model, self._library = model, model and sentencepiece.SentencePieceProcessor(model_proto=model)
         self._vocabulary, self._surfaces = vocabulary, pa.array(vocabulary.surfaces, pa.binary())
+        self._sizes = pc.binary_length(self._surfaces).to_numpy()
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         pieces = self._surfaces.take(lists.flatten()).fill_null(b"")
         contents = pc.binary_join(as_lists(pieces, lists.value_lengths().to_numpy()), b"").to_pylist()
         ids = [own.values.drop_null().to_numpy() for own in lists]
-        texts = [_as_text(content[self._prefix_size(own) :]) for content, own in zip(contents, ids)]
+        texts = list(map(self._text, contents, ids))
         if self._library:
             _check(ids, texts, list(map(self._expected, ids)))
         return pa.array(texts, pa.string())
 
+    def _text(self, content: bytes, ids: np.ndarray) -> str:
+        """A control id has no bytes, but those on either side of it never make up one character."""
+        sizes = self._sizes[ids]
+        cuts = [] if sizes.all() else sizes.cumsum()[sizes == 0].tolist()
+        parts = (_as_text(content[start:end]) for start, end in pairwise([0, *cuts, len(content)]))
+        return "".join(parts)[self._prefix_size(ids) :]
+
     def _expected(self, ids: np.ndarray) -> str:
         """The library's text. A later stretch begins with an ordinary piece, so never amid a character's bytes."""
         if len(ids) <= PIECES_PER_STRETCH:

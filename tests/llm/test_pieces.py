@@ -67,6 +67,11 @@ def test_a_text_without_spaces_is_merged_in_short_words(text):
     assert max(map(len, merge.call_args.args[1])) < 20
 
 
+@pytest.mark.parametrize("ids", [[197, 1, 131], [197, 131, 2], [1, 259, 197, 2, 2, 131, 197, 131]])
+def test_a_control_id_parts_the_bytes_of_a_character(ids):
+    assert Decoder(VOCABULARY)(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids)]
+
+
 def test_earlier_batches_change_nothing():
     encode, texts = Encoder(VOCABULARY, MODEL), [prose(seed % 3, 40) for seed in range(9)]
     assert [encode(pa.array([text]))[0].as_py() for text in texts] == LIBRARY.encode(texts)
