@@ -10,11 +10,13 @@ from loangauge.jobs.colocate import colocate
 from loangauge.jobs.kpi_batch import run_kpi_batch
 from loangauge.jobs.report import ReportMeta, write_report
 from loangauge.operators import spreading
+from loangauge.operators.book import monthly_postings
 from loangauge.plans import named_plans, sql_statement
 from loangauge.sources.parquet import read_inputs, read_reporting_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    loan,
     measured,
     periods,
     posting,
@@ -133,3 +135,42 @@ def test_the_report_of_large_tables_is_the_same(spark, awkward_folder, tmp_path,
         _, stages = measured(spark, lambda: write_report(tables, str(tmp_path / "large.json"), meta))
     assert tasks in widths(stages)
     assert (tmp_path / "large.json").read_bytes() == (tmp_path / "small.json").read_bytes()
+
+
+@pytest.fixture(scope="module")
+def ordinary_folder(tmp_path_factory):
+    """Tables of 300 loans with ten months each, none of them crowded."""
+    months = [(loan_id, period) for loan_id in range(1, 301) for period in periods("2024-01", 10)]
+    tables = {
+        "loan_portfolio": [loan(*month) for month in months],
+        "collections": [posting(*month, 10, 9) for month in months],
+        "profit_loss": [],
+        "risk_metrics": [],
+    }
+    return write_tables(tmp_path_factory.mktemp("ordinary"), tables)
+
+
+def memory_in_sorts(rows, folder, tasks):
+    """The memory that the largest stage of ``rows`` takes, as a multiple of one sort of the folder's postings."""
+
+    def peak(result):
+        return max(own.peakExecutionMemory() for own in measured(rows.sparkSession, result.toArrow)[1])
+
+    (postings,) = read_inputs(rows.sparkSession, folder, "collections")
+    return peak(rows) / peak(spreading.spread(postings, tasks).sortWithinPartitions("loan_id"))
+
+
+def test_a_task_of_the_ledger_holds_its_postings_once(spark, ordinary_folder, tiny_tasks):
+    with tiny_tasks() as tasks:
+        assert memory_in_sorts(named_plans()["arrears_ledger"](spark, ordinary_folder), ordinary_folder, tasks) < 1.5
+
+
+def test_spread_postings_count_copies_once_and_nulls_as_zero(spark, tmp_path, tiny_tasks):
+    amounts = [(10, 9), (10, None), (None, 9), (None, None), (-3, 0)]
+    postings = [posting(loan_id, "2024-01", *pair) for loan_id in (1, None) for pair in amounts] * 2
+    postings += [posting(1, "2024-01", 10, 9, posted_at=None), *[posting(1, "2024-02", None, None)] * 3]
+    (delivered,) = read_inputs(spark, write_tables(tmp_path, {"collections": postings}), "collections")
+    with tiny_tasks():
+        summed = monthly_postings(delivered)
+    assert_same_rows(values(summed), [(1, 2024, 1, 6, 27, 27), (1, 2024, 2, 1, 0, 0), (None, 2024, 1, 5, 17, 18)])
+    assert summed.schema == monthly_postings(delivered).schema
