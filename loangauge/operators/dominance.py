@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loangauge.functions.money import total
 from loangauge.operators.joins import lookup
 from loangauge.operators.ordering import fold_earlier_rows
+from loangauge.operators.spreading import tasks_for_rows
 from loangauge.session import materialize
 
 
@@ -23,12 +24,13 @@ def count_inversions(rows: DataFrame, within: Sequence[str], x: str, y: str, hig
     ``x`` is a whole number from 0 to ``highest_x``, and ``y`` any number. Neither may be null.
 
     Equal points are merged first, and each then takes one row per bit of ``x``. Blocks are worked on in
-    stretches of one unit of ``y``, so no task sees a whole group.
+    stretches of one unit of ``y``, so no task sees a whole group, and more points get more tasks.
     """
     rows, point = materialize(rows), [*within, x, y]
     points = materialize(rows.groupBy(point).agg(F.count("*").alias("_rows")))
-    is_high = F.bit_get(x, "_bit") == 1
-    halves = points.withColumn("_bit", F.explode(F.lit(list(range(highest_x.bit_length() or 1))))).withColumns(
+    bits, is_high = highest_x.bit_length() or 1, F.bit_get(x, "_bit") == 1
+    tasks = tasks_for_rows(rows.sparkSession, bits * points.count())
+    halves = points.withColumn("_bit", F.explode(F.lit(list(range(bits))))).withColumns(
         {
             "_block": F.call_function("shiftright", F.col(x), F.col("_bit") + 1),
             "_is_high": is_high,
@@ -38,7 +40,7 @@ def count_inversions(rows: DataFrame, within: Sequence[str], x: str, y: str, hig
     )
     # On a tie the low half comes first: it passes no high row of its own height, and the high half passes all low.
     folds = {"_low_passed": "_low", "_high_passed": "_high"}
-    passed = fold_earlier_rows(halves, [*within, "_bit", "_block"], [y, "_is_high"], F.floor(y), F.sum, folds)
+    passed = fold_earlier_rows(halves, [*within, "_bit", "_block"], [y, "_is_high"], F.floor(y), F.sum, folds, tasks)
     counts = passed.groupBy(point).agg(
         total("_low_passed", F.col("_is_high")).alias("_left_not_above"),
         total("_high_passed", ~F.col("_is_high")).alias("lower_right"),

@@ -11,6 +11,7 @@ from loangauge.jobs.kpi_batch import run_kpi_batch
 from loangauge.jobs.report import ReportMeta, write_report
 from loangauge.operators import spreading
 from loangauge.operators.book import monthly_postings
+from loangauge.operators.dominance import count_inversions
 from loangauge.plans import named_plans, sql_statement
 from loangauge.sources.parquet import read_inputs, read_reporting_tables
 from tests.support import (
@@ -174,3 +175,14 @@ def test_spread_postings_count_copies_once_and_nulls_as_zero(spark, tmp_path, ti
         summed = monthly_postings(delivered)
     assert_same_rows(values(summed), [(1, 2024, 1, 6, 27, 27), (1, 2024, 2, 1, 0, 0), (None, 2024, 1, 5, 17, 18)])
     assert summed.schema == monthly_postings(delivered).schema
+
+
+def test_more_price_points_are_compared_in_more_tasks(spark, monkeypatch):
+    tasks = max(spark.sparkContext.defaultParallelism, 16) + 3
+    rows = spark.range(100 * tasks).selectExpr("id", "id % 3 AS g", "int(id % 128) AS x", "id * 37 % 10007 / 100 AS y")
+    expected = values(count_inversions(rows, ["g"], "x", "y", 127))
+    # Each point takes a row for each of its seven bits.
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 700, raising=False)
+    found, stages = measured(spark, lambda: values(count_inversions(rows, ["g"], "x", "y", 127)))
+    assert max(stages, key=lambda own: own.shuffleReadRecords()).numTasks() == tasks
+    assert_same_rows(found, expected)
