@@ -186,3 +186,13 @@ def test_more_price_points_are_compared_in_more_tasks(spark, monkeypatch):
     found, stages = measured(spark, lambda: values(count_inversions(rows, ["g"], "x", "y", 127)))
     assert max(stages, key=lambda own: own.shuffleReadRecords()).numTasks() == tasks
     assert_same_rows(found, expected)
+
+
+def widths_for_loans(spark, action):
+    """The numbers of tasks of the stages that read several shuffled rows for each of the 300 ordinary loans."""
+    return widths(own for own in measured(spark, action)[1] if own.shuffleReadRecords() >= 2 * 300)
+
+
+def test_the_cards_count_the_loans_of_a_large_book_in_more_tasks(spark, ordinary_folder, tiny_tasks):
+    with tiny_tasks() as tasks:
+        assert widths_for_loans(spark, lambda: values(named_plans()["kpi_cards"](spark, ordinary_folder))) == {tasks}
