@@ -196,3 +196,9 @@ def widths_for_loans(spark, action):
 def test_the_cards_count_the_loans_of_a_large_book_in_more_tasks(spark, ordinary_folder, tiny_tasks):
     with tiny_tasks() as tasks:
         assert widths_for_loans(spark, lambda: values(named_plans()["kpi_cards"](spark, ordinary_folder))) == {tasks}
+
+
+def test_a_task_of_the_reconciliation_holds_book_and_postings_once_each(spark, ordinary_folder, tiny_tasks):
+    with tiny_tasks() as tasks:
+        outcomes = named_plans()["collections_reconciliation"](spark, ordinary_folder)
+        assert memory_in_sorts(outcomes, ordinary_folder, tasks) < 2.5
