@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loangauge.jobs.colocate import colocate
 from loangauge.jobs.kpi_batch import run_kpi_batch
 from loangauge.jobs.report import ReportMeta, write_report
+from loangauge.models.clusters import repayment_profiles
 from loangauge.operators import spreading
 from loangauge.operators.book import monthly_postings
 from loangauge.operators.dominance import count_inversions
@@ -188,6 +189,12 @@ def test_more_price_points_are_compared_in_more_tasks(spark, monkeypatch):
     assert_same_rows(found, expected)
 
 
+def test_a_task_of_the_profiles_holds_one_sort_and_the_totals_of_its_loans(spark, ordinary_folder, tiny_tasks):
+    with tiny_tasks() as tasks:
+        profiles = repayment_profiles(*read_inputs(spark, ordinary_folder, "collections"))
+        assert memory_in_sorts(profiles, ordinary_folder, tasks) < 3.5
+
+
 def widths_for_loans(spark, action):
     """The numbers of tasks of the stages that read several shuffled rows for each of the 300 ordinary loans."""
     return widths(own for own in measured(spark, action)[1] if own.shuffleReadRecords() >= 2 * 300)
