@@ -211,6 +211,12 @@ def test_a_batch_counts_the_loans_of_a_large_book_in_more_tasks(spark, ordinary_
         assert widths_for_loans(spark, lambda: run_kpi_batch(tables, str(tmp_path))) == {tasks}
 
 
+def test_the_report_counts_the_loans_of_a_large_book_in_more_tasks(spark, ordinary_folder, tmp_path, tiny_tasks):
+    tables, meta = read_reporting_tables(spark, ordinary_folder), ReportMeta(company="Lender", data_range="All months")
+    with tiny_tasks() as tasks:
+        assert widths_for_loans(spark, lambda: write_report(tables, str(tmp_path / "report.json"), meta)) == {tasks}
+
+
 def test_a_task_of_the_reconciliation_holds_book_and_postings_once_each(spark, ordinary_folder, tiny_tasks):
     with tiny_tasks() as tasks:
         outcomes = named_plans()["collections_reconciliation"](spark, ordinary_folder)
