@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loangauge.functions.lending import paid_ratio
 from loangauge.operators.book import monthly_postings
+from loangauge.operators.spreading import at_least_tasks, tasks_for
 from loangauge.session import in_parallel, materialize
 
 FEATURES = ["mean_ratio", "short_share", "missed_share"]
@@ -38,7 +39,9 @@ def repayment_clusters(collections: DataFrame, k: int = 4, starts: int = 8, seed
     k-means is fitted to all profiles, equal ones as one weighted point. It can stop in a poor local
     optimum, so the best of several ``starts`` is kept.
     """
-    profiles = materialize(repayment_profiles(collections))
+    # A task that deals its postings out to hundreds of others first holds them all, so the scan is cut finer too.
+    with at_least_tasks(collections.sparkSession, tasks_for(collections)):
+        profiles = materialize(repayment_profiles(collections))
     features = array_to_vector(F.array(*FEATURES)).alias("features")
     points = materialize(profiles.groupBy(FEATURES).count().sortWithinPartitions(FEATURES).select(features, "count"))
     k = min(k, points.count())

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from loangauge.jobs.colocate import colocate
 from loangauge.jobs.kpi_batch import run_kpi_batch
 from loangauge.jobs.report import ReportMeta, write_report
-from loangauge.models.clusters import repayment_profiles
+from loangauge.models.clusters import repayment_clusters, repayment_profiles
 from loangauge.operators import spreading
-from loangauge.operators.book import monthly_postings
+from loangauge.operators.book import loan_months, monthly_postings
 from loangauge.operators.dominance import count_inversions
 from loangauge.plans import named_plans, sql_statement
 from loangauge.sources.parquet import read_inputs, read_reporting_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    deliver,
     loan,
     measured,
     periods,
@@ -195,6 +196,49 @@ def test_a_task_of_the_profiles_holds_one_sort_and_the_totals_of_its_loans(spark
         assert memory_in_sorts(profiles, ordinary_folder, tasks) < 3.5
 
 
+def test_the_clusters_read_a_large_table_in_more_tasks_and_leave_the_session_as_it_was(spark, tmp_path, tiny_tasks):
+    with tiny_tasks() as tasks:
+        for loan_id in range(tasks):
+            deliver(tmp_path, "collections", [posting(loan_id, period, 10, 5) for period in periods("2024-01", 6)])
+        (delivered,), settings = read_inputs(spark, str(tmp_path), "collections"), spark.conf.getAll
+        found, stages = measured(spark, lambda: values(repayment_clusters(delivered)))
+    assert {own.numTasks() for own in stages if own.shuffleWriteRecords() == 6 * tasks} == {tasks}
+    assert spark.conf.getAll == settings
+    assert_same_rows(found, [(loan_id, 0.5, 1.0, 0.0, 0) for loan_id in range(tasks)])
+
+
+@pytest.fixture(scope="module")
+def crowded_folder(tmp_path_factory):
+    """One loan with six months of 100 postings that each come twice, and a posting of nulls that comes 5,000 times."""
+    postings = [posting(0, period, 100, paid) for period in periods("2024-01", 6) for paid in range(100)] * 2
+    postings += [posting(0, "2024-01", None, None)] * 5000
+    tables = {"loan_portfolio": [loan(0, "2024-01")], "collections": postings}
+    return write_tables(tmp_path_factory.mktemp("crowded"), tables)
+
+
+def assert_crowd_is_spread(stages, tasks):
+    """The crowded loan's postings meet in at least so many ``tasks``, without the 5,000 copies."""
+    busiest = max(stages, key=lambda own: own.shuffleReadRecords())
+    assert busiest.numTasks() >= tasks
+    assert 600 < busiest.shuffleReadRecords() < 1300
+
+
+def test_the_profiles_drop_the_copies_of_a_crowded_loan_in_more_tasks(spark, crowded_folder, tiny_tasks):
+    with tiny_tasks() as tasks:
+        profiles = repayment_profiles(*read_inputs(spark, crowded_folder, "collections"))
+    found, stages = measured(spark, lambda: values(profiles))
+    assert_same_rows(found, [(0, 0.495, 1.0, 0.0)])
+    assert_crowd_is_spread(stages, tasks)
+
+
+def test_the_book_meets_a_crowded_loan_whose_copies_were_dropped_in_more_tasks(spark, crowded_folder, tiny_tasks):
+    with tiny_tasks() as tasks:
+        months = loan_months(*read_inputs(spark, crowded_folder, "loan_portfolio", "collections"))
+    found, stages = measured(spark, lambda: values(months, "month", "reported", "posting_count", "amount_collected"))
+    assert_same_rows(found, [(1, True, 101, 4950), *((month, False, 100, 4950) for month in range(2, 7))])
+    assert_crowd_is_spread(stages, tasks)
+
+
 def widths_for_loans(spark, action):
     """The numbers of tasks of the stages that read several shuffled rows for each of the 300 ordinary loans."""
     return widths(own for own in measured(spark, action)[1] if own.shuffleReadRecords() >= 2 * 300)
