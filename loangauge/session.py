load_tables: check and outline a CSV table in one pass

Symptom: A CSV table with a quoted line break was read four times: to check headers and quotes, twice to find the records that span lines, and to parse it.
Evidence: On 3.3 million loan rows and 3.7 million postings, four stages each scanned all 3,266,939 loan lines; the two uses of the outline pruned different columns and so did not share a shuffle.
Fix: One pass condenses each block to its fragments and a summary row; the file checks and the outline both read that shuffle. Pinned rows are no longer decoded and encoded again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1596 -> 1417 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.67 -> 13.55 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 9499 -> 5566 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 126.18 -> 82.66 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2077 -> 992 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.60 -> 13.49 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -68,12 +68,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def pinned(rows: DataFrame) -> DataFrame:
-    """A scan with its partitions fixed, so that every pass numbers its rows alike. Nothing is stored.
+    """``rows`` with their plan fixed, so that all passes number a scan alike and share a shuffle. Nothing is stored.
 
-    Spark would otherwise split the files anew for each pass, by the number of cores that it has then.
+    Spark would otherwise plan each pass anew, and split the files by the number of cores that it has then.
     """
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
 
 
 def counted(rows: DataFrame, store: Callable[[DataFrame], Result]) -> tuple[Result, int]:

@@ -1,7 +1,8 @@
 """Strict reading of CSV tables, in many tasks per file even if quoted fields hold line breaks.
 
 Files are read in blocks of lines. A record runs on from a line with an odd number of quotes to the next
-such line, however far away that is. Only the lines of such records are shuffled, to be joined again.
+such line, however far away that is. A first pass checks the files and sets apart the lines that are no whole
+record; only those are shuffled, to be joined again. A second pass parses the others where they lie.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loangauge.operators.joins import sift, stack
 from loangauge.operators.ordering import fold_earlier_rows
-from loangauge.session import materialize, pinned
+from loangauge.session import counted, materialize, pinned
 from loangauge.sources.csv_lines import parse_records, with_origin
 
 BLOCK = ["file_name", "block_start"]
@@ -27,8 +28,11 @@ def read_strictly(spark: SparkSession, path: str, schema: StructType) -> DataFra
     value that its column cannot hold exactly, or without its key fails the query. Both name the file.
     """
     header = ",".join(schema.names)
-    lines = with_origin(spark.read.text(path, lineSep="\n")).withColumn("line_id", F.monotonically_increasing_id())
-    records = _rejoined(pinned(lines), len(schema)) if _checked_for_line_breaks(lines, header) else lines
+    lines = with_origin(spark.read.text(path, lineSep="\n"))
+    numbered = pinned(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    is_fragment = _opens_or_closes() | (_occurrences(",") < len(schema) - 1)
+    condensed = pinned(_condensed(numbered, is_fragment, header))
+    records = _rejoined(numbered, is_fragment, condensed) if _checked_for_line_breaks(condensed, header) else lines
     without_return = F.expr("if(endswith(raw_line, '\\r'), left(raw_line, length(raw_line) - 1), raw_line)")
     content = records.where(~F.col("raw_line").isin("", "\r", header, f"{header}\r"))
     parsed = parse_records(content.withColumn("raw_line", without_return), schema)
@@ -47,13 +51,25 @@ def _opens_or_closes() -> Column:
     return F.col("raw_line").contains('"') & (_occurrences('"') % 2 == 1)
 
 
-def _checked_for_line_breaks(lines: DataFrame, header: str) -> bool:
-    """Whether any record spans lines, once every file is known to start with the header and to close its quotes."""
+def _condensed(lines: DataFrame, is_fragment: Column, header: str) -> DataFrame:
+    """A row for each fragment, and one without a ``line_id`` for all other lines of a block.
+
+    Each has the numbers of the ``first`` and ``last`` of its lines, and of the ``first_header`` among them.
+    """
+    fragment = (F.when(is_fragment, F.col(name)).alias(name) for name in ("line_id", "raw_line"))
     is_header = F.col("raw_line").isin(header, f"{header}\r")
-    in_first_block = F.when(F.col("block_start") == 0, F.col("line_id"))
-    files = lines.groupBy("file_name").agg(
-        F.min(in_first_block).eqNullSafe(F.min(F.when(is_header, in_first_block))).alias("is_headed"),
-        F.count_if(_opens_or_closes()).alias("edges"),
+    return lines.groupBy(*BLOCK, *fragment).agg(
+        F.min("line_id").alias("first"),
+        F.max("line_id").alias("last"),
+        F.min(F.when(is_header, F.col("line_id"))).alias("first_header"),
+    )
+
+
+def _checked_for_line_breaks(condensed: DataFrame, header: str) -> bool:
+    """Whether any record spans lines, once every file is known to start with the header and to close its quotes."""
+    first, first_header = (F.min(F.when(F.col("block_start") == 0, F.col(name))) for name in ("first", "first_header"))
+    files = condensed.groupBy("file_name").agg(
+        first.eqNullSafe(first_header).alias("is_headed"), F.count_if(_opens_or_closes()).alias("edges")
     )
     worst = files.orderBy("is_headed", F.desc(F.col("edges") % 2), F.desc("edges")).first()
     if worst and not worst.is_headed:
@@ -63,17 +79,16 @@ def _checked_for_line_breaks(lines: DataFrame, header: str) -> bool:
     return bool(worst and worst.edges)
 
 
-def _rejoined(lines: DataFrame, fields: int) -> DataFrame:
+def _rejoined(lines: DataFrame, is_fragment: Column, condensed: DataFrame) -> DataFrame:
     """One ``raw_line`` per record.
 
     Nearly every line of a longer record shows that by itself: it has an odd number of quotes or too few
     commas. Only a line that could pass for a record inside a quoted field has to be found by its number.
     """
-    is_fragment = _opens_or_closes() | (_occurrences(",") < fields - 1)
-    outline = materialize(_outline(lines, is_fragment))
-    whole, enclosed = lines.where(~is_fragment), materialize(_enclosed_lines(outline))
-    pieces = outline.where("line_id IS NOT NULL").select(*lines.columns, "record")
-    if not enclosed.isEmpty():
+    outline = materialize(_outline(condensed))
+    enclosed, enclosed_count = counted(_enclosed_lines(outline), materialize)
+    whole, pieces = lines.where(~is_fragment), outline.where("line_id IS NOT NULL").select(*lines.columns, "record")
+    if enclosed_count:
         suspects, whole = sift(whole, enclosed, "line_id")
         pieces = stack([pieces, materialize(suspects.join(enclosed, "line_id", "left"))])
     in_order = F.sort_array(F.collect_list(F.struct("block_start", "line_id", "raw_line"))).raw_line
@@ -82,16 +97,14 @@ def _rejoined(lines: DataFrame, fields: int) -> DataFrame:
     return stack(rows.select("file_name", "raw_line") for rows in records)
 
 
-def _outline(lines: DataFrame, is_fragment: Column) -> DataFrame:
+def _outline(condensed: DataFrame) -> DataFrame:
     """The fragments, each with its ``record`` in the file if it is in one, and whether that ``stays_open`` after it.
 
-    The other lines of a block shrink to one leading row, with the numbers of the ``first`` and ``last`` of them.
+    The row for the other lines of a block comes before its fragments.
     """
-    fragment = (F.when(is_fragment, F.col(name)).alias(name) for name in ("line_id", "raw_line"))
-    rows = lines.groupBy(*BLOCK, *fragment).agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-    edges = rows.withColumn("edge", _opens_or_closes().eqNullSafe(True).cast("int"))
-    counted = fold_earlier_rows(edges, ["file_name"], ["line_id"], F.col("block_start"), F.sum, {"earlier": "edge"})
-    return counted.fillna({"earlier": 0}).selectExpr(
+    edges = condensed.withColumn("edge", _opens_or_closes().eqNullSafe(True).cast("int"))
+    folded = fold_earlier_rows(edges, ["file_name"], ["line_id"], F.col("block_start"), F.sum, {"earlier": "edge"})
+    return folded.fillna({"earlier": 0}).selectExpr(
         "*", "(earlier + edge) % 2 = 1 AS stays_open", "if(earlier % 2 + edge > 0, earlier div 2, NULL) AS record"
     )
 

@@ -125,6 +125,12 @@ def shuffled(spark, action):
     return result, sum(own.shuffleWriteRecords() for own in stages), sum(own.shuffleWriteBytes() for own in stages)
 
 
+def rows_read(spark, action):
+    """The result of ``action``, and the rows that it read from files."""
+    result, stages = measured(spark, action)
+    return result, sum(own.inputRecords() for own in stages)
+
+
 def run_sql(folder, text):
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as database:

@@ -20,7 +20,7 @@ from loangauge.sources.csv_records import read_strictly
 from loangauge.sources.csv_tables import export_csv, write_csv, write_csv_tables
 from loangauge.sources.parquet import publish, read_input
 from tests.hand_worked import hand_worked_tables
-from tests.support import SOUND_LINE, file_lines, loan, loan_table, shuffled, table, values
+from tests.support import SOUND_LINE, file_lines, loan, loan_table, rows_read, shuffled, table, values
 
 TROUBLESOME_TEXT = st.text(st.sampled_from(list('a ,"\\\n\r\t#\0\ufeff\u2028\x85é😀')), max_size=6)
 PLAIN_FILES = {
@@ -172,6 +172,28 @@ def test_plain_lines_are_neither_shuffled_nor_stored_at_any_size(spark, tmp_path
     assert 0 < moved < 500 and sum(rows.count() for rows in stored) < 200
 
 
+@pytest.mark.parametrize("address", ["Metro", "one\n\nthree"], ids=["one line", "several lines"])
+def test_a_file_is_read_once_to_check_it_and_once_to_parse_it(spark, tmp_path, address):
+    text = "\n".join([HEADER, *[SOUND_LINE.replace("Metro", f'"{address}"'), SOUND_LINE] * 50])
+    (tmp_path / "loans.csv").write_text(text)
+    found, read = rows_read(spark, lambda: values(read_strictly(spark, str(tmp_path), LOAN_RECORDS), "geography"))
+    assert Counter(found) == Counter([address, "Metro"] * 50)
+    assert read == 2 * len(text.splitlines())
+
+
+@pytest.mark.parametrize("address", ["Metro", "one\ntwo"], ids=["one line", "several lines"])
+def test_copies_and_nulls_survive_among_blank_lines_and_empty_files(spark, tmp_path, address):
+    quoted, unknown = SOUND_LINE.replace("Metro", f'"{address}"'), SOUND_LINE.replace("Metro", "")
+    (tmp_path / "empty.csv").write_text("")
+    assert values(read_strictly(spark, str(tmp_path), LOAN_RECORDS)) == []
+    (tmp_path / "bare.csv").write_text(HEADER)
+    (tmp_path / "loans.csv").write_text("\n".join([HEADER, "", quoted, quoted, "\r", HEADER, unknown, "", ""]))
+    assert Counter(values(read_strictly(spark, str(tmp_path), LOAN_RECORDS), "geography")) == {address: 2, None: 1}
+    (tmp_path / "indented.csv").write_text(f"\n{HEADER}\n{SOUND_LINE}")
+    with pytest.raises(UnreadableTable, match="indented.csv does not start with the header"):
+        read_strictly(spark, str(tmp_path), LOAN_RECORDS)
+
+
 def test_a_quote_that_is_never_closed_is_named(spark, tmp_path):
     (tmp_path / "open.csv").write_text("\n".join([HEADER, SOUND_LINE.replace("Metro", '"Metro'), SOUND_LINE]))
     with pytest.raises(UnreadableTable, match="open.csv has a quote that is never closed"):
