load_tables: take the quotes off CSV fields while splitting the line

Symptom: Parsing the loan table cost six times as much as parsing the postings, which have more rows and half the columns.
Evidence: The stage took 54.5 CPU s against 9.2. Unquoting was repeated for each of 14 columns, so Spark generated one method of over 10,000 bytes; beyond 8,000 the JVM only interprets it.
Fix: The pattern that splits a quoted line now leaves out the outer quotes, so a column needs only an empty check and a cast. A test holds the widest layout under the limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1596 -> 1417 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.67 -> 13.55 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 9499 -> 5566 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 126.18 -> 82.66 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 2077 -> 992 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.60 -> 13.49 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -23,6 +23,8 @@ REJECTIONS = ("header", "shape", "type", "key")
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Captures a field that is known to be well formed: what follows its opening quote if it has one, or else all of it.
+FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 WHOLE_NUMBER = r"-?[0-9]++"
 MOMENT = r"[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)?"
 
@@ -85,7 +87,7 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     split = lines.withColumn("fields", F.when(line.rlike(_record(map(_pattern, schema))), _fields(line)))
     typed = split.selectExpr("*", *(_value(place, field) for place, field in enumerate(schema)))
     too_large = " OR ".join(
-        f"""({field.name} IS NULL AND fields[{place}] NOT IN ('', '""'))"""
+        f"({field.name} IS NULL AND get(fields, {place}) != '')"
         for place, field in enumerate(schema)
         if not isinstance(field.dataType, StringType)
     )
@@ -137,14 +139,16 @@ def _pattern(field: StructField) -> str:
 
 
 def _fields(line: Column) -> Column:
-    """The fields of a well-shaped line, still in their quotes. Most lines need only a split."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    """The fields of a well-shaped line, without their outer quotes. Most lines need only a split."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{FIELD_CONTENT},"), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
 def _value(place: int, field: StructField) -> str:
-    """SQL for the value of a well-formed field; null if it is empty or too large for its type."""
-    text = f"fields[{place}]"
-    inside = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
-    unquoted = f"""CASE WHEN {text} IN ('', '""') THEN NULL WHEN {text} LIKE '"%' THEN {inside} ELSE {text} END"""
-    return f"try_cast({unquoted} AS {field.dataType.simpleString()}) AS {field.name}"
+    """SQL for the value of a well-formed field; null if it is empty or too large for its type.
+
+    It has to be short. Spark parses all fields in one method, which the JVM only interprets if it is too long.
+    """
+    text = f"get(fields, {place})"
+    value = f"""replace({text}, '""', '"')""" if isinstance(field.dataType, StringType) else text
+    return f"try_cast(if({text} = '', NULL, {value}) AS {field.dataType.simpleString()}) AS {field.name}"

@@ -1,6 +1,7 @@
 """Writing, loading and screening CSV. The malformed text here is made up for the tests."""
 
 import csv
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -12,7 +13,7 @@ from loangauge.jobs.load import UnreadableTable, load_tables
 from loangauge.jobs.screening import screen_loans, screen_received_lines
 from loangauge.operators import joins
 from loangauge.plans.quality import collections_reconciliation, loan_anomaly_scores
-from loangauge.schemas import LOAN_RECORDS
+from loangauge.schemas import LOAN_PORTFOLIO, LOAN_RECORDS
 from loangauge.session import materialize
 from loangauge.sources import csv_records
 from loangauge.sources.csv_lines import HEADER, accepted_records, check_lines, read_lines
@@ -194,6 +195,26 @@ def test_copies_and_nulls_survive_among_blank_lines_and_empty_files(spark, tmp_p
         read_strictly(spark, str(tmp_path), LOAN_RECORDS)
 
 
+@pytest.mark.parametrize("address", ["Metro", "a\nb", f"a\n{',' * 13}\nb"], ids=["plain", "broken", "like a record"])
+def test_the_widest_table_is_parsed_by_code_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, address):
+    record = SOUND_LINE.replace("Metro", f'"{address}"') + ",5,2024-01-28"
+    (tmp_path / "loans.csv").write_text("\n".join([",".join(LOAN_PORTFOLIO.names), record]))
+    rows = read_strictly(spark, str(tmp_path), LOAN_PORTFOLIO)
+    assert [row.geography for row in rows.collect()] == [address]
+    rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_quotes_around_a_field_change_nothing(spark):
+    texts = [None, '"', '""', ",", '",', ',"', '","', 'a"b', " ", "😀"]
+    fields = [[text or "" if own == "Metro" else own for own in SOUND_LINE.split(",")[:-1]] + [""] for text in texts]
+    lines = [",".join('"' + own.replace('"', '""') + '"' for own in line) for line in fields]
+    records = accepted_records(check_lines(received(spark, *lines))).orderBy("line_id")
+    assert values(records, "loan_id", "geography", "dpd_bucket") == [(7, text, None) for text in texts]
+    too_large = [SOUND_LINE.replace("10.5", amount) for amount in ("9" * 17, f'"{"9" * 17}"')]
+    assert Counter(values(check_lines(received(spark, *too_large)), "verdict")) == {"skipped": 1, "type": 2}
+
+
 def test_a_quote_that_is_never_closed_is_named(spark, tmp_path):
     (tmp_path / "open.csv").write_text("\n".join([HEADER, SOUND_LINE.replace("Metro", '"Metro'), SOUND_LINE]))
     with pytest.raises(UnreadableTable, match="open.csv has a quote that is never closed"):
