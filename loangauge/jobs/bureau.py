@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loangauge.functions.money import total
-from loangauge.operators.book import LOAN_MONTH, current_book, latest_month, monthly_postings
+from loangauge.operators.book import LOAN_MONTH, current_book, latest_month, monthly_postings, watch_months
 from loangauge.operators.joins import lookup, stack
 from loangauge.operators.ordering import number_rows
 from loangauge.schemas import TOTAL
@@ -28,9 +28,11 @@ def export_to_bureau(
     The latest year is written in the newest schema version and earlier years in the first. A loan's year is
     set aside if none of its months names a borrower. The report counts what was read back from the files.
     """
-    histories = materialize(yearly_histories(loans, collections))
+    last_month = F.element_at("months", -1).month
+    dated, seen = watch_months(yearly_histories(loans, collections).withColumn("month", last_month))
+    histories = materialize(dated.drop("month"))
     has_borrower = F.col("customer_id").isNotNull()
-    version = F.when(F.col("year") == latest_month(loans).year, NEWEST_VERSION).otherwise(min(MONTH_LAYOUTS))
+    version = F.when(F.col("year") == latest_month(seen).year, NEWEST_VERSION).otherwise(min(MONTH_LAYOUTS))
     records = fill_records(histories.where(has_borrower), loans_per_record).withColumn("schema_version", version)
     with new_edition(loans.sparkSession, folder) as edition:
         write_submissions(records, _submissions(edition))

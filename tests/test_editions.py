@@ -13,9 +13,9 @@ from loangauge.jobs.income import recognise_income
 from loangauge.jobs.managed_book import consolidate_book
 from loangauge.sources.csv_lines import HEADER
 from loangauge.sources.editions import Edition, current_edition
-from loangauge.sources.parquet import ReportingTables
+from loangauge.sources.parquet import ReportingTables, read_inputs
 from loangauge.sources.submissions import read_submissions
-from tests.support import SOUND_LINE, file_lines, loan, loan_table, posting, table, values
+from tests.support import SOUND_LINE, file_lines, loan, loan_table, posting, rows_read, table, values, write_tables
 
 # Each run with the tables that it takes beside the loans, the last table that it writes, and its loan-months.
 RUNS = {
@@ -94,6 +94,25 @@ def test_submissions_are_nested_versioned_and_cut_into_parts(spark, tmp_path):
     assert sorted(values(edition.read("report"))) == [(2023, 1, 4, 251, 251), (2024, 2, 1, 1, 3)]
 
 
+def test_an_export_reads_the_loans_once(spark, tmp_path):
+    loans = [loan(n, f"{year}-01", customer_id=n % 5) for n in range(250) for year in (2023, 2024)]
+    folder = write_tables(tmp_path, {"loan_portfolio": loans, "collections": [posting(1, "2024-01", 1, 1)]})
+    tables = read_inputs(spark, folder, "loan_portfolio", "collections")
+    edition, read = rows_read(spark, lambda: export_to_bureau(*tables, str(tmp_path / "bureau")))
+    assert sorted(values(edition.read("report"))) == [(2023, 1, 5, 250, 250), (2024, 2, 5, 250, 250)]
+    assert len(loans) < read < 1.1 * len(loans)
+
+
+def test_a_year_that_is_wholly_set_aside_is_still_the_latest(spark, tmp_path):
+    nameless = [loan(2, period, customer_id=None) for period in ("2022-03", "2024-01")]
+    loans = loan_table(spark, [loan(1, "2023-12"), loan(None, "2023-05", customer_id=1), *nameless] * 2)
+    postings = table(spark, "collections", [posting(2, "2022-03", None, 3), posting(None, "2023-05", 1, 1)] * 2)
+    edition = export_to_bureau(loans, postings, str(tmp_path))
+    assert values(exported_months(edition), "loan_id", "year", "schema_version") == [(None, 2023, 1), (1, 2023, 1)]
+    assert sorted(values(edition.read("set_aside"), "year", "amount_collected")) == [(2022, 3), (2024, 0)]
+    assert values(export_to_bureau(loans.limit(0), postings, str(tmp_path)).read("report")) == []
+
+
 @pytest.mark.parametrize("line", ['{"schema_version": 3}', '{"year": 2024}', '{"schema_version": 1, "loans": 5}'])
 def test_a_submission_that_is_not_understood_is_refused(spark, tmp_path, line):
     # The records are made up to be unreadable.
