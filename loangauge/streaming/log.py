@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loangauge.operators.joins import stack
-from loangauge.session import small_table
+from loangauge.session import counted, small_table
 from loangauge.sources.files import Location
 from loangauge.sources.stored import clustered, replace_folder
 
@@ -34,15 +34,19 @@ class CompactedLog:
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     key: str = "loan_id"
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Add the batch of that number, counted from 0, or replace it if it was the last to be written."""
+    def write(self, batch: int, rows: DataFrame) -> int:
+        """Add the batch of that number, counted from 0, or replace it if it was the last to be written.
+
+        Returns how many rows ``rows_of`` then has.
+        """
         if self._written() > batch:
             self._note_written(batch)
-        self._store(rows, self._own_folder(batch))
+        count = self._store(rows, self._own_folder(batch))
         sources, folders = {*self._folders(batch), self._own_folder(batch)}, set(self._folders(batch + 1))
         for merged in folders - sources:
             self._store(self._read(sorted(sources - folders)), merged)
         self._note_written(batch + 1)
+        return count
 
     def rows_of(self, batch: int) -> DataFrame:
         """The rows of the batch that was just written."""
@@ -73,9 +77,11 @@ class CompactedLog:
         parts = [self.spark.read.schema(self.schema).parquet(folder) for folder in folders]
         return stack(parts or [small_table(self.spark, self.schema)]).select(*self.schema.names)
 
-    def _store(self, rows: DataFrame, folder: str) -> None:
+    def _store(self, rows: DataFrame, folder: str) -> int:
         rows = clustered(self.combine(rows).select(*self.schema.names), self.partition_by)
-        replace_folder(rows.sortWithinPartitions(*self.partition_by, self.key), folder, self.partition_by)
+        in_order = rows.sortWithinPartitions(*self.partition_by, self.key)
+        _, count = counted(in_order, lambda own: replace_folder(own, folder, self.partition_by))
+        return count
 
     def _written(self) -> int:
         count = Location(self.spark, f"{self.path}/batches")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loangauge.functions.months import epoch_micros, month_no
 from loangauge.operators.intervals import number_sessions
 from loangauge.operators.joins import narrow_to, stack
-from loangauge.operators.spreading import reduce_by_loan, tasks_for
+from loangauge.operators.spreading import reduce_by_loan, tasks_for, tasks_for_rows
 from loangauge.schemas import COUNT, ID, MOMENT, TEXT, TOTAL, layout
 from loangauge.sources.stored import BatchLog
 from loangauge.streaming.log import CompactedLog
@@ -37,9 +37,9 @@ def track_payment_sessions(
 
     def handle_batch(receipts: DataFrame, batch: int) -> None:
         log = _session_log(receipts.sparkSession, folder, gap)
-        log.write(batch, _new_stretches(receipts, batch, f"{folder}/receipts", gap))
+        count = log.write(batch, _new_stretches(receipts, batch, f"{folder}/receipts", gap))
         new = log.rows_of(batch)
-        earlier = log.combine(narrow_to(log.before(batch), new.select("loan_id")))
+        earlier = log.combine(narrow_to(log.before(batch), new.select("loan_id"), count=count))
         BatchLog(receipts.sparkSession, f"{folder}/changes", CHANGES).write(batch, _changes(earlier, new, gap))
 
     query = start(postings.where("amount_collected > 0"), folder, handle_batch, trigger)
@@ -66,10 +66,11 @@ def _new_stretches(receipts: DataFrame, batch: int, path: str, gap: timedelta) -
     # Neither is ever null, so a copy is found whatever it lacks.
     filed = receipts.withColumns({"month_no": F.zeroifnull(month_no()), "account": F.zeroifnull("loan_id")})
     log = CompactedLog(receipts.sparkSession, path, filed.schema, ["month_no"], key="account")
-    log.write(batch, filed)
-    known = with_earlier_rows(log, batch, log.partitions(batch), ["account"])
+    count = log.write(batch, filed)
+    known = with_earlier_rows(log, batch, log.partitions(batch), ["account"], count)
     # A small batch meets few earlier receipts, however many are logged.
-    return reduce_by_loan(known, unseen, tasks_for(log.rows_of(batch)) and tasks_for(known))
+    is_large, tasks = tasks_for_rows(log.spark, count), tasks_for(known)
+    return reduce_by_loan(known, unseen, tasks if is_large else None)
 
 
 def _stretches(receipts: DataFrame, gap: timedelta) -> DataFrame:

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loangauge.operators.joins import lookup, narrow_to
+from loangauge.operators.joins import fits_broadcast, lookup, narrow_to
 from loangauge.operators.ordering import fold_earlier_rows, number_rows, rank_with_totals
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, measured, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -67,3 +67,10 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, lopsided):
 def test_narrowing_is_given_up_when_the_keys_are_too_many_to_broadcast(spark, lopsided):
     assert narrow_to(lopsided, spark.range(10)).count() == 10
     assert narrow_to(lopsided, spark.range(10), broadcast_limit=20).count() == lopsided.count()
+
+
+def test_counted_keys_are_measured_only_if_their_width_varies(spark):
+    numbers = spark.range(10)
+    fits, stages = measured(spark, lambda: [fits_broadcast(numbers, limit, count=10) for limit in (319, 320)])
+    assert fits == [fits_broadcast(numbers, limit) for limit in (319, 320)] == [False, True] and not stages
+    assert not fits_broadcast(numbers.select(F.lit("x" * 100)), 1000, count=10)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from loangauge.operators import joins
 from loangauge.sources.csv_lines import HEADER
 from loangauge.sources.parquet import publish, stream_input
 from loangauge.sources.stored import BatchLog
@@ -194,11 +195,27 @@ def test_copies_of_a_receipt_count_once_without_a_state_store(feed, tmp_path, mo
     receipts = [posting(loan_id, "2024-03", None, 1, posted_at=NOON) for loan_id in (None, 0, 1)]
     feed(track_payment_sessions, collections=receipts * 2)
     monkeypatch.setattr("loangauge.streaming.sessions.tasks_for", lambda rows: 3)
+    monkeypatch.setattr("loangauge.streaming.sessions.tasks_for_rows", lambda spark, count: 3)
     sessions = feed(track_payment_sessions, collections=[*receipts, *[receipts[2] | {"amount_due": 0}] * 2])
     assert set(values(sessions, "loan_id", "receipt_count")) == {(None, 1), (0, 1), (1, 2)}
     assert not (tmp_path / "job" / "checkpoint" / "state").exists()
 
 
+def test_a_batch_of_receipts_is_not_read_again_to_be_measured(feed):
+    with patch.object(joins, "_size_in_bytes", side_effect=joins._size_in_bytes) as measure:
+        for period in ("2024-03", "2024-04"):
+            sessions = feed(track_payment_sessions, collections=[posting(1, period, 0, 1)])
+    assert values(sessions, "receipt_count") == [2] and not measure.called
+
+
+def test_batches_without_a_new_receipt_change_no_session(spark, feed, tmp_path):
+    bill, receipt = posting(1, "2024-03", 5, None), posting(None, "2024-03", None, 2, posted_at=NOON)
+    assert values(feed(track_payment_sessions, collections=[bill])) == []
+    for delivery in ([receipt] * 2, [receipt], [bill]):
+        assert values(feed(track_payment_sessions, collections=delivery)) == [(None, NOON, NOON, 1, 2)]
+    assert values(spark.read.parquet(str(tmp_path / "job" / "changes")), "batch", "change") == [(1, "published")]
+
+
 def test_the_suspense_account_is_stored_as_one_row(spark, feed, tmp_path):
     receipts = [posting(0, "2024-03", 0, 0.01, posted_at=NOON + timedelta(hours=hour)) for hour in range(9000)]
     sessions = feed(track_payment_sessions, collections=receipts)
