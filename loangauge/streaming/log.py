@@ -60,6 +60,10 @@ class CompactedLog:
         """The rows of all batches before the current one."""
         return self._read(list(self._folders(batch)))
 
+    def is_combined_before(self, batch: int) -> bool:
+        """Whether the rows ``before`` a batch lie in one folder at most, and so need no ``combine``."""
+        return len(list(self._folders(batch))) <= 1
+
     def read(self) -> DataFrame:
         """The combined rows of all batches that are completely written."""
         return self.combine(self.before(self._written()))

@@ -39,8 +39,10 @@ def track_payment_sessions(
         log = _session_log(receipts.sparkSession, folder, gap)
         count = log.write(batch, _new_stretches(receipts, batch, f"{folder}/receipts", gap))
         new = log.rows_of(batch)
-        earlier = log.combine(narrow_to(log.before(batch), new.select("loan_id"), count=count))
-        BatchLog(receipts.sparkSession, f"{folder}/changes", CHANGES).write(batch, _changes(earlier, new, gap))
+        stored = narrow_to(log.before(batch), new.select("loan_id"), count=count)
+        earlier = stored if log.is_combined_before(batch) else log.combine(stored)
+        changes = _changes(earlier, new, gap) if batch else new.withColumn("change", F.lit("published"))
+        BatchLog(receipts.sparkSession, f"{folder}/changes", CHANGES).write(batch, changes)
 
     query = start(postings.where("amount_collected > 0"), folder, handle_batch, trigger)
     return RunningJob(query, lambda: read_payment_sessions(postings.sparkSession, folder, gap))

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from loangauge.operators import joins
+from loangauge.operators.intervals import number_sessions
 from loangauge.sources.csv_lines import HEADER
 from loangauge.sources.parquet import publish, stream_input
 from loangauge.sources.stored import BatchLog
@@ -208,6 +209,24 @@ def test_a_batch_of_receipts_is_not_read_again_to_be_measured(feed):
     assert values(sessions, "receipt_count") == [2] and not measure.called
 
 
+def test_earlier_sessions_are_merged_again_only_if_they_lie_in_several_folders(spark, feed, tmp_path):
+    merges, gap = [], timedelta(days=45)
+    for moments in ([None, NOON], [NOON + gap], [NOON + 2 * gap]):
+        with patch("loangauge.streaming.sessions.number_sessions", side_effect=number_sessions) as merge:
+            feed(track_payment_sessions, collections=[posting(1, "2024-03", 0, 1, posted_at=at) for at in moments])
+        # A batch runs twice, and the result is read once.
+        merges.append((merge.call_count - 1) / 2)
+    changes = spark.read.parquet(str(tmp_path / "job" / "changes"))
+    assert sorted(values(changes, "batch", "change", "first_posted_at", "last_posted_at", "total_collected")) == [
+        (0, "published", NOON, NOON, 2),
+        (1, "published", NOON, NOON + gap, 3),
+        (1, "withdrawn", NOON, NOON, 2),
+        (2, "published", NOON, NOON + 2 * gap, 4),
+        (2, "withdrawn", NOON, NOON + gap, 3),
+    ]
+    assert merges == [1, 2, 3]
+
+
 def test_batches_without_a_new_receipt_change_no_session(spark, feed, tmp_path):
     bill, receipt = posting(1, "2024-03", 5, None), posting(None, "2024-03", None, 2, posted_at=NOON)
     assert values(feed(track_payment_sessions, collections=[bill])) == []
