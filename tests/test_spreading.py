@@ -23,6 +23,7 @@ from tests.support import (
     measured,
     periods,
     posting,
+    rows_read,
     shuffled,
     values,
     write_tables,
@@ -95,6 +96,19 @@ def test_the_copies_of_a_crowded_loan_are_not_shuffled(spark, crowded):
     assert moved < 1000
 
 
+@pytest.mark.parametrize("crowded", [[0], [None], [None, *range(12)]], ids=["one", "null", "many"])
+def test_files_in_order_of_loan_are_read_only_for_the_loans_that_they_hold(spark, tmp_path, tiny_tasks, crowded):
+    ordinary = [*range(100, 600), *{None} - set(crowded)]
+    for loan_ids in (crowded * 30, ordinary):
+        deliver(tmp_path, "collections", [posting(loan_id, "2024-01", 1, 1) for loan_id in loan_ids])
+    (postings,) = read_inputs(spark, str(tmp_path), "collections")
+    with tiny_tasks() as tasks:
+        counts = spreading.reduce_by_loan(postings, lambda own: own.groupBy("loan_id").count(), tasks)
+    found, read = rows_read(spark, lambda: values(counts))
+    assert_same_rows(found, [(loan_id, 30) for loan_id in crowded] + [(loan_id, 1) for loan_id in ordinary])
+    assert read <= len(ordinary) + 2 * 30 * len(crowded)
+
+
 def test_bucketed_tables_are_not_dealt_out_again(spark, awkward_folder, tmp_path, tiny_tasks):
     delivered = read_inputs(spark, awkward_folder, "loan_portfolio", "collections")
     with tiny_tasks():
